@@ -65,6 +65,7 @@ def booking_events(schedule_hooks: DataFrame) -> DataFrame:
 
 
 def _last_value(text: Column, key: str) -> Column:
-    """What follows the key's last '=', up to the next '&' or '='."""
-    rest = F.substring_index(text, f"&{key}=", -1)
-    return F.substring_index(F.substring_index(rest, "&", 1), "=", 1)
+    """What follows the key's last '=', up to the next '&' or '='; null if the key is absent."""
+    marker = f"&{key}="
+    piece = F.substring_index(F.substring_index(text, marker, -1), "&", 1)
+    return F.when(text.contains(marker), F.substring_index(piece, "=", 1))
