@@ -36,7 +36,7 @@ def load_deliveries(order_hooks: DataFrame, table: AppendTable, quarantine: Appe
     delivery_id = record(delivery_id=LONG)
     handled = table.read(delivery_id).union(quarantine.read(delivery_id)).dropna()
     checked = materialize(check_deliveries(order_hooks.join(handled, "delivery_id", "left_anti")))
-    outcomes = materialize(delivery_outcomes(checked, table.read(ORDER_LINES)))
+    outcomes = materialize(delivery_outcomes(checked, table.read(LOADED_LINES)))
     reason = F.col("outcome")
     decided = checked.join(outcomes, "delivery_id")
     refused = decided.where(~reason.isin(INSERTED, EMPTY))

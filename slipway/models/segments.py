@@ -45,7 +45,7 @@ def customer_segments(order_docs: DataFrame, segments: int = SEGMENTS) -> DataFr
         F.max("last_day"), *(F.struct(F.avg(each), F.stddev_pop(each)) for each in measures)
     ).first()
     described = customers.withColumn("idle_days", F.lit(today).cast("int") - F.col("last_day"))
-    if today is None:
+    if not any(spread for _, spread in moments):
         return described.drop("last_day").withColumn("segment", F.lit(0))
 
     point = F.array(

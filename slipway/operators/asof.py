@@ -24,7 +24,7 @@ def asof_join(
     """
     added = [name for name in versions.columns if name not in key]
     time_line = rows.withColumns({_AT: F.col(time), _ASKS: F.lit(True)}).unionByName(
-        versions.withColumns({_AT: F.col(valid_from), _ASKS: F.lit(False)}),
+        versions.dropna(subset=[*key, valid_from]).withColumns({_AT: F.col(valid_from), _ASKS: F.lit(False)}),
         allowMissingColumns=True,
     )
     # Boxed, a version's null overrides an earlier value. One box per column lets Spark prune.

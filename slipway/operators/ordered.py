@@ -76,44 +76,63 @@ def last_so_far(value: Column, *, includes_row: bool = True) -> Measure:
 
 
 def running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *steps: Mapping[str, Measure]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *steps: Mapping[str, Measure],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a column per measure, accumulated over each key's rows in ascending `order`.
 
     The measures of a step may use the columns of earlier steps. Null keys form groups like any
     other, and with an empty `key` all rows are one history. Rows that tie in `order` are taken in
-    any order, so they should be interchangeable.
+    any order, so they should be interchangeable. `row_count` is an upper bound, if one is known.
+
+    The rows are read up to four times, so materialize them first if they are costly to compute.
     """
-    is_hot = hot_key_test(rows, key)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    history = Window.partitionBy(*key).orderBy(*order)
-    for step in steps:
-        ordinary = ordinary.withColumns({name: m.along(history) for name, m in step.items()})
+    is_hot = hot_key_test(rows, key, row_count)
     if is_hot is None:
-        return ordinary
-
+        return _scan_keys(rows, key, order, steps)
     blocks = _cut_into_blocks(rows.where(is_hot), key, order)
     for step in steps:
         blocks = _scan_blocks(blocks, order, step)
-    return ordinary.unionByName(blocks.drop(_BLOCK))
+    return _scan_keys(rows.where(~is_hot), key, order, steps).unionByName(blocks.drop(_BLOCK))
 
 
-def stock_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], change: str) -> DataFrame:
+def stock_before(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    change: str,
+    also: Mapping[str, Measure] | None = None,
+    *,
+    row_count: int | None = None,
+) -> DataFrame:
     """Add `stock`: what a counter held before each row's `change`, if it can't go below zero.
 
     Such a counter equals the plain running sum less the deepest dip of that sum so far, which
-    turns a step-by-step replay into two running measures.
+    turns a step-by-step replay into two running measures. Those in `also` are taken along.
     """
     summed = running(
         rows,
         key,
         order,
-        {"_net": sum_so_far(F.col(change), includes_row=False)},
+        {"_net": sum_so_far(F.col(change), includes_row=False), **(also or {})},
         {"_dip": min_so_far(F.col("_net"))},
+        row_count=row_count,
     )
     return summed.withColumn("stock", F.col("_net") - F.col("_dip")).drop("_net", "_dip")
 
 
+def _scan_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Measure]]
+) -> DataFrame:
+    history = Window.partitionBy(*key).orderBy(*order)
+    for step in steps:
+        rows = rows.withColumns({name: measure.along(history) for name, measure in step.items()})
+    return rows
+
+
 def _cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Label each row with its key and the number of its range of the sorted rows.
 

@@ -9,10 +9,10 @@ The reports hold one row per booking. Worksheets are less forgiving, and this sh
 - each transaction is appended to its class's worksheet and to the ledger, and stays there.
 
 Bookings affect each other in one way only: when a worksheet is dropped and created again, the order
-of tabs changes, and with it the row that is hit of a booking that stands on several tabs. So the
-whole history is computed at once from a guess of which worksheet each cancellation hits, and the
-guess is corrected from the result until it holds. The earliest wrong guess is always put right, so
-this ends, and at the one history that a replay would give.
+of tabs changes, and with it the row that is hit of a booking that stands on several tabs. For such
+contested bookings, history is computed from a guess of which worksheet each cancellation hits, and
+the guess is corrected from the result until it holds. The earliest wrong guess is always put right,
+so this ends, and at the one history that a replay would give. All other bookings take one pass.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipway.functions.arrays import first_element
+from slipway.functions.arrays import first_element, length
 from slipway.functions.logic import first_that_applies, is_true
 from slipway.operators.ordered import count_so_far, last_so_far, running, stock_before, sum_so_far
 from slipway.operators.skew import lookup
@@ -63,17 +63,20 @@ def replay_workbooks(sheet_rows: DataFrame, routed: DataFrame, memberships: Data
     Tabs and rows are numbered from 1 without gaps, and row 1 is the header. Worksheets that were
     there before the first event get the plain header of their workbook.
     """
-    steps = materialize(
+    steps, step_count = materialize_measured(
         _booking_steps(routed, memberships)
         .unionByName(_transaction_steps(routed, memberships))
         .unionByName(_existing_rows(sheet_rows))
     )
-    history, row_count = _settle(_possible_moves(steps))
-    sheets = materialize(_final_sheets(history, steps))
-    rows = running(
-        materialize(_final_rows(history, steps)), _SHEET, ["first_turn"], {"row_no": count_so_far()}
+    moves, move_count = materialize_measured(_possible_moves(steps, step_count))
+    history = _settle(_moves_that_interact(moves, move_count))
+    actual = moves.where(~F.col("contested")).unionByName(
+        history.where(F.col("contested") & F.col("hits")).select(*moves.columns)
     )
-    body = lookup(rows, sheets.drop("header"), _SHEET, nulls_match=True, row_count=row_count)
+    rows, row_count = materialize_measured(_final_rows(actual, steps, move_count))
+    sheets = materialize(_final_sheets(rows, history, steps, row_count))
+    numbered = running(rows, _SHEET, ["first_turn"], {"row_no": count_so_far()}, row_count=row_count)
+    body = lookup(numbered, sheets.drop("header"), _SHEET, nulls_match=True, row_count=row_count)
     return body.select(*_SHEET, "tab_no", (F.col("row_no") + 1).alias("row_no"), "cells").union(
         sheets.select(*_SHEET, "tab_no", F.lit(1), "header")
     )
@@ -168,74 +171,118 @@ def _transaction_steps(routed: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def _possible_moves(steps: DataFrame) -> DataFrame:
-    """All appends, and each edit once for every worksheet on which its booking ever stands."""
-    appends = steps.where(F.col("intent") == 1).select(*_STACK, "turn", "intent")
-    edits = steps.where(F.col("intent") < 1).select(*BOOKING_KEY, "turn", "intent")
-    places = appends.where(F.col("workbook").isin(*BOOKING_WORKBOOKS)).select(*_STACK).distinct()
-    return appends.unionByName(lookup(edits, places, BOOKING_KEY, "inner"))
+def _possible_moves(steps: DataFrame, step_count: int) -> DataFrame:
+    """All appends, and each edit once for every worksheet on which its booking ever stands.
 
-
-def _settle(moves: DataFrame) -> tuple[DataFrame, int]:
-    """Find which moves really happen. Also returns the number of moves.
-
-    Adds `hits`, the actual `change` in rows, and the turn at which the worksheet was last `opened`.
+    A booking is `contested` if there are several, and its rows are `permanent` if it is never
+    canceled. Rows of other workbooks are out of any edit's reach.
     """
-    intent, change, stock = F.col("intent"), F.col("change"), F.col("stock")
-    opens = F.when((change == 1) & (F.col("rows_before") == 0), F.col("turn"))
-    rank = F.struct((F.col("workbook") == LESSONS_WORKBOOK).alias("is_lessons"), "opened")
-    verdict = {
-        "hits": (intent == 1) | ((stock > 0) & (rank == F.col("best_rank"))),
-        "guessed": ~is_true(rank < F.col("best_rank")),
-    }
-    wrong_guess = (intent == -1) & (F.col("hits") != (change == -1))
-    history, wrong_guesses = moves.withColumn("guessed", F.lit(True)), None
-    while wrong_guesses != 0:
-        tried = history.withColumn("change", F.when(F.col("guessed"), intent).otherwise(0))
-        stocked = stock_before(tried, _STACK, ["turn"], "change").select(
-            *moves.columns, stock, F.greatest(change, -stock).alias("change")
-        )
-        ranked = running(
-            materialize(stocked),
-            _SHEET,
-            ["turn"],
-            {"rows_before": sum_so_far(change, includes_row=False)},
-            {"opened": last_so_far(opens)},
-        ).withColumn("best_rank", F.max(F.when(stock > 0, rank)).over(Window.partitionBy("turn")))
-        history, (row_count, wrong_guesses) = materialize_measured(
-            ranked.withColumns(verdict), F.struct(F.count("*"), F.count_if(wrong_guess))
+    appends, own_sheet = F.col("intent") == 1, F.struct("workbook", "worksheet")
+    in_reach = ~appends | F.col("workbook").isin(*BOOKING_WORKBOOKS)
+    bookings = steps.groupBy(*BOOKING_KEY).agg(
+        F.collect_set(F.when(appends & in_reach, own_sheet)).alias("sheets"),
+        F.bool_or(F.col("intent") == -1).alias("is_canceled"),
+    )
+    return (
+        lookup(steps, bookings, BOOKING_KEY, row_count=step_count)
+        .withColumn("sheet", F.explode(F.when(appends, F.array(own_sheet)).otherwise(F.col("sheets"))))
+        .select(
+            "sheet.*",
+            *BOOKING_KEY,
+            "turn",
+            "intent",
+            (in_reach & (length(F.col("sheets")) > 1)).alias("contested"),
+            (~is_true(in_reach & F.col("is_canceled"))).alias("permanent"),
         )
-    return history, row_count
+    )
 
 
-def _final_sheets(history: DataFrame, steps: DataFrame) -> DataFrame:
-    """The worksheets that have rows at the end, with their `tab_no` and `header`."""
-    remaining = (
-        history.groupBy(*_SHEET)
-        .agg(F.max("opened").alias("turn"), F.sum("change").alias("rows"))
-        .where(F.col("rows") > 0)
+def _moves_that_interact(moves: DataFrame, move_count: int) -> DataFrame:
+    """The moves of contested bookings, and all on a worksheet that may yet be dropped.
+
+    A worksheet stays for good from its first permanent row on, which usually comes very early.
+    """
+    secured = (
+        moves.where((F.col("intent") == 1) & F.col("permanent"))
+        .groupBy(*_SHEET)
+        .agg(F.min("turn").alias("secured"))
     )
-    numbered = running(remaining, _WORKBOOK, ["turn"], {"tab_no": count_so_far()})
-    return numbered.join(steps.select("turn", "header"), "turn").select(
-        *_SHEET, F.col("tab_no").cast("int"), "header"
+    return (
+        lookup(moves, secured, _SHEET, nulls_match=True, row_count=move_count)
+        .where(F.col("contested") | ~is_true(F.col("turn") > F.col("secured")))
+        .drop("secured")
     )
 
 
-def _final_rows(history: DataFrame, steps: DataFrame) -> DataFrame:
-    """The rows that are left, with their `cells` and the `first_turn` that appended them."""
-    appends, removes = F.col("intent") == 1, F.col("intent") == -1
-    counted = running(
-        history.where("hits").select(*_STACK, "turn", "intent"),
-        _STACK,
+def _settle(moves: DataFrame) -> DataFrame:
+    """Add whether each move `hits`, and the turn at which its worksheet was last `opened`.
+
+    Changes leave the number of rows alone, so they join in only once the cancellations are settled.
+    """
+    moves, count = materialize_measured(moves.withColumn("guessed", F.lit(True)))
+    is_change = F.col("intent") == 0
+    wrong_guess = (F.col("intent") == -1) & (F.col("hits") != (F.col("change") == -1))
+    history, wrong_guesses = moves.where(~is_change), None
+    while wrong_guesses != 0:
+        played = _play(history.select(*moves.columns), count)
+        history, wrong_guesses = materialize_measured(played, F.count_if(wrong_guess))
+    return materialize(_play(history.select(*moves.columns).union(moves.where(is_change)), count))
+
+
+def _play(moves: DataFrame, count: int) -> DataFrame:
+    """The history in which the `guessed` cancellations happen, with a better guess for the next."""
+    intent, change, stock = F.col("intent"), F.col("change"), F.col("stock")
+    tried = moves.withColumn("change", F.when(F.col("guessed"), intent).otherwise(0))
+    stocked = stock_before(tried, _STACK, ["turn"], "change", row_count=count)
+    opens = F.when((change == 1) & (F.col("rows_before") == 0), F.col("turn"))
+    opened = running(
+        materialize(stocked.withColumn("change", F.greatest(change, -stock))),
+        _SHEET,
         ["turn"],
+        {"rows_before": sum_so_far(change, includes_row=False)},
+        {"opened": last_so_far(opens)},
+        row_count=count,
+    )
+    rank = F.struct((F.col("workbook") == LESSONS_WORKBOOK).alias("is_lessons"), "opened")
+    best_rank = F.max(F.when(stock > 0, rank)).over(Window.partitionBy("turn"))
+    return opened.withColumn("best_rank", best_rank).withColumns(
         {
-            "appended": count_so_far(appends, includes_row=False),
-            "removed": count_so_far(removes, includes_row=False),
-        },
+            "hits": (intent == 1) | ((stock > 0) & (rank == F.col("best_rank"))),
+            "guessed": ~is_true(rank < F.col("best_rank")),
+        }
     )
-    copy_no = F.when(appends, F.col("appended")).otherwise(F.col("removed"))
-    writes = counted.join(steps.select("turn", "cells"), "turn").withColumns(
-        {"copy_no": copy_no, "removes": removes}
+
+
+def _final_rows(moves: DataFrame, steps: DataFrame, move_count: int) -> DataFrame:
+    """The rows that are left, with their `cells` and the `first_turn` that appended them.
+
+    A booking's rows on a worksheet are numbered as they are appended, and an edit takes the
+    oldest that is still there.
+    """
+    appends, stock = F.col("intent") == 1, F.col("stock")
+    appended = {"appended": count_so_far(appends, includes_row=False)}
+    writes = (
+        stock_before(moves, _STACK, ["turn"], "intent", appended, row_count=move_count)
+        .where(appends | (stock > 0))
+        .select(
+            *_STACK,
+            "turn",
+            (F.col("appended") - F.when(appends, 0).otherwise(stock)).alias("copy_no"),
+            (F.col("intent") == -1).alias("removes"),
+        )
+        .join(steps.select("turn", "cells"), "turn")
     )
     left = net_effect(writes, (*_STACK, "copy_no")).where(~F.col("is_removed"))
     return left.select(*_SHEET, "first_turn", "cells")
+
+
+def _final_sheets(rows: DataFrame, history: DataFrame, steps: DataFrame, row_count: int) -> DataFrame:
+    """The worksheets that have rows at the end, with their `tab_no` and `header`."""
+    openings = history.groupBy(*_SHEET).agg(F.max("opened").alias("turn"))
+    remaining = lookup(
+        rows.select(*_SHEET).distinct(), openings, _SHEET, nulls_match=True, row_count=row_count
+    )
+    numbered = running(remaining, _WORKBOOK, ["turn"], {"tab_no": count_so_far()}, row_count=row_count)
+    return numbered.join(steps.select("turn", "header"), "turn").select(
+        *_SHEET, F.col("tab_no").cast("int"), "header"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipway.operators.ordered import stock_before
 from slipway.operators.skew import lookup
 from slipway.plans.bookings.routing import ADDS, EDITS, REMOVALS, UPDATE, arrival, routed_to
-from slipway.sinks.scratch import materialize, materialize_measured
+from slipway.sinks.scratch import materialize_measured
 from slipway.sources.schedule_hooks import ARRIVAL
 
 LESSON = "lesson"
@@ -76,11 +76,13 @@ def booking_row_counts(routed: DataFrame) -> DataFrame:
     More than one live row is a ghost from a repeated delivery.
     """
     change = F.when(routed_to(*ADDS), 1).otherwise(-1).alias("change")
-    moves = routed.where(routed_to(*ADDS, *REMOVALS)).select("appointment_id", *ARRIVAL, change)
+    moves, count = materialize_measured(
+        routed.where(routed_to(*ADDS, *REMOVALS)).select("appointment_id", *ARRIVAL, change)
+    )
     is_add = F.col("change") == 1
     missed = F.count_if(~is_add & (F.col("stock") == 0))
     return (
-        stock_before(materialize(moves), ["appointment_id"], ARRIVAL, "change")
+        stock_before(moves, ["appointment_id"], ARRIVAL, "change", row_count=count)
         .groupBy("appointment_id")
         .agg(
             F.count_if(is_add).alias("adds"),

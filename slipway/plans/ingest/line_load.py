@@ -14,41 +14,42 @@ from slipway.operators.claims import grant_in_turn
 from slipway.operators.skew import lookup
 from slipway.sinks.scratch import materialize, materialize_measured
 from slipway.sources.order_hooks import EMPTY, VALID
+from slipway.sources.schemas import LONG, TEXT, TIME, record
 
 INSERTED = "inserted"
 
+_PROVENANCE = record(id=TEXT, delivery_id=LONG, received_at=TIME)
+
 
 def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
     """What the load does with each delivery from `check_deliveries`, which is read twice.
 
-    `outcome` is the verdict of a faulty delivery, or else `inserted`, `already_loaded` (a line was
-    in the table before the load) or `duplicate` (delivery `blocked_by` brought one first).
+    `outcome` is the verdict of a faulty delivery, or else `inserted`, `already_loaded` (a line is in
+    the table from elsewhere) or `duplicate` (delivery `blocked_by` brought one first, in this load
+    or, if the table remembers deliveries, in an earlier one).
     `status_code` is the HTTP status for the sender. `lines_lost` counts the lines of a refused
     delivery that are still not in the table afterwards.
     """
+    turn = F.struct("received_at", "delivery_id")
     requests, claim_count = materialize_measured(
-        checked.where(F.col("verdict") == VALID).select(
-            F.struct("received_at", "delivery_id").alias("turn"), F.col("lines.id").alias("items")
-        ),
+        checked.where(F.col("verdict") == VALID).select(turn.alias("turn"), F.col("lines.id").alias("items")),
         F.sum(F.array_size("items")),
     )
     claims = requests.select("turn.delivery_id", F.explode("items").alias("item"))
-    # The only pass over the large table, and it reads a single column.
-    stored_ids = order_lines.select(F.col("id").alias("item"))
-    stored = materialize(stored_ids.join(claims.select("item").distinct(), "item", "left_semi"))
-    inserted = grant_in_turn(requests, stored).select(
-        F.explode("items").alias("item"), F.col("turn").alias("owner")
-    )
-    holders = stored.withColumn("was_stored", F.lit(True)).unionByName(
-        inserted, allowMissingColumns=True
+    # The only pass over the large table, and it reads none of the wide columns.
+    stored_lines = order_lines.to(_PROVENANCE).select(
+        F.col("id").alias("item"), F.when(F.isnotnull("delivery_id"), turn).alias("owner")
     )
+    stored = materialize(stored_lines.join(claims.select("item").distinct(), "item", "left_semi"))
+    inserted = grant_in_turn(requests, stored).select(F.explode("items"), "turn")
+    holders = stored.union(inserted).withColumn("was_stored", F.isnull("owner"))
     fates = (
         lookup(claims, holders, ["item"], row_count=claim_count)
         .groupBy("delivery_id")
         .agg(
             F.bool_or("was_stored").alias("was_stored"),
             F.min("owner")["delivery_id"].alias("first_owner"),
-            F.count_if(F.isnull("was_stored") & F.isnull("owner")).alias("unheld"),
+            F.count_if(F.isnull("was_stored")).alias("unheld"),
         )
     )
 

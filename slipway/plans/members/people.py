@@ -22,7 +22,6 @@ from slipway.functions.forms import answers, booking_answers
 from slipway.functions.logic import first_that_applies
 from slipway.functions.text import full_name, is_filled, normalised, strip_space
 from slipway.operators.components import connected_components
-from slipway.operators.similarity import similar_pairs
 from slipway.operators.skew import lookup
 from slipway.plans.current import current_appointments, current_orders
 from slipway.plans.shop.flat_orders import with_form
@@ -36,6 +35,7 @@ _PHONE_LABELS = (Label.HOME_PHONE, Label.CELL_PHONE, Label.PHONE)
 _SHORTEST_PHONE = 7
 # Surnames are counted by their initials, which typos rarely multiply.
 _MOST_SURNAMES_IN_A_HOME = 5
+_MOST_NAMES_IN_A_HOME = 200
 
 
 def resolve_people(order_docs: DataFrame, order_lines: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -47,17 +47,17 @@ def resolve_people(order_docs: DataFrame, order_lines: DataFrame, appointments:
     mentions, mention_count = materialize_measured(
         _shop_mentions(order_docs, order_lines).unionByName(_booking_mentions(appointments))
     )
-    clues, clue_count = materialize_measured(_private_clues(mentions))
-    first_clues = materialize(clues.groupBy("mention_id").agg(F.min("clue").alias("node")))
-    same_mention = clues.join(first_clues, "mention_id").select("clue", "node")
-    links = same_mention.union(_typos(clues, mentions)).toDF("a", "b")
-    components = lookup(first_clues, connected_components(links), ["node"], row_count=clue_count)
-
-    linked = F.coalesce("component", "node")
-    person = F.struct(linked.alias("linked"), F.when(linked.isNull(), F.col("mention_id")))
-    shown = ("mention_id", "source", "record_id", "role", "seen_at", "name")
+    links = materialize(_links(mentions))
+    linked_profiles = links.select(F.col("a").alias("node")).distinct()
+    components = linked_profiles.join(connected_components(links), "node", "left").select(
+        F.col("node").alias("profile"), F.coalesce("component", "node").alias("component")
+    )
+    # Without any private contact, a mention is a person of its own.
+    person = F.struct("component", F.when(F.isnull("component"), F.col("mention_id")).alias("alone"))
     placed = materialize(
-        mentions.join(components, "mention_id", "left").select(*shown, person.alias("person"))
+        lookup(mentions, components, ["profile"], row_count=mention_count).select(
+            "mention_id", "source", "record_id", "role", "seen_at", "name", person.alias("person")
+        )
     )
     people = (
         placed.groupBy("person", "name")
@@ -152,10 +152,13 @@ def _contacts(emails: Column, phones: Column, address: Column | None = None) ->
 
 
 def _mentions(records: DataFrame, people: Column, contacts: Column) -> DataFrame:
-    """One row per person on each record, with the record's contacts and similar names on it."""
+    """One row per person on each record, with the record's contacts and similar names on it.
+
+    Mentions with the same spelling and contacts share a `profile`, and are linked as one.
+    """
     spelling = F.col("person.spelling")
     return (
-        records.withColumns({"people": people, "contacts": contacts})
+        records.withColumns({"people": people, "contacts": F.sort_array(contacts)})
         .select("*", F.posexplode_outer("people").alias("at", "person"))
         .where(F.col("person").isNotNull())
         .select(
@@ -165,39 +168,54 @@ def _mentions(records: DataFrame, people: Column, contacts: Column) -> DataFrame
             F.col("created_on").alias("seen_at"),
             "person.*",
             "contacts",
-            F.filter("people.spelling", lambda other: F.levenshtein(other, spelling, 1) == 1).alias(
-                "lookalikes"
-            ),
+            F.xxhash64(spelling, "contacts").alias("profile"),
+            F.filter("people.spelling", lambda other: _one_edit_apart(other, spelling)).alias("lookalikes"),
         )
     )
 
 
-def _private_clues(mentions: DataFrame) -> DataFrame:
-    """Each mention's name at each of its contacts that belongs to a single home."""
-    clues = mentions.select("mention_id", "spelling", F.explode("contacts").alias("contact"))
-    initial = F.substring(F.substring_index("spelling", " ", -1), 1, 1)
-    shared = (
-        clues.groupBy("contact")
-        .agg(F.count_distinct(initial).alias("surnames"))
-        .where(F.col("surnames") > _MOST_SURNAMES_IN_A_HOME)
+def _links(mentions: DataFrame) -> DataFrame:
+    """Pairs of profiles `a` and `b` of the same person. Each with a private contact is an `a`."""
+    clues, clue_count = materialize_measured(
+        mentions.groupBy("profile", "spelling", "contacts")
+        .count()
+        .select("profile", "spelling", "count", F.explode("contacts").alias("contact"))
     )
-    return lookup(clues, shared, ["contact"], "left_anti").select(
-        "mention_id", F.struct("contact", "spelling").alias("clue")
+    names = materialize(
+        clues.groupBy("contact", "spelling").agg(F.sum("count").alias("uses"), F.min("profile").alias("b"))
     )
+    initial = F.substring(F.substring_index("spelling", " ", -1), 1, 1)
+    shared_contacts = (
+        names.groupBy("contact")
+        .agg(F.count_distinct(initial).alias("surnames"), F.count("*").alias("names"))
+        .where((F.col("surnames") > _MOST_SURNAMES_IN_A_HOME) | (F.col("names") > _MOST_NAMES_IN_A_HOME))
+    )
+    private = lookup(names, materialize(shared_contacts), ["contact"], "left_anti", row_count=clue_count)
+    same_name = lookup(clues, private, ["contact", "spelling"], "inner", row_count=clue_count)
+    return same_name.select(F.col("profile").alias("a"), "b").union(_typos(private, mentions)).distinct()
 
 
-def _typos(clues: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Pairs of a clue with a mistyped name and the clue that was meant."""
-    names = materialize(clues.groupBy("clue.contact", "clue.spelling").count())
-    similar = similar_pairs(
-        names, names.toDF("contact", "meant", "meant_count"), ["contact"], "spelling", "meant", 1
+def _typos(private_names: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Pairs of a profile with a mistyped name and one with the name that was meant."""
+    typed = F.col("typed")
+    commoner_and_close = F.filter(
+        "home", lambda other: (other > typed) & _one_edit_apart(other["spelling"], typed["spelling"])
+    )
+    candidates = (
+        private_names.groupBy("contact")
+        .agg(F.collect_list(F.struct("uses", "spelling", "b")).alias("home"))
+        .withColumn("typed", F.explode("home"))
+        .select("contact", typed, F.explode(commoner_and_close).alias("meant"))
+        .withColumns({"spelling": typed["spelling"], "lookalike": F.col("meant.spelling")})
     )
-    different_people = mentions.select("spelling", F.explode("lookalikes").alias("meant")).distinct()
-    standing = F.struct(F.col("meant_count").alias("count"), F.col("meant").alias("spelling"))
+    different_people = mentions.select("spelling", F.explode("lookalikes").alias("lookalike")).distinct()
     return (
-        similar.where(standing > F.struct("count", "spelling"))
-        .join(different_people, ["spelling", "meant"], "left_anti")
-        .groupBy("contact", "spelling")
-        .agg(F.max(standing).alias("best"))
-        .select(F.struct("contact", "spelling"), F.struct("contact", "best.spelling"))
+        candidates.join(materialize(different_people), ["spelling", "lookalike"], "left_anti")
+        .groupBy("contact", typed)
+        .agg(F.max("meant").alias("meant"))
+        .select("typed.b", "meant.b")
     )
+
+
+def _one_edit_apart(one: Column, other: Column) -> Column:
+    return F.levenshtein(one, other, 1) == 1

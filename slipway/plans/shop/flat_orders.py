@@ -13,9 +13,12 @@ from slipway.catalog import CLUB, Catalog
 from slipway.functions.arrays import last_element
 from slipway.functions.money import TOTAL, amount, array_total, to_number
 from slipway.functions.times import new_year
+from slipway.operators.prefilter import prefilter
+from slipway.operators.skew import lookup
 from slipway.operators.unnest import with_column_once
 from slipway.operators.versions import oldest
 from slipway.plans.current import current_orders
+from slipway.sinks.scratch import materialize_measured
 from slipway.sources.flat_layout import FLAT_COLUMNS, JSON_LISTS, ORDER_COLUMNS, FlatColumn
 from slipway.sources.schemas import (
     BILLING_ADDRESS,
@@ -53,19 +56,22 @@ def flatten_orders(order_docs: DataFrame) -> DataFrame:
 def missing_lines(order_docs: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The line items of current documents that the flat table lacks, as flat rows.
 
-    A line id that several orders claim goes to the one modified last.
+    A line id that several orders claim goes to the one modified last. The search runs on ids alone,
+    and only the lines that it finds are then fetched from their documents.
     """
-    others = [name for name in ORDER_DOCS.names if name not in ("order_id", "modified_on")]
-    lines = (
-        current_orders(order_docs, *others)
-        .select("*", F.posexplode("line_items").alias("at", "line"))
-        .drop("line_items")
-        .withColumn("id", F.col("line.id"))
+    version = ["order_id", "modified_on"]
+    places = (
+        current_orders(order_docs, F.col("line_items.id").alias("ids"))
+        .select(*version, F.posexplode("ids").alias("at", "id"))
         .where(F.col("id").isNotNull())
     )
     latest_first = F.struct(new_year(1970) - F.col("modified_on"), "order_id", "at")
-    unique = oldest(lines, ["id"], latest_first)
-    return unique.join(order_lines.select("id"), "id", "left_anti").select(*_flat_row())
+    missing, count = materialize_measured(
+        oldest(places, ["id"], latest_first).join(order_lines.select("id"), "id", "left_anti")
+    )
+    wanted = missing.select(*version, (F.col("at") + 1).alias("line_no"))
+    lines = flatten_orders(prefilter(order_docs, missing, version, count))
+    return lookup(lines, wanted, wanted.columns, "left_semi").select(*ORDER_LINES.names).distinct()
 
 
 def nest_lines(order_lines: DataFrame) -> DataFrame:

@@ -54,9 +54,12 @@ def check_deliveries(order_hooks: DataFrame) -> DataFrame:
     - `repeated_line`: a line id occurs twice;
     - `valid`.
     """
-    sent = F.col("sent.value")
+    sent, order, lines = F.col("sent.value"), F.col("texts.order"), F.col("texts.lines")
     items = sent["lineItems"]
-    line_ids = F.transform(items, lambda item: item["id"].try_cast("string"))
+    texts = F.struct(
+        _texts(sent, ORDER_COLUMNS).alias("order"),
+        F.transform(items, lambda item: _texts(item, LINE_COLUMNS)).alias("lines"),
+    )
     verdict = first_that_applies(
         {
             "invalid_json": F.col("sent").isNull(),
@@ -64,21 +67,21 @@ def check_deliveries(order_hooks: DataFrame) -> DataFrame:
             "missing_field": items.isNull()
             | _lacks_key(sent, ORDER_COLUMNS)
             | F.exists(items, lambda item: _lacks_key(item, LINE_COLUMNS)),
-            "bad_value": _has_bad_value(sent, ORDER_COLUMNS)
-            | F.exists(items, lambda item: _has_bad_value(item, LINE_COLUMNS)),
-            "repeated_line": F.array_size(F.array_distinct(line_ids)) < F.array_size(items),
+            "bad_value": _has_bad_value(order, ORDER_COLUMNS)
+            | F.exists(lines, lambda line: _has_bad_value(line, LINE_COLUMNS)),
+            "repeated_line": F.array_size(F.array_distinct(lines["id"])) < F.array_size(lines),
         },
         otherwise=VALID,
     )
     parsed = with_column_once(order_hooks, "sent", parse_strictly(F.col("body"), _body_type()))
+    judged = with_column_once(with_column_once(parsed, "texts", texts), "verdict", verdict)
     is_valid = F.col("verdict") == VALID
-    lines = F.transform(items, lambda item: _typed(item, LINE_COLUMNS))
-    return with_column_once(parsed, "verdict", verdict).select(
+    return judged.select(
         *order_hooks.columns,
         "verdict",
-        F.when(is_valid, F.array_size(items)).alias("line_count"),
-        F.when(is_valid, _typed(sent, ORDER_COLUMNS)).alias("order"),
-        F.when(is_valid, lines).alias("lines"),
+        F.when(is_valid, F.array_size(lines)).alias("line_count"),
+        F.when(is_valid, _typed(order, ORDER_COLUMNS)).alias("order"),
+        F.when(is_valid, F.transform(lines, lambda line: _typed(line, LINE_COLUMNS))).alias("lines"),
     )
 
 
@@ -103,23 +106,28 @@ def _leaf(holder: Column, column: FlatColumn) -> Column:
     return reduce(lambda parent, name: parent[camel_case(name)], column.path, holder)
 
 
-def _text(holder: Column, column: FlatColumn) -> Column:
-    leaf = _leaf(holder, column)
-    return F.to_json(leaf) if column.name in JSON_LISTS else leaf.try_cast("string")
+def _lacks_key(holder: Column, columns: list[FlatColumn]) -> Column:
+    return any_of(_leaf(holder, c).isNull() for c in columns if c.name not in _MAY_BE_ABSENT)
 
 
-def _typed(holder: Column, columns: list[FlatColumn]) -> Column:
-    return F.struct(*(_READERS[c.data_type](_text(holder, c)).alias(c.name) for c in columns))
+def _texts(holder: Column, columns: list[FlatColumn]) -> Column:
+    """What was sent for each flat column, as text. The two lists stay JSON."""
 
+    def text(column: FlatColumn) -> Column:
+        leaf = _leaf(holder, column)
+        return F.to_json(leaf) if column.name in JSON_LISTS else leaf.try_cast("string")
 
-def _lacks_key(holder: Column, columns: list[FlatColumn]) -> Column:
-    return any_of(_leaf(holder, c).isNull() for c in columns if c.name not in _MAY_BE_ABSENT)
+    return F.struct(*(text(column).alias(column.name) for column in columns))
+
+
+def _typed(texts: Column, columns: list[FlatColumn]) -> Column:
+    return F.struct(*(_READERS[c.data_type](texts[c.name]).alias(c.name) for c in columns))
 
 
-def _has_bad_value(holder: Column, columns: list[FlatColumn]) -> Column:
+def _has_bad_value(texts: Column, columns: list[FlatColumn]) -> Column:
     faults = []
     for column in columns:
-        text = _text(holder, column)
+        text = texts[column.name]
         if column.name in _NEVER_NULL:
             faults.append(text.isNull())
         if column.name in TEXT_LIMITS:
