@@ -52,7 +52,17 @@ class Catalog:
     """
 
     plans: tuple[str, ...] = ("Family", "Partner", "Individual", "Emeritus", "Junior")
-    moorings: tuple[str, ...] = ("Shoreline", *(f"Water-Row {row}" for row in "ABCDEFHI"))
+    moorings: tuple[str, ...] = (
+        "Shoreline",
+        "Water-Row A",
+        "Water-Row B",
+        "Water-Row C",
+        "Water-Row D",
+        "Water-Row E",
+        "Water-Row F",
+        "Water-Row H",
+        "Water-Row I",
+    )
     mooring_service: str = "Mooring Services"
     photo_label: str = "Club Photography"
     photo_consent: str = "The club may publish my child's photo."

@@ -26,6 +26,14 @@ def last_element(array: Column) -> Column:
     return F.try_element_at(array, F.lit(-1))
 
 
+def only_fields(structs: Column, *names: str) -> Column:
+    """An array of structs cut down to some fields, in a way that lets Parquet skip the others.
+
+    Spark can't see which fields a lambda uses, and would read all of them.
+    """
+    return F.arrays_zip(*(structs[name].alias(name) for name in names))
+
+
 def overwrite_start(old: Column, new: Column) -> Column:
     """`new`, followed by whatever `old` holds beyond its length."""
     return F.concat(new, F.slice(or_empty(old), length(new) + 1, length(old)))

@@ -60,6 +60,11 @@ def matches_search(text: Column, search: str) -> Column:
     return F.lower(text).rlike(rf"(?s)\A{pattern}") if pattern else text.isNotNull()
 
 
+def one_edit_apart(text: Column, other: Column) -> Column:
+    """Whether inserting, deleting or replacing one character turns one text into the other."""
+    return F.levenshtein(text, other, 1) == 1
+
+
 def full_name(first_name: Column, last_name: Column) -> Column:
     """'first last', or null if either is null."""
     return F.concat(first_name, F.lit(" "), last_name)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.plans.bookings import reports
+from slipway.plans.bookings.headers import LESSON_HEADER
 from slipway.plans.bookings.routing import route_events
 from slipway.plans.bookings.sheet_edits import apply_edits
-from slipway.plans.bookings.sheet_replay import LESSON_HEADER, replay_workbooks
+from slipway.plans.bookings.sheet_replay import replay_workbooks
 from slipway.plans.bookings.state import live_bookings
 from slipway.sinks.csv import export_worksheets
 from slipway.sinks.parallel import side_by_side

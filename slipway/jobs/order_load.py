@@ -33,9 +33,8 @@ def load_deliveries(order_hooks: DataFrame, table: AppendTable, quarantine: Appe
     adds nothing. The quarantine is written first: after a stop between the two commits, only
     deliveries that don't compete are left, and they come out the same.
     """
-    delivery_id = record(delivery_id=LONG)
-    handled = table.read(delivery_id).union(quarantine.read(delivery_id)).dropna()
-    checked = materialize(check_deliveries(order_hooks.join(handled, "delivery_id", "left_anti")))
+    unseen = quarantine.not_stored(table.not_stored(order_hooks, "delivery_id"), "delivery_id")
+    checked = materialize(check_deliveries(unseen))
     outcomes = materialize(delivery_outcomes(checked, table.read(LOADED_LINES)))
     reason = F.col("outcome")
     decided = checked.join(outcomes, "delivery_id")

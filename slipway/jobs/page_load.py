@@ -25,7 +25,7 @@ def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     pages = materialize(parse_pages(api_pages, feed).withColumn("body", F.when(is_bad, F.col("body"))))
     added, _ = side_by_side(
         spark,
-        lambda: documents.append_new(page_documents(pages), "page_id", "doc_no"),
+        lambda: documents.append_new(page_documents(pages), "page_id"),
         lambda: quarantine.append_new(pages.where(is_bad).drop("documents"), "page_id"),
     )
     return added
@@ -46,6 +46,6 @@ def upsert_orders(order_docs: DataFrame, api_pages: DataFrame, output_dir: str)
     merged, _ = side_by_side(
         spark,
         lambda: table.replace(merge_orders(stored, pulled)),
-        lambda: quarantine.append_new(unmergeable, "page_id", "doc_no"),
+        lambda: quarantine.append_new(unmergeable, "page_id"),
     )
     return merged

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipway.operators.skew import lookup
 from slipway.sinks.scratch import materialize, materialize_measured
 
-_PASSES_BEFORE_SWEEPING = 2
 
-
-def grant_in_turn(requests: DataFrame, taken: DataFrame) -> DataFrame:
+def grant_in_turn(requests: DataFrame, taken: DataFrame, claim_count: int | None = None) -> DataFrame:
     """The requests that succeed when they are served one after the other.
 
     `requests` has a unique, sortable `turn` and a non-empty array of distinct `items`; `taken` has
     each `item` that is gone from the start, once. A request gets all its items if none is gone at
-    its turn, and otherwise gets nothing and blocks nobody.
+    its turn, and otherwise gets nothing and blocks nobody. `claim_count` is the number of items in
+    all requests, if known.
 
     Each pass grants requests that no earlier waiting request can spoil, then drops all that want a
-    granted item. One pass settles any number of repeats. Only chains of partly overlapping
-    requests outlast the first passes, and those are then swept a partition at a time.
+    granted item. The first pass settles any number of repeats. Only chains of partly overlapping
+    requests outlast it, and those are then swept a partition at a time.
     """
     granted = [requests.where(F.lit(False))]
-    waiting, claim_count = _still_possible(requests, taken, None)
+    waiting, claim_count = _still_possible(requests, taken, claim_count)
     while claim_count:
-        choose = _first_for_all_items if len(granted) <= _PASSES_BEFORE_SWEEPING else _sweep
-        granted.append(materialize(choose(waiting)))
+        chosen = _first_for_all_items(waiting) if len(granted) == 1 else _sweep(waiting, claim_count)
+        granted.append(materialize(chosen))
         waiting, claim_count = _still_possible(waiting, _claims(granted[-1]), claim_count)
     return reduce(DataFrame.unionByName, granted)
 
@@ -57,13 +58,13 @@ def _first_for_all_items(waiting: DataFrame) -> DataFrame:
     return waiting.join(leads, "turn").where(F.col("count") == F.array_size("items")).drop("count")
 
 
-def _sweep(waiting: DataFrame) -> DataFrame:
+def _sweep(waiting: DataFrame, claim_count: int) -> DataFrame:
     """Serve each range of turns in order, as far as it doesn't depend on an earlier range.
 
     The first range is always settled completely, however long the chains in it are.
     """
 
-    def serve(batches):
+    def serve(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
         seen, gone, in_doubt = set(), set(), set()
         for batch in batches:
             served = []
@@ -78,7 +79,7 @@ def _sweep(waiting: DataFrame) -> DataFrame:
             yield batch.filter(served)
 
     rivals = (
-        lookup(_claims(waiting), _first_claims(waiting), ["item"], "inner")
+        lookup(_claims(waiting), _first_claims(waiting), ["item"], "inner", row_count=claim_count)
         .groupBy("turn")
         .agg(F.min("first_turn").cast("string").alias("earliest_rival"))
     )

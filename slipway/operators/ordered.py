@@ -22,7 +22,15 @@ _CARRIED = "_carried"
 
 @dataclass(frozen=True)
 class Measure:
-    """Something accumulated along a history; made by `sum_so_far`, `min_so_far`, `last_so_far`."""
+    """Something accumulated along a history; made by the `..._so_far` functions.
+
+    Attributes:
+        value: What each row contributes.
+        includes_row: Whether a row's own value counts, or only those before it.
+        accumulate: The window function, given a value and a frame.
+        summarise: The aggregate over a whole block, given a value and the rows' order.
+        combine: Joins the result for the earlier blocks with that within a block.
+    """
 
     value: Column
     includes_row: bool
@@ -88,12 +96,12 @@ def running(
     other, and with an empty `key` all rows are one history. Rows that tie in `order` are taken in
     any order, so they should be interchangeable. `row_count` is an upper bound, if one is known.
 
-    The rows are read up to four times, so materialize them first if they are costly to compute.
+    The rows are read up to three times, so materialize them first if they are costly to compute.
     """
     is_hot = hot_key_test(rows, key, row_count)
     if is_hot is None:
         return _scan_keys(rows, key, order, steps)
-    blocks = _cut_into_blocks(rows.where(is_hot), key, order)
+    blocks = _cut_into_blocks(materialize(rows.where(is_hot)), key, order)
     for step in steps:
         blocks = _scan_blocks(blocks, order, step)
     return _scan_keys(rows.where(~is_hot), key, order, steps).unionByName(blocks.drop(_BLOCK))

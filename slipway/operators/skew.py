@@ -11,6 +11,7 @@ HOT_KEY_SETTING = "spark.slipway.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 # A key that isn't among the heaviest thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
+_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 _SALT = "_salt"
 _BOXED_KEY = "_key"
 
@@ -45,6 +46,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     row_count: int | None = None,
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 
@@ -60,21 +62,25 @@ def lookup(
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         nulls_match: Whether null equals null in the key.
         row_count: An upper bound on the number of `rows`, if one is known.
+        measured_on: Rows with the same hot keys that are cheaper to count.
     """
-    if nulls_match:
-        boxed = F.struct(*key)
-        rows = rows.withColumn(_BOXED_KEY, boxed)
-        table = table.withColumn(_BOXED_KEY, boxed).drop(*key)
-        return lookup(rows, table, [_BOXED_KEY], how, row_count=row_count).drop(_BOXED_KEY)
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"A salted join can't be of the type {how!r}.")
+    # Hot keys are recognised by their hash, and that depends on the type.
+    if rows.select(*key).dtypes != table.select(*key).dtypes:
+        raise TypeError(f"The key {key} must have the same types on both sides.")
 
-    is_hot = hot_key_test(rows, key, row_count)
-    if is_hot is None:
-        joined = rows.join(table, list(key), how)
-    else:
+    own_columns, on = rows.columns, list(key)
+    is_hot = hot_key_test(rows if measured_on is None else measured_on, key, row_count)
+    if is_hot is not None:
         salts = shuffle_width(rows.sparkSession)
-        own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        salted = rows.withColumn(_SALT, own_salt)
-        joined = salted.join(table.withColumn(_SALT, every_salt), [*key, _SALT], how).drop(_SALT)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+        rows = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(is_hot, salts - 1).otherwise(0)
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        on.append(_SALT)
+    if nulls_match:
+        rows = rows.withColumn(_BOXED_KEY, F.struct(*on))
+        table = table.withColumn(_BOXED_KEY, F.struct(*on)).drop(*on)
+        on = [_BOXED_KEY]
+    joined = rows.join(table, on, how).drop(_SALT, _BOXED_KEY)
+    return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slipway.functions.logic import is_true
 from slipway.functions.text import is_filled
 from slipway.functions.times import start_of_hour
-from slipway.operators.prefilter import prefilter
+from slipway.operators.prefilter import MOST_BROADCAST_ROWS, prefilter
 from slipway.operators.skew import lookup
 from slipway.plans.bookings.routing import IGNORED, NO_APPOINTMENT, booking_year, routed_to
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, on_memberships_report
@@ -63,12 +63,22 @@ def _search(
     rows: DataFrame, memberships: DataFrame, columns: Sequence[str], fact: Column
 ) -> DataFrame:
     """Add `found`: the smallest `fact` among the report rows that hold each row's address."""
-    rows, row_count = materialize_measured(rows)
+    email = F.col("email")
+    rows, (row_count, odd_count) = materialize_measured(
+        rows, F.struct(F.count("*"), F.count_if(is_filled(email) & ~email.contains("@")))
+    )
+    # Most cells are names, streets and phone numbers, and needn't be shuffled. A few addresses are
+    # looked for one by one; of many, all that have an '@' are taken as one.
+    if row_count <= MOST_BROADCAST_ROWS:
+        sought, sought_count = email, row_count
+    else:
+        sought, sought_count = F.when(email.contains("@"), "@").otherwise(email), odd_count + 1
+    wanted = rows.where(is_filled(email)).select(sought.alias("sought")).distinct()
     cells = memberships.select(
         "report_year", fact.alias("found"), F.explode(F.array(*columns)).alias("email")
-    ).where(is_filled(F.col("email")))
-    wanted = prefilter(cells, rows, _KEY, row_count)
-    found = wanted.groupBy(*_KEY).agg(F.min("found").alias("found"))
+    ).where(is_filled(email))
+    candidates = prefilter(cells.withColumn("sought", sought), wanted, ["sought"], sought_count)
+    found = candidates.groupBy(*_KEY).agg(F.min("found").alias("found"))
     return lookup(rows, found, _KEY, row_count=row_count)
 
 

@@ -17,41 +17,17 @@ so this ends, and at the one history that a replay would give. All other booking
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipway.functions.arrays import first_element, length
-from slipway.functions.logic import first_that_applies, is_true
+from slipway.functions.arrays import length
+from slipway.functions.logic import is_true
 from slipway.operators.ordered import count_so_far, last_so_far, running, stock_before, sum_so_far
 from slipway.operators.skew import lookup
-from slipway.plans.bookings.reports import (
-    LEDGER_SHEET,
-    PAYMENT_COLUMNS,
-    PERSON_COLUMNS,
-    RESERVATIONS_SHEET,
-    transactions,
-)
-from slipway.plans.bookings.routing import ADDS, EDITS, REMOVALS, routed_to
-from slipway.plans.bookings.sheet_edits import (
-    BOOKING_KEY,
-    LESSONS_WORKBOOK,
-    net_effect,
-    written_cells,
-)
+from slipway.plans.bookings.sheet_edits import BOOKING_KEY, LESSONS_WORKBOOK, net_effect
+from slipway.plans.bookings.sheet_steps import BOOKING_WORKBOOKS, workbook_steps
 from slipway.sinks.scratch import materialize, materialize_measured
 
-WATERFRONT_WORKBOOK = "waterfront"
-TRANSACTIONS_WORKBOOK = "transactions"
-BOOKING_WORKBOOKS = (WATERFRONT_WORKBOOK, LESSONS_WORKBOOK)
-
-# The header rows. A lessons worksheet goes on with the questions of its first booking.
-_WHO = ["Order Id", "Name", "Email", "Phone"]
-_PAYMENT = ["Order Placed", "List Price", "Amount Paid", "Paid", "Member Status"]
-LESSON_HEADER = [*_WHO, "Date Requested"]
-RESERVATION_HEADER = [*LESSON_HEADER, "Time In", "Time Out", "Type", "Member Status"]
-CLASS_TRANSACTION_HEADER = [*_WHO, *_PAYMENT]
-LEDGER_HEADER = [*_WHO, "Type", *_PAYMENT]
-
 _WORKBOOK = ("workbook", "report_year")
 _SHEET = (*_WORKBOOK, "worksheet")
 _STACK = (*_SHEET, "appointment_id")
@@ -63,11 +39,7 @@ def replay_workbooks(sheet_rows: DataFrame, routed: DataFrame, memberships: Data
     Tabs and rows are numbered from 1 without gaps, and row 1 is the header. Worksheets that were
     there before the first event get the plain header of their workbook.
     """
-    steps, step_count = materialize_measured(
-        _booking_steps(routed, memberships)
-        .unionByName(_transaction_steps(routed, memberships))
-        .unionByName(_existing_rows(sheet_rows))
-    )
+    steps, step_count = materialize_measured(workbook_steps(sheet_rows, routed, memberships))
     moves, move_count = materialize_measured(_possible_moves(steps, step_count))
     history = _settle(_moves_that_interact(moves, move_count))
     actual = moves.where(~F.col("contested")).unionByName(
@@ -82,95 +54,6 @@ def replay_workbooks(sheet_rows: DataFrame, routed: DataFrame, memberships: Data
     )
 
 
-def ghost_rows(workbooks: DataFrame, live: DataFrame, routed: DataFrame) -> DataFrame:
-    """Bookings added by the feed that the worksheets show wrongly, so that staff can tidy up.
-
-    The `issue` is 'canceled_but_listed', 'missing', 'duplicated' or 'wrong_year'.
-    """
-    listed = (
-        workbooks.where(F.col("workbook").isin(*BOOKING_WORKBOOKS) & (F.col("row_no") > 1))
-        .groupBy(first_element(F.col("cells")).alias("appointment_id"))
-        .agg(F.count("*").alias("sheet_rows"), F.min("report_year").alias("sheet_year"))
-    )
-    issue = first_that_applies(
-        {
-            "canceled_but_listed": F.isnull("report_year") & (F.col("sheet_rows") > 0),
-            "missing": F.isnotnull("report_year") & (F.col("sheet_rows") == 0),
-            "duplicated": F.col("sheet_rows") > 1,
-            "wrong_year": F.col("sheet_year") != F.col("report_year"),
-        }
-    )
-    added = routed.where(routed_to(*ADDS)).select("appointment_id").distinct()
-    return (
-        added.join(live.select("appointment_id", "report_year"), "appointment_id", "left")
-        .join(listed, "appointment_id", "left")
-        .fillna({"sheet_rows": 0})
-        .withColumn("issue", issue)
-        .where(F.col("issue").isNotNull())
-    )
-
-
-def _turn(time: Column, number: Column, part: Column) -> Column:
-    """A step's place in history. Existing rows have no time, which sorts them first."""
-    return F.struct(
-        time.cast("timestamp_ntz").alias("time"),
-        number.cast("long").alias("number"),
-        part.cast("long").alias("part"),
-    ).alias("turn")
-
-
-def _existing_rows(sheet_rows: DataFrame) -> DataFrame:
-    is_lessons = F.col("workbook") == LESSONS_WORKBOOK
-    return sheet_rows.select(
-        *_SHEET,
-        first_element(F.col("cells")).alias("appointment_id"),
-        _turn(F.lit(None), F.col("tab_no"), F.col("row_id")),
-        F.lit(1).alias("intent"),
-        "cells",
-        F.when(is_lessons, F.lit(LESSON_HEADER)).otherwise(F.lit(RESERVATION_HEADER)).alias("header"),
-    )
-
-
-def _booking_steps(routed: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Adds, changes and cancellations, with the `intent` to add one row, none, or to take one."""
-
-    def if_added(lesson: Column | str, reservation: Column | str) -> Column:
-        return F.when(routed_to("add_lesson"), lesson).when(routed_to("add_reservation"), reservation)
-
-    lesson_header = F.concat(F.lit(LESSON_HEADER), "questions")
-    return written_cells(routed.where(routed_to(*ADDS, *EDITS)), memberships).select(
-        if_added(LESSONS_WORKBOOK, WATERFRONT_WORKBOOK).alias("workbook"),
-        if_added(F.col("worksheet"), RESERVATIONS_SHEET).alias("worksheet"),
-        *BOOKING_KEY,
-        _turn(F.col("received_at"), F.col("delivery_id"), F.lit(0)),
-        F.when(routed_to(*ADDS), 1).when(routed_to(*REMOVALS), -1).otherwise(0).alias("intent"),
-        "cells",
-        if_added(lesson_header, F.lit(RESERVATION_HEADER)).alias("header"),
-    )
-
-
-def _transaction_steps(routed: DataFrame, memberships: DataFrame) -> DataFrame:
-    def step(part: int, worksheet: Column, header: list[str], *extra: str) -> Column:
-        who = ("appointment_id", *PERSON_COLUMNS)
-        return F.struct(
-            worksheet.alias("worksheet"),
-            _turn(F.col("received_at"), F.col("delivery_id"), F.lit(part)),
-            F.array(*who, *extra, *PAYMENT_COLUMNS).alias("cells"),
-            F.lit(header).alias("header"),
-        )
-
-    both = F.array(
-        step(1, F.col("worksheet"), CLASS_TRANSACTION_HEADER),
-        step(2, F.lit(LEDGER_SHEET), LEDGER_HEADER, "type_name"),
-    )
-    return transactions(routed, memberships).select(
-        F.lit(TRANSACTIONS_WORKBOOK).alias("workbook"),
-        *BOOKING_KEY,
-        F.lit(1).alias("intent"),
-        F.inline(both),
-    )
-
-
 def _possible_moves(steps: DataFrame, step_count: int) -> DataFrame:
     """All appends, and each edit once for every worksheet on which its booking ever stands.
 

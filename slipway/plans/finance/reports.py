@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipway.catalog import CLUB, Catalog
-from slipway.functions.arrays import first_element, length
+from slipway.functions.arrays import first_element
 from slipway.functions.logic import yes_no
 from slipway.functions.money import PRICE, amount, fee_total, from_cents
 from slipway.functions.times import epoch_in_year, from_epoch, long_date, written_time
@@ -48,7 +48,7 @@ def payments_report(
 ) -> DataFrame:
     """One row per payment document, described by its first payment and its first discount."""
     payment = first_element(F.col("payments"))
-    fees = F.when(length(F.col("payments")) > 0, fee_total(payment))
+    fees = F.when(payment.isNotNull(), fee_total(payment))
     return (
         payment_docs.withColumn("report_year", catalog.report_year(F.col("modified_on")))
         .where(in_report_years(year))

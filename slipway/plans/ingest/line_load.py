@@ -41,7 +41,7 @@ def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
         F.col("id").alias("item"), F.when(F.isnotnull("delivery_id"), turn).alias("owner")
     )
     stored = materialize(stored_lines.join(claims.select("item").distinct(), "item", "left_semi"))
-    inserted = grant_in_turn(requests, stored).select(F.explode("items"), "turn")
+    inserted = grant_in_turn(requests, stored, claim_count).select(F.explode("items"), "turn")
     holders = stored.union(inserted).withColumn("was_stored", F.isnull("owner"))
     fates = (
         lookup(claims, holders, ["item"], row_count=claim_count)

@@ -1,9 +1,9 @@
 """One identity per person across order forms, mooring forms and bookings.
 
-Every place where somebody is named is a mention. Two mentions are the same person if they have the
-same name and share a contact: an e-mail address, a phone number or a street address. Links carry
-over, so a person is followed through moves and new addresses, and a child is recognised on their
-own first membership by the home they grew up in. Three rules keep different people apart:
+Two mentions are the same person if they have the same name and share a contact: an e-mail address,
+a phone number or a street address. Links carry over, so a person is followed through moves and new
+addresses, and a child is recognised on their own first membership by the home they grew up in.
+Three rules keep different people apart:
 
 - a contact that many families use, such as the front desk's address, links nobody;
 - a name that is one edit from a commoner name at the same contact is taken for a typo, but only of
@@ -13,40 +13,27 @@ own first membership by the home they grew up in. Three rules keep different peo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.catalog import Label
-from slipway.functions.arrays import or_empty
-from slipway.functions.forms import answers, booking_answers
-from slipway.functions.logic import first_that_applies
-from slipway.functions.text import full_name, is_filled, normalised, strip_space
+from slipway.functions.text import one_edit_apart
 from slipway.operators.components import connected_components
 from slipway.operators.skew import lookup
-from slipway.plans.current import current_appointments, current_orders
-from slipway.plans.shop.flat_orders import with_form
 from slipway.sinks.scratch import materialize, materialize_measured
-from slipway.sources.schemas import BILLING_ADDRESS
 
-_SAILOR_QUESTION = "Sailor Name"
-_CHILD_LABEL_START = "Child Family Member"
-_EMAIL_LABELS = (Label.PRIMARY_EMAIL, Label.SECONDARY_EMAIL, Label.EMAIL)
-_PHONE_LABELS = (Label.HOME_PHONE, Label.CELL_PHONE, Label.PHONE)
-_SHORTEST_PHONE = 7
 # Surnames are counted by their initials, which typos rarely multiply.
 _MOST_SURNAMES_IN_A_HOME = 5
 _MOST_NAMES_IN_A_HOME = 200
 
 
-def resolve_people(order_docs: DataFrame, order_lines: DataFrame, appointments: DataFrame) -> DataFrame:
-    """One row per mention, with the `person_id` and usual `person_name` of whom it names.
+def resolve_people(mentions: DataFrame) -> DataFrame:
+    """Each of `person_mentions` with the `person_id` and usual `person_name` of whom it names.
 
-    `person_id` is the `mention_id` of the person's earliest mention, so it stays the same as new
-    records come in.
+    `person_id` is the `mention_id` of the person's earliest mention.
     """
-    mentions, mention_count = materialize_measured(
-        _shop_mentions(order_docs, order_lines).unionByName(_booking_mentions(appointments))
-    )
+    # Mentions with the same spelling and contacts share a profile, and are linked as one.
+    profiled = mentions.withColumn("profile", F.xxhash64("spelling", "contacts"))
+    mentions, mention_count = materialize_measured(profiled)
     links = materialize(_links(mentions))
     linked_profiles = links.select(F.col("a").alias("node")).distinct()
     components = linked_profiles.join(connected_components(links), "node", "left").select(
@@ -71,109 +58,6 @@ def resolve_people(order_docs: DataFrame, order_lines: DataFrame, appointments:
     return lookup(placed, people, ["person"], row_count=mention_count).drop("person")
 
 
-def _shop_mentions(order_docs: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Buyers and the people on forms, also on lines that only the flat table has."""
-    order = ("created_on", "customer_email", "billing_address")
-    lines = F.arrays_zip(
-        *(F.col("line_items")[name].alias(name) for name in ("id", "customizations"))
-    )
-    orders = materialize(current_orders(order_docs, *order, lines.alias("lines")))
-    nested = orders.select("*", F.posexplode("lines").alias("line_at", "line")).select(
-        F.lit("order").alias("source"),
-        F.col("order_id").alias("record_id"),
-        *order,
-        (F.col("line_at") + 1).alias("line_no"),
-        F.col("line.customizations").alias("form"),
-    )
-    flat_only = order_lines.join(orders.select(F.explode("lines.id").alias("id")).distinct(), "id", "left_anti")
-    billing = F.struct(*(F.col(f"billing_{name}").alias(name) for name in BILLING_ADDRESS.names))
-    flat = with_form(flat_only).withColumn("billing_address", billing)
-    forms = nested.union(flat.select(F.lit("line"), "id", *order, F.lit(1), "form"))
-
-    form, address = F.col("form"), F.col("billing_address")
-    emails, phones = F.array("customer_email"), F.array(address["phone"])
-    on_forms = _mentions(
-        forms,
-        F.transform(form, lambda element: _person(_role(element["label"]), element["value"])),
-        _contacts(
-            F.concat(emails, or_empty(answers(form, *_EMAIL_LABELS))),
-            F.concat(phones, or_empty(answers(form, *_PHONE_LABELS))),
-            address,
-        ),
-    )
-    buyers = _mentions(
-        orders.withColumns({"source": F.lit("order"), "record_id": F.col("order_id"), "line_no": F.lit(0)}),
-        F.array(_person(F.lit("buyer"), full_name(address["first_name"], address["last_name"]))),
-        _contacts(emails, phones, address),
-    )
-    return on_forms.unionByName(buyers)
-
-
-def _booking_mentions(appointments: DataFrame) -> DataFrame:
-    booker = _person(F.lit("booker"), full_name(F.col("first_name"), F.col("last_name")))
-    sailors = answers(booking_answers(F.col("forms")), _SAILOR_QUESTION, label_field="name")
-    people = F.concat(F.array(booker), F.transform(sailors, lambda name: _person(F.lit("sailor"), name)))
-    bookings = current_appointments(appointments, "email", "phone", people.alias("people"))
-    records = bookings.withColumnsRenamed({"id": "record_id", "saved_at": "created_on"}).withColumns(
-        {"source": F.lit("booking"), "line_no": F.lit(0)}
-    )
-    return _mentions(records, F.col("people"), _contacts(F.array("email"), F.array("phone")))
-
-
-def _role(label: Column) -> Column:
-    return first_that_applies(
-        {
-            "primary": label.isin(*Label.PRIMARY_NAMES),
-            "secondary": label == Label.SECONDARY_NAME,
-            "child": label.startswith(_CHILD_LABEL_START),
-            "boat_owner": label == Label.NAME,
-        }
-    )
-
-
-def _person(role: Column, name: Column) -> Column:
-    """Somebody's role, name and its `spelling` for comparing; null if this names nobody."""
-    spelling = normalised(F.regexp_replace(name, r"(?U)\s+", " "))
-    person = F.struct(role.alias("role"), strip_space(name).alias("name"), spelling.alias("spelling"))
-    return F.when(role.isNotNull() & is_filled(strip_space(name)), person)
-
-
-def _contacts(emails: Column, phones: Column, address: Column | None = None) -> Column:
-    """The usable contacts in a form that ignores case and punctuation."""
-    digits = F.transform(phones, lambda phone: F.substring(F.regexp_replace(phone, r"\D", ""), -10, 10))
-    kinds = [
-        F.transform(F.filter(emails, lambda email: email.contains("@")), normalised),
-        F.filter(digits, lambda number: F.length(number) >= _SHORTEST_PHONE),
-    ]
-    if address is not None:
-        street = F.nullif(normalised(address["address1"]), F.lit(""))
-        kinds.append(F.array(F.concat(street, F.lit(", "), address["postal_code"])))
-    return F.array_distinct(F.array_compact(F.concat(*kinds)))
-
-
-def _mentions(records: DataFrame, people: Column, contacts: Column) -> DataFrame:
-    """One row per person on each record, with the record's contacts and similar names on it.
-
-    Mentions with the same spelling and contacts share a `profile`, and are linked as one.
-    """
-    spelling = F.col("person.spelling")
-    return (
-        records.withColumns({"people": people, "contacts": F.sort_array(contacts)})
-        .select("*", F.posexplode_outer("people").alias("at", "person"))
-        .where(F.col("person").isNotNull())
-        .select(
-            F.concat_ws("/", "source", "record_id", "line_no", F.col("at") + 1).alias("mention_id"),
-            "source",
-            "record_id",
-            F.col("created_on").alias("seen_at"),
-            "person.*",
-            "contacts",
-            F.xxhash64(spelling, "contacts").alias("profile"),
-            F.filter("people.spelling", lambda other: _one_edit_apart(other, spelling)).alias("lookalikes"),
-        )
-    )
-
-
 def _links(mentions: DataFrame) -> DataFrame:
     """Pairs of profiles `a` and `b` of the same person. Each with a private contact is an `a`."""
     clues, clue_count = materialize_measured(
@@ -199,7 +83,7 @@ def _typos(private_names: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of a profile with a mistyped name and one with the name that was meant."""
     typed = F.col("typed")
     commoner_and_close = F.filter(
-        "home", lambda other: (other > typed) & _one_edit_apart(other["spelling"], typed["spelling"])
+        "home", lambda other: (other > typed) & one_edit_apart(other["spelling"], typed["spelling"])
     )
     candidates = (
         private_names.groupBy("contact")
@@ -215,7 +99,3 @@ def _typos(private_names: DataFrame, mentions: DataFrame) -> DataFrame:
         .agg(F.max("meant").alias("meant"))
         .select("typed.b", "meant.b")
     )
-
-
-def _one_edit_apart(one: Column, other: Column) -> Column:
-    return F.levenshtein(one, other, 1) == 1

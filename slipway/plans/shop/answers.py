@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipway.catalog import Label
+from slipway.functions.arrays import only_fields
 from slipway.functions.forms import answer_after, answers
 from slipway.functions.text import is_filled, normalised, strip_space
 from slipway.plans.current import current_orders
@@ -24,8 +25,7 @@ def form_answers_long(order_docs: DataFrame) -> DataFrame:
         F.lit("option"),
         F.col("line.variant_options").cast(FORM),
     )
-    fields = ("product_name", "customizations", "variant_options")
-    lines = F.arrays_zip(*(F.col("line_items")[name].alias(name) for name in fields))
+    lines = only_fields(F.col("line_items"), "product_name", "customizations", "variant_options")
     return (
         current_orders(order_docs, lines.alias("lines"))
         .select("order_id", F.posexplode("lines").alias("line_at", "line"))

@@ -10,7 +10,7 @@ from slipway.functions.logic import first_that_applies, is_true
 from slipway.functions.money import PRICE, TOTAL, amount, array_total, total
 from slipway.plans.current import current_orders
 from slipway.plans.shop import rosters
-from slipway.plans.shop.flat_orders import item_revenue, line_revenue
+from slipway.plans.shop.flat_orders import item_revenue, line_revenue, priced_items
 
 
 def order_totals_audit(order_docs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def order_totals_audit(order_docs: DataFrame) -> DataFrame:
 
     charges = stated("subtotal") + stated("shipping_total") + stated("tax_total")
     rules = F.array(
-        rule("subtotal", stated("subtotal"), array_total(F.transform("line_items", item_revenue))),
+        rule("subtotal", stated("subtotal"), array_total(F.transform(priced_items(), item_revenue))),
         rule("grand_total", stated("grand_total"), charges - stated("discount_total")),
         rule("refund", stated("refunded_total"), stated("grand_total")),
     )
@@ -95,7 +95,7 @@ def reconcile_order_stores(order_docs: DataFrame, order_lines: DataFrame) -> Dat
     Line ids are matched one by one, so no order's lines are ever gathered into a set.
     """
     items = F.transform(
-        "line_items",
+        priced_items(),
         lambda item: F.struct(item["id"].alias("id"), item_revenue(item).alias("amount")),
     )
     nested = (

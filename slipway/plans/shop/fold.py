@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipway.catalog import CLUB, Catalog, Label
-from slipway.functions.arrays import first_element, last_element, length
+from slipway.functions.arrays import first_element, last_element, length, only_fields
 from slipway.functions.forms import answer_after_last, has_label, joined_forms, last_answer
 from slipway.functions.logic import any_of, yes_no
 from slipway.functions.money import PRICE, amount
@@ -23,23 +25,9 @@ def fold_orders(order_docs: DataFrame, catalog: Catalog = CLUB) -> DataFrame:
     the form. The fold never leaves the row, so it needs no shuffle, and Spark computes only the
     columns that a report selects.
     """
-    lines = F.col("line_items")
-    mooring_lines = F.filter(lines, lambda line: catalog.is_mooring(line["product_name"]))
-    plan_lines = F.filter(lines, lambda line: catalog.is_plan(line["product_name"]))
-    forms = {"plan_form": joined_forms(plan_lines), "mooring_form": joined_forms(mooring_lines)}
-    plan_form, mooring_form = map(F.col, forms)
-    return (
-        order_docs.withColumns(forms)
-        .withColumns(
-            {
-                **_sale(catalog),
-                **_contact(plan_form, mooring_form, catalog),
-                **_household(plan_form, catalog),
-                **_boat(mooring_lines, mooring_form),
-            }
-        )
-        .drop(*forms)
-    )
+    gathered = _gather_from_lines(catalog)
+    columns = {**_sale(catalog), **_contact(catalog), **_household(catalog), **_boat()}
+    return order_docs.withColumns(gathered).withColumns(columns).drop(*gathered)
 
 
 def in_report_years(*years: int | None) -> Column:
@@ -50,8 +38,37 @@ def in_report_years(*years: int | None) -> Column:
     return covered & any_of(in_year(F.col("modified_on"), year) for year in years)
 
 
+def _gather_from_lines(catalog: Catalog) -> dict[str, Column]:
+    """All that the report columns need from the line items, gathered once per row."""
+
+    def lines(field: str, is_wanted: Callable[[Column], Column]) -> Column:
+        return F.filter(only_fields(F.col("line_items"), "product_name", field), is_wanted)
+
+    def is_plan(line: Column) -> Column:
+        return catalog.is_plan(line["product_name"])
+
+    def is_mooring(line: Column) -> Column:
+        return catalog.is_mooring(line["product_name"])
+
+    def gives_phone(line: Column) -> Column:
+        form = line["customizations"]
+        on_plan = is_plan(line) & has_label(form, Label.HOME_PHONE)
+        return on_plan | (is_mooring(line) & has_label(form, Label.PHONE))
+
+    def gives_color(line: Column) -> Column:
+        return is_mooring(line) & (length(line["variant_options"]) > 0)
+
+    return {
+        "products": F.col("line_items.product_name"),
+        "plan_form": joined_forms(lines("customizations", is_plan)),
+        "mooring_form": joined_forms(lines("customizations", is_mooring)),
+        "phone_product": last_element(lines("customizations", gives_phone))["product_name"],
+        "mooring_options": last_element(lines("variant_options", gives_color))["variant_options"],
+    }
+
+
 def _sale(catalog: Catalog) -> dict[str, Column]:
-    products = F.col("line_items.product_name")
+    products = F.col("products")
     return {
         "report_year": catalog.report_year(F.col("modified_on")),
         "is_reported": F.exists(products, catalog.is_reported),
@@ -64,14 +81,8 @@ def _sale(catalog: Catalog) -> dict[str, Column]:
     }
 
 
-def _contact(plan_form: Column, mooring_form: Column, catalog: Catalog) -> dict[str, Column]:
-    def gives_phone(line: Column) -> Column:
-        product, form = line["product_name"], line["customizations"]
-        on_plan = catalog.is_plan(product) & has_label(form, Label.HOME_PHONE)
-        return on_plan | (catalog.is_mooring(product) & has_label(form, Label.PHONE))
-
-    billing = F.col("billing_address")
-    phone_line = last_element(F.filter("line_items", gives_phone))
+def _contact(catalog: Catalog) -> dict[str, Column]:
+    billing, plan_form = F.col("billing_address"), F.col("plan_form")
     plan_phone = strip_space(last_answer(plan_form, Label.HOME_PHONE))
     return {
         "name": full_name(billing["first_name"], billing["last_name"]),
@@ -82,7 +93,7 @@ def _contact(plan_form: Column, mooring_form: Column, catalog: Catalog) -> dict[
         ).otherwise(postal_address(billing)),
         "plan_home_phone": plan_phone,
         "home_phone": F.when(
-            catalog.is_mooring(phone_line["product_name"]), last_answer(mooring_form, Label.PHONE)
+            catalog.is_mooring(F.col("phone_product")), last_answer(F.col("mooring_form"), Label.PHONE)
         ).otherwise(plan_phone),
         "cell_phone": strip_space(last_answer(plan_form, Label.CELL_PHONE)),
         "emergency_contact": last_answer(plan_form, Label.EMERGENCY_NAME),
@@ -90,7 +101,8 @@ def _contact(plan_form: Column, mooring_form: Column, catalog: Catalog) -> dict[
     }
 
 
-def _household(plan_form: Column, catalog: Catalog) -> dict[str, Column]:
+def _household(catalog: Catalog) -> dict[str, Column]:
+    plan_form = F.col("plan_form")
     consent = yes_no(last_answer(plan_form, catalog.photo_label) == catalog.photo_consent)
     was_asked = has_label(plan_form, catalog.photo_label)
     columns = {
@@ -105,10 +117,10 @@ def _household(plan_form: Column, catalog: Catalog) -> dict[str, Column]:
     return columns
 
 
-def _boat(mooring_lines: Column, mooring_form: Column) -> dict[str, Column]:
-    option_lists = F.filter(mooring_lines["variant_options"], lambda options: length(options) > 0)
+def _boat() -> dict[str, Column]:
+    mooring_form = F.col("mooring_form")
     return {
-        "mooring_color": first_element(last_element(option_lists))["value"],
+        "mooring_color": first_element(F.col("mooring_options"))["value"],
         "boat_type": last_answer(mooring_form, Label.BOAT_TYPE),
         "boat_color": last_answer(mooring_form, Label.BOAT_COLOR),
         "town_permit_no": last_answer(mooring_form, Label.BOAT_PERMIT),

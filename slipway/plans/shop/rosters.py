@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipway.catalog import CLUB, Catalog, Label
-from slipway.functions.arrays import length
+from slipway.functions.arrays import length, only_fields
 from slipway.functions.forms import answer_after, answers, first_answer
 from slipway.functions.logic import first_that_applies, yes_no
 from slipway.functions.text import is_filled, matches_search, mentions
@@ -174,9 +174,10 @@ def nested_member_roster(
 ) -> DataFrame:
     """The year's members with children's birth dates, as distinct rows, from nested documents."""
     form, relation, member_name = F.col("customizations"), F.col("person.label"), F.col("person.value")
+    items = only_fields(F.col("line_items"), "product_name", "customizations")
     lines = (
         order_docs.where(in_year(F.col("created_on"), year))
-        .select("created_on", "customer_email", F.inline("line_items"))
+        .select("created_on", "customer_email", F.inline(items))
         .where(on_nested_roster(F.col("product_name")))
         .withColumn("primary_name", first_answer(form, *Label.PRIMARY_NAMES))
     )

@@ -10,6 +10,7 @@ from slipway.plans.bookings import (
     member_status,
     reports,
     routing,
+    sheet_audit,
     sheet_edits,
     sheet_replay,
     state,
@@ -114,7 +115,7 @@ def sheets_exact_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking workbook cell for cell after all events, with headers and duplicate rows."""
     return _output(spark).write_workbooks(
         read_table(spark, data_dir, "sheet_rows"),
-        _routed(spark, data_dir),
+        materialize(_routed(spark, data_dir)),
         _memberships(spark, data_dir),
     )
 
@@ -125,7 +126,7 @@ def sheet_ghost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks = sheet_replay.replay_workbooks(
         read_table(spark, data_dir, "sheet_rows"), routed, _memberships(spark, data_dir)
     )
-    return sheet_replay.ghost_rows(workbooks, state.live_bookings(routed), routed)
+    return sheet_audit.ghost_rows(workbooks, routed)
 
 
 def appointment_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.jobs import member_lists
-from slipway.plans.members import cohorts, customers, history, households, people
+from slipway.plans.members import cohorts, customers, history, households, mentions, people
 from slipway.plans.shop.fold import fold_orders
 from slipway.queries.defaults import CAMPAIGN_PRIOR_YEARS, CAMPAIGN_YEAR
 from slipway.sinks.scratch import scratch_folder
@@ -66,11 +66,12 @@ def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a person on an order, form or booking, with one identity per person."""
-    return people.resolve_people(
+    mentioned = mentions.person_mentions(
         read_table(spark, data_dir, "order_docs"),
         read_table(spark, data_dir, "order_lines"),
         read_table(spark, data_dir, "appointments"),
     )
+    return people.resolve_people(mentioned)
 
 
 def membership_movements(spark: SparkSession, data_dir: str) -> DataFrame:

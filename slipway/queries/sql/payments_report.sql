@@ -2,7 +2,7 @@ SELECT sales_order_id AS order_id, customer_email AS email,
        strftime(TRY_CAST(payments[1].paid_on[:19] AS TIMESTAMP), '%B %d %Y') AS paid_on,
        TRY_CAST(total.value AS DECIMAL(12, 2)) AS total,
        TRY_CAST(total_taxes.value AS DECIMAL(12, 2)) AS tax,
-       CASE WHEN len(payments) > 0 THEN coalesce(list_sum(
+       CASE WHEN payments[1] IS NOT NULL THEN coalesce(list_sum(
            [TRY_CAST(fee.amount.value AS DECIMAL(12, 2)) FOR fee IN payments[1].processing_fees]), 0)
        END AS processing_fees,
        TRY_CAST(total_net_payment.value AS DECIMAL(12, 2)) AS net_payment,

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     file_system, folder = _resolve(spark, path)
@@ -29,15 +39,23 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
         raise FileExistsError(f"Could not publish {final}; is another job writing to this table?")
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends."""
+def make_temporary(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a folder with a new name that goes away with the application.
+
+    Returns its path, and a function that removes it sooner.
+    """
+    path = f"{parent}/slipway-{uuid.uuid4().hex}"
     file_system, folder = _resolve(spark, path)
-    if file_system.exists(folder):
-        raise FileExistsError(path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
 
+    def remove() -> None:
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+    return path, remove
+
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

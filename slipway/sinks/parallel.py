@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,6 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     """Run all writes to their end, then return their results or raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        in_callers_job_group = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, in_callers_job_group(write)) for write in writes]
     return [write.result() for write in started]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,14 +15,28 @@ from slipway.sinks import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/slipway-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, path)
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    path, remove = folders.make_temporary(spark, _shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end; for long-running applications."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back, in `spark` if another session is to go on.
 

@@ -85,10 +85,21 @@ class AppendTable(CommitFolder):
         """Add all the rows or none of them, and return them as stored."""
         return self._read_commits([self._commit_rows(rows)], rows.schema).drop("commit")
 
-    def append_new(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Add the rows whose unique key isn't stored yet, so that a rerun adds nothing."""
-        stored = self.read(rows.select(*key).schema)
-        return self.append(rows.join(stored, list(key), "left_anti").select(*rows.columns))
+    def append_new(self, rows: DataFrame, serial: str) -> DataFrame:
+        """`append` the rows that are `not_stored`, so that a rerun adds nothing."""
+        return self.append(self.not_stored(rows, serial))
+
+    def not_stored(self, rows: DataFrame, serial: str) -> DataFrame:
+        """The rows whose `serial` number, such as a delivery id, the table doesn't hold yet.
+
+        Only stored numbers within the range of the rows are read. As they tend to rise with time,
+        a new batch lets Parquet skip nearly the whole table. The rows are computed twice.
+        """
+        if not self.commits():
+            return rows
+        lowest, highest = rows.agg(F.min(serial), F.max(serial)).first()
+        stored = self.read(rows.select(serial).schema).where(F.col(serial).between(lowest, highest))
+        return rows.join(stored, serial, "left_anti").select(*rows.columns)
 
 
 class SnapshotTable(CommitFolder):

@@ -6,15 +6,18 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipway.sinks import folders
 from slipway.sources.schemas import BALANCE_TXNS, TABLES, record
 
 # The card provider's own names for two columns of `balance_txns`.
 _STATEMENT_KEYS = {"txn_type": "type", "source_id": "source"}
+_JSON_TABLES = ("order_hooks", "api_pages")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    return _spread(spark.read.schema(TABLES[name]).parquet(path), path, name)
 
 
 def stream_table(
@@ -26,7 +29,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    return _spread(stream, f"{folder}/{name}.parquet", name)
 
 
 def read_statement(spark: SparkSession, path: str) -> DataFrame:
@@ -36,3 +40,11 @@ def read_statement(spark: SparkSession, path: str) -> DataFrame:
     """
     exported = record(**{_STATEMENT_KEYS.get(f.name, f.name): f.dataType for f in BALANCE_TXNS})
     return spark.read.json(path, schema=exported, mode="FAILFAST").toDF(*BALANCE_TXNS.names)
+
+
+def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Share a lone file of JSON bodies among all cores: parsing costs far more than moving them."""
+    spark = rows.sparkSession
+    if name in _JSON_TABLES and folders.is_file(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from slipway.sinks.scratch import scratch_scope
+
 
 def start_batches(
     stream: DataFrame,
@@ -23,6 +25,11 @@ def start_batches(
         every: An interval such as '1 minute' to keep running. Without it, the query works off what
             has landed and then ends.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_dir)
-    return writer.trigger(**trigger).foreachBatch(apply_batch).start()
+    return writer.trigger(**trigger).foreachBatch(apply_and_tidy_up).start()

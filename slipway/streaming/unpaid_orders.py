@@ -49,7 +49,7 @@ class UnpaidOrders:
         return start_batches(arrivals(order_docs, payment_docs), self.apply_batch, progress_dir, every)
 
     def apply_batch(self, arrived: DataFrame, _batch_id: int) -> None:
-        """Learn from one batch of `arrivals`, and judge the orders that it touches anew."""
+        """Learn from one batch of `arrivals`, and decide anew on the orders that it touches."""
         news = materialize(_combine(arrived))
         touched = news.select("order_id")
         facts = materialize(_combine(news.unionByName(self.facts.read(news.schema, among=touched))))

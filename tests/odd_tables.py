@@ -20,7 +20,7 @@ from tests.support import Record, line, on_wire, order
 _EMAILS = [None, "", "no-at-sign", "Ada Marsh", " Ada@Example.org ", "a@b", "a b@c.d", "a@b@c.d"]
 _EMAILS += ["desk@example.org"] * 8 + [f"{name}@example.org" for name in ("ada", *"bcdefghijklmn")]
 _NAMES = [None, "", " Ada", "Ada", "Adda", "ADA", "Anja", "Анна", "Ån🙂a"]
-_ANSWERS = [*_NAMES, "New", "Renewal", "  555 \t", " ", 'a,"b"\r\nc', "007", "tp-7", "TP 7", "none"]
+_ANSWERS = [*_NAMES, "New", "Renewal", "\u00a0 555 \t", " ", 'a,"b"\r\nc', "007", "tp-7", "TP 7", "none"]
 _ANSWERS += ["3/7/2015", "2/30/2015", " 2015-07-01", "July 2, 2015", "july 2, 2015", "2024-01-01"]
 _LABELS = [value for name, value in vars(Label).items() if name.isupper() and isinstance(value, str)]
 _LABELS += [*Label.CHILDREN, *Label.PRIMARY_NAMES, CLUB.photo_label, None, "home phone", Label.RENEWAL]

@@ -6,6 +6,8 @@ import base64
 import random
 from pathlib import Path
 
+import pytest
+
 from slipway.jobs.booking_reports import BookingReports
 from slipway.plans.bookings import state, usage
 from slipway.plans.bookings.member_status import with_member_status
@@ -62,7 +64,9 @@ def test_a_removal_without_a_row_is_not_made_up_for_later(spark):
     assert tuples(counts) == [("1", 3, 4, 2, 1, 2)]
 
 
-def test_any_cell_of_the_same_years_report_makes_a_member(spark):
+@pytest.mark.parametrize("few_addresses", [1, 100])
+def test_any_cell_of_the_same_years_report_makes_a_member(spark, monkeypatch, few_addresses):
+    monkeypatch.setattr("slipway.plans.bookings.member_status.MOST_BROADCAST_ROWS", few_addresses)
     statuses = {
         (2023, "ada@example.org"): "Member",
         (2023, "bo@example.org"): "Member",
@@ -81,12 +85,13 @@ def test_any_cell_of_the_same_years_report_makes_a_member(spark):
 
 def test_clashes_on_a_crowded_day_equal_a_comparison_of_all_pairs(spark, either_way):
     dice = random.Random(4)
-    starts = [dice.randint(0, 50) for _ in range(150)]
-    spans = {str(n): (f"{n % 9 // 5}@example.org", s, s + dice.choice([1, 1, 2, 9])) for n, s in enumerate(starts)}
-    spans |= {"alone": ("z@example.org", 0, 5), "touching": ("z@example.org", 5, 9)}
+    spans = {"alone": ("z@example.org", 0, 5), "touching": ("z@example.org", 5, 9)}
+    for number in range(150):
+        start = dice.randint(0, 50)
+        spans[str(number)] = (f"{dice.choice('xy')}@example.org", start, start + dice.choice([1, 1, 2, 9]))
     expected = []
     for booking, (email, start, end) in spans.items():
-        others = [b for b, (m, s, e) in spans.items() if b != booking and m == email and s < end and start < e]
+        others = {b for b, (m, s, e) in spans.items() if m == email and s < end and start < e} - {booking}
         expected += [(booking, len(others), min(others))] if others else []
     live = frame(
         spark,
@@ -100,9 +105,9 @@ def test_clashes_on_a_crowded_day_equal_a_comparison_of_all_pairs(spark, either_
 def test_a_rebuild_drops_emptied_worksheets_and_appends_nothing_twice(spark, tmp_path):
     classes = {"1": "Sail", "2": "Race"}
     lessons = [appointment(b, type_name=name, forms=form((f"{name}?", "yes"))) for b, name in classes.items()]
-    events = [("scheduled", "1"), ("scheduled", "2"), ("order.completed", "1"), ("a&b", "1"), ("canceled", "2")]
+    events = [("scheduled", "1"), ("scheduled", "2"), ("order.completed", "1"), ("a&b", "1")]
     output = BookingReports(spark, str(tmp_path))
-    for known in (events[:-1], events):
+    for known in (events, [*events, ("canceled", "2")]):
         envelopes = table(spark, "schedule_hooks", hooks(*known))
         output.rebuild(envelopes, table(spark, "appointments", lessons), memberships(spark))
 
@@ -116,4 +121,5 @@ def test_a_rebuild_drops_emptied_worksheets_and_appends_nothing_twice(spark, tmp
     ]
     for appended in (output.ledger, output.lesson_transactions):
         assert tuples(spark.read.parquet(appended.path), "delivery_id") == [(3,), (5,)]
-    assert tuples(spark.read.parquet(output.quarantine.path), "body", "status") == [("action=a&b&id=1", "bad_piece")]
+    set_aside = spark.read.parquet(output.quarantine.path)
+    assert tuples(set_aside, "body", "status") == [("action=a&b&id=1", "bad_piece")]

@@ -69,7 +69,8 @@ def assert_frequent_answers(spark, folder: str) -> None:
         FROM ({sql_for("line_answers")}) WHERE label IS NOT NULL AND answer <> '' GROUP BY label, answer
         """,
     )
-    found = {(row["label"], row["answer"]): row for row in records(shop.frequent_answers_approx(spark, folder))}
+    rows = records(shop.frequent_answers_approx(spark, folder))
+    found = {(row["label"], row["answer"]): row for row in rows}
     assert found
     for truth in exact:
         row = found.pop((truth["label"], truth["answer"]), None)

@@ -30,7 +30,7 @@ def check(spark: SparkSession, function: Callable[[Column], Column], cases: dict
 
 
 def test_strip_space_knows_unicode_but_leaves_the_inside(spark):
-    check(spark, text.strip_space, {"\t  5 5　\n": "5 5", " ": "", "​": "​"})
+    check(spark, text.strip_space, {"\t\u00a0 5 5\u3000\n": "5 5", "\u2003": "", "\u200b": "\u200b"})
 
 
 def test_worksheet_title_keeps_letters_of_any_script(spark):

@@ -108,7 +108,8 @@ def test_validation_sets_each_faulty_delivery_aside_once(spark, targets):
     hooks = table(spark, "order_hooks", deliveries(sent("a"), "[]", sent()))
     for _ in range(2):
         order_load.validate_deliveries(hooks, quarantine)
-    assert tuples(quarantine.read(order_load.REFUSED_DELIVERIES), "body", "reason") == [("[]", "missing_field")]
+    faulty = quarantine.read(order_load.REFUSED_DELIVERIES)
+    assert tuples(faulty, "body", "reason") == [("[]", "missing_field")]
 
 
 def test_a_backfill_takes_current_versions_and_a_second_adds_nothing(spark, targets):

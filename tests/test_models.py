@@ -71,7 +71,7 @@ def test_suggestions_are_taken_more_often_than_the_most_popular_types(spark, lar
     (before, after), picks = booked_types(large_dir), picks_of(spark, large_dir)
     customers = Counter(name for tried in before.values() for name in tried)
     by_popularity = sorted(customers, key=lambda name: (-customers[name], name))
-    popular = {email: [name for name in by_popularity if name not in tried][:3] for email, tried in before.items()}
+    popular = {email: [name for name in by_popularity if name not in before[email]][:3] for email in before}
 
     def hits(suggested: dict[str, list[str]]) -> int:
         return sum(bool(after[email].intersection(suggested[email])) for email in before)
@@ -105,18 +105,24 @@ def test_segments_are_tight_and_settled(request, spark, folder):
 
 @pytest.mark.parametrize(
     ("query", "hindsight"),
-    [(models.renewal_model, "renewed"), (models.booking_demand_forecast, "actual"), (models.booking_recommendations, "")],
+    [
+        (models.renewal_model, ["renewed"]),
+        (models.booking_demand_forecast, ["actual"]),
+        (models.booking_recommendations, []),
+    ],
 )
 def test_removing_the_future_changes_no_estimate(spark, small_dir, past_dir, query, hindsight):
-    assert tuples(query(spark, small_dir).drop(hindsight)) == tuples(query(spark, past_dir).drop(hindsight))
+    assert tuples(query(spark, small_dir).drop(*hindsight)) == tuples(query(spark, past_dir).drop(*hindsight))
 
 
 def test_later_events_and_versions_change_no_cancellation_estimate(spark, small_dir, past_dir, tmp_path):
     as_booked = write_tables(
-        tmp_path, appointments=duck(small_dir, FIRST_VERSIONS), schedule_hooks=duck(past_dir, "FROM schedule_hooks")
+        tmp_path,
+        appointments=duck(small_dir, FIRST_VERSIONS),
+        schedule_hooks=duck(past_dir, "FROM schedule_hooks"),
     )
-    estimates = [tuples(models.cancellation_model(spark, path).drop("canceled")) for path in (small_dir, as_booked)]
-    assert estimates[0] == estimates[1]
+    with_hindsight, without = (models.cancellation_model(spark, path) for path in (small_dir, as_booked))
+    assert tuples(with_hindsight.drop("canceled")) == tuples(without.drop("canceled"))
 
 
 @pytest.mark.parametrize(

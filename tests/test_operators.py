@@ -55,6 +55,14 @@ def test_lookup_equals_a_plain_join(spark, either_way, dice, how, nulls_match):
     assert tuples(lookup(rows, table, ["key"], how, nulls_match=nulls_match)) == tuples(expected)
 
 
+def test_lookup_refuses_joins_that_salting_would_get_wrong(spark):
+    rows = frame(spark, "key int", [(1,)])
+    with pytest.raises(TypeError):
+        lookup(rows, frame(spark, "key long", [(1,)]), ["key"])
+    with pytest.raises(ValueError):
+        lookup(rows, rows, ["key"], "full")
+
+
 def test_prefilter_thins_out_only_for_few_rows(spark):
     table, wanted = spark.range(100), spark.range(3)
     assert tuples(prefilter(table, wanted, ["id"], 3)) == [(0,), (1,), (2,)]

@@ -38,7 +38,8 @@ def test_a_refresh_replaces_its_year_and_spares_reports_without_rows(spark, tmp_
 def test_a_failed_report_is_logged_keeps_its_rows_and_stops_no_other(spark, tmp_path, caplog):
     store = ReportStore(spark, str(tmp_path / "store"))
     payment = {"payment_id": "p", "created_on": NOON, "modified_on": NOON}
-    yearly_reports.refresh_reports(spark, 2023, write_tables(tmp_path / "a", payment_docs=[payment]), store.folder)
+    intact = write_tables(tmp_path / "a", payment_docs=[payment])
+    yearly_reports.refresh_reports(spark, 2023, intact, store.folder)
 
     damaged = tmp_path / "b"
     table(spark, "order_docs", [member("1", 2023)]).write.parquet(str(damaged / "order_docs.parquet"))

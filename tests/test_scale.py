@@ -41,7 +41,7 @@ def lines_with(plan: str, start: str) -> str:
         ("order_lines", member_roster, "created_on"),
     ],
 )
-def test_a_years_report_is_one_filtered_scan_without_shuffle_or_python(spark, small_dir, name, report, column):
+def test_a_years_report_is_a_single_filtered_scan(spark, small_dir, name, report, column):
     plan = plan_of(report(read_table(spark, small_dir, name), 2023))
     (pushed,) = lines_with(plan, "PushedFilters").splitlines()
     assert f"GreaterThanOrEqual({column}," in pushed and f"LessThan({column}," in pushed
@@ -57,6 +57,11 @@ def test_membership_history_reads_no_form_answers(spark, small_dir):
     assert "product_name" in read and "customizations" not in read
 
 
+def test_the_fold_skips_the_line_fields_that_no_report_shows(spark, small_dir):
+    report = orders_report(fold_orders(read_table(spark, small_dir, "order_docs")), 2023)
+    assert "image_url" not in lines_with(plan_of(report), "ReadSchema")
+
+
 def test_routing_reads_only_the_appointment_columns_that_are_used(spark, small_dir):
     read = lines_with(plan_of(bookings.schedule_events_route(spark, small_dir)), "ReadSchema")
     assert "datetime" in read and "first_name" not in read
@@ -74,7 +79,8 @@ def skewed(spark: SparkSession) -> DataFrame:
 
 
 def largest_task_share(rows: DataFrame, column: str) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(column) >= 0)).collect()]
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col(column) >= 0))
+    sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == ROWS
     return max(sizes) / ROWS
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from slipway.plans.bookings import sheet_replay
+from slipway.plans.bookings import headers
 from slipway.queries import bookings
 from slipway.queries.definitions import sql_for
 from tests.support import appointment, duck, form, hooks, in_order, minutes, tuples, write_tables
@@ -20,7 +20,7 @@ class Workbooks:
         self.books: dict[tuple, dict] = defaultdict(dict)
         for row in duck(folder, "SELECT * FROM sheet_rows ORDER BY tab_no, row_id"):
             is_lessons = row["workbook"] == "lessons"
-            header = sheet_replay.LESSON_HEADER if is_lessons else sheet_replay.RESERVATION_HEADER
+            header = headers.LESSON_HEADER if is_lessons else headers.RESERVATION_HEADER
             self.append(row["workbook"], row["report_year"], row["worksheet"], header, row["cells"])
         self.statuses = {
             (row["appointment_id"], row["saved_at"]): row["member_status"]
@@ -51,17 +51,18 @@ class Workbooks:
     def add(self, event) -> None:
         year, cells = event["report_year"], self.cells(event)
         if event["has_forms"]:
-            header = sheet_replay.LESSON_HEADER + self.from_form(event, "name")
+            header = headers.LESSON_HEADER + self.from_form(event, "name")
             self.append("lessons", year, event["worksheet"], header, cells)
         else:
-            self.append("waterfront", year, "Reservations", sheet_replay.RESERVATION_HEADER, cells)
+            self.append("waterfront", year, "Reservations", headers.RESERVATION_HEADER, cells)
 
     def enter(self, entry) -> None:
         who = [entry[name] for name in ("appointment_id", "name", "email", "phone")]
-        paid = [entry[name] for name in ("order_placed", "list_price", "amount_paid", "paid", "member_status")]
+        payment = ("order_placed", "list_price", "amount_paid", "paid", "member_status")
+        paid = [entry[name] for name in payment]
         book = ("transactions", entry["report_year"])
-        self.append(*book, entry["worksheet"], sheet_replay.CLASS_TRANSACTION_HEADER, who + paid)
-        self.append(*book, "All Transactions", sheet_replay.LEDGER_HEADER, [*who, entry["type_name"], *paid])
+        self.append(*book, entry["worksheet"], headers.CLASS_TRANSACTION_HEADER, who + paid)
+        self.append(*book, "All Transactions", headers.LEDGER_HEADER, [*who, entry["type_name"], *paid])
 
     def edit(self, event) -> None:
         for workbook in ("lessons", "waterfront"):
@@ -84,7 +85,8 @@ class Workbooks:
 
     @staticmethod
     def from_form(event, field: str) -> list:
-        return [answer and answer[field] for each in event["forms"] if each for answer in each["values"] or []]
+        answers = [answer for each in event["forms"] if each for answer in each["values"] or []]
+        return [answer and answer[field] for answer in answers]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
 from slipway.catalog import CLUB
 from slipway.plans.finance.reports import balance_report
 from slipway.plans.shop import lists, reports, rosters
-from slipway.plans.shop.flat_orders import flatten_orders, nest_lines
+from slipway.plans.shop.flat_orders import flatten_orders, nest_lines, order_summaries
 from slipway.plans.shop.fold import fold_orders
 from slipway.sources.schemas import ORDER_LINES
 from tests.support import NOON, line, order, records, table, tuples
@@ -28,7 +29,7 @@ def flat_line(line_id, product, *answers, **fields):
 
 
 def test_the_later_line_gives_the_home_phone_and_only_a_plan_strips_it(spark):
-    plan, mooring = line(PLAN, ("Home Phone", " 111\t")), line("Shoreline", ("Phone", " 222 "))
+    plan, mooring = line(PLAN, ("Home Phone", "\u00a0111\t")), line("Shoreline", ("Phone", " 222 "))
     orders = fold(spark, order("1", plan, mooring), order("2", mooring, plan, line("Water-Row A")))
     assert tuples(orders, "order_number", "home_phone", "plan_home_phone") == [
         ("1", " 222 ", "111"),
@@ -37,8 +38,8 @@ def test_the_later_line_gives_the_home_phone_and_only_a_plan_strips_it(spark):
 
 
 def test_a_birth_date_never_comes_from_the_next_line(spark):
-    first = line(PLAN, ("Child Family Member #1", "Bo"), ("Any", "3/7/2015"), ("Child Family Member #2", "Cy"))
-    orders = fold(spark, order("1", first, line("Junior Membership", ("Comments", "hello"))))
+    children = [("Child Family Member #1", "Bo"), ("Any", "3/7/2015"), ("Child Family Member #2", "Cy")]
+    orders = fold(spark, order("1", line(PLAN, *children), line("Junior Membership", ("Comments", "hello"))))
     assert tuples(orders, "membership_type", "child1_dob", "child2_name", "child2_dob") == [
         ("Junior Membership", "3/7/2015", "Cy", None)
     ]
@@ -117,7 +118,20 @@ def test_flattening_and_nesting_give_the_document_back(spark):
     options = [{"option_name": "Row", "value": None}]
     lines = [line(PLAN, ("Q", 'a "b"\n'), (None, None), id="a"), line(None, id="b", variant_options=options)]
     documents = table(spark, "order_docs", [order("1", *lines, order_id=None)])
-    assert records(nest_lines(flatten_orders(documents).select(*ORDER_LINES.names))) == records(documents)
+    nested = nest_lines(flatten_orders(documents).select(*ORDER_LINES.names))
+    assert records(nested.drop("part_no")) == records(documents)
+
+
+def test_a_long_order_is_nested_in_parts_and_still_summed_up_once(spark, either_way):
+    products = ["Shoreline", "Junior Membership", "Cap", PLAN, "Cap", "Cap", "Cap"]
+    priced = {"quantity": 2, "unit_price_paid": Decimal("1.50")}
+    lines = [flat_line(str(n), product, **priced) for n, product in enumerate(products)]
+    parts = nest_lines(table(spark, "order_lines", reversed(lines)), lines_per_part=3)
+    assert tuples(parts, "part_no", "line_items.id") == [(1, list("012")), (2, list("345")), (3, ["6"])]
+    summary = order_summaries(parts)
+    assert tuples(summary, "lines_total", "line_ids", "membership_type", "mooring_location") == [
+        (Decimal(21), list("0123456"), PLAN, "Shoreline")
+    ]
 
 
 def test_the_statement_email_keeps_its_space_unless_trimmed(spark):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from slipway.sinks import folders
 from slipway.sinks.csv import export_csv, export_worksheets, read_csv
-from slipway.sinks.scratch import SHARED_FOLDER_SETTING, materialize
+from slipway.sinks.parallel import side_by_side
+from slipway.sinks.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from slipway.sinks.tables import BY_WORKSHEET, AppendTable, KeyedTable, SnapshotTable
 from tests.support import frame, in_order, tuples
 
@@ -78,7 +79,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
 
 
 def test_csv_gives_every_character_back(spark, tmp_path):
-    dice, pieces = random.Random(2), [*'a0,;"\'\\# \t\n\r\0é🙂﻿ ', "\r\n", '""', "null"]
+    dice, pieces = random.Random(2), [*'a0,;"\'\\# \t\n\r\0é🙂\ufeff\u2028', "\r\n", '""', "null"]
     texts = ["", None, "a" * 50_000, *("".join(dice.choices(pieces, k=n % 5 + 1)) for n in range(1500))]
     rows = [("first", "second"), *zip(texts, reversed(texts), strict=True), (None, None)]
     table = frame(spark, "first string, second string", rows).withColumn("year", F.lit(2023))
@@ -118,3 +119,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *side_by_side(spark, lambda: scratch_folder(spark))]
+    after = scratch_folder(spark)
+    assert [folders.exists(spark, path) for path in (before, *inside, after)] == [True, False, False, True]
