@@ -18,6 +18,7 @@ from slipway.jobs.report_store import REPORT_COLUMNS, ReportStore
 from slipway.plans.bookings.routing import route_events
 from slipway.queries import all_queries
 from slipway.session import build_session
+from slipway.sinks import folders
 from slipway.sinks.csv import export_csv
 from slipway.sinks.scratch import materialize
 from slipway.sinks.tables import AppendTable
@@ -65,9 +66,10 @@ class _Run:
         return store.read("memberships")
 
     def line_tables(self) -> tuple[AppendTable, AppendTable]:
-        """The flat table, which starts as a copy of the input's, and its quarantine."""
-        path = f"{self.args.output}/order_lines.parquet"
-        lines = order_load.open_line_table(self.spark, path, self.table("order_lines"))
+        """The flat table, which starts as a copy of the input's if there is one, and its quarantine."""
+        has_seed = folders.exists(self.spark, f"{self.args.input}/order_lines.parquet")
+        seed = self.table("order_lines") if has_seed else None
+        lines = order_load.open_line_table(self.spark, f"{self.args.output}/order_lines.parquet", seed)
         return lines, AppendTable(self.spark, f"{self.args.output}/refused_deliveries")
 
     def follow(self, job, *tables: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,8 +39,9 @@ def epoch_in_year(seconds: Column, year: int) -> Column:
 
 
 def from_epoch(seconds: Column) -> Column:
-    """Seconds since 1970 as a UTC time."""
-    return F.timestamp_add("SECOND", seconds, new_year(1970))
+    """Seconds since 1970 as a UTC time; null outside the years 1 to 9999."""
+    earliest, latest = (calendar.timegm(time.timetuple()) for time in (datetime.min, datetime.max))
+    return F.when(seconds.between(earliest, latest), F.timestamp_add("SECOND", seconds, new_year(1970)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

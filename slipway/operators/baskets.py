@@ -1,4 +1,10 @@
-"""Items that occur together in baskets."""
+"""Items that occur together in baskets.
+
+This is an overlap join with a prefix filter. A pair that shares two baskets shares one that is the
+largest of neither item. So no item proposes partners from its own largest basket, and rare items
+propose none at all. A giant basket is thus not expanded into pairs: it is only asked afterwards
+whether it holds a pair that other baskets have proposed.
+"""
 
 from __future__ import annotations
 
@@ -8,56 +14,72 @@ from pyspark.sql import functions as F
 from slipway.operators.skew import lookup
 from slipway.sinks.scratch import materialize, materialize_measured
 
+ITEMS_PER_TILE = 128
+
 
 def pairs_in_baskets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs `item_a` < `item_b` that share at least `min_baskets` baskets, exactly counted.
 
     `contents` has the columns `basket` and `item`, never null. The result has `together`, each
     item's own number of baskets, and the pair's `lift`.
-
-    This is an overlap join with a prefix filter. A pair that shares two baskets shares one that is
-    the largest of neither item, so no item proposes partners from its own largest basket, and rare
-    items propose none at all. A giant basket is thus never expanded into pairs; it is only asked
-    afterwards whether it holds a pair that other baskets have proposed.
     """
     if min_baskets < 2:
         raise ValueError("A pair must share at least two baskets to be worth reporting.")
     contents, row_count = materialize_measured(contents.select("basket", "item").distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    items = materialize(
-        lookup(contents, sizes, ["basket"], row_count=row_count)
-        .groupBy("item")
+    sizes, basket_count = materialize_measured(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    proposers = materialize(_proposers(contents, sizes, min_baskets, row_count))
+    pairs = _count_in_all_baskets(_proposed_pairs(proposers), contents)
+    by_chance = F.col("a.baskets").cast("double") * F.col("b.baskets")
+    return pairs.where(F.col("together") >= min_baskets).select(
+        F.col("a.item").alias("item_a"),
+        F.col("b.item").alias("item_b"),
+        "together",
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
+        (F.col("together").cast("double") * basket_count / by_chance).alias("lift"),
+    )
+
+
+def _proposers(contents: DataFrame, sizes: DataFrame, min_baskets: int, row_count: int) -> DataFrame:
+    """The frequent items, each with its number of `baskets`, in all of them but its `largest`."""
+    sized = lookup(contents, sizes, ["basket"], row_count=row_count)
+    items = (
+        sized.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .where(F.col("baskets") >= min_baskets)
     )
-    proposers = lookup(contents, items, ["item"], "inner", row_count=row_count).where(
-        F.col("basket") != F.col("largest.basket")
+    return (
+        lookup(sized, items, ["item"], "inner", row_count=row_count, measured_on=contents)
+        .where(F.col("basket") != F.col("largest.basket"))
+        .select("basket", "size", F.struct(*items.columns).alias("proposer"))
     )
-    proposers = materialize(proposers.select("basket", F.struct(*items.columns).alias("a")))
-    proposed, pair_count = materialize_measured(
-        lookup(proposers, proposers.toDF("basket", "b"), ["basket"], "inner", row_count=row_count)
+
+
+def _proposed_pairs(proposers: DataFrame) -> DataFrame:
+    """Pairs `a` and `b` with their `count` of proposals. A large basket is shared among tasks in tiles."""
+    tiles = F.ceil(F.col("size") / ITEMS_PER_TILE)
+    own_tile = F.pmod(F.xxhash64("proposer.item"), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    firsts = proposers.select("basket", own_tile.alias("tile"), F.col("proposer").alias("a"))
+    seconds = proposers.select("basket", every_tile.alias("tile"), F.col("proposer").alias("b"))
+    return (
+        firsts.join(seconds.hint("merge"), ["basket", "tile"])
         .where(F.col("a.item") < F.col("b.item"))
         .groupBy("a", "b")
         .count()
     )
 
-    # Of the two largest baskets, only the smaller can hold both items.
+
+def _count_in_all_baskets(proposed: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add `together`. Of the two items' largest baskets, only the smaller can hold both."""
+    proposed, pair_count = materialize_measured(proposed)
     a_has_smaller = F.col("a.largest") < F.col("b.largest")
-    open_question = {
-        "basket": F.least("a.largest", "b.largest")["basket"],
-        "item": F.when(a_has_smaller, F.col("b.item")).otherwise(F.col("a.item")),
-    }
-    answers = contents.withColumn("held", F.lit(1))
-    pairs = lookup(
-        proposed.withColumns(open_question), answers, ["basket", "item"], row_count=pair_count
-    )
-    together = F.col("count") + F.coalesce("held", F.lit(0))
-    by_chance = F.col("a.baskets").cast("double") * F.col("b.baskets")
-    return pairs.where(together >= min_baskets).select(
-        F.col("a.item").alias("item_a"),
-        F.col("b.item").alias("item_b"),
-        together.alias("together"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
-        (together.cast("double") * sizes.agg(F.count("*")).scalar() / by_chance).alias("lift"),
+    questions = proposed.withColumns(
+        {
+            "basket": F.least("a.largest", "b.largest")["basket"],
+            "item": F.when(a_has_smaller, F.col("b.item")).otherwise(F.col("a.item")),
+        }
     )
+    answers = contents.withColumn("held", F.lit(1))
+    answered = lookup(questions, answers, ["basket", "item"], row_count=pair_count)
+    return answered.withColumn("together", F.col("count") + F.coalesce("held", F.lit(0)))

@@ -131,6 +131,7 @@ def daily_balance(balance_txns: DataFrame) -> DataFrame:
     }
     busy_days = (
         distinct_transactions(balance_txns, available, "amount", "fee")
+        .where(day.isNotNull())
         .groupBy(day)
         .agg(*(movement.alias(name) for name, movement in movements.items()))
     )

@@ -78,13 +78,12 @@ def balance_report(
 
     `email` is whatever follows 'Charge for' in the description, with the space unless it is trimmed.
     """
-    if year is not None:
-        balance_txns = balance_txns.where(epoch_in_year(F.col("created"), year))
     created, description = from_epoch(F.col("created")), F.col("description")
+    is_covered = created.isNotNull() if year is None else epoch_in_year(F.col("created"), year)
     after_prefix = F.substr(description, F.lit(len(_CHARGE_PREFIX) + 1))
     email = F.when(description.startswith(_CHARGE_PREFIX), after_prefix)
     gross, fee = from_cents(F.col("amount")), from_cents(F.col("fee"))
-    return balance_txns.select(
+    return balance_txns.where(is_covered).select(
         F.year(created).alias("report_year"),
         "source_id",
         (F.trim(email) if trim_email else email).alias("email"),

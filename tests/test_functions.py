@@ -99,6 +99,11 @@ def test_what_is_no_iso_time_gives_null(spark, read):
     check(spark, read, dict.fromkeys([None, "2023-01-01T10:00:00Z\n", *odd]))
 
 
+def test_epoch_seconds_beyond_the_calendar_give_null(spark):
+    converted = apply(spark, times.from_epoch, [-1, 1_678_588_200, 2**62, -(2**62)], "long")
+    assert converted == [datetime(1969, 12, 31, 23, 59, 59), datetime(2023, 3, 12, 2, 30), None, None]
+
+
 def test_clock_text(spark):
     cases = {"12:00am": 0, "9:30am": 570, "12:00pm": 720, "11:59pm": 1439}
     check(spark, times.minute_of_day, cases | dict.fromkeys(["13:00pm", "9:30 am", "9:30AM", "9:60am"]))

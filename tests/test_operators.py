@@ -216,7 +216,8 @@ def test_sessions_are_the_same_however_the_events_are_batched(spark, dice):
 
 
 @pytest.mark.parametrize("min_baskets", [2, 3])
-def test_basket_pairs_are_counted_exactly(spark, either_way, dice, min_baskets):
+def test_basket_pairs_are_counted_exactly(spark, either_way, dice, monkeypatch, min_baskets):
+    monkeypatch.setattr("slipway.operators.baskets.ITEMS_PER_TILE", 4)
     baskets = [dice.sample(range(25), dice.randint(1, 6)) for _ in range(60)]
     baskets += [list(range(12)), list(range(8, 90))]
     singles = Counter(item for basket in baskets for item in basket)
