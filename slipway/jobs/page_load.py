@@ -21,12 +21,13 @@ def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     spark = api_pages.sparkSession
     documents = AppendTable(spark, f"{output_dir}/documents")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
+    unseen = quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id")
     is_bad = F.col("reason").isNotNull()
-    pages = materialize(parse_pages(api_pages, feed).withColumn("body", F.when(is_bad, F.col("body"))))
+    pages = materialize(parse_pages(unseen, feed).withColumn("body", F.when(is_bad, F.col("body"))))
     added, _ = side_by_side(
         spark,
-        lambda: documents.append_new(page_documents(pages), "page_id"),
-        lambda: quarantine.append_new(pages.where(is_bad).drop("documents"), "page_id"),
+        lambda: documents.append(page_documents(pages)),
+        lambda: quarantine.append(pages.where(is_bad).drop("documents")),
     )
     return added
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipway.operators.skew import hot_key_test, shuffle_width
+from slipway.operators.skew import find_hot_keys, shuffle_width
 from slipway.sinks.scratch import materialize
 
 _BLOCK = "_block"
@@ -98,9 +98,10 @@ def running(
 
     The rows are read up to three times, so materialize them first if they are costly to compute.
     """
-    is_hot = hot_key_test(rows, key, row_count)
-    if is_hot is None:
+    hot = find_hot_keys(rows, key, row_count)
+    if not hot:
         return _scan_keys(rows, key, order, steps)
+    is_hot = hot.hold_row()
     blocks = _cut_into_blocks(materialize(rows.where(is_hot)), key, order)
     for step in steps:
         blocks = _scan_blocks(blocks, order, step)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +23,41 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(
-    rows: DataFrame, key: Sequence[str], row_count: int | None = None
-) -> Column | None:
-    """Count the rows per key, and return a condition that holds for the hot keys, if there are any.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too frequent, known by their hashes. False if there are none."""
+
+    fingerprint: Column
+    sizes: dict[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes)
+
+    def hold_row(self) -> Column:
+        """Whether a row has one of these keys."""
+        return self.fingerprint.isin(list(self.sizes))
+
+    def share_of(self, tasks: int) -> Column:
+        """How many of the tasks a row's key deserves by its size; 1 for an ordinary key."""
+        hot_rows = sum(self.sizes.values())
+        shares = [math.ceil(tasks * size / hot_rows) for size in self.sizes.values()]
+        by_key = F.map_from_arrays(F.lit(list(self.sizes)).cast("array<long>"), F.lit(shares))
+        return F.when(self.hold_row(), F.element_at(by_key, self.fingerprint)).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """Count the rows per key. A known `row_count` spares small inputs the count.
 
     The count reads only the key columns and shuffles a hash per key and task. It decides how work
-    is spread, never what comes out. A known `row_count` spares small inputs the count.
+    is spread, never what comes out.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if row_count is not None and row_count <= threshold:
-        return None
     fingerprint = F.xxhash64(F.lit(0), *key)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    if row_count is not None and row_count <= threshold:
+        return HotKeys(fingerprint, {})
+    sizes = rows.groupBy(fingerprint).count()
     heaviest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    return HotKeys(fingerprint, dict(heaviest))
 
 
 def lookup(
@@ -50,9 +72,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 
-    Rows with a hot key are salted by the partition they come from, so they stay as spread out as
-    they were, even if they are all copies, and a retried task salts them the same way again. Only
-    the table's rows for those keys are repeated per salt. Neither side needs to be small.
+    Rows with a hot key are salted by the partition they come from, which spreads even exact copies
+    and comes out the same when a task is retried. The table's rows are repeated per salt, and all
+    hot keys together get about as many salts as there are tasks. Neither side needs to be small.
 
     Spark's own skew handling doesn't reach these joins, because it gives up on a join whose other
     side comes straight from an aggregate.
@@ -71,12 +93,10 @@ def lookup(
         raise TypeError(f"The key {key} must have the same types on both sides.")
 
     own_columns, on = rows.columns, list(key)
-    is_hot = hot_key_test(rows if measured_on is None else measured_on, key, row_count)
-    if is_hot is not None:
-        salts = shuffle_width(rows.sparkSession)
-        rows = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    if hot := find_hot_keys(rows if measured_on is None else measured_on, key, row_count):
+        salts = hot.share_of(shuffle_width(rows.sparkSession))
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append(_SALT)
     if nulls_match:
         rows = rows.withColumn(_BOXED_KEY, F.struct(*on))

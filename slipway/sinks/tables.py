@@ -19,6 +19,7 @@ from slipway.functions.text import folder_name
 from slipway.operators.versions import newest
 from slipway.sinks import folders
 from slipway.sinks.partitions import no_rows
+from slipway.sinks.scratch import materialize
 
 BY_YEAR = ("report_year",)
 # `sheet` is the `worksheet` column in a form that is safe as a folder name.
@@ -99,7 +100,7 @@ class AppendTable(CommitFolder):
             return rows
         lowest, highest = rows.agg(F.min(serial), F.max(serial)).first()
         stored = self.read(rows.select(serial).schema).where(F.col(serial).between(lowest, highest))
-        return rows.join(stored, serial, "left_anti").select(*rows.columns)
+        return rows.join(stored.distinct(), serial, "left_anti").select(*rows.columns)
 
 
 class SnapshotTable(CommitFolder):
@@ -135,11 +136,16 @@ class KeyedTable(CommitFolder):
 
     def read(self, schema: StructType, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match it in some key columns."""
+
+        def stored(numbers: Sequence[int]) -> DataFrame:
+            rows = self._read_commits(numbers, StructType([*schema]).add(_DELETED, "boolean"))
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
         numbers = self._current_commits()
-        changes = self._read_commits(numbers, StructType([*schema]).add(_DELETED, "boolean"))
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
-        return (self._resolve(changes) if len(numbers) > 1 else changes).select(*schema.names)
+        content = stored(numbers[:1])
+        if numbers[1:]:
+            content = self._changed(content, stored(numbers[1:]))
+        return content.select(*schema.names)
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Delete the keys in `replacing`, then insert or update `rows`, all in one commit."""
@@ -149,9 +155,8 @@ class KeyedTable(CommitFolder):
             deletions = replacing.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         if number and number % self.FULL_COMMIT_EVERY == 0:
-            earlier = self._read_commits(self._current_commits(), changes.schema)
-            history = earlier.unionByName(changes.withColumn("commit", F.lit(number)))
-            changes = self._resolve(history).select(*changes.columns)
+            numbered = materialize(changes, self.spark).withColumn("commit", F.lit(number))
+            changes = self._changed(self.read(rows.schema), numbered)
         self._commit_rows(changes)
 
     def superseded(self) -> list[str]:
@@ -164,6 +169,9 @@ class KeyedTable(CommitFolder):
         end = self.next_commit()
         return list(range(max(end - 1, 0) // self.FULL_COMMIT_EVERY * self.FULL_COMMIT_EVERY, end))
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
-        is_kept = ~F.col(_DELETED)
-        return newest(changes, self.key, F.struct("commit", is_kept)).where(is_kept)
+    def _changed(self, content: DataFrame, changes: DataFrame) -> DataFrame:
+        """The content after the changes. While those are few, it needn't be shuffled for this."""
+        is_kept, key = ~F.col(_DELETED), F.struct(*self.key)
+        untouched = content.join(changes.select(key.alias("changed")), key == F.col("changed"), "left_anti")
+        latest = newest(changes, self.key, F.struct("commit", is_kept)).where(is_kept)
+        return untouched.union(latest.select(*content.columns))

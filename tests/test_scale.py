@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.operators.ordered import count_so_far, running
-from slipway.operators.skew import lookup
+from slipway.operators.skew import find_hot_keys, lookup
 from slipway.plans.finance.reports import balance_report, payments_report
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import orders_report
@@ -91,5 +91,11 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(skewed):
     assert largest_task_share(lookup(skewed, table, ["key"]), "count") < 3 / TASKS
 
 
+def test_hot_keys_share_the_tasks_by_their_size(skewed):
+    rows = skewed.select(F.when(F.col("key") > 0, 1).otherwise(0).alias("key"))
+    shares = rows.select("key", find_hot_keys(rows, ["key"]).share_of(TASKS)).distinct()
+    assert dict(shares.collect()) == {0: TASKS / 3, 1: TASKS * 2 / 3}
+
+
 def test_a_running_count_spreads_a_hot_key(skewed):
     assert largest_task_share(running(skewed, ["key"], ["turn"], {"n": count_so_far()}), "n") < 3 / TASKS
