@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +73,7 @@ class _Run:
         lines = order_load.open_line_table(self.spark, f"{self.args.output}/order_lines.parquet", seed)
         return lines, AppendTable(self.spark, f"{self.args.output}/refused_deliveries")
 
-    def follow(self, job, *tables: str) -> None:
+    def follow(self, job: Any, *tables: str) -> None:
         args = self.args
         streams = [stream_table(self.spark, args.input, name, args.files_per_batch) for name in tables]
         job.start(*streams, args.progress, args.every).awaitTermination()

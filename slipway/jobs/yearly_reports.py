@@ -51,7 +51,7 @@ def refresh_reports(
 ) -> list[str]:
     """The hourly job: replace one year of all five reports and leave the other years alone."""
     rebuild = _Rebuild(ReportStore(spark, output_dir), year, catalog)
-    return rebuild.run({table: partial(read_table, spark, input_dir, table) for table in _REPORTS_OF_TABLE})
+    return rebuild.run(_readers(spark, input_dir))
 
 
 def backfill_reports(
@@ -62,7 +62,7 @@ def backfill_reports(
     With `resume`, years that are stored already are left as they are; without, they are replaced.
     """
     rebuild = _Rebuild(ReportStore(spark, output_dir), None, catalog, keep_stored_years=resume)
-    return rebuild.run({table: partial(read_table, spark, input_dir, table) for table in _REPORTS_OF_TABLE})
+    return rebuild.run(_readers(spark, input_dir))
 
 
 def refresh_from_pages(
@@ -100,33 +100,33 @@ class _Rebuild:
     def run(self, readers: Mapping[str, Callable[[], DataFrame]]) -> list[str]:
         """Write the reports of each input table, and return the names of those that failed."""
         tasks = [partial(self._from_table, table, read) for table, read in readers.items()]
-        written = {name for names in side_by_side(self.store.spark, *tasks) for name in names}
-        return [name for table in readers for name in _REPORTS_OF_TABLE[table] if name not in written]
+        return [name for failed in side_by_side(self.store.spark, *tasks) for name in failed]
 
     def _from_table(self, table: str, read: Callable[[], DataFrame]) -> list[str]:
         try:
             rows = read()
         except Exception:
             log.exception("Cannot read %s for the reports %s", table, _REPORTS_OF_TABLE[table])
-            return []
+            return list(_REPORTS_OF_TABLE[table])
         if table == "payment_docs":
-            return self._write("payments", payments_report(rows, self.year, self.catalog))
+            return self._write({"payments": payments_report(rows, self.year, self.catalog)})
         if table == "balance_txns":
-            return self._write("balance", balance_report(rows, self.year))
+            return self._write({"balance": balance_report(rows, self.year)})
         with cached(reported_orders(fold_orders(rows, self.catalog), self.year)) as orders:
-            return [
-                written
-                for name, report in _ORDER_REPORTS.items()
-                for written in self._write(name, report(orders, self.year))
-            ]
-
-    def _write(self, report: str, rows: DataFrame) -> list[str]:
-        try:
-            if self.keep_stored_years:
-                rows = rows.where(~F.col("report_year").isin(self.store.years(report)))
-            self.store.replace(report, rows)
-        except Exception:
-            log.exception("The %s report failed", report)
-            return []
-        log.info("The %s report is written", report)
-        return [report]
+            return self._write({name: report(orders, self.year) for name, report in _ORDER_REPORTS.items()})
+
+    def _write(self, reports: Mapping[str, DataFrame]) -> list[str]:
+        failed = []
+        for name, rows in reports.items():
+            try:
+                kept_years = self.store.years(name) if self.keep_stored_years else []
+                self.store.replace(name, rows.where(~F.col("report_year").isin(kept_years)))
+                log.info("The %s report is written", name)
+            except Exception:
+                log.exception("The %s report failed", name)
+                failed.append(name)
+        return failed
+
+
+def _readers(spark: SparkSession, input_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    return {table: partial(read_table, spark, input_dir, table) for table in _REPORTS_OF_TABLE}

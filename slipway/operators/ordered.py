@@ -101,11 +101,10 @@ def running(
     hot = find_hot_keys(rows, key, row_count)
     if not hot:
         return _scan_keys(rows, key, order, steps)
-    is_hot = hot.hold_row()
-    blocks = _cut_into_blocks(materialize(rows.where(is_hot)), key, order)
+    blocks = _cut_into_blocks(materialize(rows.where(hot.is_hot())), key, order)
     for step in steps:
         blocks = _scan_blocks(blocks, order, step)
-    return _scan_keys(rows.where(~is_hot), key, order, steps).unionByName(blocks.drop(_BLOCK))
+    return _scan_keys(rows.where(~hot.is_hot()), key, order, steps).unionByName(blocks.drop(_BLOCK))
 
 
 def stock_before(

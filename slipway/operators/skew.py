@@ -33,7 +33,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
-    def hold_row(self) -> Column:
+    def is_hot(self) -> Column:
         """Whether a row has one of these keys."""
         return self.fingerprint.isin(list(self.sizes))
 
@@ -42,7 +42,7 @@ class HotKeys:
         hot_rows = sum(self.sizes.values())
         shares = [math.ceil(tasks * size / hot_rows) for size in self.sizes.values()]
         by_key = F.map_from_arrays(F.lit(list(self.sizes)).cast("array<long>"), F.lit(shares))
-        return F.when(self.hold_row(), F.element_at(by_key, self.fingerprint)).otherwise(1)
+        return F.when(self.is_hot(), F.element_at(by_key, self.fingerprint)).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:

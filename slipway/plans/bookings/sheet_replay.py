@@ -25,11 +25,12 @@ from slipway.functions.logic import is_true
 from slipway.operators.ordered import count_so_far, last_so_far, running, stock_before, sum_so_far
 from slipway.operators.skew import lookup
 from slipway.plans.bookings.sheet_edits import BOOKING_KEY, LESSONS_WORKBOOK, net_effect
-from slipway.plans.bookings.sheet_steps import BOOKING_WORKBOOKS, workbook_steps
+from slipway.plans.bookings.sheet_steps import APPEND, BOOKING_WORKBOOKS, DELETE, OVERWRITE, workbook_steps
 from slipway.sinks.scratch import materialize, materialize_measured
 
 _WORKBOOK = ("workbook", "report_year")
 _SHEET = (*_WORKBOOK, "worksheet")
+# The rows of one booking on one worksheet.
 _STACK = (*_SHEET, "appointment_id")
 
 
@@ -60,11 +61,11 @@ def _possible_moves(steps: DataFrame, step_count: int) -> DataFrame:
     A booking is `contested` if there are several, and its rows are `permanent` if it is never
     canceled. Rows of other workbooks are out of any edit's reach.
     """
-    appends, own_sheet = F.col("intent") == 1, F.struct("workbook", "worksheet")
+    appends, own_sheet = F.col("intent") == APPEND, F.struct("workbook", "worksheet")
     in_reach = ~appends | F.col("workbook").isin(*BOOKING_WORKBOOKS)
     bookings = steps.groupBy(*BOOKING_KEY).agg(
         F.collect_set(F.when(appends & in_reach, own_sheet)).alias("sheets"),
-        F.bool_or(F.col("intent") == -1).alias("is_canceled"),
+        F.bool_or(F.col("intent") == DELETE).alias("is_canceled"),
     )
     return (
         lookup(steps, bookings, BOOKING_KEY, row_count=step_count)
@@ -86,7 +87,7 @@ def _moves_that_interact(moves: DataFrame, move_count: int) -> DataFrame:
     A worksheet stays for good from its first permanent row on, which usually comes very early.
     """
     secured = (
-        moves.where((F.col("intent") == 1) & F.col("permanent"))
+        moves.where((F.col("intent") == APPEND) & F.col("permanent"))
         .groupBy(*_SHEET)
         .agg(F.min("turn").alias("secured"))
     )
@@ -103,8 +104,8 @@ def _settle(moves: DataFrame) -> DataFrame:
     Changes leave the number of rows alone, so they join in only once the cancellations are settled.
     """
     moves, count = materialize_measured(moves.withColumn("guessed", F.lit(True)))
-    is_change = F.col("intent") == 0
-    wrong_guess = (F.col("intent") == -1) & (F.col("hits") != (F.col("change") == -1))
+    is_change = F.col("intent") == OVERWRITE
+    wrong_guess = (F.col("intent") == DELETE) & (F.col("hits") != (F.col("change") == DELETE))
     history, wrong_guesses = moves.where(~is_change), None
     while wrong_guesses != 0:
         played = _play(history.select(*moves.columns), count)
@@ -117,7 +118,7 @@ def _play(moves: DataFrame, count: int) -> DataFrame:
     intent, change, stock = F.col("intent"), F.col("change"), F.col("stock")
     tried = moves.withColumn("change", F.when(F.col("guessed"), intent).otherwise(0))
     stocked = stock_before(tried, _STACK, ["turn"], "change", row_count=count)
-    opens = F.when((change == 1) & (F.col("rows_before") == 0), F.col("turn"))
+    opens = F.when((change == APPEND) & (F.col("rows_before") == 0), F.col("turn"))
     opened = running(
         materialize(stocked.withColumn("change", F.greatest(change, -stock))),
         _SHEET,
@@ -130,7 +131,7 @@ def _play(moves: DataFrame, count: int) -> DataFrame:
     best_rank = F.max(F.when(stock > 0, rank)).over(Window.partitionBy("turn"))
     return opened.withColumn("best_rank", best_rank).withColumns(
         {
-            "hits": (intent == 1) | ((stock > 0) & (rank == F.col("best_rank"))),
+            "hits": (intent == APPEND) | ((stock > 0) & (rank == F.col("best_rank"))),
             "guessed": ~is_true(rank < F.col("best_rank")),
         }
     )
@@ -142,7 +143,7 @@ def _final_rows(moves: DataFrame, steps: DataFrame, move_count: int) -> DataFram
     A booking's rows on a worksheet are numbered as they are appended, and an edit takes the
     oldest that is still there.
     """
-    appends, stock = F.col("intent") == 1, F.col("stock")
+    appends, stock = F.col("intent") == APPEND, F.col("stock")
     appended = {"appended": count_so_far(appends, includes_row=False)}
     writes = (
         stock_before(moves, _STACK, ["turn"], "intent", appended, row_count=move_count)
@@ -151,7 +152,7 @@ def _final_rows(moves: DataFrame, steps: DataFrame, move_count: int) -> DataFram
             *_STACK,
             "turn",
             (F.col("appended") - F.when(appends, 0).otherwise(stock)).alias("copy_no"),
-            (F.col("intent") == -1).alias("removes"),
+            (F.col("intent") == DELETE).alias("removes"),
         )
         .join(steps.select("turn", "cells"), "turn")
     )

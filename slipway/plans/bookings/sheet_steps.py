@@ -26,13 +26,15 @@ WATERFRONT_WORKBOOK = "waterfront"
 TRANSACTIONS_WORKBOOK = "transactions"
 BOOKING_WORKBOOKS = (WATERFRONT_WORKBOOK, LESSONS_WORKBOOK)
 
+# What a step intends, as the change in the number of rows.
+APPEND, OVERWRITE, DELETE = 1, 0, -1
+
 
 def workbook_steps(sheet_rows: DataFrame, routed: DataFrame, memberships: DataFrame) -> DataFrame:
     """The rows that were there from the start, the booking events and the transactions.
 
-    A step has a unique, sortable `turn`, its booking, its `cells`, and the `intent` to append a row
-    (1), overwrite one (0) or delete one (-1). Only an append knows its `workbook` and `worksheet`,
-    and the `header` that this would start with.
+    A step has a unique, sortable `turn`, its booking, its `cells` and an `intent`. Only an append
+    knows its `workbook` and `worksheet`, and the `header` that this would start with.
     """
     return (
         _booking_steps(routed, memberships)
@@ -58,7 +60,7 @@ def _existing_rows(sheet_rows: DataFrame) -> DataFrame:
         "worksheet",
         first_element(F.col("cells")).alias("appointment_id"),
         _turn(F.lit(None), F.col("tab_no"), F.col("row_id")),
-        F.lit(1).alias("intent"),
+        F.lit(APPEND).alias("intent"),
         "cells",
         F.when(is_lessons, F.lit(LESSON_HEADER)).otherwise(F.lit(RESERVATION_HEADER)).alias("header"),
     )
@@ -68,13 +70,14 @@ def _booking_steps(routed: DataFrame, memberships: DataFrame) -> DataFrame:
     def if_added(lesson: Column | str, reservation: Column | str) -> Column:
         return F.when(routed_to("add_lesson"), lesson).when(routed_to("add_reservation"), reservation)
 
+    intent = F.when(routed_to(*ADDS), APPEND).when(routed_to(*REMOVALS), DELETE).otherwise(OVERWRITE)
     lesson_header = F.concat(F.lit(LESSON_HEADER), "questions")
     return written_cells(routed.where(routed_to(*ADDS, *EDITS)), memberships).select(
         if_added(LESSONS_WORKBOOK, WATERFRONT_WORKBOOK).alias("workbook"),
         if_added(F.col("worksheet"), RESERVATIONS_SHEET).alias("worksheet"),
         *BOOKING_KEY,
         _turn(F.col("received_at"), F.col("delivery_id"), F.lit(0)),
-        F.when(routed_to(*ADDS), 1).when(routed_to(*REMOVALS), -1).otherwise(0).alias("intent"),
+        intent.alias("intent"),
         "cells",
         if_added(lesson_header, F.lit(RESERVATION_HEADER)).alias("header"),
     )
@@ -97,6 +100,6 @@ def _transaction_steps(routed: DataFrame, memberships: DataFrame) -> DataFrame:
     return transactions(routed, memberships).select(
         F.lit(TRANSACTIONS_WORKBOOK).alias("workbook"),
         *BOOKING_KEY,
-        F.lit(1).alias("intent"),
+        F.lit(APPEND).alias("intent"),
         F.inline(both),
     )

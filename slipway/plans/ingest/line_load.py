@@ -24,38 +24,16 @@ _PROVENANCE = record(id=TEXT, delivery_id=LONG, received_at=TIME)
 def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
     """What the load does with each delivery from `check_deliveries`, which is read twice.
 
-    `outcome` is the verdict of a faulty delivery, or else `inserted`, `already_loaded` (a line is in
-    the table from elsewhere) or `duplicate` (delivery `blocked_by` brought one first, in this load
-    or, if the table remembers deliveries, in an earlier one).
-    `status_code` is the HTTP status for the sender. `lines_lost` counts the lines of a refused
+    The `outcome` of a faulty delivery is its verdict. That of a valid one is `inserted`,
+    `duplicate` (the delivery `blocked_by` brought one of its lines first, also in an earlier load if
+    the table remembers that) or `already_loaded` (a line is in the table from elsewhere).
+    `status_code` is the HTTP status for the sender, and `lines_lost` counts the lines of a refused
     delivery that are still not in the table afterwards.
     """
-    turn = F.struct("received_at", "delivery_id")
-    requests, claim_count = materialize_measured(
-        checked.where(F.col("verdict") == VALID).select(turn.alias("turn"), F.col("lines.id").alias("items")),
-        F.sum(F.array_size("items")),
-    )
-    claims = requests.select("turn.delivery_id", F.explode("items").alias("item"))
-    # The only pass over the large table, and it reads none of the wide columns.
-    stored_lines = order_lines.to(_PROVENANCE).select(
-        F.col("id").alias("item"), F.when(F.isnotnull("delivery_id"), turn).alias("owner")
-    )
-    stored = materialize(stored_lines.join(claims.select("item").distinct(), "item", "left_semi"))
-    inserted = grant_in_turn(requests, stored, claim_count).select(F.explode("items"), "turn")
-    holders = stored.union(inserted).withColumn("was_stored", F.isnull("owner"))
-    fates = (
-        lookup(claims, holders, ["item"], row_count=claim_count)
-        .groupBy("delivery_id")
-        .agg(
-            F.bool_or("was_stored").alias("was_stored"),
-            F.min("owner")["delivery_id"].alias("first_owner"),
-            F.count_if(F.isnull("was_stored")).alias("unheld"),
-        )
-    )
-
+    holders = _line_holders(checked.where(F.col("verdict") == VALID), order_lines)
     fate = first_that_applies(
         {
-            "already_loaded": F.col("was_stored"),
+            "already_loaded": F.col("from_elsewhere"),
             INSERTED: F.col("first_owner") == F.col("delivery_id"),
             "duplicate": F.col("first_owner").isNotNull(),
         }
@@ -64,7 +42,7 @@ def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
     status_code = (
         F.when(outcome.isin(INSERTED, EMPTY), 200).when(outcome == "invalid_json", 400).otherwise(500)
     )
-    return checked.join(fates, "delivery_id", "left").select(
+    return checked.join(holders, "delivery_id", "left").select(
         "delivery_id",
         outcome.alias("outcome"),
         status_code.alias("status_code"),
@@ -72,3 +50,32 @@ def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
         F.when(outcome == "duplicate", F.col("first_owner")).alias("blocked_by"),
         F.when(outcome != INSERTED, F.col("unheld")).cast("int").alias("lines_lost"),
     )
+
+
+def _line_holders(valid: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Who holds each delivery's line ids after the load.
+
+    That is: whether any came `from_elsewhere`, the `first_owner` among the deliveries that brought
+    one, and how many are `unheld`.
+    """
+    turn = F.struct("received_at", "delivery_id")
+    requests, claim_count = materialize_measured(
+        valid.select(turn.alias("turn"), F.col("lines.id").alias("items")), F.sum(F.array_size("items"))
+    )
+    claims = requests.select("turn.delivery_id", F.explode("items").alias("item"))
+    # The only pass over the large table, and it reads none of the wide columns.
+    stored_lines = order_lines.to(_PROVENANCE).select(
+        F.col("id").alias("item"), F.when(F.isnotnull("delivery_id"), turn).alias("owner")
+    )
+    stored = materialize(stored_lines.join(claims.select("item").distinct(), "item", "left_semi"))
+    inserted = grant_in_turn(requests, stored, claim_count).select(F.explode("items"), "turn")
+    held = stored.union(inserted).withColumn("from_elsewhere", F.isnull("owner"))
+    return (
+        lookup(claims, held, ["item"], row_count=claim_count)
+        .groupBy("delivery_id")
+        .agg(
+            F.bool_or("from_elsewhere").alias("from_elsewhere"),
+            F.min("owner")["delivery_id"].alias("first_owner"),
+            F.count_if(F.isnull("from_elsewhere")).alias("unheld"),
+        )
+    )

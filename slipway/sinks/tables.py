@@ -4,6 +4,9 @@ Every write goes to a hidden folder, which is then renamed to `<table>/commit=<n
 streaming checkpoints, this takes a file system that renames folders atomically, and one writer per
 table. Nothing is changed in place or deleted: readers of an earlier commit are never disturbed,
 and `superseded` tells a retention job which folders it may remove.
+
+Each table's `read` may be given a schema. That selects columns, and also works before the first row
+has been written.
 """
 
 from __future__ import annotations
@@ -66,6 +69,10 @@ class CommitFolder:
             rows = rows.hint("rebalance", *self.layout)
         return self.commit(rows.write.partitionBy(*self.layout).parquet)
 
+    def _written_schema(self) -> StructType:
+        """The columns that the table was written with, from its files."""
+        return self.spark.read.parquet(self.path).drop("commit", "sheet", _DELETED).schema
+
     def _read_commits(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
         """The rows of some commits, with their `commit` number."""
         numbered = StructType([*schema]).add("commit", "long")
@@ -78,9 +85,9 @@ class CommitFolder:
 class AppendTable(CommitFolder):
     """A table that only grows. Any Parquet reader can read its folder as it is."""
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All rows, with the columns of the schema."""
-        return self._read_commits(self.commits(), schema).drop("commit")
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All rows."""
+        return self._read_commits(self.commits(), schema or self._written_schema()).drop("commit")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all the rows or none of them, and return them as stored."""
@@ -106,9 +113,9 @@ class AppendTable(CommitFolder):
 class SnapshotTable(CommitFolder):
     """A table that is replaced as a whole: its newest commit is the table."""
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The current rows, with the columns of the schema."""
-        return self._read_commits(self.commits()[-1:], schema).drop("commit")
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows."""
+        return self._read_commits(self.commits()[-1:], schema or self._written_schema()).drop("commit")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
@@ -134,8 +141,9 @@ class KeyedTable(CommitFolder):
         super().__init__(spark, path, layout)
         self.key = list(key)
 
-    def read(self, schema: StructType, among: DataFrame | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match it in some key columns."""
+        schema = schema or self._written_schema()
 
         def stored(numbers: Sequence[int]) -> DataFrame:
             rows = self._read_commits(numbers, StructType([*schema]).add(_DELETED, "boolean"))

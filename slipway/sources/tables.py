@@ -17,7 +17,8 @@ _JSON_TABLES = ("order_hooks", "api_pages")
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     path = f"{folder}/{name}.parquet"
-    return _spread(spark.read.schema(TABLES[name]).parquet(path), path, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+    return _spread(rows, path, name)
 
 
 def stream_table(

@@ -35,7 +35,39 @@ _OVERVIEW = record(
 )
 
 
-class BookingFeed:
+class BookingTables:
+    """The tables that the feed keeps under one folder; also the way for others to read them."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.spark = spark
+        booking = ["appointment_id"]
+        self.summaries = KeyedTable(spark, f"{output_dir}/summaries", booking)
+        self.reservations = KeyedTable(spark, f"{output_dir}/reservations", booking, BY_YEAR)
+        self.lessons = KeyedTable(spark, f"{output_dir}/lessons", [*booking, "answer_no"], BY_WORKSHEET)
+        self.lesson_transactions = AppendTable(spark, f"{output_dir}/lesson_transactions", BY_WORKSHEET)
+        self.ledger = AppendTable(spark, f"{output_dir}/ledger", BY_YEAR)
+        self.quarantine = AppendTable(spark, f"{output_dir}/quarantine")
+        self.ignored = AppendTable(spark, f"{output_dir}/ignored")
+
+    def read(self) -> DataFrame:
+        """One row per booking and transaction in the four reports, with its `target` table."""
+        tables = {
+            "reservations": (self.reservations, F.lit(reports.RESERVATIONS_SHEET)),
+            "lessons": (self.lessons, F.col("worksheet")),
+            "lesson_transactions": (self.lesson_transactions, F.col("worksheet")),
+            "ledger": (self.ledger, F.lit(reports.LEDGER_SHEET)),
+        }
+        parts = [
+            table.read(_OVERVIEW)
+            .withColumn("worksheet", worksheet)
+            .select(F.lit(target).alias("target"), "*")
+            for target, (table, worksheet) in tables.items()
+        ]
+        is_first_row = F.coalesce("answer_no", F.lit(0)) <= 1
+        return reduce(DataFrame.unionByName, parts).where(is_first_row).drop("answer_no")
+
+
+class BookingFeed(BookingTables):
     """Applies booking events in the order of their arrival times, in whatever order they land.
 
     Beside the reports it keeps a summary of every booking, canceled ones too. A batch is combined
@@ -54,17 +86,9 @@ class BookingFeed:
         appointments: Callable[[], DataFrame],
         memberships: Callable[[], DataFrame],
     ) -> None:
-        self.spark = spark
+        super().__init__(spark, output_dir)
         self._appointments = appointments
         self._memberships = memberships
-        booking = ["appointment_id"]
-        self.summaries = KeyedTable(spark, f"{output_dir}/summaries", booking)
-        self.reservations = KeyedTable(spark, f"{output_dir}/reservations", booking, BY_YEAR)
-        self.lessons = KeyedTable(spark, f"{output_dir}/lessons", [*booking, "answer_no"], BY_WORKSHEET)
-        self.lesson_transactions = AppendTable(spark, f"{output_dir}/lesson_transactions", BY_WORKSHEET)
-        self.ledger = AppendTable(spark, f"{output_dir}/ledger", BY_YEAR)
-        self.quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-        self.ignored = AppendTable(spark, f"{output_dir}/ignored")
 
     def start(
         self, schedule_hooks: DataFrame, progress_dir: str, every: str | None = None
@@ -90,23 +114,6 @@ class BookingFeed:
             partial(self._set_aside, envelopes, routed),
         )
 
-    def read(self) -> DataFrame:
-        """One row per booking and transaction in the four reports, with its `target` table."""
-        tables = {
-            "reservations": (self.reservations, F.lit(reports.RESERVATIONS_SHEET)),
-            "lessons": (self.lessons, F.col("worksheet")),
-            "lesson_transactions": (self.lesson_transactions, F.col("worksheet")),
-            "ledger": (self.ledger, F.lit(reports.LEDGER_SHEET)),
-        }
-        parts = [
-            table.read(_OVERVIEW)
-            .withColumn("worksheet", worksheet)
-            .select(F.lit(target).alias("target"), "*")
-            for target, (table, worksheet) in tables.items()
-        ]
-        is_first_row = F.coalesce("answer_no", F.lit(0)) <= 1
-        return reduce(DataFrame.unionByName, parts).where(is_first_row).drop("answer_no")
-
     def _update_bookings(self, routed: DataFrame, memberships: DataFrame) -> None:
         news = summarise_bookings(routed.drop("body", "is_base64_encoded", "status"))
         known = self.summaries.read(news.schema, among=news.select("appointment_id"))

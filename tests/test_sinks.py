@@ -57,7 +57,7 @@ def test_any_worksheet_title_survives_and_emptied_ones_go(spark, tmp_path):
     table.replace(rows.where(F.col("worksheet") == "a/b"))
 
     assert tuples(first) == in_order(titles)
-    assert tuples(table.read(rows.schema)) == [(2023, "a/b")]
+    assert tuples(table.read()) == [("a/b", 2023)]
     assert len(list(Path(table.commit_path(1)).glob("report_year=2023/sheet=*"))) == 1
     assert table.superseded() == [table.commit_path(0)]
 

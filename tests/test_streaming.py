@@ -95,12 +95,12 @@ def test_the_booking_feed_ends_with_the_four_reports(spark, run_in_batches, odd_
         (feed.lesson_transactions, bookings.lesson_transactions),
         (feed.ledger, bookings.transactions_ledger),
     ]:
-        assert_matches_sql(stored.read(report(spark, odd_dir).schema), odd_dir, report.__name__)
+        assert_matches_sql(stored.read().select(report(spark, odd_dir).columns), odd_dir, report.__name__)
     unreadable = ids_and(odd_dir, "schedule_hooks_parse", "status", "status <> 'ok'")
     unmatched = ids_and(odd_dir, "routed_events", "route", "route = 'no_appointment'")
-    quarantined = tuples(spark.read.parquet(feed.quarantine.path), "delivery_id", "reason")
+    quarantined = tuples(feed.quarantine.read(), "delivery_id", "reason")
     assert quarantined == in_order(unreadable + unmatched)
-    ignored = tuples(spark.read.parquet(feed.ignored.path), "delivery_id", "action")
+    ignored = tuples(feed.ignored.read(), "delivery_id", "action")
     assert ignored == in_order(ids_and(odd_dir, "routed_events", "action", "route = 'ignored'"))
 
 
