@@ -15,6 +15,9 @@ from slipway.functions.times import minute_of_day, written_time
 from slipway.operators.skew import lookup
 from slipway.sinks.scratch import materialize_measured
 
+_OWN_DAY = ("email", "booking_date")
+_SPAN = (*_OWN_DAY, "start", "end")
+
 
 def peak_load(live: DataFrame) -> DataFrame:
     """Per type and day: the bookings, their minutes, and the most that run at the same moment."""
@@ -46,42 +49,47 @@ def clashing_bookings(live: DataFrame) -> DataFrame:
     the other, so it is enough to know, for each minute at which something starts, how many bookings
     start and run then and which two have the smallest ids.
     """
-    day = ("email", "booking_date")
-    span = (*day, "start", "end")
     booking = F.col("appointment_id")
     bookings, count = materialize_measured(
-        _timed(live).where(is_filled(F.col("email"))).select(booking, *span)
+        _timed(live).where(is_filled(F.col("email"))).select(booking, *_SPAN)
     )
-    smallest = bookings.groupBy(*span).agg(F.min(booking).alias("smallest"))
+    smallest = bookings.groupBy(*_SPAN).agg(F.min(booking).alias("smallest"))
     runner_up = F.min(F.when(booking != F.col("smallest"), booking))
     spans = (
-        lookup(bookings, smallest, span, row_count=count)
-        .groupBy(*span)
+        lookup(bookings, smallest, _SPAN, row_count=count)
+        .groupBy(*_SPAN)
         .agg(F.count("*").alias("size"), F.array(F.min(booking), runner_up).alias("ids"))
     )
+    first_other = first_element(F.array_remove("ids", booking))
+    return lookup(bookings, _clashing_spans(spans), _SPAN, "inner", row_count=count).select(
+        booking, *_OWN_DAY, "clashes", first_other.alias("first_clash_id")
+    )
+
+
+def _clashing_spans(spans: DataFrame) -> DataFrame:
+    """How many others a booking with each span meets, and the two smallest `ids` among all of them.
 
+    `spans` has each span's number of bookings as `size`, and their two smallest `ids`.
+    """
     start, minute = F.col("start"), F.col("minute")
     covered = F.filter("starts", lambda other: (other >= start) & (other < F.col("end")))
-    moment = Window.partitionBy(*day, "minute")
+    moment = Window.partitionBy(*_OWN_DAY, "minute")
     at_moment = {
         "running": F.sum("size").over(moment),
         "starting": F.sum(F.when(start == minute, F.col("size"))).over(moment),
         "ids": F.collect_list(F.when(F.col("rank") <= 2, F.col("ids"))).over(moment),
     }
+    # A booking meets all that run when it starts, and later those that start while it runs.
     met = F.when(start == minute, F.col("running") - 1).otherwise(F.col("starting"))
-    clashes = (
-        spans.withColumn("starts", F.collect_set(start).over(Window.partitionBy(*day)))
-        .select(*span, "size", "ids", F.explode(covered).alias("minute"))
+    return (
+        spans.withColumn("starts", F.collect_set(start).over(Window.partitionBy(*_OWN_DAY)))
+        .select(*_SPAN, "size", "ids", F.explode(covered).alias("minute"))
         .withColumn("rank", F.row_number().over(moment.orderBy("ids")))
         .withColumns(at_moment)
-        .groupBy(*span)
+        .groupBy(*_SPAN)
         .agg(F.sum(met).alias("clashes"), _two_smallest(F.collect_set("ids")).alias("ids"))
         .where(F.col("clashes") > 0)
     )
-    first_other = first_element(F.array_remove("ids", booking))
-    return lookup(bookings, clashes, span, "inner", row_count=count).select(
-        booking, *day, "clashes", first_other.alias("first_clash_id")
-    )
 
 
 def _timed(live: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def odd_tables(seed: int) -> dict[str, list[Record]]:
     """All input tables by name. The same seed gives the same rows."""
     make = _Maker(seed)
     return {
-        "order_docs": make.versions(make.order, 420, "order_id", "modified_on"),
+        "order_docs": make.versions(make.order, 420, "order_id", "modified_on") + _one_time_members(),
         "order_lines": [make.flat_line(number) for number in range(400)],
         "order_hooks": [make.order_hook(number) for number in make.ids(150)],
         "api_pages": [make.page(number) for number in make.ids(90)],
@@ -55,6 +55,13 @@ def odd_tables(seed: int) -> dict[str, list[Record]]:
     }
 
 
+def _one_time_members() -> list[Record]:
+    """Customers apart from the pool, in which everybody is linked to everybody and never lapses."""
+    times = [datetime(2020, 1, 1), datetime(2021, 12, 29), datetime(2021, 12, 30), datetime(2022, 12, 30)]
+    plan = line("Family Membership", (Label.SECONDARY_EMAIL, "Partner@example.net"))
+    return [order(f"once{n}", plan, at=at, customer_email=f"{n}@example.net") for n, at in enumerate(times)]
+
+
 class _Maker(random.Random):
     def ids(self, count: int) -> list[int]:
         return self.sample(range(-count, count), count)

@@ -19,41 +19,24 @@ def folder(request) -> str:
 
 
 def test_distinct_people_are_within_five_percent(spark, folder):
-    exact = duck(
-        folder,
-        """
-        WITH seen (at_time, buys, email) AS (
-            SELECT created_on, true, lower(trim(customer_email, ' ')) FROM order_docs
-            UNION ALL SELECT saved_at, false, lower(trim(email, ' ')) FROM appointments)
-        SELECT year(at_time) AS y, month(at_time) AS m, count(DISTINCT email) FILTER (buys) AS buyers,
-               count(DISTINCT email) FILTER (NOT buys) AS bookers, count(DISTINCT email) AS people
-        FROM seen WHERE email <> '' GROUP BY ROLLUP (y, m)
-        """,
-    )
+    exact = duck(folder, sql_for("distinct_customers_exact"))
     rows = records(members.distinct_customers_approx(spark, folder))
     estimates = {(row["activity_year"], row["activity_month"]): row for row in rows}
     assert len(rows) == len(exact)
     for truth in exact:
+        estimate = estimates[truth["activity_year"], truth["activity_month"]]
         for name in ("buyers", "bookers", "people"):
             tolerance = max(0.05 * truth[name], 2) if truth[name] else 0
-            assert abs(estimates[truth["y"], truth["m"]][name] - truth[name]) <= tolerance
+            assert abs(estimate[name] - truth[name]) <= tolerance
 
 
 def test_quantiles_are_values_near_the_right_rank(spark, folder):
-    groups = duck(
-        folder,
-        f"""
-        SELECT year(created_on) AS y, channel, list(total ORDER BY total) AS totals
-        FROM (SELECT *, TRY_CAST(grand_total.value AS DECIMAL(12, 2)) AS total
-              FROM ({sql_for("current_orders")}))
-        WHERE total IS NOT NULL GROUP BY ALL
-        """,
-    )
+    groups = duck(folder, sql_for("sorted_order_values"))
     rows = records(finance.order_value_quantiles_approx(spark, folder))
     estimates = {(row["order_year"], row["channel"]): row for row in rows}
     assert len(rows) == len(groups)
     for group in groups:
-        row, count = estimates[group["y"], group["channel"]], len(group["totals"])
+        row, count = estimates[group["order_year"], group["channel"]], len(group["totals"])
         assert row["order_count"] == count
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
@@ -61,14 +44,7 @@ def test_quantiles_are_values_near_the_right_rank(spark, folder):
 
 
 def assert_frequent_answers(spark, folder: str) -> None:
-    exact = duck(
-        folder,
-        f"""
-        SELECT label, lower(trim(value, ' ')) AS answer, count(*) AS uses,
-               sum(count(*)) OVER (PARTITION BY label) AS total
-        FROM ({sql_for("line_answers")}) WHERE label IS NOT NULL AND answer <> '' GROUP BY label, answer
-        """,
-    )
+    exact = duck(folder, sql_for("answer_counts"))
     rows = records(shop.frequent_answers_approx(spark, folder))
     found = {(row["label"], row["answer"]): row for row in rows}
     assert found

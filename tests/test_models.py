@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from slipway.models.logistic import learn_probability
 from slipway.queries import models
-from tests.support import appointment, duck, order, records, tuples, write_tables
+from slipway.queries.definitions import sql_for
+from tests.support import appointment, duck, frame, order, records, tuples, write_tables
 
-FIRST_VERSIONS = """
-    SELECT * FROM appointments QUALIFY row_number() OVER (PARTITION BY id ORDER BY saved_at) = 1
-"""
+FIRST_VERSIONS = sql_for("first_versions")
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,14 @@ def area_under_curve(rows: list[tuple[bool, float]]) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
+def test_known_rates_are_recovered_despite_null_and_constant_features(spark):
+    rates = {None: 0.2, 0: 0.2, 1: 0.5, 2: 0.8}
+    rows = [(value, 1, number < rate * 500) for value, rate in rates.items() for number in range(500)]
+    examples = frame(spark, "telling int, constant int, outcome boolean", rows)
+    probability = learn_probability(examples, [F.col("telling"), F.col("constant")], F.col("outcome"))
+    assert dict(tuples(examples.select("telling", probability).distinct())) == pytest.approx(rates, abs=0.02)
+
+
 def test_renewals_are_ranked_better_than_chance(spark, large_dir):
     scored = tuples(models.renewal_model(spark, large_dir), "renewed", "renewal_probability")
     assert area_under_curve(scored) >= 0.58

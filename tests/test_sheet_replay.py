@@ -132,3 +132,15 @@ def test_ghost_rows_name_what_the_worksheets_get_wrong(spark, tmp_path):
         ("moved", 1, "wrong_year"),
         ("twice", 2, "duplicated"),
     ]
+
+
+def test_ghost_rows_are_all_that_differ_between_a_replay_and_the_live_bookings(spark, odd_dir):
+    workbooks, listed = Workbooks(odd_dir), defaultdict(list)
+    for workbook, year, _, _, row_no, cells in workbooks.replay():
+        if workbook in ("lessons", "waterfront") and row_no > 1 and cells:
+            listed[cells[0]].append(year)
+    live = {row["appointment_id"]: [row["report_year"]] for row in duck(odd_dir, sql_for("booking_state"))}
+    added = {event["appointment_id"] for event in workbooks.events if event["route"].startswith("add")}
+    expected = [(each, len(listed[each])) for each in added if listed[each] != live.get(each, [])]
+    found = tuples(bookings.sheet_ghost_rows(spark, odd_dir), "appointment_id", "sheet_rows")
+    assert found == in_order(expected) != []

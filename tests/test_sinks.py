@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -121,6 +122,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster)
+
+
 def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
     before = scratch_folder(spark)
     with scratch_scope():
