@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.plans.ingest.pulls import merge_orders, why_unmergeable
+from slipway.plans.ingest.pulls import merge_into_current, merge_orders, why_unmergeable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import materialize
 from slipway.sinks.tables import AppendTable, SnapshotTable
@@ -41,12 +41,15 @@ def upsert_orders(order_docs: DataFrame, api_pages: DataFrame, output_dir: str)
     spark = api_pages.sparkSession
     table = SnapshotTable(spark, f"{output_dir}/orders")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-    stored = table.read(ORDER_DOCS) if table.commits() else order_docs
     pulled = materialize(page_documents(parse_pages(api_pages, ORDERS)))
+    if table.commits():
+        winners = merge_into_current(table.read(ORDER_DOCS), pulled)
+    else:
+        winners = merge_orders(order_docs, pulled)
     unmergeable = pulled.withColumn("reason", why_unmergeable()).dropna(subset="reason")
     merged, _ = side_by_side(
         spark,
-        lambda: table.replace(merge_orders(stored, pulled)),
+        lambda: table.replace(winners),
         lambda: quarantine.append_new(unmergeable, "page_id"),
     )
     return merged

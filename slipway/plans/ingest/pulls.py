@@ -127,6 +127,14 @@ def merge_orders(order_docs: DataFrame, pulled: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_current(current: DataFrame, pulled: DataFrame) -> DataFrame:
+    """`merge_orders` for a table with one row per order, so that only pulled orders are regrouped."""
+    pulled_ids = pulled.select("order_id").distinct()
+    untouched = current.join(pulled_ids, "order_id", "left_anti").withColumn("change", F.lit("kept"))
+    merged = merge_orders(current.join(pulled_ids, "order_id", "left_semi"), pulled)
+    return merged.unionByName(untouched, allowMissingColumns=True)
+
+
 def merge_log(merged: DataFrame) -> DataFrame:
     """What `merge_orders` did with each order, with the key facts of the version that won."""
     return merged.select(

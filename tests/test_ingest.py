@@ -156,6 +156,18 @@ def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("no_order_id",)]
 
 
+def test_a_later_pull_changes_its_orders_and_keeps_the_rest(spark, tmp_path):
+    stored = table(spark, "order_docs", [order("1"), order("2"), order("2")])
+    for pulled in (page(1, order("3")), page(2, order("1", at=minutes(1)), order("4"))):
+        merged = page_load.upsert_orders(stored, table(spark, "api_pages", [pulled]), str(tmp_path))
+    assert tuples(merged, "order_number", "change", "page_id") == [
+        ("1", "updated", 2),
+        ("2", "kept", None),
+        ("3", "kept", None),
+        ("4", "inserted", 2),
+    ]
+
+
 def test_the_statement_export_is_read_under_the_tables_column_names(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"id": "t", "amount": 5, "type": "charge", "source": "c1"}\n')
     statement = read_statement(spark, str(tmp_path))
