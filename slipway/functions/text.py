@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ACCENTED_LATIN = range(0xC0, 0x180)
 
 
 def strip_space(text: Column) -> Column:
@@ -32,6 +34,14 @@ def normalised(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def plain_letters(text: Column) -> Column:
+    """The text's words in lower case, without digits, punctuation and the accents of Latin letters."""
+    accented = "".join(map(chr, _ACCENTED_LATIN))
+    bare = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
+    letters = F.regexp_replace(F.translate(F.lower(text), accented, bare), r"[\p{M}'\u2019]", "")
+    return F.trim(F.regexp_replace(letters, r"\P{L}+", " "))
+
+
 def ends_with_any(text: Column, endings: Iterable[str]) -> Column:
     """Whether the text has one of the endings; case matters."""
     return any_of(text.endswith(ending) for ending in endings)

@@ -9,7 +9,7 @@ from slipway.catalog import Label
 from slipway.functions.arrays import only_fields, or_empty
 from slipway.functions.forms import answers, booking_answers
 from slipway.functions.logic import first_that_applies
-from slipway.functions.text import full_name, is_filled, normalised, one_edit_apart, strip_space
+from slipway.functions.text import full_name, normalised, one_edit_apart, plain_letters, strip_space
 from slipway.plans.current import current_appointments, current_orders
 from slipway.plans.shop.flat_orders import flat_billing_address, with_form
 from slipway.sinks.scratch import materialize
@@ -90,9 +90,9 @@ def _role(label: Column) -> Column:
 
 def _person(role: Column, name: Column) -> Column:
     """Somebody's role, name and its `spelling` for comparing; null if this names nobody."""
-    spelling = normalised(F.regexp_replace(name, r"(?U)\s+", " "))
+    spelling = plain_letters(name)
     person = F.struct(role.alias("role"), strip_space(name).alias("name"), spelling.alias("spelling"))
-    return F.when(role.isNotNull() & is_filled(strip_space(name)), person)
+    return F.when(role.isNotNull() & name.rlike(r"\p{L}"), person)
 
 
 def _contacts(emails: Column, phones: Column, address: Column | None = None) -> Column:

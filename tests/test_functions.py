@@ -33,6 +33,11 @@ def test_strip_space_knows_unicode_but_leaves_the_inside(spark):
     check(spark, text.strip_space, {"\t\u00a0 5 5\u3000\n": "5 5", "\u2003": "", "\u200b": "\u200b"})
 
 
+def test_plain_letters_ignore_how_a_name_was_typed(spark):
+    variants = [" ÉLISE  O'Marsh (2)", "E\u0301lise\u00a0O\u2019Marsh", "elise, omarsh"]
+    check(spark, text.plain_letters, dict.fromkeys(variants, "elise omarsh") | {"Анна": "анна", "-": ""})
+
+
 def test_worksheet_title_keeps_letters_of_any_script(spark):
     cases = {"Été_Sail & Race!": "Été Sail Race ", "a__b": "a  b", "a-_-b": "a   b", "Яхта 2": "Яхта 2"}
     check(spark, text.worksheet_title, cases)
