@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -21,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target) and file_system.getFileStatus(target).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
     file_system, folder = _resolve(spark, path)
@@ -37,23 +45,26 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     # Renaming onto a folder that has just appeared moves the source inside it.
     if not renamed or exists(spark, f"{final}/{source.getName()}"):
         raise FileExistsError(f"Could not publish {final}; is another job writing to this table?")
+    _own_folders.add(final)
 
 
-def make_temporary(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
-    """Make a folder with a new name that goes away with the application.
-
-    Returns its path, and a function that removes it sooner.
-    """
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name that goes away with the application, and return its path."""
     path = f"{parent}/slipway-{uuid.uuid4().hex}"
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    _own_folders.add(path)
+    return path
+
 
-    def remove() -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made or published it; leave any other alone."""
+    if path in _own_folders:
+        file_system, folder = _resolve(spark, path)
         file_system.delete(folder, True)
         file_system.cancelDeleteOnExit(folder)
-
-    return path, remove
+        _own_folders.discard(path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

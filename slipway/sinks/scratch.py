@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from slipway.sinks import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -23,9 +26,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    path, remove = folders.make_temporary(spark, _shared_folder(spark))
+    path = folders.make_temporary(spark, _shared_folder(spark))
     if (scope := _scope.get()) is not None:
-        scope.callback(remove)
+        scope.callback(folders.remove_own, spark, path)
     return path
 
 
@@ -41,12 +44,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute the rows once and read them back, in `spark` if another session is to go on.
 
     This cuts the lineage. Written as Parquet, the rows can also be read column by column, and
-    Spark chooses later joins by their true size.
+    Spark chooses later joins by their true size. The shuffle files that led to them are freed.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
@@ -57,6 +63,20 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, observation.get["measure"]
 
 
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` a result, and remove all other scratch folders that computing it has made."""
+    callers_scope = copy_context()
+    with scratch_scope():
+        return callers_scope.run(materialize, compute())
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of materialized rows that nothing will read again, such as a loop's last pass."""
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            folders.remove_own(rows.sparkSession, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several writes read them. Lost parts are recomputed."""
@@ -66,12 +86,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection."""
+    with ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            restore.callback(spark.conf.set, _SHUFFLE_CLEANUP_SETTING, "false")
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="slipway-"))
     return context.getCheckpointDir()
