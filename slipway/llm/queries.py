@@ -8,18 +8,37 @@ from pyspark.sql import functions as F
 from slipway.llm.assembly.mixing import mix_sources, repeating_weights
 from slipway.llm.assembly.packing import pack
 from slipway.llm.assembly.tokens import count_tokens, cut_into_pieces
+from slipway.llm.dedup.embeddings import embedding_groups
 from slipway.llm.dedup.lines import drop_common_lines
 from slipway.llm.dedup.minhash import near_duplicate_groups
+from slipway.llm.dedup.passages import drop_repeated_passages
 from slipway.llm.dedup.signatures import MinHash
+from slipway.llm.scoring.ppm import PpmModel
 from slipway.llm.scoring.quality import classify_quality
-from slipway.llm.support.rows import text
+from slipway.llm.scoring.unigram import UnigramModel
+from slipway.llm.search.bm25 import search
+from slipway.llm.search.index import build_index
+from slipway.llm.support.rows import join_rows, text
 from slipway.llm.tables import read_table
+from slipway.sinks.scratch import materialize
 
 SEQUENCE_TOKENS = 1_024
 END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies, at a cosine of 0.9 or more."""
+    return embedding_groups(read_table(spark, sf_dir, "embeddings"))
+
+
+def bm25_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents of the corpus that best match the whole text of every hundredth one."""
+    docs = read_table(spark, sf_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(materialize(build_index(docs)), queries)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
     pieces = cut_into_pieces(read_table(spark, sf_dir, "documents"), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
@@ -32,11 +51,35 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text(), 256).alias("kept_sha256"))
 
 
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it shares with an earlier one."""
+    return drop_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     return mix_sources(read_table(spark, sf_dir, "documents"), repeating_weights(*SOURCE_WEIGHTS)).usage
 
 
+def ppm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under PPM and under word counts, both learned from six documents in seven."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    words = UnigramModel.train(docs.where(~held_out))
+    baseline = words.score(docs).withColumnRenamed("score", "base_score")
+    modelled = PpmModel.train(docs.where(~held_out)).score(docs).dropDuplicates(["doc_id", "row_hash"])
+    return join_rows(baseline, modelled).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's verdict. Lacking a URL, it has its source as host and its language as path."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))

@@ -27,7 +27,7 @@ def open_buckets(members: DataFrame, tile_size: int, seed: int = 0) -> DataFrame
     a tile), the `other_parts`, and a random member as `leader`. Buckets that share most of their
     members tend to get the same leader.
     """
-    drawn = F.struct(F.xxhash64(F.lit(seed), "id").alias("draw"), "id")
+    drawn = F.struct(leader_draw("id", seed).alias("draw"), "id")
     labels = members.groupBy("bucket", "label").agg(
         F.sum("weight").alias("weight"), F.min(drawn).alias("drawn")
     )
@@ -46,6 +46,11 @@ def open_buckets(members: DataFrame, tile_size: int, seed: int = 0) -> DataFrame
     )
 
 
+def leader_draw(member: str, seed: int = 0) -> Column:
+    """A member's lot. The lowest leads its bucket, so a lower one tends to lead more buckets."""
+    return F.xxhash64(F.lit(seed), member)
+
+
 def is_crowded() -> Column:
     """Whether the tiles of an open bucket grow faster than its members."""
     return F.col("other_parts") > 1
@@ -109,4 +114,4 @@ def facing(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     left, right = np.flatnonzero(is_right == 0), np.flatnonzero(is_right)
     if len(right):
         return left, right, labels[left, None] != labels[right]
-    return left, left, (labels[:, None] != labels) & (left[:, None] < left)
+    return left, left, labels[:, None] < labels
