@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 # Each row is broadcast as an 8-byte hash, however long its key is.
 MOST_BROADCAST_ROWS = 1_000_000
+_MOST_LISTED_KEYS = 200
 
 
 def prefilter(table: DataFrame, rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     """A part of `table` that holds every key of `rows`, to be joined with them exactly afterwards.
 
-    If there are few rows, as in a micro-batch, the table is thinned out while it is scanned.
-    Otherwise it is returned whole.
+    If there are few rows, as in a micro-batch, the table is thinned out while it is scanned. Very few
+    keys are handed to the scan itself, which can then skip row groups. Otherwise it is returned whole.
     """
     if row_count > MOST_BROADCAST_ROWS:
         return table
+    if row_count <= _MOST_LISTED_KEYS and len(key) == 1:
+        return table.where(F.col(key[0]).isin({value for (value,) in rows.select(*key).collect()}))
     wanted = F.broadcast(rows.select(F.xxhash64(*key).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -6,8 +6,6 @@ report. So a secondary member counts too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +21,20 @@ from slipway.sinks.scratch import materialize_measured
 _KEY = ("report_year", "email")
 
 
-def with_member_status(
-    rows: DataFrame, memberships: DataFrame, columns: Sequence[str] = MEMBERSHIP_COLUMNS
-) -> DataFrame:
-    """Add `member_status` to rows with `report_year` and `email`, searching the given columns."""
-    found = _search(rows, memberships, columns, F.lit(True))
+def with_member_status(rows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add `member_status` to rows with `report_year` and `email`.
+
+    All report columns that `memberships` has are searched, so pass fewer for a stricter test.
+    """
+    found = _search(rows, memberships, F.lit(True))
     return found.withColumn("member_status", _status(F.col("found"))).drop("found")
 
 
+def members_among(rows: DataFrame, memberships: DataFrame) -> DataFrame:
+    """A small stand-in for `memberships` that gives these rows the same status, to search it only once."""
+    return _search(rows.select(*_KEY).distinct(), memberships, F.lit(True)).where("found").drop("found")
+
+
 def appointment_statuses(appointments: DataFrame, memberships: DataFrame) -> DataFrame:
     """The member status of every appointment version."""
     versions = appointments.select(
@@ -49,7 +53,7 @@ def status_at_event(routed: DataFrame, orders: DataFrame) -> DataFrame:
     )
     memberships = orders.where(on_memberships_report(None))
     since, refreshed = F.col("found"), start_of_hour(F.col("received_at"))
-    return _search(events, memberships, MEMBERSHIP_COLUMNS, F.col("created_on")).select(
+    return _search(events, memberships, F.col("created_on")).select(
         "delivery_id",
         "appointment_id",
         *_KEY,
@@ -59,14 +63,15 @@ def status_at_event(routed: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _search(
-    rows: DataFrame, memberships: DataFrame, columns: Sequence[str], fact: Column
-) -> DataFrame:
+def _search(rows: DataFrame, memberships: DataFrame, fact: Column) -> DataFrame:
     """Add `found`: the smallest `fact` among the report rows that hold each row's address."""
     email = F.col("email")
-    rows, (row_count, odd_count) = materialize_measured(
-        rows, F.struct(F.count("*"), F.count_if(is_filled(email) & ~email.contains("@")))
+    is_odd, year = is_filled(email) & ~email.contains("@"), F.col("report_year")
+    rows, (row_count, odd_count, first_year, last_year) = materialize_measured(
+        rows, F.struct(F.count("*"), F.count_if(is_odd), F.min(year), F.max(year))
     )
+    columns = [name for name in MEMBERSHIP_COLUMNS if name in memberships.columns]
+    memberships = memberships.where(year.between(first_year, last_year))
     # Most cells are names, streets and phone numbers, and needn't be shuffled. A few addresses are
     # looked for one by one; of many, all that have an '@' are taken as one.
     if row_count <= MOST_BROADCAST_ROWS:

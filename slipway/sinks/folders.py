@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,10 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder; 0 if there is neither."""
     file_system, target = _resolve(spark, path)
-    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -37,34 +38,60 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def new_path(parent: str, prefix: str) -> str:
+    """A path that nothing has had before, for a folder that this process is about to make."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, source = _resolve(spark, staged)
     _, target = _resolve(spark, final)
+    file_system.mkdirs(target.getParent())
     renamed = not file_system.exists(target) and file_system.rename(source, target)
     # Renaming onto a folder that has just appeared moves the source inside it.
     if not renamed or exists(spark, f"{final}/{source.getName()}"):
         raise FileExistsError(f"Could not publish {final}; is another job writing to this table?")
-    _own_folders.add(final)
+    if staged in _own_folders:
+        _own_folders.remove(staged)
+        _own_folders.add(final)
 
 
 def make_temporary(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name that goes away with the application, and return its path."""
-    path = f"{parent}/slipway-{uuid.uuid4().hex}"
+    path = new_path(parent, "slipway")
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
-    _own_folders.add(path)
     return path
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder if this process made or published it; leave any other alone."""
-    if path in _own_folders:
-        file_system, folder = _resolve(spark, path)
-        file_system.delete(folder, True)
-        file_system.cancelDeleteOnExit(folder)
+def remove_own(spark: SparkSession, path: str, child: str | None = None) -> bool:
+    """Remove a folder, or just one child of it, if this process made the folder. Tells whether it did."""
+    if path not in _own_folders:
+        return False
+    file_system, folder = _resolve(spark, f"{path}/{child}" if child else path)
+    file_system.delete(folder, True)
+    file_system.cancelDeleteOnExit(folder)
+    if not child:
         _own_folders.discard(path)
+    return True
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,0 +1,116 @@
+"""A Parquet table whose rows are inserted, updated and deleted by key, at a cost that follows the change."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from slipway.operators.versions import newest
+from slipway.sinks import folders
+from slipway.sinks.scratch import materialize_measured, release
+from slipway.sinks.tables import CommitFolder
+
+_DELETED = "is_deleted"
+# For each bucket, oldest first: the number of each commit that holds a layer of it, and that layer's rows.
+_Layers = list[list[list[int]]]
+
+
+class KeyedTable(CommitFolder):
+    """Rows in hash buckets of their first key column: `commit=<n>/bucket=<b>/<layout>`, sorted by key.
+
+    A commit adds a layer of changes to each bucket that it touches, and leaves all others alone. It takes
+    in a bucket's earlier layers only while they aren't much larger than what it writes anyway. So a bucket
+    has few layers, and a row is rewritten only a logarithmic number of times. The number of buckets
+    doubles when the table has, which keeps each below about `BUCKET_ROWS`.
+    """
+
+    BUCKET_ROWS = 1_000_000
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, layout)
+        self.key = list(key)
+
+    def read(self, schema: StructType | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. `among` has the first key columns, and only its rows' buckets are opened."""
+        schema, layers = schema or self._written_schema(), self._layers()
+        buckets = range(len(layers))
+        if among is not None and len(layers) > 1:
+            buckets = self._bucket_sizes(among, len(layers))
+
+        def stored(which: slice) -> DataFrame:
+            rows = self._read_layers(((b, number) for b in buckets for number, _ in layers[b][which]), schema)
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
+        # The later layers are small, so the first ones seldom need a shuffle.
+        first, later, key = stored(slice(1)), stored(slice(1, None)), F.struct(*self.key)
+        untouched = first.join(later.select(key.alias("changed")), key == F.col("changed"), "left_anti")
+        return untouched.union(self._latest(later).where(~F.col(_DELETED))).select(*schema.names)
+
+    def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Delete the keys in `replacing`, then insert or update `rows`, all in one commit."""
+        number, layers = self.next_commit(), self._layers()
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if any(layers) and replacing is not None:
+            deletions = replacing.select(*self.key, F.lit(True).alias(_DELETED))
+            changes = newest(changes.unionByName(deletions, allowMissingColumns=True), self.key, ~F.col(_DELETED))
+        changes, size = materialize_measured(changes)
+        layers, absorbed = self._make_room(layers, changes, size)
+
+        content = changes
+        if absorbed or (number and not all(layers)):
+            numbered = changes.withColumn("commit", F.lit(number))
+            merged = self._latest(numbered.unionByName(self._read_layers(absorbed, rows.schema))).drop("commit")
+            # A deletion is remembered only while an earlier layer may hold its row.
+            has_layers = F.substring(F.lit(bytes(map(bool, layers))), self._bucket(len(layers)) + 1, 1) == b"\1"
+            content, size = materialize_measured(merged.where(has_layers | ~F.col(_DELETED)))
+        for bucket, written in self._bucket_sizes(content, len(layers), size).items():
+            layers[bucket].append([number, written])
+        staged = self._stage()
+        self._write(content.withColumn("bucket", self._bucket(len(layers))), staged, ["bucket"], self.key)
+        self._publish(staged, number, layers)
+
+        release(changes, content)
+        for bucket, older in absorbed:
+            folders.remove_own(self.spark, self.commit_path(older), f"bucket={bucket}")
+        self._retire_all_but({number, *(kept for own in layers for kept, _ in own)})
+
+    def _layers(self) -> _Layers:
+        return self._note(number - 1) if (number := self.next_commit()) else [[]]
+
+    def _make_room(self, layers: _Layers, changes: DataFrame, size: int) -> tuple[_Layers, list[tuple[int, int]]]:
+        """The layers that stay as they are, and the bucket and commit of those that the changes take in."""
+        total = size + sum(rows for own in layers for _, rows in own)
+        if total > len(layers) * self.BUCKET_ROWS:
+            everything = [(bucket, older) for bucket, own in enumerate(layers) for older, _ in own]
+            return [[] for _ in range(math.ceil(2 * total / self.BUCKET_ROWS))], everything
+        absorbed = []
+        for bucket, rows in self._bucket_sizes(changes, len(layers), size).items():
+            while layers[bucket] and layers[bucket][-1][1] <= 2 * rows:
+                older, older_rows = layers[bucket].pop()
+                absorbed.append((bucket, older))
+                rows += older_rows
+        return layers, absorbed
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), buckets).cast("int")
+
+    def _bucket_sizes(self, rows: DataFrame, buckets: int, size: int | None = None) -> dict[int, int]:
+        if buckets == 1 and size is not None:
+            return {0: size} if size else {}
+        return dict(rows.groupBy(self._bucket(buckets)).count().collect())
+
+    def _read_layers(self, layers: Iterable[tuple[int, int]], schema: StructType) -> DataFrame:
+        paths = [f"{self.commit_path(number)}/bucket={bucket}" for bucket, number in layers]
+        return self._read_folders(paths, StructType([*schema]).add(_DELETED, "boolean").add("commit", "long"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self.key, "commit")
+
+    def _written_schema(self) -> StructType:
+        return StructType([f for f in super()._written_schema() if f.name not in ("bucket", _DELETED)])

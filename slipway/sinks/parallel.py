@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     """Run all writes to their end, then return their results or raise the first failure."""
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+    with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
         in_callers_job_group = inheritable_thread_target(spark)
         started = [pool.submit(copy_context().run, in_callers_job_group(write)) for write in writes]
     return [write.result() for write in started]

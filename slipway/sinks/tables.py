@@ -2,8 +2,8 @@
 
 Every write goes to a hidden folder, which is then renamed to `<table>/commit=<n>`. Like Spark's
 streaming checkpoints, this takes a file system that renames folders atomically, and one writer per
-table. Nothing is changed in place or deleted: readers of an earlier commit are never disturbed,
-and `superseded` tells a retention job which folders it may remove.
+table. A process removes the commits that it has itself written and replaced. Those of earlier runs it
+only moves to `<table>/_replaced`, where no reader looks and a retention job may take them.
 
 Each table's `read` may be given a schema. That selects columns, and also works before the first row
 has been written.
@@ -11,25 +11,25 @@ has been written.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slipway.functions.text import folder_name
-from slipway.operators.versions import newest
 from slipway.sinks import folders
 from slipway.sinks.partitions import no_rows
-from slipway.sinks.scratch import materialize
 
 BY_YEAR = ("report_year",)
 # `sheet` is the `worksheet` column in a form that is safe as a folder name.
 BY_WORKSHEET = ("report_year", "sheet")
 
 _PREFIX = "commit="
-_DELETED = "is_deleted"
+_NOTE = "_note.json"
 
 
 class CommitFolder:
@@ -40,58 +40,100 @@ class CommitFolder:
         self.path = path
         self.layout = tuple(layout)
 
-    def commits(self) -> list[int]:
+    def commits(self) -> Sequence[int]:
         """The numbers of the finished commits, in order."""
         names = folders.children(self.spark, self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def next_commit(self) -> int:
         """The number that the next commit will get; 0 for a table that was never written."""
-        return max(self.commits(), default=-1) + 1
+        return max(self.commits()[-1:], default=-1) + 1
 
     def commit_path(self, number: int) -> str:
         """The folder of one commit."""
         return f"{self.path}/{_PREFIX}{number}"
 
-    def commit(self, write: Callable[[str], None]) -> int:
-        """Let `write` fill a new folder, then publish that as the next commit."""
-        number = self.next_commit()
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+    def replace_files(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new folder, make that the only commit, and return its path."""
+        number, staged = self.next_commit(), self._stage()
         write(staged)
+        self._publish(staged, number)
+        self._retire_all_but([number])
+        return self.commit_path(number)
+
+    def _stage(self) -> str:
+        return folders.new_path(self.path, "_staged")
+
+    def _publish(self, staged: str, number: int, note: Any = None) -> None:
+        if note is not None:
+            folders.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(note))
         folders.publish(self.spark, staged, self.commit_path(number))
-        return number
 
-    def _commit_rows(self, rows: DataFrame) -> int:
+    def _note(self, number: int) -> Any:
+        return json.loads(folders.read_text(self.spark, f"{self.commit_path(number)}/{_NOTE}"))
+
+    def _retire_all_but(self, needed: Collection[int]) -> None:
+        for number in set(self.commits()).difference(needed):
+            if not folders.remove_own(self.spark, self.commit_path(number)):
+                folders.publish(self.spark, self.commit_path(number), f"{self.path}/_replaced/{number}")
+
+    def _write(self, rows: DataFrame, staged: str, outer: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        parts = [*outer, *self.layout]
         if "sheet" in self.layout:
             rows = rows.withColumn("sheet", folder_name(F.col("worksheet")))
-        if self.layout:
+        if parts:
             # Gives few files per folder, while a large folder is still shared among many tasks.
-            rows = rows.hint("rebalance", *self.layout)
-        return self.commit(rows.write.partitionBy(*self.layout).parquet)
+            rows = rows.hint("rebalance", *parts).sortWithinPartitions(*parts, *order)
+        rows.write.partitionBy(*parts).parquet(staged)
 
     def _written_schema(self) -> StructType:
         """The columns that the table was written with, from its files."""
-        return self.spark.read.parquet(self.path).drop("commit", "sheet", _DELETED).schema
+        return self.spark.read.parquet(self.path).drop("commit", "sheet").schema
 
-    def _read_commits(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
-        """The rows of some commits, with their `commit` number."""
-        numbered = StructType([*schema]).add("commit", "long")
-        if not numbers:
-            return no_rows(self.spark, numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self.commit_path, numbers)).select(*numbered.names)
+    def _read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows under some of the table's folders. The schema may ask for their `commit` number."""
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 
 class AppendTable(CommitFolder):
-    """A table that only grows. Any Parquet reader can read its folder as it is."""
+    """A table that only grows. Any Parquet reader can read its folder as it is.
+
+    Each commit notes the highest value so far of every long column, such as a delivery id.
+    """
+
+    def commits(self) -> Sequence[int]:
+        """The numbers have no gaps, so the last is found by halving, without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self.commit_path(number))
+
+        end = 1
+        while not is_free(end - 1):
+            end *= 2
+        return range(bisect_left(range(end), True, end // 2, key=is_free))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows."""
-        return self._read_commits(self.commits(), schema or self._written_schema()).drop("commit")
+        return self._read_folders([self.path] if self.commits() else [], schema or self._written_schema())
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add all the rows or none of them, and return them as stored."""
-        return self._read_commits([self._commit_rows(rows)], rows.schema).drop("commit")
+        """Add all the rows or none of them, and return them as stored.
+
+        Without rows nothing is committed, except for a new table, which thereby gets its columns.
+        """
+        number, staged, seen = self.next_commit(), self._stage(), Observation()
+        earlier = self._note(number - 1) if number else {}
+        serials = [name for name, kind in rows.dtypes if kind == "bigint"]
+        highest = [F.greatest(F.max(name), F.lit(earlier.get(name))).alias(name) for name in serials]
+        self._write(rows.observe(seen, F.count("*").alias("_rows"), *highest), staged)
+        note = dict(seen.get)
+        if not note.pop("_rows") and number:
+            folders.remove_own(self.spark, staged)
+            return no_rows(self.spark, rows.schema)
+        self._publish(staged, number, earlier | note)
+        return self._read_folders([self.commit_path(number)], rows.schema)
 
     def append_new(self, rows: DataFrame, serial: str) -> DataFrame:
         """`append` the rows that are `not_stored`, so that a rerun adds nothing."""
@@ -101,85 +143,32 @@ class AppendTable(CommitFolder):
         """The rows whose `serial` number, such as a delivery id, the table doesn't hold yet.
 
         Only stored numbers within the range of the rows are read. As they tend to rise with time,
-        a new batch lets Parquet skip nearly the whole table. The rows are computed twice.
+        a new batch opens few commits or none. The rows are computed twice.
         """
-        if not self.commits():
+        if not (numbers := self.commits()):
             return rows
         lowest, highest = rows.agg(F.min(serial), F.max(serial)).first()
-        stored = self.read(rows.select(serial).schema).where(F.col(serial).between(lowest, highest))
-        return rows.join(stored.distinct(), serial, "left_anti").select(*rows.columns)
+        if lowest is None:
+            return rows
+
+        def reaches_lowest(number: int) -> bool:
+            so_far = self._note(number).get(serial, lowest)
+            return so_far is not None and so_far >= lowest
+
+        overlapping = numbers[bisect_left(numbers, True, key=reaches_lowest) :]
+        stored = self._read_folders(list(map(self.commit_path, overlapping)), rows.select(serial).schema)
+        known = stored.where(F.col(serial).between(lowest, highest)).distinct()
+        return rows.join(known, serial, "left_anti").select(*rows.columns)
 
 
 class SnapshotTable(CommitFolder):
-    """A table that is replaced as a whole: its newest commit is the table."""
+    """A table that is replaced as a whole. Any Parquet reader can read its folder as it is."""
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows."""
-        return self._read_commits(self.commits()[-1:], schema or self._written_schema()).drop("commit")
+        newest = [self.commit_path(number) for number in self.commits()[-1:]]
+        return self._read_folders(newest, schema or self._written_schema())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
-        return self._read_commits([self._commit_rows(rows)], rows.schema).drop("commit")
-
-    def superseded(self) -> list[str]:
-        """The folders that the current content doesn't need."""
-        return [self.commit_path(number) for number in self.commits()[:-1]]
-
-
-class KeyedTable(CommitFolder):
-    """A table whose rows are inserted, updated and deleted by key.
-
-    A commit holds only the changes, so its cost follows the batch and not the table. Every
-    `FULL_COMMIT_EVERY`th holds the whole content instead, which bounds what a reader must merge.
-    """
-
-    FULL_COMMIT_EVERY = 32
-
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[str] = ()
-    ) -> None:
-        super().__init__(spark, path, layout)
-        self.key = list(key)
-
-    def read(self, schema: StructType | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match it in some key columns."""
-        schema = schema or self._written_schema()
-
-        def stored(numbers: Sequence[int]) -> DataFrame:
-            rows = self._read_commits(numbers, StructType([*schema]).add(_DELETED, "boolean"))
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
-
-        numbers = self._current_commits()
-        content = stored(numbers[:1])
-        if numbers[1:]:
-            content = self._changed(content, stored(numbers[1:]))
-        return content.select(*schema.names)
-
-    def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Delete the keys in `replacing`, then insert or update `rows`, all in one commit."""
-        number = self.next_commit()
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if number and replacing is not None:
-            deletions = replacing.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        if number and number % self.FULL_COMMIT_EVERY == 0:
-            numbered = materialize(changes, self.spark).withColumn("commit", F.lit(number))
-            changes = self._changed(self.read(rows.schema), numbered)
-        self._commit_rows(changes)
-
-    def superseded(self) -> list[str]:
-        """The folders that the current content doesn't need."""
-        current = set(self._current_commits())
-        return [self.commit_path(number) for number in self.commits() if number not in current]
-
-    def _current_commits(self) -> list[int]:
-        """The last full commit and those after it."""
-        end = self.next_commit()
-        return list(range(max(end - 1, 0) // self.FULL_COMMIT_EVERY * self.FULL_COMMIT_EVERY, end))
-
-    def _changed(self, content: DataFrame, changes: DataFrame) -> DataFrame:
-        """The content after the changes. While those are few, it needn't be shuffled for this."""
-        is_kept, key = ~F.col(_DELETED), F.struct(*self.key)
-        untouched = content.join(changes.select(key.alias("changed")), key == F.col("changed"), "left_anti")
-        latest = newest(changes, self.key, F.struct("commit", is_kept)).where(is_kept)
-        return untouched.union(latest.select(*content.columns))
+        return self._read_folders([self.replace_files(lambda staged: self._write(rows, staged))], rows.schema)

@@ -12,6 +12,7 @@ from slipway.sources.schemas import BALANCE_TXNS, TABLES, record
 # The card provider's own names for two columns of `balance_txns`.
 _STATEMENT_KEYS = {"txn_type": "type", "source_id": "source"}
 _JSON_TABLES = ("order_hooks", "api_pages")
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,8 +45,8 @@ def read_statement(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Share a lone file of JSON bodies among all cores: parsing costs far more than moving them."""
-    spark = rows.sparkSession
-    if name in _JSON_TABLES and folders.is_file(spark, path):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    """Share JSON bodies among all cores if the scan can't: parsing costs far more than moving them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and folders.size(rows.sparkSession, path) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.functions.times import start_of_hour
-from slipway.sinks.tables import KeyedTable
+from slipway.sinks.keyed import KeyedTable
 from slipway.sources.schedule_hooks import ACTIONS, OK, parse_envelopes
 from slipway.sources.schemas import LONG, TEXT, TIME, record
 from slipway.streaming.base import start_batches

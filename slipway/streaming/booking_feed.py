@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slipway.operators.prefilter import prefilter
 from slipway.plans.bookings import reports
+from slipway.plans.bookings.member_status import members_among
 from slipway.plans.bookings.routing import IGNORED, NO_APPOINTMENT, route_events, routed_to
 from slipway.plans.bookings.state import combine_summaries, still_live, summarise_bookings
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import materialize, materialize_measured
-from slipway.sinks.tables import BY_WORKSHEET, BY_YEAR, AppendTable, KeyedTable
+from slipway.sinks.tables import BY_WORKSHEET, BY_YEAR, AppendTable
 from slipway.sources.schedule_hooks import OK, parse_envelopes
 from slipway.sources.schemas import INT, LONG, SCHEDULE_HOOKS, TEXT, record
 from slipway.streaming.base import start_batches
@@ -98,26 +100,32 @@ class BookingFeed(BookingTables):
 
     def apply_batch(self, schedule_hooks: DataFrame, batch_id: int) -> None:
         """Apply one batch of envelopes to all tables."""
-        envelopes, count = materialize_measured(parse_envelopes(schedule_hooks))
+        booking = F.col("appointment_id")
+        envelopes, (count, lowest, highest) = materialize_measured(
+            parse_envelopes(schedule_hooks), F.struct(F.count("*"), F.min(booking), F.max(booking))
+        )
         events = envelopes.where(F.col("status") == OK)
-        named = events.select(F.col("appointment_id").alias("id"))
+        in_range = self._appointments().where(F.col("id").between(lowest, highest))
         routed, ignored = materialize_measured(
-            route_events(events, prefilter(self._appointments(), named, ["id"], count)),
+            route_events(events, prefilter(in_range, events.select(booking.alias("id")), ["id"], count)),
             F.count_if(routed_to(IGNORED)),
         )
         log.info("Batch %d: %d deliveries, %d with an unknown action", batch_id, count, ignored)
-        memberships = self._memberships()
+        side_by_side(self.spark, partial(self._report, routed), partial(self._set_aside, envelopes, routed))
+
+    def _report(self, routed: DataFrame) -> None:
+        news = summarise_bookings(routed.drop("body", "is_base64_encoded", "status"))
+        known = self.summaries.read(news.schema, among=news.select("appointment_id"))
+        summaries = materialize(combine_summaries(news.unionByName(known)))
+        bookers = routed.unionByName(summaries, allowMissingColumns=True)
+        memberships = materialize(members_among(bookers, self._memberships()))
         side_by_side(
             self.spark,
-            partial(self._update_bookings, routed, memberships),
+            partial(self._update_bookings, summaries, memberships),
             partial(self._append_transactions, routed, memberships),
-            partial(self._set_aside, envelopes, routed),
         )
 
-    def _update_bookings(self, routed: DataFrame, memberships: DataFrame) -> None:
-        news = summarise_bookings(routed.drop("body", "is_base64_encoded", "status"))
-        known = self.summaries.read(news.schema, among=news.select("appointment_id"))
-        summaries = materialize(combine_summaries(news.unionByName(known)))
+    def _update_bookings(self, summaries: DataFrame, memberships: DataFrame) -> None:
         touched, live = summaries.select("appointment_id"), still_live(summaries)
 
         def rewrite(table: KeyedTable, rows: DataFrame) -> None:
@@ -132,8 +140,11 @@ class BookingFeed(BookingTables):
 
     def _append_transactions(self, routed: DataFrame, memberships: DataFrame) -> None:
         transactions = materialize(reports.transactions(routed, memberships))
-        self.lesson_transactions.append_new(reports.per_class(transactions), "delivery_id")
-        self.ledger.append_new(reports.ledger(transactions), "delivery_id")
+        side_by_side(
+            self.spark,
+            lambda: self.lesson_transactions.append_new(reports.per_class(transactions), "delivery_id"),
+            lambda: self.ledger.append_new(reports.ledger(transactions), "delivery_id"),
+        )
 
     def _set_aside(self, envelopes: DataFrame, routed: DataFrame) -> None:
         raw = SCHEDULE_HOOKS.names

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.operators.sessions import merge_sessions, session_pieces
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.scratch import materialize_measured
-from slipway.sinks.tables import KeyedTable
 from slipway.sources.schedule_hooks import booking_events
 from slipway.sources.schemas import LONG, TEXT, TIME, record
 from slipway.streaming.base import start_batches
@@ -22,7 +22,7 @@ class _Sessions:
     """A table of sessions that every batch extends.
 
     The table itself is the state, so a late event can still join two old sessions. A batch reads
-    only stored sessions near its own time range.
+    only its bookings' buckets, and there only sessions near its own time range.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, key: list[str], gap: timedelta) -> None:
@@ -93,7 +93,7 @@ class CleanedEvents(_Sessions):
     def __init__(
         self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=10)
     ) -> None:
-        super().__init__(spark, output_dir, ["action", "appointment_id"], gap)
+        super().__init__(spark, output_dir, ["appointment_id", "action"], gap)
 
     def read(self) -> DataFrame:
         """One row per delivery that is no repeat, with the number of `repeats` that follow it."""

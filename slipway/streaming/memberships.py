@@ -10,8 +10,9 @@ from slipway.catalog import CLUB, Catalog
 from slipway.plans.current import current_orders
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, on_memberships_report
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.scratch import materialize
-from slipway.sinks.tables import BY_YEAR, KeyedTable
+from slipway.sinks.tables import BY_YEAR
 from slipway.sources.schemas import INT, TEXT, record
 from slipway.streaming.base import start_batches
 
@@ -22,7 +23,7 @@ class CurrentMemberships:
     """Shows each order as its latest version has it, which may move it to another year or off.
 
     Spark's state store remembers the latest version per order, so an older one that lands later
-    changes nothing, and a batch costs nothing that grows with the table.
+    changes nothing, and a batch needs no lookup in the table.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, catalog: Catalog = CLUB) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from slipway.functions.logic import any_of
 from slipway.functions.money import PRICE, amount
 from slipway.plans.finance.reconciliation import brought_money
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import materialize
-from slipway.sinks.tables import KeyedTable
 from slipway.sources.schemas import TEXT, TIME, record
 from slipway.streaming.base import start_batches
 

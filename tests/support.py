@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from slipway.queries.definitions import sql_for
 from slipway.sources.flat_layout import JSON_LISTS
+from slipway.sources.pages import FEEDS
 from slipway.sources.schemas import BILLING_ADDRESS, LINE_ITEM, ORDER_DOCS, TABLES
 from slipway.sources.wire import camel_case
 
@@ -115,6 +116,37 @@ def order(number: str, *lines: Record, at: datetime = NOON, **fields: Any) -> Re
     }
 
 
+def flat_line(line_id: str, product: str | None, *answers: tuple[str | None, str | None], **fields: Any) -> Record:
+    form = json.dumps([{"label": label, "value": value} for label, value in answers])
+    given = {"id": line_id, "product_name": product, "customizations": form}
+    return {"order_number": "1", "created_on": NOON, "modified_on": NOON, **given, **fields}
+
+
+def charge(amount: str | None, *fees: str, **fields: Any) -> Record:
+    given = {"amount": money(amount), "processing_fees": [{"amount": money(fee)} for fee in fees]}
+    return {"provider": "CARDWAY", "credit_card_type": "VISA", **given, **fields}
+
+
+def payment(number: str, *charges: Record, at: datetime = NOON, **fields: Any) -> Record:
+    """A payment document for the `order` with this number."""
+    return {
+        "payment_id": f"p-{number}",
+        "sales_order_id": f"id-{number}",
+        "created_on": at,
+        "modified_on": at,
+        "customer_email": "ada@example.org",
+        "total": money("10.00"),
+        "payments": list(charges),
+        **fields,
+    }
+
+
+def page(page_id: int, *documents: Record, feed: str = "orders", next_url: str | None = None, **fields: Any) -> Record:
+    links = {"hasNextPage": next_url is not None, "nextPageUrl": next_url}
+    body = json.dumps({FEEDS[feed].list_key: on_wire(list(documents)), "pagination": links})
+    return {"page_id": page_id, "feed": feed, "http_status": 200, "body": body, **fields}
+
+
 def appointment(booking: str, at: datetime = minutes(-60), **fields: Any) -> Record:
     return {
         "id": booking,

@@ -7,15 +7,24 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from slipway.sinks import folders
-from slipway.sinks.csv import export_csv, export_worksheets, read_csv
+from slipway.sinks.csv import export_csv, export_worksheets, read_csv, read_worksheets
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.parallel import side_by_side
-from slipway.sinks.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
-from slipway.sinks.tables import BY_WORKSHEET, AppendTable, KeyedTable, SnapshotTable
+from slipway.sinks.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_alone,
+    release,
+    scratch_folder,
+    scratch_scope,
+)
+from slipway.sinks.tables import BY_WORKSHEET, AppendTable, SnapshotTable
 from tests.support import frame, in_order, tuples
 
 PAIRS = "key int, value string"
@@ -34,6 +43,15 @@ def test_appending_the_same_keys_again_adds_nothing(spark, tmp_path):
     assert tuples(spark.read.parquet(table.path), "key", "value") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_appending_nothing_adds_no_folder_and_new_serials_open_no_old_commit(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for start in (0, 10, 20, 20, 5):
+        table.append_new(spark.range(start, start + 10), "id")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["commit=0", "commit=1", "commit=2"]
+    assert table.not_stored(spark.range(30, 40), "id").inputFiles() == []
+    assert {Path(file).parent.name for file in table.not_stored(spark.range(25, 40), "id").inputFiles()} == {"commit=2"}
+
+
 @pytest.mark.parametrize(("kind", "write"), [(AppendTable, "append"), (SnapshotTable, "replace")])
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path, kind, write):
     table, rows = kind(spark, str(tmp_path)), spark.range(9)
@@ -54,21 +72,27 @@ def test_any_worksheet_title_survives_and_emptied_ones_go(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), BY_WORKSHEET)
     titles = [(2023, title) for title in (None, "", "2021", "Été ", "a/b", "x" * 999)]
     rows = frame(spark, "report_year int, worksheet string", titles)
-    first = table.replace(rows)
+    assert tuples(table.replace(rows)) == in_order(titles)
     table.replace(rows.where(F.col("worksheet") == "a/b"))
 
-    assert tuples(first) == in_order(titles)
     assert tuples(table.read()) == [("a/b", 2023)]
-    assert len(list(Path(table.commit_path(1)).glob("report_year=2023/sheet=*"))) == 1
-    assert table.superseded() == [table.commit_path(0)]
+    assert len(list(tmp_path.rglob("sheet=*"))) == 1
+
 
+def test_a_commit_of_an_earlier_run_is_set_aside_and_not_removed(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "commit=0"))
+    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+    assert spark.read.parquet(str(tmp_path / "_replaced" / "0")).count() == 3
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "FULL_COMMIT_EVERY", 3)
+
+@pytest.mark.parametrize("bucket_rows", [1_000, 4])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, bucket_rows):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", bucket_rows)
     table, expected, dice = KeyedTable(spark, str(tmp_path), ["key"]), {}, random.Random(5)
-    for step in range(8):
-        written = dict.fromkeys(dice.sample([None, *range(7)], 3), str(step))
-        deleted = dice.sample([None, *range(7)], 3)
+    for step, (writes, deletes) in enumerate([(0, 1), (3, 3), (20, 3), (3, 3), (0, 1), (0, 0), (3, 3), (0, 21), (9, 1)]):
+        written = dict.fromkeys(dice.sample([None, *range(20)], writes), str(step))
+        deleted = dice.sample([None, *range(20)], deletes)
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
         rows = frame(spark, PAIRS, written.items())
         table.merge(rows, replacing=frame(spark, "key int", zip(deleted)))
@@ -76,15 +100,30 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
 
     some = table.read(rows.schema, among=frame(spark, "key int", [(0,), (1,), (2,)]))
     assert tuples(some) == in_order(item for item in expected.items() if item[0] in (0, 1, 2))
-    assert table.superseded() == [table.commit_path(number) for number in range(6)]
+    assert len(table.commits()) <= 3
+
+
+def test_a_one_key_batch_reads_and_writes_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 200)
+    table, key = KeyedTable(spark, str(tmp_path), ["key"]), frame(spark, "key int", [(7,)])
+    table.merge(frame(spark, PAIRS, [(number, "first") for number in range(1_000)]))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for batch in range(1, 34):
+        table.merge(key.withColumn("value", F.lit(str(batch))))
+        (written,) = set(tmp_path.rglob("*.parquet")) ^ first_files
+        assert pq.read_metadata(written).num_rows == 1
+
+    found = table.read(among=key)
+    assert tuples(found) == [(7, "33")] and table.commits() == [0, 33]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {written.parent.name}
+    assert len(first_files) == 10 and table.read().count() == 1_000
 
 
 def test_csv_gives_every_character_back(spark, tmp_path):
     dice, pieces = random.Random(2), [*'a0,;"\'\\# \t\n\r\0é🙂\ufeff\u2028', "\r\n", '""', "null"]
     texts = ["", None, "a" * 50_000, *("".join(dice.choices(pieces, k=n % 5 + 1)) for n in range(1500))]
     rows = [("first", "second"), *zip(texts, reversed(texts), strict=True), (None, None)]
-    table = frame(spark, "first string, second string", rows).withColumn("year", F.lit(2023))
-    export_csv(table, str(tmp_path), "year")
+    export_csv(frame(spark, "first string, second string", rows), str(tmp_path / "year=2023"))
 
     expected = in_order((first or "", second or "") for first, second in rows)
     files = [csv_rows(path) for path in tmp_path.glob("year=2023/*.csv")]
@@ -93,11 +132,11 @@ def test_csv_gives_every_character_back(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "year=2023"), ["first", "second"])) == expected
 
 
-def test_a_new_export_replaces_only_its_own_year(spark, tmp_path):
-    for rows in ([(2022, "kept"), (2023, "old")], [(2023, "new")]):
-        export_csv(frame(spark, "year int, text string", rows), str(tmp_path), "year")
-    stored = [tuples(read_csv(spark, str(tmp_path / f"year={year}"), ["text"])) for year in (2022, 2023)]
-    assert stored == [[("kept",)], [("new",)]]
+def test_a_new_export_replaces_only_its_own_year_even_by_nothing(spark, tmp_path):
+    for year, texts in [(2022, ["kept"]), (2023, ["old"]), (2024, ["old"]), (2023, ["new"]), (2024, [])]:
+        export_csv(frame(spark, "text string", zip(texts)), f"{tmp_path}/year={year}", {"text": "A.b #1"})
+    stored = [[csv_rows(path) for path in tmp_path.glob(f"year={year}/*.csv")] for year in (2022, 2023, 2024)]
+    assert stored == [[[["A.b #1"], ["kept"]]], [[["A.b #1"], ["new"]]], [[["A.b #1"]]]]
 
 
 def test_each_part_of_a_worksheet_starts_with_its_own_header(spark, either_way, tmp_path):
@@ -108,12 +147,14 @@ def test_each_part_of_a_worksheet_starts_with_its_own_header(spark, either_way,
         for number in range(count)
     ]
     schema = "report_year int, worksheet string, header array<string>, cells array<string>"
-    export_worksheets(frame(spark, schema, rows), str(tmp_path / "out"), rows_per_file=10)
+    export_worksheets(frame(spark, schema, rows), str(tmp_path / "out"), bytes_per_file=150)
 
     files = [csv_rows(path) for path in tmp_path.glob("out/report_year=2023/*/*/part-*")]
     written = [(lines[0], cells) for lines in files for cells in lines[1:]]
     assert in_order(written) == in_order((row[2], [cell or "" for cell in row[3]]) for row in rows)
     assert len(files) == 5
+    read_back = tuples(read_worksheets(spark, str(tmp_path / "out")))
+    assert read_back == in_order((*row[:3], [cell or "" for cell in row[3]]) for row in rows)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -135,3 +176,12 @@ def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
         inside = [scratch_folder(spark), *side_by_side(spark, lambda: scratch_folder(spark))]
     after = scratch_folder(spark)
     assert [folders.exists(spark, path) for path in (before, *inside, after)] == [True, False, False, True]
+
+
+def test_a_result_outlives_the_scratch_that_led_to_it_until_it_is_released(spark):
+    steps = []
+    result = materialize_alone(lambda: steps.append(scratch_folder(spark)) or spark.range(3))
+    files = result.inputFiles()
+    assert result.count() == 3 and not folders.exists(spark, steps[0])
+    release(result)
+    assert not any(folders.exists(spark, file) for file in files)
