@@ -1,9 +1,14 @@
 """Joining texts that are a few edits apart, without comparing all pairs and without a miss.
 
-For k edits a text is cut into k + 2 pieces. At least two of them then stand unchanged in any
-similar text, shifted by what the edits before them inserted or deleted. One side is filed under
-each choice of two pieces, and the other looks under every way in which those could appear in it.
-Only texts that meet under such a signature are compared.
+Two texts within k edits become equal when at most k characters are deleted from each. So a short text
+is filed under all such variants of itself. They cover the whole text, and thousands of names with one
+surname still part ways.
+
+A long text has too many variants, and is cut into k + 2 pieces instead. At least two of them stand
+unchanged in any similar text, shifted by what the edits before them inserted or deleted. One side is filed
+under each choice of two pieces, and the other looks under every way in which those could appear in it.
+
+Only texts that meet under a signature are compared, and a crowded signature is shared among tasks.
 """
 
 from __future__ import annotations
@@ -14,8 +19,9 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipway.operators.skew import lookup
+from slipway.operators.skew import tiled_join
 
+SHORT_TEXT = 40
 _SIGNATURE = "_signature"
 
 
@@ -29,16 +35,10 @@ def similar_pairs(
 ) -> DataFrame:
     """The distinct pairs of rows with equal `key` and similar texts, with their edit `distance`.
 
-    An edit inserts, deletes or replaces one code point. For two edits, a row of `left` is looked up
-    42 times and a row of `right` is filed 6 times, so pass the smaller side first. Only the key
-    columns may occur on both sides.
+    An edit inserts, deletes or replaces one code point. Only the key columns may occur on both sides.
     """
-    pieces = max_edits + 2
-    layouts = list(_layouts(pieces))
-    probes = _signed(left, left_text, pieces, layouts)
-    filed = _signed(right, right_text, pieces, [each for each in layouts if not any(each[2:])])
     return (
-        lookup(probes, filed, [*key, _SIGNATURE], "inner")
+        candidate_pairs(left, right, key, left_text, right_text, max_edits)
         .drop(_SIGNATURE)
         .withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("distance") >= 0)
@@ -46,6 +46,40 @@ def similar_pairs(
     )
 
 
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    left_text: str,
+    right_text: str,
+    max_edits: int,
+) -> DataFrame:
+    """The pairs that `similar_pairs` compares, once for each `_signature` under which they meet."""
+    pieces = max_edits + 2
+    layouts = list(_layouts(pieces))
+
+    def signed(rows: DataFrame, text: str, slack: int, tried: list[list[int]]) -> DataFrame:
+        short = _by_deletions(rows.where(F.length(text) <= SHORT_TEXT + slack), text, max_edits)
+        return short.union(_by_pieces(rows.where(F.length(text) > SHORT_TEXT - slack), text, pieces, tried))
+
+    probes = signed(left, left_text, 0, layouts)
+    filed = signed(right, right_text, max_edits, [each for each in layouts if not any(each[2:])])
+    return tiled_join(probes, filed, [*key, _SIGNATURE])
+
+
+def _by_deletions(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Each row once per variant of its text with up to `max_edits` characters deleted, with its hash."""
+
+    def with_one_less(variant: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(variant) + 1)
+        return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, 1))
+
+    variants = F.array(text)
+    for _ in range(max_edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
+    return rows.withColumn(_SIGNATURE, F.explode(variants)).withColumn(_SIGNATURE, F.xxhash64(_SIGNATURE))
+
+
 def _layouts(pieces: int) -> Iterator[list[int]]:
     """Two unchanged pieces, the shift of each, and the growth of the whole text.
 
@@ -57,7 +91,7 @@ def _layouts(pieces: int) -> Iterator[list[int]]:
             yield [first, second, *accumulate(growths)]
 
 
-def _signed(rows: DataFrame, text: str, pieces: int, layouts: list[list[int]]) -> DataFrame:
+def _by_pieces(rows: DataFrame, text: str, pieces: int, layouts: list[list[int]]) -> DataFrame:
     """Each row once per layout, with a hash of the two pieces and of their place in the text."""
     first, second, first_shift, second_shift, growth = (F.col("_layout")[at] for at in range(5))
     filed_length = F.length(text) - growth

@@ -9,10 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipway.sinks.scratch import materialize_measured
+
 HOT_KEY_SETTING = "spark.slipway.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-# A key that isn't among the heaviest thousand holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
+# A sample holds about so many rows of a key that is just hot.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+# Forming so many pairs in a join costs about as much as shuffling one row.
+_PAIRS_PER_ROW = 50
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 _SALT = "_salt"
 _BOXED_KEY = "_key"
@@ -23,6 +27,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows that may go to one task without a second thought."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too frequent, known by their hashes. False if there are none."""
@@ -46,18 +55,22 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """Count the rows per key. A known `row_count` spares small inputs the count.
+    """Count the rows per key in a sample. A known `row_count` spares small inputs the count.
 
-    The count reads only the key columns and shuffles a hash per key and task. It decides how work
-    is spread, never what comes out.
+    Only the key columns are read. The count decides how work is spread, never what comes out. Where very
+    many keys exceed the threshold, the tasks are large too, and it rises to a quarter of a task's rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fingerprint = F.xxhash64(F.lit(0), *key)
+    spark, fingerprint = rows.sparkSession, F.xxhash64(F.lit(0), *key)
+    threshold = hot_key_rows(spark)
     if row_count is not None and row_count <= threshold:
         return HotKeys(fingerprint, {})
-    sizes = rows.groupBy(fingerprint).count()
-    heaviest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return HotKeys(fingerprint, dict(heaviest))
+    share = min(_SAMPLED_ROWS_PER_HOT_KEY / max(threshold, 1), 1.0)
+    sample, very_many = rows.select(*key).sample(share, seed=0), max(4 * shuffle_width(spark), 1_000)
+    sizes = sample.groupBy(fingerprint).count()
+    hot = sizes.where(F.col("count") > share * threshold).orderBy("count").take(very_many)
+    if len(hot) == very_many:
+        hot = sizes.where(F.col("count") >= sample.count() / very_many).collect()
+    return HotKeys(fingerprint, dict(hot))
 
 
 def lookup(
@@ -104,3 +117,31 @@ def lookup(
         on = [_BOXED_KEY]
     joined = rows.join(table, on, how).drop(_SALT, _BOXED_KEY)
     return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides. Each side is read twice.
+
+    A key's work is the product of its rows on the two sides. Where that is too much for a task, both sides
+    are cut into parts, and each pair of parts meets as a tile of its own. No pair is lost or doubled.
+    """
+    side = max(math.isqrt(_PAIRS_PER_ROW * hot_key_rows(left.sparkSession)), 1)
+    marked = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    parts = marked.groupBy(*key).agg(
+        F.ceil(lefts / side).alias("_left_parts"), F.ceil(rights / side).alias("_right_parts")
+    )
+    crowded, any_crowded = materialize_measured(parts.where(F.col("_left_parts") * F.col("_right_parts") > 1))
+    if not any_crowded:
+        return left.join(right, list(key))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
+        return lookup(rows, crowded, key).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_parts).alias(own),
+            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other),
+        )
+
+    tile = ["_left", "_right"]
+    return tiled(left, *tile).join(tiled(right, *reversed(tile)), [*key, *tile]).drop(*tile)

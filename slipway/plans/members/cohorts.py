@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from slipway.functions.text import is_filled, normalised
 from slipway.operators.similarity import similar_pairs
-from slipway.operators.skew import lookup
+from slipway.operators.skew import lookup, tiled_join
 from slipway.plans.shop.fold import in_report_years
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, on_memberships_report
 from slipway.sinks.scratch import materialize
 
 COHORT_COLUMNS = tuple(name for name in MEMBERSHIP_COLUMNS if name != "photo_ok")
+LAPSED_SHEET = "Not Renewed"
 
 
 def cohort_members(orders: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -31,6 +32,20 @@ def without_renewal(members: DataFrame, orders: DataFrame, current_year: int) ->
     return lookup(members, customers, ["email"], "left_anti", nulls_match=True)
 
 
+def cohort_lists(members: DataFrame, prior_years: Sequence[int], current_year: int) -> dict[str, DataFrame]:
+    """By their titles, a list of `cohort_members` per prior year, and one of all those years."""
+    yearly = {str(year): members.where(F.col("report_year") == year) for year in prior_years}
+    return {**yearly, f"Prior {current_year} All": members}
+
+
+def campaign_lists(
+    members: DataFrame, orders: DataFrame, prior_years: Sequence[int], current_year: int
+) -> dict[str, DataFrame]:
+    """The `cohort_lists`, and that of the members who haven't come back."""
+    lapsed = without_renewal(members, orders, current_year)
+    return {**cohort_lists(members, prior_years, current_year), LAPSED_SHEET: lapsed}
+
+
 def probable_renewals(
     orders: DataFrame, prior_years: Sequence[int], current_year: int, max_edits: int = 2
 ) -> DataFrame:
@@ -49,9 +64,9 @@ def probable_renewals(
         "current_name",
         max_edits,
     )
+    with_lapsed = tiled_join(materialize(similar_names), lapsed, ["postal_code", "lapsed_name"])
     return (
-        similar_names.join(lapsed, ["postal_code", "lapsed_name"])
-        .join(current, ["postal_code", "current_name"])
+        tiled_join(with_lapsed, current, ["postal_code", "current_name"])
         .groupBy("lapsed_email", "current_email")
         .agg(F.min("distance").alias("distance"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.operators.ordered import count_so_far, running
-from slipway.operators.skew import find_hot_keys, lookup
+from slipway.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup, tiled_join
 from slipway.plans.finance.reports import balance_report, payments_report
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import orders_report
@@ -92,10 +92,22 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(skewed):
 
 
 def test_hot_keys_share_the_tasks_by_their_size(skewed):
+    # Up to this threshold every row is counted, so the shares are exact.
+    skewed.sparkSession.conf.set(HOT_KEY_SETTING, "200")
     rows = skewed.select(F.when(F.col("key") > 0, 1).otherwise(0).alias("key"))
     shares = rows.select("key", find_hot_keys(rows, ["key"]).share_of(TASKS)).distinct()
     assert dict(shares.collect()) == {0: TASKS / 3, 1: TASKS * 2 / 3}
 
 
+def test_a_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(skewed):
+    skewed.sparkSession.conf.set(HOT_KEY_SETTING, "20")
+    left, right = (
+        skewed.sparkSession.range(size).select((F.col("id") * 0).alias("key"), F.col("id").alias(name))
+        for name, size in (("a", 400), ("b", ROWS // 400))
+    )
+    assert largest_task_share(left.join(right, "key"), "a") == 1
+    assert largest_task_share(tiled_join(left, right, ["key"]), "a") < 3 / TASKS
+
+
 def test_a_running_count_spreads_a_hot_key(skewed):
     assert largest_task_share(running(skewed, ["key"], ["turn"], {"n": count_so_far()}), "n") < 3 / TASKS
