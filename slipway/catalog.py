@@ -49,6 +49,9 @@ class Catalog:
         photo_label: The form question about publishing children's photos.
         photo_consent: The one answer to that question that counts as consent.
         closing_days: Days at the end of December that no yearly shop report covers.
+        shared_contacts: E-mail addresses in lower case and phone numbers in plain digits that staff
+            enter for other people, such as the front desk's.
+        calling_code: The club's country code, which phone numbers may have or leave out.
     """
 
     plans: tuple[str, ...] = ("Family", "Partner", "Individual", "Emeritus", "Junior")
@@ -67,6 +70,8 @@ class Catalog:
     photo_label: str = "Club Photography"
     photo_consent: str = "The club may publish my child's photo."
     closing_days: int = 2
+    shared_contacts: tuple[str, ...] = ("frontdesk@boatclub.example",)
+    calling_code: str = "1"
 
     def is_plan(self, product: Column) -> Column:
         """Whether the product is a membership plan."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipway.catalog import Label
+from slipway.catalog import CLUB, Catalog, Label
 from slipway.functions.arrays import only_fields, or_empty
 from slipway.functions.forms import answers, booking_answers
 from slipway.functions.logic import first_that_applies
@@ -18,16 +18,19 @@ _SAILOR_QUESTION = "Sailor Name"
 _CHILD_LABEL_START = "Child Family Member"
 _EMAIL_LABELS = (Label.PRIMARY_EMAIL, Label.SECONDARY_EMAIL, Label.EMAIL)
 _PHONE_LABELS = (Label.HOME_PHONE, Label.CELL_PHONE, Label.PHONE)
-_SHORTEST_PHONE = 7
-_PHONE_WITHOUT_COUNTRY = 10
 
 
-def person_mentions(order_docs: DataFrame, order_lines: DataFrame, appointments: DataFrame) -> DataFrame:
+def person_mentions(
+    order_docs: DataFrame, order_lines: DataFrame, appointments: DataFrame, catalog: Catalog = CLUB
+) -> DataFrame:
     """One row per mention in the current records, and in lines that only the flat table has.
 
     A mention has its `mention_id`, the `source`, `record_id` and time (`seen_at`) of its record, the
     person's `role`, their `name` and its `spelling` for comparing, the record's sorted `contacts`,
     and the `lookalikes`: other people's names on the same form that are one edit away.
+
+    One of the catalog's shared contacts says nothing by itself. Where a record has no other, it counts
+    only together with a second fact: the postal code, or the other people on the form.
     """
     billed = ("created_on", "customer_email", "billing_address")
     lines = only_fields(F.col("line_items"), "id", "customizations")
@@ -42,35 +45,36 @@ def person_mentions(order_docs: DataFrame, order_lines: DataFrame, appointments:
         .select(*_place("line", "id", F.lit(1)), *billed, "form")
     )
     return (
-        _buyers(orders.select(*_place("order", "order_id", F.lit(0)), *billed))
-        .unionByName(_people_on_forms(nested_forms.unionByName(flat_forms)))
-        .unionByName(_bookers_and_sailors(appointments))
+        _buyers(orders.select(*_place("order", "order_id", F.lit(0)), *billed), catalog)
+        .unionByName(_people_on_forms(nested_forms.unionByName(flat_forms), catalog))
+        .unionByName(_bookers_and_sailors(appointments, catalog))
     )
 
 
-def _buyers(orders: DataFrame) -> DataFrame:
+def _buyers(orders: DataFrame, catalog: Catalog) -> DataFrame:
     address = F.col("billing_address")
     buyer = _person(F.lit("buyer"), full_name(address["first_name"], address["last_name"]))
-    contacts = _contacts(F.array("customer_email"), F.array(address["phone"]), address)
+    contacts = _contacts(catalog, F.array("customer_email"), F.array(address["phone"]), address)
     return _one_row_each(orders, "created_on", F.array(buyer), contacts)
 
 
-def _people_on_forms(forms: DataFrame) -> DataFrame:
+def _people_on_forms(forms: DataFrame, catalog: Catalog) -> DataFrame:
     form, address = F.col("form"), F.col("billing_address")
     people = F.transform(form, lambda element: _person(_role(element["label"]), element["value"]))
     emails = F.array_append(or_empty(answers(form, *_EMAIL_LABELS)), F.col("customer_email"))
     phones = F.array_append(or_empty(answers(form, *_PHONE_LABELS)), address["phone"])
-    return _one_row_each(forms, "created_on", people, _contacts(emails, phones, address))
+    return _one_row_each(forms, "created_on", people, _contacts(catalog, emails, phones, address))
 
 
-def _bookers_and_sailors(appointments: DataFrame) -> DataFrame:
+def _bookers_and_sailors(appointments: DataFrame, catalog: Catalog) -> DataFrame:
     booker = _person(F.lit("booker"), full_name(F.col("first_name"), F.col("last_name")))
     sailor_names = answers(booking_answers(F.col("forms")), _SAILOR_QUESTION, label_field="name")
     sailors = F.transform(sailor_names, lambda name: _person(F.lit("sailor"), name))
     people = F.concat(F.array(booker), sailors).alias("people")
     bookings = current_appointments(appointments, "email", "phone", people)
     placed = bookings.select(*_place("booking", "id", F.lit(0)), "*")
-    return _one_row_each(placed, "saved_at", F.col("people"), _contacts(F.array("email"), F.array("phone")))
+    contacts = _contacts(catalog, F.array("email"), F.array("phone"))
+    return _one_row_each(placed, "saved_at", F.col("people"), contacts)
 
 
 def _place(source: str, record_id: str, line_no: Column) -> list[Column]:
@@ -95,20 +99,39 @@ def _person(role: Column, name: Column) -> Column:
     return F.when(role.isNotNull() & name.rlike(r"\p{L}"), person)
 
 
-def _contacts(emails: Column, phones: Column, address: Column | None = None) -> Column:
-    """The usable contacts in a form that ignores case and punctuation."""
+def _contacts(catalog: Catalog, emails: Column, phones: Column, address: Column | None = None) -> Column:
+    """A record's `own` and `shared` contacts without case and punctuation, and its `postal_code`."""
 
-    def last_digits(phone: Column) -> Column:
-        return F.right(F.regexp_replace(phone, r"\D", ""), F.lit(_PHONE_WITHOUT_COUNTRY))
+    def digits(phone: Column) -> Column:
+        national = F.regexp_replace(phone, rf"\A\D*(?:\+\D*{catalog.calling_code}|{catalog.calling_code}\D)", "")
+        return F.nullif(F.regexp_replace(national, r"\D", ""), F.lit(""))
 
     kinds = [
         F.transform(F.filter(emails, lambda email: email.contains("@")), normalised),
-        F.filter(F.transform(phones, last_digits), lambda number: F.length(number) >= _SHORTEST_PHONE),
+        F.transform(phones, digits),
     ]
+    postal_code = F.lit(None).cast("string")
     if address is not None:
         street = F.nullif(normalised(address["address1"]), F.lit(""))
+        postal_code = F.nullif(address["postal_code"], F.lit(""))
         kinds.append(F.array(F.concat(street, F.lit(", "), address["postal_code"])))
-    return F.sort_array(F.array_distinct(F.array_compact(F.concat(*kinds))))
+    given, shared = F.array_compact(F.concat(*kinds)), F.lit(list(catalog.shared_contacts))
+    return F.struct(
+        F.array_except(given, shared).alias("own"),
+        F.array_intersect(given, shared).alias("shared"),
+        postal_code.alias("postal_code"),
+    )
+
+
+def _telling_contacts() -> Column:
+    """The record's own contacts or, if it has none, each shared one joined with each second fact."""
+    others = F.sort_array(F.array_remove(F.array_distinct("people.spelling"), F.col("person.spelling")))
+    facts = F.array_compact(F.array("contacts.postal_code", F.nullif(F.array_join(others, ", "), F.lit(""))))
+    with_facts = F.transform(
+        "contacts.shared", lambda contact: F.transform(facts, lambda fact: F.concat_ws(" with ", contact, fact))
+    )
+    own = F.col("contacts.own")
+    return F.sort_array(F.when(F.size(own) > 0, own).otherwise(F.flatten(with_facts)))
 
 
 def _one_row_each(records: DataFrame, time: str, people: Column, contacts: Column) -> DataFrame:
@@ -123,7 +146,7 @@ def _one_row_each(records: DataFrame, time: str, people: Column, contacts: Colum
             "record_id",
             F.col(time).alias("seen_at"),
             "person.*",
-            "contacts",
+            _telling_contacts().alias("contacts"),
             lookalikes.alias("lookalikes"),
         )
     )

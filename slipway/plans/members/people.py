@@ -5,10 +5,12 @@ a phone number or a street address. Links carry over, so a person is followed th
 addresses, and a child is recognised on their own first membership by the home they grew up in.
 Three rules keep different people apart:
 
-- a contact that many families use, such as the front desk's address, links nobody;
+- a contact that the catalog declares as shared, such as the front desk's, needs a second agreeing fact;
 - a name that is one edit from a commoner name at the same contact is taken for a typo, but only of
   the commonest such name, so that it can't bridge two siblings;
-- two names that stand on the same form are never typos of each other.
+- at a contact where two names stand on the same form, they are never typos of each other.
+
+No rule looks at how many people use a contact, so other people's records never split a known person.
 """
 
 from __future__ import annotations
@@ -16,15 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.functions.text import one_edit_apart
 from slipway.operators.components import connected_components
+from slipway.operators.similarity import similar_pairs
 from slipway.operators.skew import lookup
 from slipway.sinks.scratch import materialize, materialize_measured
 
-# Surnames are counted by their initials, which typos rarely multiply.
-_MOST_SURNAMES_IN_A_HOME = 5
-_MOST_NAMES_IN_A_HOME = 200
-
 
 def resolve_people(mentions: DataFrame) -> DataFrame:
     """Each of `person_mentions` with the `person_id` and usual `person_name` of whom it names.
@@ -39,7 +37,7 @@ def resolve_people(mentions: DataFrame) -> DataFrame:
     components = linked_profiles.join(connected_components(links), "node", "left").select(
         F.col("node").alias("profile"), F.coalesce("component", "node").alias("component")
     )
-    # Without any private contact, a mention is a person of its own.
+    # Without any contact, a mention is a person of its own.
     person = F.struct("component", F.when(F.isnull("component"), F.col("mention_id")).alias("alone"))
     placed = materialize(
         lookup(mentions, components, ["profile"], row_count=mention_count).select(
@@ -59,7 +57,7 @@ def resolve_people(mentions: DataFrame) -> DataFrame:
 
 
 def _links(mentions: DataFrame) -> DataFrame:
-    """Pairs of profiles `a` and `b` of the same person. Each with a private contact is an `a`."""
+    """Pairs of profiles `a` and `b` of the same person. Each with a contact is an `a`."""
     clues, clue_count = materialize_measured(
         mentions.groupBy("profile", "spelling", "contacts")
         .count()
@@ -68,34 +66,23 @@ def _links(mentions: DataFrame) -> DataFrame:
     names = materialize(
         clues.groupBy("contact", "spelling").agg(F.sum("count").alias("uses"), F.min("profile").alias("b"))
     )
-    initial = F.substring(F.substring_index("spelling", " ", -1), 1, 1)
-    shared_contacts = (
-        names.groupBy("contact")
-        .agg(F.count_distinct(initial).alias("surnames"), F.count("*").alias("names"))
-        .where((F.col("surnames") > _MOST_SURNAMES_IN_A_HOME) | (F.col("names") > _MOST_NAMES_IN_A_HOME))
-    )
-    private = lookup(names, materialize(shared_contacts), ["contact"], "left_anti", row_count=clue_count)
-    same_name = lookup(clues, private, ["contact", "spelling"], "inner", row_count=clue_count)
-    return same_name.select(F.col("profile").alias("a"), "b").union(_typos(private, mentions)).distinct()
+    same_name = lookup(clues, names, ["contact", "spelling"], "inner", row_count=clue_count)
+    return same_name.select(F.col("profile").alias("a"), "b").union(_typos(names, mentions)).distinct()
 
 
-def _typos(private_names: DataFrame, mentions: DataFrame) -> DataFrame:
+def _typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of a profile with a mistyped name and one with the name that was meant."""
-    typed = F.col("typed")
-    commoner_and_close = F.filter(
-        "home", lambda other: (other > typed) & one_edit_apart(other["spelling"], typed["spelling"])
-    )
-    candidates = (
-        private_names.groupBy("contact")
-        .agg(F.collect_list(F.struct("uses", "spelling", "b")).alias("home"))
-        .withColumn("typed", F.explode("home"))
-        .select("contact", typed, F.explode(commoner_and_close).alias("meant"))
-        .withColumns({"spelling": typed["spelling"], "lookalike": F.col("meant.spelling")})
+    typed = names.select("contact", "spelling", F.struct("uses", "spelling", "b").alias("typed"))
+    close = similar_pairs(typed, typed.toDF("contact", "lookalike", "meant"), ["contact"], "spelling", "lookalike", 1)
+    different_people = (
+        mentions.select("contacts", "spelling", F.explode("lookalikes").alias("lookalike"))
+        .select(F.explode("contacts").alias("contact"), "spelling", "lookalike")
+        .distinct()
     )
-    different_people = mentions.select("spelling", F.explode("lookalikes").alias("lookalike")).distinct()
     return (
-        candidates.join(materialize(different_people), ["spelling", "lookalike"], "left_anti")
-        .groupBy("contact", typed)
+        close.where(F.col("meant") > F.col("typed"))
+        .join(different_people, different_people.columns, "left_anti")
+        .groupBy("contact", "typed")
         .agg(F.max("meant").alias("meant"))
         .select("typed.b", "meant.b")
     )
