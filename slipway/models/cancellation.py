@@ -13,8 +13,6 @@ from slipway.models.logistic import learn_probability
 from slipway.plans.current import appointments_as_booked
 from slipway.sinks.scratch import materialize
 
-_LONGEST_LEAD_DAYS = 365
-
 
 def cancel_probabilities(appointments: DataFrame, events: DataFrame, from_year: int) -> DataFrame:
     """The bookings made from the start of the year on, each with its `cancel_probability`.
@@ -51,7 +49,7 @@ def cancel_probabilities(appointments: DataFrame, events: DataFrame, from_year:
 def _features() -> dict[str, Column]:
     lead_days = F.date_diff(utc_time(F.col("datetime")), "saved_at")
     return {
-        "lead": F.sqrt(F.least(F.greatest(lead_days, F.lit(0)), F.lit(_LONGEST_LEAD_DAYS))),
+        "log_lead": F.log1p(F.greatest(lead_days, F.lit(0))),
         "log_price": F.log1p(F.greatest(to_number(F.col("price")), F.lit(0))),
         "is_paid": F.col("paid") == "yes",
         "is_lesson": length(F.col("forms")) > 0,

@@ -12,9 +12,8 @@ from pyspark.sql.types import DataType
 
 from slipway.catalog import CLUB, Catalog
 from slipway.functions.arrays import last_element, only_fields
-from slipway.functions.money import amount, array_total, to_number, total
+from slipway.functions.money import TOTAL, amount, array_total, to_number
 from slipway.functions.times import new_year
-from slipway.operators.ordered import count_so_far, running
 from slipway.operators.prefilter import prefilter
 from slipway.operators.skew import lookup
 from slipway.operators.unnest import with_column_once
@@ -33,8 +32,6 @@ from slipway.sources.schemas import (
 )
 from slipway.sources.wire import read_list, write_list
 
-LINES_PER_PART = 10_000
-
 
 def with_form(order_lines: DataFrame) -> DataFrame:
     """Add `form`: the line's customizations as an array, or null if they are no JSON array."""
@@ -88,47 +85,43 @@ def missing_lines(order_docs: DataFrame, order_lines: DataFrame) -> DataFrame:
     return lookup(lines, wanted, wanted.columns, "left_semi").select(*ORDER_LINES.names).distinct()
 
 
-def nest_lines(order_lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """Each order as a document in the shape of `order_docs`, with its lines sorted by id.
+def nest_lines(order_lines: DataFrame) -> DataFrame:
+    """Each order as one document in the shape of `order_docs`, with all its lines sorted by id.
 
     The order's own values come from the line modified last, but `created_on` is the earliest. The
-    flat table doesn't know `order_id`, which stays null. An order with more than `lines_per_part`
-    lines goes on in further documents, told apart by `part_no`, so that no row grows without bound.
+    flat table doesn't know `order_id`, which stays null.
     """
     repeated = [c.name for c in ORDER_COLUMNS if c.name not in ("order_number", "created_on")]
-    orders = order_lines.groupBy("order_number").agg(
-        F.min("created_on").alias("created_on"),
-        F.max_by(F.struct(*repeated), F.struct("modified_on", "id")).alias("latest"),
-    )
-    items = order_lines.select("order_number", *LINE_ITEM.names)
-    numbered = running(items, ["order_number"], ["id"], {"line_no": count_so_far()})
     line_item = F.struct(*(_nested(field.name, field.dataType) for field in LINE_ITEM))
-    part_no = F.ceil(F.col("line_no") / lines_per_part).cast("int").alias("part_no")
-    parts = numbered.groupBy("order_number", part_no).agg(
-        F.sort_array(F.collect_list(line_item)).alias("line_items")
-    )
     return (
-        lookup(parts, orders, ["order_number"], "inner", measured_on=items)
+        order_lines.groupBy("order_number")
+        .agg(
+            F.min("created_on").alias("created_on"),
+            F.max_by(F.struct(*repeated), F.struct("modified_on", "id")).alias("latest"),
+            F.sort_array(F.collect_list(line_item)).alias("line_items"),
+        )
         .select("*", "latest.*")
         .withColumns({"order_id": F.lit(None).cast("string"), "billing_address": flat_billing_address()})
-        .select(*(_nested(field.name, field.dataType) for field in ORDER_DOCS), "part_no")
+        .select(*(_nested(field.name, field.dataType) for field in ORDER_DOCS))
     )
 
 
-def order_summaries(parts: DataFrame, catalog: Catalog = CLUB) -> DataFrame:
+def order_summaries(orders: DataFrame, catalog: Catalog = CLUB) -> DataFrame:
     """One row per order of `nest_lines`: its totals, line ids, and the last plan and mooring on it."""
 
     def last_product(matches: Callable[[Column], Column]) -> Column:
-        product = last_element(F.filter("line_items.product_name", matches))
-        return F.max_by(product, F.when(product.isNotNull(), F.col("part_no")))
-
-    grand_total = amount(F.col("grand_total"), FLAT_MONEY).alias("grand_total")
-    id_lists = F.sort_array(F.collect_list(F.struct("part_no", F.col("line_items.id").alias("id"))))
-    return parts.groupBy(
-        "order_number", "created_on", "modified_on", "customer_email", "fulfillment_status", grand_total
-    ).agg(
-        total(array_total(F.array_compact(F.transform(priced_items(), item_revenue)))).alias("lines_total"),
-        F.flatten(id_lists["id"]).alias("line_ids"),
+        return last_element(F.filter("line_items.product_name", matches))
+
+    lines_total = array_total(F.array_compact(F.transform(priced_items(), item_revenue)))
+    return orders.select(
+        "order_number",
+        "created_on",
+        "modified_on",
+        "customer_email",
+        "fulfillment_status",
+        amount(F.col("grand_total"), FLAT_MONEY).alias("grand_total"),
+        lines_total.try_cast(TOTAL).alias("lines_total"),
+        F.col("line_items.id").alias("line_ids"),
         last_product(catalog.is_plan).alias("membership_type"),
         last_product(catalog.is_mooring).alias("mooring_location"),
     )

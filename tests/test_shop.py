@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,7 +12,7 @@ from slipway.plans.shop import lists, reports, rosters
 from slipway.plans.shop.flat_orders import flatten_orders, nest_lines, order_summaries
 from slipway.plans.shop.fold import fold_orders
 from slipway.sources.schemas import ORDER_LINES
-from tests.support import NOON, line, order, records, table, tuples
+from tests.support import flat_line, line, order, records, table, tuples
 
 PLAN = "2023 Family Membership"
 
@@ -22,12 +21,6 @@ def fold(spark, *orders, catalog=CLUB):
     return fold_orders(table(spark, "order_docs", orders), catalog)
 
 
-def flat_line(line_id, product, *answers, **fields):
-    form = json.dumps([{"label": label, "value": value} for label, value in answers])
-    given = {"id": line_id, "product_name": product, "customizations": form}
-    return {"order_number": "1", "created_on": NOON, "modified_on": NOON, **given, **fields}
-
-
 def test_the_later_line_gives_the_home_phone_and_only_a_plan_strips_it(spark):
     plan, mooring = line(PLAN, ("Home Phone", "\u00a0111\t")), line("Shoreline", ("Phone", " 222 "))
     orders = fold(spark, order("1", plan, mooring), order("2", mooring, plan, line("Water-Row A")))
@@ -119,18 +112,18 @@ def test_flattening_and_nesting_give_the_document_back(spark):
     lines = [line(PLAN, ("Q", 'a "b"\n'), (None, None), id="a"), line(None, id="b", variant_options=options)]
     documents = table(spark, "order_docs", [order("1", *lines, order_id=None)])
     nested = nest_lines(flatten_orders(documents).select(*ORDER_LINES.names))
-    assert records(nested.drop("part_no")) == records(documents)
+    assert records(nested) == records(documents)
 
 
-def test_a_long_order_is_nested_in_parts_and_still_summed_up_once(spark, either_way):
-    products = ["Shoreline", "Junior Membership", "Cap", PLAN, "Cap", "Cap", "Cap"]
-    priced = {"quantity": 2, "unit_price_paid": Decimal("1.50")}
-    lines = [flat_line(str(n), product, **priced) for n, product in enumerate(products)]
-    parts = nest_lines(table(spark, "order_lines", reversed(lines)), lines_per_part=3)
-    assert tuples(parts, "part_no", "line_items.id") == [(1, list("012")), (2, list("345")), (3, ["6"])]
-    summary = order_summaries(parts)
+def test_a_very_long_order_is_one_document_whose_total_counts_once(spark):
+    products = ["Shoreline", "Junior Membership", "Cap", PLAN] + ["Cap"] * 9_997
+    priced = {"quantity": 2, "unit_price_paid": Decimal("1.50"), "grand_total": Decimal(7)}
+    lines = [flat_line(f"{n:05}", product, **priced) for n, product in enumerate(products)]
+    orders, ids = nest_lines(table(spark, "order_lines", reversed(lines))), [each["id"] for each in lines]
+    assert tuples(orders, "grand_total.value", "line_items.id") == [("7.00", ids)]
+    summary = order_summaries(orders)
     assert tuples(summary, "lines_total", "line_ids", "membership_type", "mooring_location") == [
-        (Decimal(21), list("0123456"), PLAN, "Shoreline")
+        (Decimal(30_003), ids, PLAN, "Shoreline")
     ]
 
 
