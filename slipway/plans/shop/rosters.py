@@ -183,11 +183,16 @@ def nested_member_roster(
     )
     is_primary = relation.isin(*Label.PRIMARY_NAMES)
     is_child = relation.isin(*_NESTED_ROSTER_CHILDREN)
-    return (
-        every_combination(lines, _household_lookups(form, catalog))
+    lookups = {name: F.array_distinct(values) for name, values in _household_lookups(form, catalog).items()}
+    people = (
+        lines.withColumns(lookups)
         .select("*", F.posexplode(form).alias("at", "person"))
         .where(is_primary | is_child | (relation == Label.SECONDARY_NAME))
         .where(is_filled(member_name) & matches_search(member_name, search))
+        .withColumn("date_of_birth", F.when(is_child, answer_after(form, F.col("at"))))
+    )
+    return (
+        every_combination(people, {name: F.col(name) for name in lookups})
         .select(
             "created_on",
             F.col("customer_email").alias("primary_email"),
@@ -200,7 +205,7 @@ def nested_member_roster(
             "cell_phone",
             "emergency_contact",
             "emergency_phone",
-            F.when(is_child, answer_after(form, F.col("at"))).alias("date_of_birth"),
+            "date_of_birth",
             "renewal_type",
             F.when(~is_primary, F.col("primary_name")).alias("primary_member_name"),
         )
