@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -15,6 +15,14 @@ _STRICT = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys win in the session's variants, as it does everywhere else in JSON.
+
+    Spark offers no option for this on the parsing functions themselves.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strictly(text: Column, declared: DataType) -> Column:
     """A struct whose `value` holds the text as the declared type, or null for invalid JSON.
 

@@ -8,8 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A calendar date and perhaps a time, with or without separators; then perhaps an offset.
 _ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\z))"
+    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?|\z)"
+    r"|\d{8}(?:T\d\d(?:\d\d(?:\d\d(?:[.,]\d+)?)?)?|\z))"
     r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\z"
 )
 _CLOCK = r"\A([1-9]|1[0-2]):([0-5]\d)[ap]m\z"
@@ -51,7 +53,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def written_time(text: Column) -> Column:
     """The clock time written in ISO 8601 text, whatever its offset; null if it is no such time."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    dashed = F.regexp_replace(F.regexp_extract(text, _ISO_TIME, 1), r"\A(\d{4})(\d\d)", "$1-$2-")
+    with_colons = F.regexp_replace(dashed, r"(?<=T\d\d|T\d{4})(?=\d)", ":")
+    return F.replace(with_colons, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 
 def utc_time(text: Column) -> Column:

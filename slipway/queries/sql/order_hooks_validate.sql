@@ -31,10 +31,11 @@ WITH rules (on_line, path, kind, longest) AS (VALUES
            bool_or(CASE WHEN text IS NULL THEN kind IN ('key', 'needed time')
                         WHEN kind LIKE '%time' THEN TRY_CAST(text AS TIMESTAMPTZ) IS NULL
                         WHEN kind = 'amount' THEN TRY_CAST(text AS DECIMAL(10, 2)) IS NULL
-                        WHEN kind = 'count' THEN TRY_CAST(text AS INTEGER)::VARCHAR IS DISTINCT FROM text
-                        WHEN kind = 'flag' THEN text NOT IN ('true', 'false')
+                        WHEN kind = 'count' THEN TRY_CAST(text AS INTEGER)::VARCHAR IS DISTINCT FROM raw
+                        WHEN kind = 'flag' THEN raw NOT IN ('true', 'false')
                         ELSE length(text) > longest END) AS has_bad_value
-    FROM (SELECT *, json_exists(holder, '$.' || path) AS present, holder ->> ('$.' || path) AS text
+    FROM (SELECT *, json_exists(holder, '$.' || path) AS present, holder ->> ('$.' || path) AS text,
+                 json_extract(holder, '$.' || path)::VARCHAR AS raw
           FROM holders JOIN rules USING (on_line))
     GROUP BY delivery_id
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from slipway.functions.json_text import parse_strictly
+from slipway.functions.json_text import allow_repeated_keys, parse_strictly
 from slipway.functions.logic import any_of, first_that_applies
 from slipway.functions.money import to_number
 from slipway.functions.times import written_time
@@ -54,6 +54,7 @@ def check_deliveries(order_hooks: DataFrame) -> DataFrame:
     - `repeated_line`: a line id occurs twice;
     - `valid`.
     """
+    allow_repeated_keys(order_hooks.sparkSession)
     sent, order, lines = F.col("sent.value"), F.col("texts.order"), F.col("texts.lines")
     items = sent["lineItems"]
     texts = F.struct(
@@ -111,10 +112,12 @@ def _lacks_key(holder: Column, columns: list[FlatColumn]) -> Column:
 
 
 def _texts(holder: Column, columns: list[FlatColumn]) -> Column:
-    """What was sent for each flat column, as text. The two lists stay JSON."""
+    """What was sent for each flat column, as text. The two lists stay JSON, flags and counts variants."""
 
     def text(column: FlatColumn) -> Column:
         leaf = _leaf(holder, column)
+        if column.data_type in (FLAG, INT):
+            return leaf
         return F.to_json(leaf) if column.name in JSON_LISTS else leaf.try_cast("string")
 
     return F.struct(*(text(column).alias(column.name) for column in columns))
@@ -133,5 +136,5 @@ def _has_bad_value(texts: Column, columns: list[FlatColumn]) -> Column:
         if column.name in TEXT_LIMITS:
             faults.append(F.length(text) > TEXT_LIMITS[column.name])
         if column.data_type != TEXT:
-            faults.append(text.isNotNull() & _READERS[column.data_type](text).isNull())
+            faults.append(text.try_cast(TEXT).isNotNull() & _READERS[column.data_type](text).isNull())
     return any_of(faults)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from slipway.functions.json_text import parse_strictly
 from slipway.functions.times import utc_time
@@ -18,22 +18,25 @@ def camel_case(name: str) -> str:
 
 
 def wire_type(declared: DataType, leaf: DataType = TEXT) -> DataType:
-    """The type to parse JSON with. Leaves stay untyped, so a bad value spoils only itself."""
+    """The type to parse JSON with. Leaves stay untyped, so a bad value spoils only itself.
+
+    Flags and whole numbers are variants, which tell `true` and `2` from the strings "true" and "2".
+    """
     if isinstance(declared, StructType):
         return record(**{camel_case(f.name): wire_type(f.dataType, leaf) for f in declared})
     if isinstance(declared, ArrayType):
         return ArrayType(wire_type(declared.elementType, leaf))
-    return leaf
+    return VariantType() if declared in (FLAG, INT) else leaf
 
 
-def to_flag(text: Column) -> Column:
-    """JSON's true or false; null for anything else."""
-    return F.when(text.isin("true", "false"), text == "true")
+def to_flag(sent: Column) -> Column:
+    """JSON's true or false; null for any other variant."""
+    return F.when(F.schema_of_variant(sent) == "BOOLEAN", sent.try_cast(FLAG))
 
 
-def to_int(text: Column) -> Column:
-    """A 32-bit whole number; null for anything else."""
-    return text.try_cast(INT)
+def to_int(sent: Column) -> Column:
+    """A JSON number that is a 32-bit whole number; null for any other variant."""
+    return F.to_json(sent).try_cast(INT)
 
 
 def from_wire(parsed: Column, declared: DataType) -> Column:

@@ -98,6 +98,16 @@ def test_a_time_is_read_as_written_or_in_utc(spark):
     ]
 
 
+def test_times_may_lack_separators_and_have_a_decimal_comma(spark):
+    texts = ["20240401T101500Z", "20240401T1215+02", "2024-04-01T10:15:00,5Z", "20240401T101500,5", "20240401"]
+    assert apply(spark, times.utc_time, [*texts, "2024-04-01T10Z"]) == [
+        *[datetime(2024, 4, 1, 10, 15)] * 2,
+        *[datetime(2024, 4, 1, 10, 15, 0, 500_000)] * 2,
+        datetime(2024, 4, 1),
+        datetime(2024, 4, 1, 10),
+    ]
+
+
 @pytest.mark.parametrize("read", [times.written_time, times.utc_time])
 def test_what_is_no_iso_time_gives_null(spark, read):
     odd = ["", "2023", "now", "2023-02-30T10:00:00Z", "2023-01-01T25:00:00", "2023-01-01T10:00:00+99:00"]
