@@ -8,25 +8,27 @@ The reports hold one row per booking. Worksheets are less forgiving, and this sh
 - a worksheet that loses its last row is dropped, and may be created again later;
 - each transaction is appended to its class's worksheet and to the ledger, and stays there.
 
-Bookings affect each other in one way only: when a worksheet is dropped and created again, the order
-of tabs changes, and with it the row that is hit of a booking that stands on several tabs. For such
-contested bookings, history is computed from a guess of which worksheet each cancellation hits, and
-the guess is corrected from the result until it holds. The earliest wrong guess is always put right,
-so this ends, and at the one history that a replay would give. All other bookings take one pass.
+A booking that stands on several worksheets is contested. Its rows form a priority queue by the order of
+their tabs, which tells for all its edits at once which worksheet they hit. That order changes when a
+worksheet is dropped and created again, the one way in which bookings affect each other. So the queues are
+replayed with a guess of when each tab was opened, and those whose guess turns out wrong are replayed again.
+The earliest wrong guess is always put right, so this ends, and at the history that a replay would give.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.functions.arrays import length
 from slipway.functions.logic import is_true
 from slipway.operators.ordered import count_so_far, last_so_far, running, stock_before, sum_so_far
+from slipway.operators.queues import heads_of_queues
 from slipway.operators.skew import lookup
 from slipway.plans.bookings.sheet_edits import BOOKING_KEY, LESSONS_WORKBOOK, net_effect
 from slipway.plans.bookings.sheet_steps import APPEND, BOOKING_WORKBOOKS, DELETE, OVERWRITE, workbook_steps
-from slipway.sinks.scratch import materialize, materialize_measured
+from slipway.sinks.scratch import materialize, materialize_alone, materialize_measured, release
 
 _WORKBOOK = ("workbook", "report_year")
 _SHEET = (*_WORKBOOK, "worksheet")
@@ -41,12 +43,10 @@ def replay_workbooks(sheet_rows: DataFrame, routed: DataFrame, memberships: Data
     there before the first event get the plain header of their workbook.
     """
     steps, step_count = materialize_measured(workbook_steps(sheet_rows, routed, memberships))
-    moves, move_count = materialize_measured(_possible_moves(steps, step_count))
-    history = _settle(_moves_that_interact(moves, move_count))
-    actual = moves.where(~F.col("contested")).unionByName(
-        history.where(F.col("contested") & F.col("hits")).select(*moves.columns)
-    )
-    rows, row_count = materialize_measured(_final_rows(actual, steps, move_count))
+    moves = materialize(_moves(steps, step_count))
+    aimed, history = _settle(moves, step_count)
+    actual = moves.where(F.col("workbook").isNotNull()).unionByName(aimed)
+    rows, row_count = materialize_measured(_final_rows(actual, steps, step_count))
     sheets = materialize(_final_sheets(rows, history, steps, row_count))
     numbered = running(rows, _SHEET, ["first_turn"], {"row_no": count_so_far()}, row_count=row_count)
     body = lookup(numbered, sheets.drop("header"), _SHEET, nulls_match=True, row_count=row_count)
@@ -55,86 +55,107 @@ def replay_workbooks(sheet_rows: DataFrame, routed: DataFrame, memberships: Data
     )
 
 
-def _possible_moves(steps: DataFrame, step_count: int) -> DataFrame:
-    """All appends, and each edit once for every worksheet on which its booking ever stands.
+def _moves(steps: DataFrame, step_count: int) -> DataFrame:
+    """The appends, and the edits of bookings that ever have a row, each with its workbook and worksheet.
 
-    A booking is `contested` if there are several, and its rows are `permanent` if it is never
+    Those are null for the edits of a `contested` booking. A booking's rows are `permanent` if it is never
     canceled. Rows of other workbooks are out of any edit's reach.
     """
     appends, own_sheet = F.col("intent") == APPEND, F.struct("workbook", "worksheet")
     in_reach = ~appends | F.col("workbook").isin(*BOOKING_WORKBOOKS)
     bookings = steps.groupBy(*BOOKING_KEY).agg(
-        F.collect_set(F.when(appends & in_reach, own_sheet)).alias("sheets"),
+        F.min(F.when(appends & in_reach, own_sheet)).alias("one_sheet"),
+        F.max(F.when(appends & in_reach, own_sheet)).alias("another_sheet"),
         F.bool_or(F.col("intent") == DELETE).alias("is_canceled"),
     )
+    contested = is_true(in_reach & (F.col("one_sheet") != F.col("another_sheet")))
     return (
         lookup(steps, bookings, BOOKING_KEY, row_count=step_count)
-        .withColumn("sheet", F.explode(F.when(appends, F.array(own_sheet)).otherwise(F.col("sheets"))))
+        .where(appends | F.col("one_sheet").isNotNull())
+        .withColumn("sheet", F.when(appends, own_sheet).when(~contested, F.col("one_sheet")))
         .select(
             "sheet.*",
             *BOOKING_KEY,
             "turn",
             "intent",
-            (in_reach & (length(F.col("sheets")) > 1)).alias("contested"),
+            contested.alias("contested"),
             (~is_true(in_reach & F.col("is_canceled"))).alias("permanent"),
         )
     )
 
 
+def _settle(moves: DataFrame, move_count: int) -> tuple[DataFrame, DataFrame]:
+    """The contested edits that hit, with their worksheets; and the history of when worksheets were `opened`.
+
+    After the first pass, only the bookings with a wrong guess are replayed, and only their years recounted.
+    """
+    fixed, fixed_count = materialize_measured(_moves_that_interact(moves, move_count))
+    edits, edit_count = materialize_measured(moves.where(F.col("workbook").isNull()))
+    count, is_contested_append = fixed_count + edit_count, F.col("contested") & (F.col("intent") == APPEND)
+    aimed, history = edits.where(F.lit(False)), materialize(_with_openings(fixed, count))
+    guessed = history.where(F.lit(False))
+    while True:
+        wrong = history.where(is_contested_append).join(guessed, ["turn", "opened"], "left_anti")
+        stale, years = materialize_measured(wrong.select(*BOOKING_KEY).distinct(), F.collect_set("report_year"))
+        if not years:
+            return aimed, history
+        replayed = history.where(is_contested_append).unionByName(edits, allowMissingColumns=True)
+        outdated = aimed, guessed, stale
+        aimed = materialize_alone(partial(_aim, replayed, stale, aimed, count))
+
+        in_years = F.col("report_year").isin(years)
+        deletions = aimed.where(F.col("intent") == DELETE).withColumn("change", F.col("intent"))
+        recounted = _with_openings(fixed.unionByName(deletions).where(in_years), count)
+        guessed, history = history, materialize(history.where(~in_years).unionByName(recounted))
+        release(*outdated)
+
+
 def _moves_that_interact(moves: DataFrame, move_count: int) -> DataFrame:
-    """The moves of contested bookings, and all on a worksheet that may yet be dropped.
+    """Contested appends, and all known moves on a worksheet that may yet be dropped, with their `change`.
 
     A worksheet stays for good from its first permanent row on, which usually comes very early.
     """
+    known = moves.where(F.col("workbook").isNotNull() & (F.col("intent") != OVERWRITE))
     secured = (
-        moves.where((F.col("intent") == APPEND) & F.col("permanent"))
+        known.where((F.col("intent") == APPEND) & F.col("permanent"))
         .groupBy(*_SHEET)
         .agg(F.min("turn").alias("secured"))
     )
-    return (
-        lookup(moves, secured, _SHEET, nulls_match=True, row_count=move_count)
+    early, early_count = materialize_measured(
+        lookup(known, secured, _SHEET, nulls_match=True, row_count=move_count)
         .where(F.col("contested") | ~is_true(F.col("turn") > F.col("secured")))
         .drop("secured")
     )
+    stocked = stock_before(early, _STACK, ["turn"], "intent", row_count=early_count)
+    return stocked.withColumn("change", F.greatest("intent", -F.col("stock"))).drop("stock")
 
 
-def _settle(moves: DataFrame) -> DataFrame:
-    """Add whether each move `hits`, and the turn at which its worksheet was last `opened`.
-
-    Changes leave the number of rows alone, so they join in only once the cancellations are settled.
-    """
-    moves, count = materialize_measured(moves.withColumn("guessed", F.lit(True)))
-    is_change = F.col("intent") == OVERWRITE
-    wrong_guess = (F.col("intent") == DELETE) & (F.col("hits") != (F.col("change") == DELETE))
-    history, wrong_guesses = moves.where(~is_change), None
-    while wrong_guesses != 0:
-        played = _play(history.select(*moves.columns), count)
-        history, wrong_guesses = materialize_measured(played, F.count_if(wrong_guess))
-    return materialize(_play(history.select(*moves.columns).union(moves.where(is_change)), count))
-
-
-def _play(moves: DataFrame, count: int) -> DataFrame:
-    """The history in which the `guessed` cancellations happen, with a better guess for the next."""
-    intent, change, stock = F.col("intent"), F.col("change"), F.col("stock")
-    tried = moves.withColumn("change", F.when(F.col("guessed"), intent).otherwise(0))
-    stocked = stock_before(tried, _STACK, ["turn"], "change", row_count=count)
+def _with_openings(moves: DataFrame, count: int) -> DataFrame:
+    """Add the turn at which each move's worksheet was last `opened`."""
+    change = F.col("change")
     opens = F.when((change == APPEND) & (F.col("rows_before") == 0), F.col("turn"))
-    opened = running(
-        materialize(stocked.withColumn("change", F.greatest(change, -stock))),
-        _SHEET,
-        ["turn"],
-        {"rows_before": sum_so_far(change, includes_row=False)},
-        {"opened": last_so_far(opens)},
-        row_count=count,
+    rows_before = {"rows_before": sum_so_far(change, includes_row=False)}
+    return running(moves, _SHEET, ["turn"], rows_before, {"opened": last_so_far(opens)}, row_count=count)
+
+
+def _aim(contested: DataFrame, stale: DataFrame, aimed: DataFrame, count: int) -> DataFrame:
+    """The `aimed` edits, with those of the `stale` bookings worked out anew."""
+    rank = F.struct((F.col("workbook") == LESSONS_WORKBOOK).alias("is_lessons"), "opened", "workbook", "worksheet")
+    steps, step_count = materialize_measured(
+        lookup(contested, stale, BOOKING_KEY, "left_semi", row_count=count).select(
+            *BOOKING_KEY, "turn", F.col("intent").alias("change"), rank.alias("priority")
+        )
     )
-    rank = F.struct((F.col("workbook") == LESSONS_WORKBOOK).alias("is_lessons"), "opened")
-    best_rank = F.max(F.when(stock > 0, rank)).over(Window.partitionBy("turn"))
-    return opened.withColumn("best_rank", best_rank).withColumns(
-        {
-            "hits": (intent == APPEND) | ((stock > 0) & (rank == F.col("best_rank"))),
-            "guessed": ~is_true(rank < F.col("best_rank")),
-        }
+    anew = heads_of_queues(steps, BOOKING_KEY, step_count).select(
+        "priority.workbook",
+        "priority.worksheet",
+        *BOOKING_KEY,
+        "turn",
+        F.col("change").alias("intent"),
+        F.lit(True).alias("contested"),
+        F.lit(False).alias("permanent"),
     )
+    return lookup(aimed, stale, BOOKING_KEY, "left_anti", row_count=count).unionByName(anew)
 
 
 def _final_rows(moves: DataFrame, steps: DataFrame, move_count: int) -> DataFrame:

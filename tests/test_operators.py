@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+import string
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
@@ -22,9 +23,10 @@ from slipway.operators.claims import grant_in_turn
 from slipway.operators.components import connected_components
 from slipway.operators.prefilter import MOST_BROADCAST_ROWS, prefilter
 from slipway.operators.quantiles import exact_median
+from slipway.operators.queues import PEEK, POP, PUSH, heads_of_queues
 from slipway.operators.sessions import merge_sessions, session_pieces
-from slipway.operators.similarity import similar_pairs
-from slipway.operators.skew import lookup
+from slipway.operators.similarity import candidate_pairs, similar_pairs
+from slipway.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup, tiled_join
 from slipway.operators.unnest import every_combination
 from tests.support import frame, in_order, minutes, tuples
 
@@ -63,9 +65,24 @@ def test_lookup_refuses_joins_that_salting_would_get_wrong(spark):
         lookup(rows, rows, ["key"], "full")
 
 
+def test_a_tiled_join_equals_a_plain_one(spark, either_way, dice):
+    left, right = (
+        frame(spark, f"key string, {name} int", [(dice.choice(KEYS), n % 70) for n in range(100)]) for name in "ab"
+    )
+    assert tuples(tiled_join(left, right, ["key"])) == tuples(left.join(right, "key"))
+
+
+def test_among_very_many_frequent_keys_those_that_would_crowd_a_task_are_hot(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "3")
+    rows = session.range(30_000).select(F.when(F.col("id") < 20_000, F.col("id") % 2_000).alias("key"))
+    assert list(find_hot_keys(rows, ["key"]).sizes.values()) == [10_000]
+
+
 def test_prefilter_thins_out_only_for_few_rows(spark):
     table, wanted = spark.range(100), spark.range(3)
-    assert tuples(prefilter(table, wanted, ["id"], 3)) == [(0,), (1,), (2,)]
+    for row_count in (3, MOST_BROADCAST_ROWS):
+        assert tuples(prefilter(table, wanted, ["id"], row_count)) == [(0,), (1,), (2,)]
     assert prefilter(table, wanted, ["id"], MOST_BROADCAST_ROWS + 1) is table
 
 
@@ -107,6 +124,19 @@ def test_stock_never_goes_below_zero(spark, either_way, dice):
     assert tuples(result, "turn", "stock") == in_order(expected)
 
 
+def test_queues_show_the_heads_that_stepping_through_them_does(spark, either_way, dice):
+    steps, expected, queues = [], [], defaultdict(list)
+    for turn in range(900):
+        key, change = dice.choice(KEYS) or "none", dice.choice([PUSH, PUSH, PEEK, POP, POP])
+        steps.append((key, turn, change, dice.randrange(150) if change == PUSH else None))
+        if change == PUSH:
+            queues[key] = sorted([*queues[key], steps[-1][3]])
+        elif queues[key]:
+            expected.append((turn, queues[key].pop() if change == POP else queues[key][-1]))
+    heads = heads_of_queues(frame(spark, "key string, turn int, change int, priority int", steps), ["key"])
+    assert tuples(heads, "turn", "priority") == in_order(expected)
+
+
 def test_asof_join_takes_the_latest_version_with_its_nulls(spark, either_way, dice):
     asks = [(n, dice.choice(KEYS), dice.randint(0, 30)) for n in range(150)]
     versions = {(dice.choice(KEYS), dice.randint(0, 30)): dice.choice([None, "x", "y"]) for _ in range(70)}
@@ -161,6 +191,7 @@ def test_requests_are_granted_as_if_served_one_by_one(spark, either_way, dice, s
 def test_a_chain_of_requests_is_settled_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(HOT_KEY_SETTING, "3")
     requests = frame(session, "turn int, items array<int>", [(n, [n, n + 1]) for n in range(201)])
     granted = grant_in_turn(requests, frame(session, "item int", []))
     assert tuples(granted, "turn") == in_order((n,) for n in range(0, 201, 2))
@@ -189,7 +220,8 @@ def edits(a: str, b: str) -> int:
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_pairs_misses_nothing(spark, either_way, dice, max_edits):
+def test_similar_pairs_misses_nothing_among_short_and_long_texts(spark, either_way, dice, monkeypatch, max_edits):
+    monkeypatch.setattr("slipway.operators.similarity.SHORT_TEXT", 6)
     texts = sorted({"".join(dice.choices("a🙂", k=dice.randint(0, 11))) for _ in range(200)})
     rows = frame(spark, "key int, a string", [(1, text) for text in texts] + [(2, "aa")])
     expected = [(1, a, b, edits(a, b)) for a in texts for b in texts if edits(a, b) <= max_edits]
@@ -197,6 +229,16 @@ def test_similar_pairs_misses_nothing(spark, either_way, dice, max_edits):
     assert tuples(pairs) == in_order([*expected, (2, "aa", "aa", 0)])
 
 
+def test_thousands_of_names_with_one_surname_do_not_meet_each_other(spark, dice):
+    def names(column: str):
+        firsts = {"".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(4_000)}
+        return frame(spark, f"code string, {column} string", [("1", f"{first} marshfield") for first in firsts])
+
+    met = candidate_pairs(names("a"), names("b"), ["code"], "a", "b", 2).groupBy("_signature").count()
+    pairs, most_on_one_key, keys = met.agg(F.sum("count"), F.max("count"), F.count("*")).first()
+    assert pairs < 20_000 and most_on_one_key < 50 and keys > 1_000
+
+
 def test_sessions_are_the_same_however_the_events_are_batched(spark, dice):
     gap, events = timedelta(minutes=10), [(dice.choice("ab"), 5 * dice.randint(0, 150)) for _ in range(120)]
     expected = []

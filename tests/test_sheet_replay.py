@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
-from slipway.plans.bookings import headers
+from slipway.plans.bookings import headers, sheet_replay
 from slipway.queries import bookings
 from slipway.queries.definitions import sql_for
 from tests.support import appointment, duck, form, hooks, in_order, minutes, tuples, write_tables
@@ -114,6 +115,21 @@ def test_bookings_that_wander_over_worksheets_which_come_and_go(spark, either_wa
     assert tuples(bookings.sheets_exact_replay(spark, folder)) == Workbooks(folder).replay()
 
 
+def test_a_booking_on_fifty_worksheets_settles_in_a_few_passes(spark, tmp_path, monkeypatch):
+    classes = [f"Class {number}" for number in range(50)]
+    actions = ["scheduled"] * 50 + ["canceled"] * 50 + ["scheduled"] * 50 + ["canceled"] * 25 + ["changed"]
+    kinds = classes * 2 + random.Random(1).sample(classes, 50) * 2
+    versions = [
+        appointment("1", minutes(turn), phone=str(turn), type_name=kind, forms=form())
+        for turn, kind in enumerate(kinds, 1)
+    ]
+    events = hooks(*((action, "1") for action in actions))
+    folder = write_tables(tmp_path, appointments=versions, schedule_hooks=events)
+    monkeypatch.setattr(sheet_replay, "heads_of_queues", passes := Mock(wraps=sheet_replay.heads_of_queues))
+    assert tuples(bookings.sheets_exact_replay(spark, folder)) == Workbooks(folder).replay()
+    assert passes.call_count == 2
+
+
 def test_edits_alone_leave_the_same_rows_as_a_replay(spark, small_dir):
     replayed = Workbooks(small_dir).replay(with_appends=False)
     merged = bookings.sheet_changes_merge(spark, small_dir)
