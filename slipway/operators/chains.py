@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipway.operators.skew import lookup
-from slipway.sinks.scratch import materialize_measured
+from slipway.sinks.scratch import materialize_measured, release
 
 
 def walk_chains(links: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def walk_chains(links: DataFrame) -> DataFrame:
     paths, row_count, span, longest = leaps.union(starts), None, 1, 1
     progress = F.struct(F.count("*"), F.max(F.when(F.col("is_walk"), F.col("steps") + 1)))
     while longest == span:
-        paths, (row_count, longest) = materialize_measured(_leap(paths, row_count), progress)
+        shorter = paths
+        paths, (row_count, longest) = materialize_measured(_leap(shorter, row_count), progress)
+        release(shorter)
         span *= 2
     return paths.where("is_walk").drop("is_walk")
 

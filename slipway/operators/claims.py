@@ -9,8 +9,8 @@ from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.operators.skew import lookup
-from slipway.sinks.scratch import materialize, materialize_measured
+from slipway.operators.skew import hot_key_rows, lookup
+from slipway.sinks.scratch import materialize, materialize_measured, release
 
 
 def grant_in_turn(requests: DataFrame, taken: DataFrame, claim_count: int | None = None) -> DataFrame:
@@ -23,14 +23,19 @@ def grant_in_turn(requests: DataFrame, taken: DataFrame, claim_count: int | None
 
     Each pass grants requests that no earlier waiting request can spoil, then drops all that want a
     granted item. The first pass settles any number of repeats. Only chains of partly overlapping
-    requests outlast it, and those are then swept a partition at a time.
+    requests outlast it, and those are then swept a partition at a time. Once no more claims are
+    waiting than one task may take, as in a micro-batch, a single sweep settles them all.
     """
-    granted = [requests.where(F.lit(False))]
+    granted, few = [requests.where(F.lit(False))], hot_key_rows(requests.sparkSession)
     waiting, claim_count = _still_possible(requests, taken, claim_count)
-    while claim_count:
-        chosen = _first_for_all_items(waiting) if len(granted) == 1 else _sweep(waiting, claim_count)
+    while claim_count and claim_count > few:
+        chosen = _first_for_all_items(waiting) if len(granted) == 1 else _sweep_ranges(waiting, claim_count)
         granted.append(materialize(chosen))
-        waiting, claim_count = _still_possible(waiting, _claims(granted[-1]), claim_count)
+        before = waiting
+        waiting, claim_count = _still_possible(before, _claims(granted[-1]), claim_count)
+        release(before)
+    if claim_count:
+        granted.append(_sweep(waiting.withColumn("earliest_rival", F.col("turn")).coalesce(1)))
     return reduce(DataFrame.unionByName, granted)
 
 
@@ -58,11 +63,18 @@ def _first_for_all_items(waiting: DataFrame) -> DataFrame:
     return waiting.join(leads, "turn").where(F.col("count") == F.array_size("items")).drop("count")
 
 
-def _sweep(waiting: DataFrame, claim_count: int) -> DataFrame:
-    """Serve each range of turns in order, as far as it doesn't depend on an earlier range.
+def _sweep_ranges(waiting: DataFrame, claim_count: int) -> DataFrame:
+    """Sweep each range of turns. The first is always settled completely, however long its chains are."""
+    rivals = (
+        lookup(_claims(waiting), _first_claims(waiting), ["item"], "inner", row_count=claim_count)
+        .groupBy("turn")
+        .agg(F.min("first_turn").alias("earliest_rival"))
+    )
+    return _sweep(waiting.join(rivals, "turn").repartitionByRange("turn"))
 
-    The first range is always settled completely, however long the chains in it are.
-    """
+
+def _sweep(waiting: DataFrame) -> DataFrame:
+    """Serve each partition in order, as far as it doesn't depend on an `earliest_rival` in another."""
 
     def serve(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
         seen, gone, in_doubt = set(), set(), set()
@@ -78,11 +90,6 @@ def _sweep(waiting: DataFrame, claim_count: int) -> DataFrame:
                 served.append(is_free and is_certain)
             yield batch.filter(served)
 
-    rivals = (
-        lookup(_claims(waiting), _first_claims(waiting), ["item"], "inner", row_count=claim_count)
-        .groupBy("turn")
-        .agg(F.min("first_turn").cast("string").alias("earliest_rival"))
-    )
-    queue = waiting.join(rivals, "turn").withColumn("name", F.col("turn").cast("string"))
-    in_order = queue.repartitionByRange("turn").sortWithinPartitions("turn")
-    return in_order.mapInArrow(serve, queue.schema).select(*waiting.columns)
+    names = {"name": F.col("turn").cast("string"), "earliest_rival": F.col("earliest_rival").cast("string")}
+    queue = waiting.withColumns(names).sortWithinPartitions("turn")
+    return queue.mapInArrow(serve, queue.schema).drop(*names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipway.operators.skew import lookup
-from slipway.sinks.scratch import materialize, materialize_measured
+from slipway.sinks.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edge_count:
         merges = materialize(_merge_targets(edges, seed=len(levels), edge_count=edge_count))
         levels.append((merges, 2 * edge_count))
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, merges, edge_count)
-        edges, edge_count = materialize_measured(_without_repeats(edges))
+        merged, previous = _relabel(_relabel(edges, "a", merges, edge_count), "b", merges, edge_count), edges
+        edges, edge_count = materialize_measured(_without_repeats(merged))
+        release(previous)
 
     labels = edges.toDF("node", "component")
     for merges, node_count in reversed(levels):
         labels = _relabel(merges, "component", labels, node_count)
-    return materialize(labels)
+    labels = materialize(labels)
+    release(edges, *(merges for merges, _ in levels))
+    return labels
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
