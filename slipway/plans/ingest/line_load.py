@@ -6,7 +6,7 @@ ids at its turn; then none of it does, and its other lines may still come in wit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipway.functions.logic import first_that_applies
@@ -26,16 +26,19 @@ def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
 
     The `outcome` of a faulty delivery is its verdict. That of a valid one is `inserted`,
     `duplicate` (the delivery `blocked_by` brought one of its lines first, also in an earlier load if
-    the table remembers that) or `already_loaded` (a line is in the table from elsewhere).
+    the table remembers that), `already_loaded` (a line is in the table from elsewhere) or
+    `landed_late` (it arrived before `blocked_by`, but wasn't there yet when that one was loaded).
     `status_code` is the HTTP status for the sender, and `lines_lost` counts the lines of a refused
     delivery that are still not in the table afterwards.
     """
     holders = _line_holders(checked.where(F.col("verdict") == VALID), order_lines)
+    owner = F.col("first_owner")
     fate = first_that_applies(
         {
             "already_loaded": F.col("from_elsewhere"),
-            INSERTED: F.col("first_owner") == F.col("delivery_id"),
-            "duplicate": F.col("first_owner").isNotNull(),
+            INSERTED: owner["delivery_id"] == F.col("delivery_id"),
+            "landed_late": owner > _turn(),
+            "duplicate": owner.isNotNull(),
         }
     )
     outcome = F.coalesce(fate, F.col("verdict"))
@@ -47,7 +50,7 @@ def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         status_code.alias("status_code"),
         F.when(outcome == INSERTED, F.col("line_count")).otherwise(0).alias("lines_inserted"),
-        F.when(outcome == "duplicate", F.col("first_owner")).alias("blocked_by"),
+        F.when(outcome.isin("duplicate", "landed_late"), owner["delivery_id"]).alias("blocked_by"),
         F.when(outcome != INSERTED, F.col("unheld")).cast("int").alias("lines_lost"),
     )
 
@@ -58,7 +61,7 @@ def _line_holders(valid: DataFrame, order_lines: DataFrame) -> DataFrame:
     That is: whether any came `from_elsewhere`, the `first_owner` among the deliveries that brought
     one, and how many are `unheld`.
     """
-    turn = F.struct("received_at", "delivery_id")
+    turn = _turn()
     requests, claim_count = materialize_measured(
         valid.select(turn.alias("turn"), F.col("lines.id").alias("items")), F.sum(F.array_size("items"))
     )
@@ -75,7 +78,11 @@ def _line_holders(valid: DataFrame, order_lines: DataFrame) -> DataFrame:
         .groupBy("delivery_id")
         .agg(
             F.bool_or("from_elsewhere").alias("from_elsewhere"),
-            F.min("owner")["delivery_id"].alias("first_owner"),
+            F.min("owner").alias("first_owner"),
             F.count_if(F.isnull("from_elsewhere")).alias("unheld"),
         )
     )
+
+
+def _turn() -> Column:
+    return F.struct("received_at", "delivery_id")

@@ -25,7 +25,7 @@ def order_lines_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order deliveries into a copy of the flat table, and return the added lines."""
     table = open_line_table(spark, scratch_folder(spark), read_table(spark, data_dir, "order_lines"))
     job = OrderLoad(table, quarantine=AppendTable(spark, scratch_folder(spark)))
-    job.start(stream_table(spark, data_dir, "order_hooks"), scratch_folder(spark)).awaitTermination()
+    job.catch_up(stream_table(spark, data_dir, "order_hooks"), scratch_folder(spark))
     return job.read().select(
         "id",
         "delivery_id",

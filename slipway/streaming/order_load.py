@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.jobs.order_load import LOADED_LINES, load_deliveries
+from slipway.sinks import folders
+from slipway.sinks.scratch import scratch_folder, scratch_scope
 from slipway.sinks.tables import AppendTable
+from slipway.sources.schemas import ORDER_HOOKS
 from slipway.streaming.base import start_batches
 
 
 class OrderLoad:
-    """Inserts each delivered line exactly once.
+    """Inserts each delivered line exactly once, serving the deliveries in their order of arrival.
 
-    Lines are never taken back, so where two deliveries compete, the earlier one must not land in a
-    later batch. Within a batch they may lie in any order.
+    Files don't land in that order, and lines are never taken back. So the stream's batches only put
+    deliveries into a waiting room, and those are served together once the stream has read all that has
+    landed. A delivery that lands only after a later rival has been served is refused as `landed_late`.
     """
 
     def __init__(self, table: AppendTable, quarantine: AppendTable) -> None:
+        self.spark = table.spark
         self.table = table
         self.quarantine = quarantine
+        self._waiting_room = f"{table.path}/_waiting/batches"
 
     def start(self, order_hooks: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of order deliveries."""
-        return start_batches(order_hooks, self.apply_batch, progress_dir, every)
+        """`catch_up` in the background: once, or at every interval."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return start_batches(
+            ticks, lambda *_: self.catch_up(order_hooks, progress_dir), scratch_folder(self.spark), every
+        )
+
+    def catch_up(self, order_hooks: DataFrame, progress_dir: str) -> None:
+        """Read the stream of order deliveries from the saved progress to its end, and serve them."""
+        start_batches(order_hooks, self.apply_batch, progress_dir).awaitTermination()
+        self._serve()
 
-    def apply_batch(self, order_hooks: DataFrame, _batch_id: int) -> None:
-        """Load one batch. The load knows its deliveries by id, so a replayed batch adds nothing."""
-        load_deliveries(order_hooks, self.table, self.quarantine)
+    def apply_batch(self, order_hooks: DataFrame, batch_id: int) -> None:
+        """Put one batch into the waiting room, unless it is a replay of one that is there."""
+        waiting = f"{self._waiting_room}/{batch_id}"
+        if not folders.exists(self.spark, waiting):
+            staged = folders.new_path(self.table.path, "_staged")
+            order_hooks.write.parquet(staged)
+            folders.publish(self.spark, staged, waiting)
 
     def read(self) -> DataFrame:
         """The lines that deliveries have added to the table."""
         return self.table.read(LOADED_LINES).dropna(subset="delivery_id")
+
+    def _serve(self) -> None:
+        """The load knows its deliveries by id, so serving a batch again after a stop adds nothing."""
+        batches = [f"{self._waiting_room}/{name}" for name in folders.children(self.spark, self._waiting_room)]
+        if not batches:
+            return
+        with scratch_scope():
+            load_deliveries(self.spark.read.schema(ORDER_HOOKS).parquet(*batches), self.table, self.quarantine)
+        for batch in batches:
+            if not folders.remove_own(self.spark, batch):
+                folders.publish(self.spark, batch, f"{self.table.path}/_replaced/{uuid.uuid4().hex}")

@@ -14,8 +14,9 @@ from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import memberships_report
 from slipway.queries import bookings
 from slipway.queries.definitions import sql_for
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.scratch import materialize
-from slipway.sinks.tables import AppendTable, KeyedTable
+from slipway.sinks.tables import AppendTable
 from slipway.sources.schemas import ORDER_LINES
 from slipway.sources.tables import read_table, stream_table
 from slipway.streaming.booking_activity import HourlyActivity
@@ -24,11 +25,17 @@ from slipway.streaming.booking_sessions import CleanedEvents, EditSessions
 from slipway.streaming.memberships import CurrentMemberships
 from slipway.streaming.order_load import OrderLoad
 from slipway.streaming.unpaid_orders import UnpaidOrders
-from tests.support import assert_matches_sql, duck, hooks, in_order, land, table, tuples
+from tests.support import assert_matches_sql, deliveries, duck, hooks, in_order, land, table, tuples
+from tests.test_ingest import sent
 
 BATCHES = 3
 
 
+def die_after(apply_batch, batch, batch_id):
+    apply_batch(batch, batch_id)
+    raise InterruptedError
+
+
 @pytest.fixture
 def run_in_batches(spark, odd_dir, tmp_path, monkeypatch) -> Callable:
     """Land the odd tables in three parts and start a new job for each.
@@ -36,17 +43,13 @@ def run_in_batches(spark, odd_dir, tmp_path, monkeypatch) -> Callable:
     The second job dies after it has written its batch and before Spark has noted that, so the
     third gets that batch again.
     """
-    monkeypatch.setattr(KeyedTable, "FULL_COMMIT_EVERY", 2)
-
-    def die_after(apply_batch, batch, batch_id):
-        apply_batch(batch, batch_id)
-        raise InterruptedError
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 50)
 
-    def run(make_job: Callable, *tables: str, order_by: str = "NULL::INTEGER"):
+    def run(make_job: Callable, *tables: str):
         landing = tmp_path / "landing [1]"
         for part in range(BATCHES):
             for name in tables:
-                rows = duck(odd_dir, f"SELECT * FROM {name} ORDER BY {order_by}")
+                rows = duck(odd_dir, f"SELECT * FROM {name}")
                 land(landing, name, rows[len(rows) * part // BATCHES : len(rows) * (part + 1) // BATCHES])
             job = make_job(spark, str(tmp_path / "output"))
             streams = [stream_table(spark, str(landing), name) for name in tables]
@@ -104,18 +107,36 @@ def test_the_booking_feed_ends_with_the_four_reports(spark, run_in_batches, odd_
     assert ignored == in_order(ids_and(odd_dir, "routed_events", "action", "route = 'ignored'"))
 
 
-def test_the_order_load_inserts_and_refuses_everything_once(spark, run_in_batches, odd_dir):
-    def make_job(session, output: str) -> OrderLoad:
-        lines = open_line_table(session, f"{output}/lines", read_table(session, odd_dir, "order_lines"))
-        return OrderLoad(lines, AppendTable(session, f"{output}/quarantine"))
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_unsorted_deliveries_load_alike_wherever_batches_are_cut(spark, odd_dir, tmp_path, files_per_batch):
+    rows = duck(odd_dir, "SELECT * FROM order_hooks ORDER BY received_at DESC, delivery_id DESC")
+    for part in range(BATCHES):
+        land(tmp_path, "order_hooks", rows[len(rows) * part // BATCHES : len(rows) * (part + 1) // BATCHES])
+    lines = open_line_table(spark, f"{tmp_path}/lines", read_table(spark, odd_dir, "order_lines"))
+    dying, job = (OrderLoad(lines, AppendTable(spark, f"{tmp_path}/quarantine")) for _ in range(2))
+    stream = stream_table(spark, str(tmp_path), "order_hooks", files_per_batch)
 
-    job = run_in_batches(make_job, "order_hooks", order_by="received_at, delivery_id")
+    dying.apply_batch = partial(die_after, dying.apply_batch)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        dying.catch_up(stream, f"{tmp_path}/progress")
+    job.start(stream, f"{tmp_path}/progress").awaitTermination()
 
     assert_matches_sql(job.read().select(*ORDER_LINES.names), odd_dir, "order_lines_load")
     refused = ids_and(odd_dir, "order_hooks_outcomes", "outcome", "status_code <> 200")
     assert tuples(job.quarantine.read(REFUSED_DELIVERIES), "delivery_id", "reason") == in_order(refused)
 
 
+def test_a_delivery_that_lands_after_its_rival_was_served_is_refused_as_late(spark, tmp_path):
+    job = OrderLoad(AppendTable(spark, f"{tmp_path}/lines"), AppendTable(spark, f"{tmp_path}/quarantine"))
+    first, harmless, rival, last = deliveries(sent("a", "b"), sent("x"), sent("b", "c"), sent("c"))
+    for landed in ([rival], [last, first, harmless], []):
+        land(tmp_path, "order_hooks", landed)
+        job.catch_up(stream_table(spark, str(tmp_path), "order_hooks"), f"{tmp_path}/progress")
+    assert tuples(job.read(), "id", "delivery_id") == [("b", 3), ("c", 3), ("x", 2)]
+    refused = tuples(job.quarantine.read(REFUSED_DELIVERIES), "delivery_id", "reason")
+    assert refused == [(1, "landed_late"), (4, "duplicate")]
+
+
 def test_sessions_refuse_progress_that_belongs_to_another_table(spark, tmp_path: Path):
     envelopes = table(spark, "schedule_hooks", hooks(("scheduled", "1")))
     with pytest.raises(RuntimeError, match="doesn't belong"):
