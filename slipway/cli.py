@@ -13,17 +13,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipway.jobs import member_lists, order_load, page_load, yearly_reports
+from slipway.jobs import hourly, member_lists, order_load, page_load, workbooks, yearly_reports
 from slipway.jobs.booking_reports import BookingReports
 from slipway.jobs.report_store import REPORT_COLUMNS, ReportStore
 from slipway.plans.bookings.routing import route_events
+from slipway.plans.worksheets import staff_heading
 from slipway.queries import all_queries
 from slipway.session import build_session
 from slipway.sinks import folders
-from slipway.sinks.csv import export_csv
 from slipway.sinks.scratch import materialize
 from slipway.sinks.tables import AppendTable
-from slipway.sources.pages import FEEDS, read_page_files
+from slipway.sources.pages import FEEDS, ORDERS, PAYMENTS, read_feed_folders
 from slipway.sources.schedule_hooks import booking_events
 from slipway.sources.tables import read_statement, read_table, stream_table
 from slipway.streaming.booking_activity import HourlyActivity
@@ -42,7 +42,10 @@ _OPTIONS = {
     "replace": {"action": "store_true", "help": "also rebuild the years that are stored"},
     "report": {"choices": list(REPORT_COLUMNS), "default": "memberships"},
     "feed": {"choices": list(FEEDS), "required": True},
-    "page-files": {"action": "store_true", "help": "the input is a folder of .json replies"},
+    "page-files": {"help": "folder with .json replies under orders/ and payments/; default: api_pages"},
+    "workbooks": {"choices": workbooks.WORKBOOKS, "nargs": "+", "default": workbooks.WORKBOOKS},
+    "heading": {"nargs": 2, "action": "append", "default": [], "metavar": ("OLD", "NEW")},
+    "staff-headings": {"action": "store_true", "help": "'Child #1 DOB' rather than child1_dob"},
     "progress": {"required": True, "help": "folder in which the stream saves how far it is"},
     "every": {"help": "keep running, with a batch every e.g. '1 minute'; default: catch up and end"},
     "files-per-batch": {"type": int, "help": "default: all files that have landed"},
@@ -60,6 +63,20 @@ class _Run:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.input, name)
 
+    def table_if_any(self, name: str) -> DataFrame | None:
+        return self.table(name) if folders.exists(self.spark, f"{self.args.input}/{name}.parquet") else None
+
+    def pages(self) -> DataFrame:
+        landed = self.args.page_files
+        return read_feed_folders(self.spark, landed) if landed else self.table("api_pages")
+
+    def prior_years(self) -> list[int]:
+        return self.args.prior_years or [self.args.year - 1, self.args.year - 2]
+
+    def report_headings(self) -> dict[str, str]:
+        columns = {name for names in REPORT_COLUMNS.values() for name in names if self.args.staff_headings}
+        return {name: staff_heading(name) for name in columns} | dict(self.args.heading)
+
     def memberships(self) -> DataFrame:
         store = ReportStore(self.spark, self.args.reports)
         if not store.years("memberships"):
@@ -68,8 +85,7 @@ class _Run:
 
     def line_tables(self) -> tuple[AppendTable, AppendTable]:
         """The flat table, which starts as a copy of the input's if there is one, and its quarantine."""
-        has_seed = folders.exists(self.spark, f"{self.args.input}/order_lines.parquet")
-        seed = self.table("order_lines") if has_seed else None
+        seed = self.table_if_any("order_lines")
         lines = order_load.open_line_table(self.spark, f"{self.args.output}/order_lines.parquet", seed)
         return lines, AppendTable(self.spark, f"{self.args.output}/refused_deliveries")
 
@@ -79,6 +95,12 @@ class _Run:
         job.start(*streams, args.progress, args.every).awaitTermination()
 
 
+def merge_and_refresh(run: _Run) -> list[str]:
+    """The hourly job from end to end: merge pulled pages, then rebuild and export the year's reports."""
+    args = run.args
+    return hourly.merge_and_refresh(run.pages(), args.year, args.input, args.output, run.report_headings())
+
+
 def refresh_reports(run: _Run) -> list[str]:
     """Rebuild one year of the five reports; meant to run every hour."""
     return yearly_reports.refresh_reports(run.spark, run.args.year, run.args.input, run.args.output)
@@ -92,20 +114,27 @@ def backfill_reports(run: _Run) -> list[str]:
 
 def reports_from_pages(run: _Run) -> list[str]:
     """Rebuild one year of the four shop reports from pulled pages."""
-    return yearly_reports.refresh_from_pages(run.table("api_pages"), run.args.year, run.args.output)
+    return yearly_reports.refresh_from_pages(run.pages(), run.args.year, run.args.output)
 
 
 def export_report(run: _Run) -> None:
     """Export one year of a stored report as CSV."""
-    rows = ReportStore(run.spark, run.args.reports).read(run.args.report, run.args.year)
-    export_csv(rows, f"{run.args.output}/{run.args.report}", "report_year")
+    args = run.args
+    ReportStore(run.spark, args.reports).export(args.report, args.year, args.output, run.report_headings())
+
+
+def export_workbooks(run: _Run) -> None:
+    """Export the member lists, reservations, class lists and ledgers as CSV worksheets."""
+    args = run.args
+    workbooks.export_workbooks(
+        run.spark, args.workbooks, args.input, args.output, run.prior_years(), args.year, dict(args.heading)
+    )
 
 
 def lapsed_members(run: _Run) -> None:
     """Write the member lists of earlier years, and who hasn't come back."""
-    year = run.args.year
-    prior_years = run.args.prior_years or [year - 1, year - 2]
-    member_lists.write_lapsed_members(run.table("order_docs"), prior_years, year, run.args.output)
+    args = run.args
+    member_lists.write_lapsed_members(run.table("order_docs"), run.prior_years(), args.year, args.output)
 
 
 def load_orders(run: _Run) -> None:
@@ -121,9 +150,7 @@ def backfill_lines(run: _Run) -> None:
 def load_pages(run: _Run) -> None:
     """Unpack the pages of one feed into a table of documents."""
     feed = FEEDS[run.args.feed]
-    from_files = run.args.page_files
-    pages = read_page_files(run.spark, run.args.input, feed) if from_files else run.table("api_pages")
-    page_load.load_pages(pages, feed, f"{run.args.output}/{feed.name}")
+    page_load.load_pages(run.pages(), feed, f"{run.args.output}/{feed.name}")
 
 
 def load_statement(run: _Run) -> None:
@@ -134,7 +161,14 @@ def load_statement(run: _Run) -> None:
 
 def merge_orders(run: _Run) -> None:
     """Merge pulled orders into the nested order table."""
-    page_load.upsert_orders(run.table("order_docs"), run.table("api_pages"), run.args.output)
+    orders = page_load.MergedDocuments(run.spark, run.args.output, ORDERS)
+    orders.merge(run.pages(), seed=run.table_if_any("order_docs"))
+
+
+def merge_payments(run: _Run) -> None:
+    """Merge pulled payments into the nested payment table."""
+    payments = page_load.MergedDocuments(run.spark, run.args.output, PAYMENTS)
+    payments.merge(run.pages(), seed=run.table_if_any("payment_docs"))
 
 
 def booking_reports(run: _Run) -> None:
@@ -202,16 +236,19 @@ def query(run: _Run) -> None:
 
 # Each command's options. A command may return the names of the parts that failed.
 _COMMANDS: dict[Callable[[_Run], list[str] | None], Sequence[str]] = {
+    merge_and_refresh: ("input", "output", "year", "page-files", "staff-headings", "heading"),
     refresh_reports: ("input", "output", "year"),
     backfill_reports: ("input", "output", "replace"),
-    reports_from_pages: ("input", "output", "year"),
-    export_report: ("reports", "output", "year", "report"),
+    reports_from_pages: ("input", "output", "year", "page-files"),
+    export_report: ("reports", "output", "year", "report", "staff-headings", "heading"),
+    export_workbooks: ("input", "output", "workbooks", "year", "prior-years", "heading"),
     lapsed_members: ("input", "output", "year", "prior-years"),
     load_orders: ("input", "output"),
     backfill_lines: ("input", "output"),
     load_pages: ("input", "output", "feed", "page-files"),
     load_statement: ("input", "output"),
-    merge_orders: ("input", "output"),
+    merge_orders: ("input", "output", "page-files"),
+    merge_payments: ("input", "output", "page-files"),
     booking_reports: ("input", "output", "reports"),
     booking_sheets: ("input", "output", "reports"),
     follow_orders: _STREAM,

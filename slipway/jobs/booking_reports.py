@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipway.plans import worksheets
 from slipway.plans.bookings import reports
-from slipway.plans.bookings.headers import LESSON_HEADER
 from slipway.plans.bookings.routing import route_events
 from slipway.plans.bookings.sheet_edits import apply_edits
 from slipway.plans.bookings.sheet_replay import replay_workbooks
@@ -76,13 +76,7 @@ class BookingReports:
         of one Spark table.
         """
         entries = materialize(reports.lessons_wide(reports.lessons(live)))
-        person = F.array("appointment_id", *reports.PERSON_COLUMNS, "date_requested")
-        rows = entries.select(
-            *reports.SHEET_KEY,
-            F.concat(F.lit(LESSON_HEADER), "questions").alias("header"),
-            F.concat(person, "answers").alias("cells"),
-        )
-        self.lesson_sheets.commit(partial(export_worksheets, rows))
+        self.lesson_sheets.replace_files(partial(export_worksheets, worksheets.class_lists(entries)))
         return entries
 
     def write_lesson_transactions(self, transactions: DataFrame) -> DataFrame:

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipway.catalog import CLUB, Catalog
-from slipway.plans.members.cohorts import COHORT_COLUMNS, cohort_members, without_renewal
+from slipway.plans.members.cohorts import (
+    COHORT_COLUMNS,
+    LAPSED_SHEET,
+    campaign_lists,
+    cohort_lists,
+    cohort_members,
+)
 from slipway.plans.shop.fold import fold_orders
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import cached
 from slipway.sinks.tables import SnapshotTable
 
-LAPSED_SHEET = "Not Renewed"
-
 
 def write_cohort_lists(
     order_docs: DataFrame,
@@ -27,7 +31,7 @@ def write_cohort_lists(
 ) -> DataFrame:
     """Replace each prior year's member list and the combined one; return all, with `worksheet`."""
     with cached(cohort_members(fold_orders(order_docs, catalog), prior_years)) as members:
-        stored = _replace(_cohort_sheets(members, prior_years, current_year), output_dir)
+        stored = _replace(cohort_lists(members, prior_years, current_year), output_dir)
     titled = (rows.select(F.lit(title).alias("worksheet"), "*") for title, rows in stored.items())
     return reduce(DataFrame.unionByName, titled)
 
@@ -42,16 +46,7 @@ def write_lapsed_members(
     """Replace the cohort lists and the worksheet 'Not Renewed', and return the latter."""
     orders = fold_orders(order_docs, catalog)
     with cached(cohort_members(orders, prior_years)) as members:
-        sheets = _cohort_sheets(members, prior_years, current_year)
-        sheets[LAPSED_SHEET] = without_renewal(members, orders, current_year)
-        return _replace(sheets, output_dir)[LAPSED_SHEET]
-
-
-def _cohort_sheets(
-    members: DataFrame, prior_years: Sequence[int], current_year: int
-) -> dict[str, DataFrame]:
-    yearly = {str(year): members.where(F.col("report_year") == year) for year in prior_years}
-    return {**yearly, f"Prior {current_year} All": members}
+        return _replace(campaign_lists(members, orders, prior_years, current_year), output_dir)[LAPSED_SHEET]
 
 
 def _replace(sheets: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipway.plans.ingest.pulls import merge_into_current, merge_orders, why_unmergeable
+from slipway.plans.ingest.pulls import KEPT, merge_documents, why_unmergeable
+from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.parallel import side_by_side
+from slipway.sinks.partitions import no_rows
 from slipway.sinks.scratch import materialize
-from slipway.sinks.tables import AppendTable, SnapshotTable
-from slipway.sources.pages import ORDERS, Feed, page_documents, parse_pages
-from slipway.sources.schemas import ORDER_DOCS
+from slipway.sinks.tables import AppendTable
+from slipway.sources.pages import Feed, page_documents, parse_pages
+from slipway.sources.schemas import API_PAGES
 
 
 def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
@@ -21,35 +23,58 @@ def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     spark = api_pages.sparkSession
     documents = AppendTable(spark, f"{output_dir}/documents")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-    unseen = quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id")
-    is_bad = F.col("reason").isNotNull()
-    pages = materialize(parse_pages(unseen, feed).withColumn("body", F.when(is_bad, F.col("body"))))
-    added, _ = side_by_side(
-        spark,
-        lambda: documents.append(page_documents(pages)),
-        lambda: quarantine.append(pages.where(is_bad).drop("documents")),
-    )
+    pulled, bad_pages = _unpack(quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id"), feed)
+    added, _ = side_by_side(spark, lambda: documents.append(pulled), lambda: quarantine.append(bad_pages))
     return added
 
 
-def upsert_orders(order_docs: DataFrame, api_pages: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the pulled orders into `<output_dir>/orders`, and return its new content.
+class MergedDocuments:
+    """The newest version of each of a feed's documents, in `<output_dir>/<feed>`.
 
-    The table starts as `order_docs`. Its earlier version stays readable until the merged one is
-    complete. Documents that can't be merged go to `<output_dir>/quarantine`.
+    Failed and unreadable pages go to `<output_dir>/quarantine/<feed>_pages`, and documents without an id
+    or a time of modification to `<output_dir>/quarantine/<feed>_documents`, each with a reason.
     """
-    spark = api_pages.sparkSession
-    table = SnapshotTable(spark, f"{output_dir}/orders")
-    quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-    pulled = materialize(page_documents(parse_pages(api_pages, ORDERS)))
-    if table.commits():
-        winners = merge_into_current(table.read(ORDER_DOCS), pulled)
-    else:
-        winners = merge_orders(order_docs, pulled)
-    unmergeable = pulled.withColumn("reason", why_unmergeable()).dropna(subset="reason")
-    merged, _ = side_by_side(
-        spark,
-        lambda: table.replace(winners),
-        lambda: quarantine.append_new(unmergeable, "page_id"),
-    )
-    return merged
+
+    def __init__(self, spark: SparkSession, output_dir: str, feed: Feed) -> None:
+        self.spark = spark
+        self.feed = feed
+        self.table = KeyedTable(spark, f"{output_dir}/{feed.name}", [feed.id_column])
+        self.bad_pages = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_pages")
+        self.bad_documents = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_documents")
+
+    def read(self) -> DataFrame:
+        """One whole document per id."""
+        return self.table.read(self.feed.schema)
+
+    def merge(self, api_pages: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+        """Merge the feed's pages in, and return all documents with what that did: `change` and `page_id`.
+
+        A new table starts from the versions in `seed`. After that, only the pulled documents' buckets are
+        read and only the changes written, in one commit. A stop leaves the earlier table as it was.
+        """
+        feed, key = self.feed, self.feed.id_column
+        pulled, bad_pages = _unpack(api_pages, feed)
+        is_changed = F.col("change") != KEPT
+        if self.table.commits():
+            stored = self.table.read(feed.schema, among=pulled.select(key))
+            winners = materialize(merge_documents(stored, pulled, feed).where(is_changed))
+        else:
+            stored = no_rows(self.spark, feed.schema) if seed is None else seed
+            winners = materialize(merge_documents(stored, pulled, feed))
+        unmergeable = pulled.withColumn("reason", why_unmergeable(feed)).dropna(subset="reason")
+        side_by_side(
+            self.spark,
+            lambda: self.table.merge(winners.select(*feed.schema.names)),
+            lambda: self.bad_pages.append_new(bad_pages, "page_id"),
+            lambda: self.bad_documents.append_new(unmergeable, "page_id"),
+        )
+        changes = winners.where(is_changed).select(key, "change", "page_id")
+        return self.read().join(changes, key, "left").fillna({"change": KEPT})
+
+
+def _unpack(api_pages: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The documents on the feed's good pages, and its bad pages with a `reason`. Each is parsed once."""
+    is_bad = F.col("reason").isNotNull()
+    parsed = parse_pages(api_pages.select(*API_PAGES.names), feed)
+    pages = materialize(parsed.withColumn("body", F.when(is_bad, F.col("body"))))
+    return page_documents(pages), pages.where(is_bad).drop("documents")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from slipway.functions.money import PRICE, TOTAL
 from slipway.plans.finance.reports import BALANCE_COLUMNS, PAYMENT_COLUMNS
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, MOORING_COLUMNS, ORDER_COLUMNS
+from slipway.plans.worksheets import as_cells
 from slipway.sinks import folders
+from slipway.sinks.csv import export_csv
 from slipway.sinks.partitions import partition_writer, read_or_empty
 from slipway.sources.schemas import INT, TEXT, record
 
@@ -43,12 +45,31 @@ class ReportStore:
         self.replace(report, rows.where(F.col(_YEAR) == year))
         return self.read(report, year).drop(_YEAR)
 
+    def replace_or_empty(self, report: str, year: int, rows: DataFrame) -> None:
+        """`replace` for rows of one year. If there are none, the stored year becomes empty."""
+        if rows.isEmpty():
+            rows.drop(_YEAR).limit(0).write.parquet(f"{self.folder}/{report}/{_YEAR}={year}", mode="overwrite")
+        else:
+            self.replace(report, rows)
+
+    def export(self, report: str, year: int, output_dir: str, headings: Mapping[str, str] | None = None) -> None:
+        """Replace the CSV files in `<output_dir>/<report>/report_year=<year>` by the stored year."""
+        export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}/{_YEAR}={year}", headings)
+
     def read(self, report: str, year: int | None = None) -> DataFrame:
         """The report's stored rows of one year or of all, with `report_year` first."""
         types = {name: PRICE if name in _MONEY_COLUMNS else TEXT for name in REPORT_COLUMNS[report]}
         rows = read_or_empty(self.spark, f"{self.folder}/{report}", record(report_year=INT, **types))
         return rows if year is None else rows.where(F.col(_YEAR) == year)
 
+    def cells(self, year: int) -> DataFrame:
+        """The year's stored rows of all reports, each with its `report` and its values as text `cells`."""
+        reports = (
+            self.read(name, year).select(F.lit(name).alias("report"), _YEAR, as_cells(columns).alias("cells"))
+            for name, columns in REPORT_COLUMNS.items()
+        )
+        return reduce(DataFrame.union, reports)
+
     def years(self, report: str) -> list[int]:
         """The years for which the report is stored. A year's folder appears only when complete."""
         names = folders.children(self.spark, f"{self.folder}/{report}")

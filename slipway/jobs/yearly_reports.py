@@ -7,7 +7,7 @@ failed, so that its scheduler can be told.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,11 +46,17 @@ _REPORTS_OF_TABLE = {
 SHOP_REPORTS = (*_ORDER_REPORTS, "payments")
 
 
+def raise_if_failed(failed: Sequence[str]) -> None:
+    """For callers that would otherwise take a failed report for an empty one."""
+    if failed:
+        raise RuntimeError(f"These reports failed, and the log tells why: {', '.join(failed)}")
+
+
 def refresh_reports(
     spark: SparkSession, year: int, input_dir: str, output_dir: str, catalog: Catalog = CLUB
 ) -> list[str]:
     """The hourly job: replace one year of all five reports and leave the other years alone."""
-    rebuild = _Rebuild(ReportStore(spark, output_dir), year, catalog)
+    rebuild = Rebuild(ReportStore(spark, output_dir), year, catalog)
     return rebuild.run(_readers(spark, input_dir))
 
 
@@ -61,7 +67,7 @@ def backfill_reports(
 
     With `resume`, years that are stored already are left as they are; without, they are replaced.
     """
-    rebuild = _Rebuild(ReportStore(spark, output_dir), None, catalog, keep_stored_years=resume)
+    rebuild = Rebuild(ReportStore(spark, output_dir), None, catalog, keep_stored_years=resume)
     return rebuild.run(_readers(spark, input_dir))
 
 
@@ -80,7 +86,7 @@ def refresh_from_pages(
     if broken:
         log.warning("%d broken pulls were left out; they are listed in %s", broken, broken_pulls.path)
     pages = pages_of_complete_pulls(api_pages, walked)
-    return _Rebuild(ReportStore(spark, output_dir), year, catalog).run(
+    return Rebuild(ReportStore(spark, output_dir), year, catalog).run(
         {
             "order_docs": lambda: page_documents(parse_pages(pages, ORDERS)),
             "payment_docs": lambda: page_documents(parse_pages(pages, PAYMENTS)),
@@ -89,13 +95,17 @@ def refresh_from_pages(
 
 
 @dataclass(frozen=True)
-class _Rebuild:
-    """One run that writes reports for a year, or for all years, into the store."""
+class Rebuild:
+    """One run that writes reports for a year, or for all years, into the store.
+
+    A year without rows keeps what is stored, as that usually means missing input, unless `may_empty_year`.
+    """
 
     store: ReportStore
     year: int | None
     catalog: Catalog
     keep_stored_years: bool = False
+    may_empty_year: bool = False
 
     def run(self, readers: Mapping[str, Callable[[], DataFrame]]) -> list[str]:
         """Write the reports of each input table, and return the names of those that failed."""
@@ -119,8 +129,11 @@ class _Rebuild:
         failed = []
         for name, rows in reports.items():
             try:
-                kept_years = self.store.years(name) if self.keep_stored_years else []
-                self.store.replace(name, rows.where(~F.col("report_year").isin(kept_years)))
+                if self.may_empty_year:
+                    self.store.replace_or_empty(name, self.year, rows)
+                else:
+                    kept_years = self.store.years(name) if self.keep_stored_years else []
+                    self.store.replace(name, rows.where(~F.col("report_year").isin(kept_years)))
                 log.info("The %s report is written", name)
             except Exception:
                 log.exception("The %s report failed", name)

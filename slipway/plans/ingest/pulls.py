@@ -14,8 +14,9 @@ from slipway.operators.skew import lookup
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, on_memberships_report
 from slipway.sinks.scratch import materialize_measured
-from slipway.sources.pages import page_links
-from slipway.sources.schemas import ORDER_DOCS
+from slipway.sources.pages import ORDERS, Feed, page_links
+
+KEPT = "kept"
 
 
 def walk_pulls(api_pages: DataFrame) -> DataFrame:
@@ -100,43 +101,33 @@ def payment_index(documents: DataFrame) -> DataFrame:
     )
 
 
-def why_unmergeable() -> Column:
-    """Why a pulled order can't be merged, or null if it can."""
-    return first_that_applies(
-        {"no_order_id": F.isnull("order_id"), "no_modified_on": F.isnull("modified_on")}
-    )
+def why_unmergeable(feed: Feed) -> Column:
+    """Why a pulled document can't be merged, or null if it can."""
+    return first_that_applies({f"no_{name}": F.isnull(name) for name in (feed.id_column, "modified_on")})
 
 
-def merge_orders(order_docs: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Each order's newest version among stored and pulled ones, with its `change` and `page_id`.
+def merge_documents(stored: DataFrame, pulled: DataFrame, feed: Feed) -> DataFrame:
+    """Each document's newest version among stored and pulled ones, with its `change` and `page_id`.
 
-    On equal times the stored version stays, and otherwise the one pulled first, so merging the same
-    pages again changes nothing.
+    On equal times the stored version stays, and otherwise the one with the smallest page id, so merging
+    the same pages again changes nothing.
     """
-    details = [name for name in ORDER_DOCS.names if name != "order_id"]
-    change = first_that_applies({"kept": _is_stored(), "updated": F.col("was_stored")}, "inserted")
+    details = [name for name in feed.schema.names if name != feed.id_column]
+    change = first_that_applies({KEPT: _is_stored(), "updated": F.col("was_stored")}, "inserted")
     return (
-        _candidates(order_docs, pulled)
-        .groupBy("order_id")
+        _candidates(stored, pulled, feed)
+        .groupBy(feed.id_column)
         .agg(
             F.max_by(F.struct(*details, "page_id"), _precedence()).alias("winner"),
             F.bool_or(_is_stored()).alias("was_stored"),
         )
-        .select("order_id", "winner.*", "was_stored")
-        .select(*ORDER_DOCS.names, change.alias("change"), "page_id")
+        .select(feed.id_column, "winner.*", "was_stored")
+        .select(*feed.schema.names, change.alias("change"), "page_id")
     )
 
 
-def merge_into_current(current: DataFrame, pulled: DataFrame) -> DataFrame:
-    """`merge_orders` for a table with one row per order, so that only pulled orders are regrouped."""
-    pulled_ids = pulled.select("order_id").distinct()
-    untouched = current.join(pulled_ids, "order_id", "left_anti").withColumn("change", F.lit("kept"))
-    merged = merge_orders(current.join(pulled_ids, "order_id", "left_semi"), pulled)
-    return merged.unionByName(untouched, allowMissingColumns=True)
-
-
 def merge_log(merged: DataFrame) -> DataFrame:
-    """What `merge_orders` did with each order, with the key facts of the version that won."""
+    """What `merge_documents` did with each order, with the key facts of the version that won."""
     return merged.select(
         "order_id",
         "change",
@@ -153,14 +144,14 @@ def merge_log(merged: DataFrame) -> DataFrame:
 def report_changes(
     order_docs: DataFrame, pulled: DataFrame, year: int, catalog: Catalog = CLUB
 ) -> DataFrame:
-    """The orders whose row on the year's memberships report `merge_orders` would change."""
+    """The orders whose row on the year's memberships report `merge_documents` would change."""
     row = F.when(on_memberships_report(year), F.struct(*MEMBERSHIP_COLUMNS))
     old, new = F.col("old"), F.col("new")
     differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(MEMBERSHIP_COLUMNS)]
     change = first_that_applies({"added": old.isNull(), "removed": new.isNull()}, "changed")
     shown = F.coalesce(new, old)
     return (
-        fold_orders(_candidates(order_docs, pulled), catalog)
+        fold_orders(_candidates(order_docs, pulled, ORDERS), catalog)
         .groupBy("order_id")
         .agg(
             F.max_by(row, F.when(_is_stored(), F.col("modified_on"))).alias("old"),
@@ -177,9 +168,9 @@ def report_changes(
     )
 
 
-def _candidates(order_docs: DataFrame, pulled: DataFrame) -> DataFrame:
-    mergeable = pulled.where(why_unmergeable().isNull())
-    return order_docs.select(*ORDER_DOCS.names).unionByName(mergeable, allowMissingColumns=True)
+def _candidates(stored: DataFrame, pulled: DataFrame, feed: Feed) -> DataFrame:
+    mergeable = pulled.where(why_unmergeable(feed).isNull())
+    return stored.select(*feed.schema.names).unionByName(mergeable, allowMissingColumns=True)
 
 
 def _is_stored() -> Column:

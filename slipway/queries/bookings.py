@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.jobs.booking_reports import BookingReports
 from slipway.jobs.report_store import ReportStore
+from slipway.jobs.workbooks import WORKBOOKS, export_workbooks, read_workbooks
 from slipway.plans.bookings import (
     member_status,
     reports,
@@ -19,6 +22,7 @@ from slipway.plans.bookings import (
 )
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import memberships_report
+from slipway.queries.defaults import CAMPAIGN_PRIOR_YEARS, CAMPAIGN_YEAR
 from slipway.sinks.scratch import materialize, scratch_folder
 from slipway.sources.schedule_hooks import booking_events
 from slipway.sources.tables import read_table
@@ -96,6 +100,19 @@ def transactions_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output(spark).write_ledger(_transactions(spark, data_dir))
 
 
+def workbooks_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    workbooks: Sequence[str] = WORKBOOKS,
+    prior_years: Sequence[int] = CAMPAIGN_PRIOR_YEARS,
+    year: int = CAMPAIGN_YEAR,
+) -> DataFrame:
+    """Export the member lists, reservations, class lists and ledgers as CSV, and read the files back."""
+    output_dir = scratch_folder(spark)
+    export_workbooks(spark, workbooks, data_dir, output_dir, prior_years, year)
+    return read_workbooks(spark, workbooks, output_dir)
+
+
 def sheet_row_locate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worksheet row that holds the booking of each change or cancellation."""
     return sheet_edits.locate_rows(read_table(spark, data_dir, "sheet_rows"), _routed(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipway.jobs import order_load, page_load, yearly_reports
+from slipway.jobs import hourly, order_load, page_load, yearly_reports
 from slipway.jobs.report_store import ReportStore
 from slipway.plans.ingest import line_load, pulls
 from slipway.plans.shop import flat_orders
@@ -76,18 +76,23 @@ def pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_from_pages(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Write the year's four shop reports from the complete pulls, and describe what is stored."""
     store = ReportStore(spark, scratch_folder(spark))
-    yearly_reports.refresh_from_pages(read_table(spark, data_dir, "api_pages"), year, store.folder)
+    api_pages = read_table(spark, data_dir, "api_pages")
+    yearly_reports.raise_if_failed(yearly_reports.refresh_from_pages(api_pages, year, store.folder))
     return store.describe(yearly_reports.SHOP_REPORTS, year)
 
 
 def order_docs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pulled orders into the nested table, and tell what happened to each order."""
-    merged = page_load.upsert_orders(
-        read_table(spark, data_dir, "order_docs"),
-        read_table(spark, data_dir, "api_pages"),
-        scratch_folder(spark),
-    )
-    return pulls.merge_log(merged)
+    orders = page_load.MergedDocuments(spark, scratch_folder(spark), ORDERS)
+    api_pages, order_docs = (read_table(spark, data_dir, name) for name in ("api_pages", "order_docs"))
+    return pulls.merge_log(orders.merge(api_pages, seed=order_docs))
+
+
+def pulls_merge_refresh(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
+    """Merge the pulled orders and payments, rebuild and export the year's reports, and return their rows."""
+    api_pages, output_dir = read_table(spark, data_dir, "api_pages"), scratch_folder(spark)
+    yearly_reports.raise_if_failed(hourly.merge_and_refresh(api_pages, year, data_dir, output_dir))
+    return hourly.report_store(spark, output_dir).cells(year)
 
 
 def memberships_report_changes(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:

@@ -19,14 +19,14 @@ from slipway.sources.tables import read_table
 def yearly_reports_refresh(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Run the hourly job for the year's five reports, and describe what it stored."""
     store = ReportStore(spark, scratch_folder(spark))
-    yearly_reports.refresh_reports(spark, year, data_dir, store.folder)
+    yearly_reports.raise_if_failed(yearly_reports.refresh_reports(spark, year, data_dir, store.folder))
     return store.describe(year=year)
 
 
 def reports_backfill_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five reports for every year in the data, and describe what is stored."""
     store = ReportStore(spark, scratch_folder(spark))
-    yearly_reports.backfill_reports(spark, data_dir, store.folder)
+    yearly_reports.raise_if_failed(yearly_reports.backfill_reports(spark, data_dir, store.folder))
     return store.describe()
 
 
@@ -55,9 +55,9 @@ def orders_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 
 def report_csv_export(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Export the year's memberships report as CSV, and return what the files hold."""
-    path = f"{scratch_folder(spark)}/memberships"
-    export_csv(reports.memberships_report(_orders(spark, data_dir), year), path, "report_year")
-    return read_csv(spark, f"{path}/report_year={year}", reports.MEMBERSHIP_COLUMNS)
+    path = f"{scratch_folder(spark)}/memberships/report_year={year}"
+    export_csv(reports.memberships_report(_orders(spark, data_dir), year).drop("report_year"), path)
+    return read_csv(spark, path, reports.MEMBERSHIP_COLUMNS)
 
 
 def mooring_services_propagate(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipway.functions.text import folder_name
 from slipway.operators.skew import lookup
+from slipway.operators.unnest import with_column_once
 from slipway.sinks import folders
-from slipway.sinks.partitions import no_rows, partition_writer
-from slipway.sources.schemas import TEXT, record
+from slipway.sinks.partitions import no_rows
+from slipway.sinks.scratch import materialize, materialize_measured, release
+from slipway.sources.schemas import INT, TEXT, record
 
 _DIALECT = {
     "header": True,
@@ -23,13 +25,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 ROWS_PER_FILE = 500_000
+BYTES_PER_WORKSHEET_FILE = 16 << 20
+_TITLES = "_titles"
 
 
-def export_csv(rows: DataFrame, path: str, partition_column: str) -> None:
-    """Write files with a header each, replacing the partitions that occur in the rows."""
+def export_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
+    """Replace the export at `path` by files with a header each; without rows, by the header alone.
+
+    `headings` gives the header's text for some column names.
+    """
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns)).fillna("")
-    writer = partition_writer(text, partition_column).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(path, quoteAll=True, emptyValue="", **_DIALECT)
+    writer = text.withColumnsRenamed(dict(headings or {})).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", quoteAll=True, emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -40,28 +47,66 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_DIALECT).fillna("")
 
 
-def export_worksheets(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write tables with different columns in one pass, a folder per `report_year` and `worksheet`.
+def export_worksheets(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PER_WORKSHEET_FILE) -> None:
+    """Write tables with different columns in one pass, a new folder per `report_year` and `worksheet`.
 
-    Each row brings its `cells` and its worksheet's `header`. A large worksheet is split into parts
-    of about `rows_per_file` rows, which are written side by side and each start with the header.
+    Each row brings its `cells` and its worksheet's `header`. A large worksheet is split into parts of
+    about `bytes_per_file`, which are written side by side and each start with the header. As a folder's
+    name can't hold every title, the titles are listed in `_titles`.
     """
-    sheet = ["report_year", "sheet"]
-    rows = rows.withColumn("sheet", folder_name(F.col("worksheet")))
-    sizes = rows.groupBy(*sheet).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    line_no = F.row_number().over(Window.partitionBy(*sheet, "part").orderBy("cells"))
-    header = F.when(F.col("line_no") == 1, _line(F.col("header")))
+    sheet = ["report_year", "sheet", "header"]
+    lines, count = materialize_measured(
+        rows.select(
+            "report_year",
+            "worksheet",
+            folder_name(F.col("worksheet")).alias("sheet"),
+            _line(F.col("header")).alias("header"),
+            _line(F.col("cells")).alias("line"),
+            F.monotonically_increasing_id().alias("row_no"),
+        )
+    )
+    parts = F.ceil(F.sum(F.octet_length("line")) / bytes_per_file).alias("parts")
+    sheets = materialize(lines.groupBy(*sheet, "worksheet").agg(parts))
+    part = F.concat_ws("-", F.hex(F.xxhash64("header")), F.pmod(F.xxhash64("row_no"), "parts"))
+    header = F.when(F.col("line_no") == 1, F.col("header"))
+    folder = ["report_year", "sheet", "part"]
     (
-        lookup(rows, sizes, sheet)
-        .withColumn("part", F.pmod(F.xxhash64("cells"), "parts"))
-        .withColumn("line_no", line_no)
-        .sortWithinPartitions(*sheet, "part", "line_no")
-        .select(*sheet, "part", F.concat_ws("\n", header, _line(F.col("cells"))).alias("value"))
-        .write.partitionBy(*sheet, "part")
+        lookup(lines, sheets.drop("worksheet"), sheet, nulls_match=True, row_count=count)
+        .withColumn("part", part)
+        .withColumn("line_no", F.row_number().over(Window.partitionBy(*folder).orderBy("line")))
+        .sortWithinPartitions(*folder, "line_no")
+        .select(*folder, F.concat_ws("\n", header, "line").alias("value"))
+        .write.partitionBy(*folder)
         .text(path)
     )
+    sheets.select("sheet", "worksheet").distinct().write.parquet(f"{path}/{_TITLES}/rows")
+    release(lines, sheets)
+
+
+def read_worksheets(spark: SparkSession, path: str) -> DataFrame:
+    """What `export_worksheets` wrote: per row its year and `worksheet`, its file's `headings`, and `cells`."""
+    titles = spark.read.schema(record(sheet=TEXT, worksheet=TEXT)).parquet(f"{path}/{_TITLES}/rows")
+    files = spark.read.schema(record(value=TEXT, report_year=INT, sheet=TEXT, part=TEXT))
+    if titles.isEmpty():
+        texts = no_rows(spark, record(value=TEXT, report_year=INT, sheet=TEXT))
+    else:
+        texts = files.text(path, wholetext=True)
+    lines = F.regexp_extract_all("value", F.lit('((?:"[^"]*+"|,)++)\n'))
+    rows = (
+        with_column_once(texts, "lines", lines)
+        .select("report_year", "sheet", "lines", _cells(F.col("lines")[0]).alias("headings"))
+        .withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
+        .select("report_year", "sheet", "headings", _cells(F.col("line")).alias("cells"))
+    )
+    # The titles come straight from their files, so Spark splits this join at a very large worksheet.
+    return rows.join(titles, "sheet").select("report_year", "worksheet", "headings", "cells")
 
 
 def _line(cells: Column) -> Column:
     escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
     return F.concat(F.lit('"'), F.array_join(escaped, '","', null_replacement=""), F.lit('"'))
+
+
+def _cells(line: Column) -> Column:
+    escaped = F.regexp_extract_all(line, F.lit('"((?:[^"]++|"")*+)"'))
+    return F.transform(escaped, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from slipway.functions.json_text import parse_strictly
+from slipway.functions.json_text import allow_repeated_keys, parse_strictly
 from slipway.functions.logic import first_that_applies
 from slipway.functions.times import from_epoch
 from slipway.operators.unnest import with_column_once
-from slipway.sources.schemas import ORDER_DOCS, PAYMENT_DOCS, TEXT, record
+from slipway.sinks import folders
+from slipway.sources.schemas import FLAG, ORDER_DOCS, PAYMENT_DOCS, TEXT, record
 from slipway.sources.wire import from_wire, to_flag, wire_type
 
 HTTP_OK = 200
@@ -20,39 +22,54 @@ HTTP_OK = 200
 
 @dataclass(frozen=True)
 class Feed:
-    """One paged endpoint: its name, the key of a page's document list, and the documents' type."""
+    """One paged endpoint: its name, the key of a page's document list, and the documents' type and id."""
 
     name: str
     list_key: str
     schema: StructType
+    id_column: str
 
 
-ORDERS = Feed("orders", "result", ORDER_DOCS)
-PAYMENTS = Feed("payments", "documents", PAYMENT_DOCS)
+ORDERS = Feed("orders", "result", ORDER_DOCS, "order_id")
+PAYMENTS = Feed("payments", "documents", PAYMENT_DOCS, "payment_id")
 FEEDS = {feed.name: feed for feed in (ORDERS, PAYMENTS)}
 
 
 def read_page_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Pages landed as one `.json` file per reply body, in the shape of `api_pages`.
+    """Pages landed as one `.json` file per reply body, anywhere under the folder, shaped like `api_pages`.
 
-    A file named by a number, such as `17.json`, has that page id; any other gets a hash of its
-    name. A file doesn't say which link it answers, so each counts as a first request.
+    A page's id is a hash of its file's whole path and body, so names may repeat from pull to pull.
+
+    A file doesn't say which link it answers, so its name must: a pull's replies are numbered from 1, as in
+    `monday/page-1.json`, and each leads to the `next_file` with the next number. A file with the number 1
+    or none is a first request.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A(0|[1-9]\d*)\.json\z", 1).try_cast("long")
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    stem, digits = (F.regexp_extract(path, r"(?s)\A(.*?)(\d*)\.json\z", group) for group in (1, 2))
+    number = digits.try_cast("decimal(30,0)")
     return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("page_id"),
+        F.xxhash64(path, "value").alias("page_id"),
         F.lit(feed.name).alias("feed"),
         from_epoch(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
-        F.lit(None).cast("string").alias("page_url"),
+        F.when(number > 1, F.concat(stem, number.cast(TEXT))).alias("page_url"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("value").alias("body"),
+        F.concat(stem, (number + 1).cast(TEXT)).alias("next_file"),
     )
 
 
+def read_feed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_page_files` for each feed that has a sub-folder of its name."""
+    landed = [feed for feed in FEEDS.values() if folders.exists(spark, f"{folder}/{feed.name}")]
+    if not landed:
+        raise FileNotFoundError(f"{folder} has none of the sub-folders {', '.join(FEEDS)}.")
+    return reduce(DataFrame.union, (read_page_files(spark, f"{folder}/{feed.name}", feed) for feed in landed))
+
+
 def parse_pages(api_pages: DataFrame, feed: Feed) -> DataFrame:
     """The feed's pages, each with its typed `documents` or the `reason` why it has none."""
+    allow_repeated_keys(api_pages.sparkSession)
     documents_type = ArrayType(feed.schema)
     body = parse_strictly(F.col("body"), record(**{feed.list_key: wire_type(documents_type)}))
     listed = F.col("reply")["value"][feed.list_key]
@@ -83,7 +100,7 @@ def page_links(api_pages: DataFrame) -> DataFrame:
     The documents themselves are skipped over, not built.
     """
     outline = record(
-        pagination=record(hasNextPage=TEXT, nextPageUrl=TEXT),
+        pagination=record(hasNextPage=wire_type(FLAG), nextPageUrl=TEXT),
         **{feed.list_key: ArrayType(record(modifiedOn=TEXT)) for feed in FEEDS.values()},
     )
     docs = F.coalesce(
@@ -92,6 +109,7 @@ def page_links(api_pages: DataFrame) -> DataFrame:
             for feed in FEEDS.values()
         )
     )
+    next_url = "next_file" if "next_file" in api_pages.columns else "reply.pagination.nextPageUrl"
     answered = api_pages.where(F.col("http_status") == HTTP_OK)
     return (
         with_column_once(answered, "reply", parse_strictly(F.col("body"), outline)["value"])
@@ -101,7 +119,7 @@ def page_links(api_pages: DataFrame) -> DataFrame:
             "page_url",
             docs.alias("docs"),
             to_flag(F.col("reply.pagination.hasNextPage")).alias("has_next"),
-            F.col("reply.pagination.nextPageUrl").alias("next_url"),
+            F.col(next_url).alias("next_url"),
         )
         .where(F.col("docs").isNotNull())
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from slipway.cli import main
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, line, order, page, payment, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,8 @@ def reports(spark, small_dir, tmp_path_factory) -> str:
         ("backfill-lines {io}", "order_lines.parquet/commit=1"),
         ("load-pages {io} --feed payments", "payments/documents"),
         ("merge-orders {io}", "orders"),
+        ("merge-payments {io}", "payments"),
+        ("export-workbooks {io} --workbooks members --year 2022 --heading Name Who", "members"),
         ("booking-reports {io} --reports {reports}", "ledger"),
         ("booking-sheets {io} --reports {reports}", "workbooks"),
         ("follow-orders {stream}", "refused_deliveries"),
@@ -36,7 +40,7 @@ def reports(spark, small_dir, tmp_path_factory) -> str:
         ("follow-sessions {stream}", "commit=0"),
         ("follow-activity {stream}", "commit=0"),
         ("follow-unpaid {stream}", "unpaid"),
-        ("follow-memberships {stream}", "commit=0/report_year=2023"),
+        ("follow-memberships {stream}", "commit=0/bucket=0/report_year=2023"),
     ],
 )
 def test_a_command_writes_its_tables(spark, small_dir, reports, tmp_path: Path, command, written):
@@ -47,6 +51,41 @@ def test_a_command_writes_its_tables(spark, small_dir, reports, tmp_path: Path,
     assert list((out / written).rglob("part-*"))
 
 
+def test_landed_pages_go_through_both_merges_to_the_reports_and_their_exports(spark, tmp_path):
+    def land_page(path: str, *documents, next_url: str | None = None) -> None:
+        file = tmp_path / "landed" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(page(0, *documents, feed=path.split("/")[0], next_url=next_url)["body"])
+
+    def exported(report: str, heading: str) -> list[str]:
+        files = list(tmp_path.glob(f"out/exports/{report}/report_year=2023/*.csv"))
+        assert all(heading in file.read_text() for file in files) and files
+        return sorted(row[heading] for file in files for row in csv.DictReader(file.read_text().splitlines()))
+
+    plan = line("Family Membership")
+    stored = write_tables(tmp_path / "in", order_docs=[order("boat", line("Shoreline")), order("old", plan)])
+    options = f"--input {stored} --page-files {tmp_path}/landed --year 2023 --output {tmp_path}"
+    hourly = f"merge-and-refresh {options}/out --staff-headings --heading order_id Paid".split()
+    land_page("orders/monday 1+1/1.json", order("first", plan), next_url="same")
+    land_page("orders/monday 1+1/2.json", order("second", plan))
+    land_page("payments/monday/1.json", payment("first"))
+    assert main(hourly, spark) == 0
+    assert exported("moorings", "Order No") == ["boat"]
+
+    land_page("orders/tuesday/1.json", order("boat", at=datetime(2023, 7, 1)), next_url="same")
+    land_page("orders/tuesday/3.json", order("third", plan))
+    land_page("payments/tuesday/1.json", payment("second"))
+    assert main(hourly, spark) == 0
+    assert exported("memberships", "Order No") == ["first", "old", "second", "third"]
+    assert exported("payments", "Paid") == ["id-first", "id-second"]
+    assert exported("moorings", "Order No") == []
+
+    # Tuesday's pull of orders lacks its second page, so reports that are built from pulls alone leave it out.
+    assert main(f"reports-from-pages {options}/direct".split(), spark) == 0
+    direct = spark.read.parquet(f"{tmp_path}/direct/memberships")
+    assert tuples(direct, "order_number") == [("first",), ("second",)]
+
+
 def test_a_query_takes_its_own_parameters(spark, small_dir, tmp_path):
     saved = str(tmp_path / "saved")
     main(["query", "member_roster_search", "--input", small_dir, "--search", "", "--save-to", saved], spark)

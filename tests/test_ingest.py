@@ -12,21 +12,28 @@ from slipway.jobs import order_load, page_load
 from slipway.plans.ingest.line_load import delivery_outcomes
 from slipway.sinks.tables import AppendTable
 from slipway.sources.order_hooks import check_deliveries, delivered_lines
-from slipway.sources.pages import ORDERS, read_page_files
+from slipway.sources.pages import ORDERS, PAYMENTS, read_page_files
 from slipway.sources.schemas import ORDER_DOCS, ORDER_LINES
 from slipway.sources.tables import read_statement
-from tests.support import deliveries, line, minutes, money, on_wire, order, records, table, tuples
+from tests.support import (
+    deliveries,
+    line,
+    minutes,
+    money,
+    on_wire,
+    order,
+    page,
+    payment,
+    records,
+    table,
+    tuples,
+)
 
 
 def sent(*line_ids: str | None, **fields):
     return on_wire(order("1", *(line("Cap", id=line_id) for line_id in line_ids), **fields))
 
 
-def page(page_id: int, *documents, **fields):
-    body = json.dumps({"result": on_wire(list(documents))})
-    return {"page_id": page_id, "feed": "orders", "http_status": 200, "body": body, **fields}
-
-
 @pytest.fixture
 def targets(spark, tmp_path) -> tuple[AppendTable, AppendTable]:
     seed = table(spark, "order_lines", [{"id": "stored"}])
@@ -36,9 +43,13 @@ def targets(spark, tmp_path) -> tuple[AppendTable, AppendTable]:
 
 def test_verdicts(spark):
     without_channel = {key: value for key, value in sent("a").items() if key != "channel"}
+    repeated_key = '[{"label": "a", "label": "b"}]'
     cases = [
         ("valid", sent("a", "A", channel="é" * 20) | {"unknown": [1]}),
         ("valid", '{"channel": "' + "x" * 21 + '", ' + json.dumps(sent("a"))[1:]),
+        ("valid", json.dumps(sent("a")).replace('"customizations": []', f'"customizations": {repeated_key}')),
+        ("valid", sent("a") | {"createdOn": "20240401T101500Z", "modifiedOn": "2024-04-01T10:15:00,5Z"}),
+        ("valid", sent("a", testmode=True)),
         ("invalid_json", None),
         ("invalid_json", json.dumps(sent("a")) + "}"),
         ("empty", {"lineItems": []}),
@@ -51,6 +62,10 @@ def test_verdicts(spark):
         ("bad_value", sent("a", subtotal=money("99999999.995"))),
         ("bad_value", sent("a") | {"fulfilledOn": "2024-02-30T00:00:00Z"}),
         ("bad_value", on_wire(order("1", line("Cap", quantity=1.5)))),
+        ("bad_value", on_wire(order("1", line("Cap", quantity="2")))),
+        ("bad_value", on_wire(order("1", line("Cap", quantity=2**31)))),
+        ("bad_value", sent("a", testmode="true")),
+        ("bad_value", sent("a", testmode=1)),
         ("repeated_line", sent("a", "a")),
     ]
     hooks = table(spark, "order_hooks", deliveries(*(body for _, body in cases)))
@@ -129,22 +144,36 @@ def test_page_files_load_as_whole_documents_and_bad_pages_are_set_aside(spark, t
     (landed / "7.json").write_text(json.dumps({"result": [on_wire(document)]}, indent=2))
     (landed / "cut.json").write_text('{"result": [{"orderId": "x"}, {"ord')
     others = table(spark, "api_pages", [page(8, document, http_status=502), page(9, body='{"result": {}}')])
-    pages = read_page_files(spark, str(landed), ORDERS).unionByName(others)
+    pages = read_page_files(spark, str(landed), ORDERS).unionByName(others, allowMissingColumns=True)
 
     added = page_load.load_pages(pages, ORDERS, str(tmp_path))
-    assert records(added) == [{"page_id": 7, "doc_no": 1, **document}]
+    assert records(added.drop("page_id")) == [{"doc_no": 1, **document}]
     assert page_load.load_pages(pages, ORDERS, str(tmp_path)).isEmpty()
     reasons = tuples(spark.read.parquet(str(tmp_path / "quarantine")), "reason")
     assert reasons == [("invalid_json",), ("no_document_list",), ("request_failed",)]
 
 
+@pytest.mark.parametrize(("feed", "document"), [(ORDERS, order), (PAYMENTS, payment)], ids=["orders", "payments"])
+def test_pulls_may_repeat_their_file_names(spark, tmp_path, feed, document):
+    added = []
+    for pull, number in [("monday", "1"), ("tuesday", "2"), ("tuesday", "2"), ("tuesday", "3"), ("friday", "3")]:
+        (tmp_path / pull).mkdir(exist_ok=True)
+        (tmp_path / pull / "1.json").write_text(page(0, document(number), feed=feed.name)["body"])
+        pages = read_page_files(spark, str(tmp_path / pull), feed)
+        added.append(page_load.load_pages(pages, feed, str(tmp_path / "out")).count())
+    assert added == [1, 1, 0, 1, 1]
+
+
 def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path):
     stored = table(spark, "order_docs", [order(number, channel="stored") for number in "123"])
     pulled = [order("1", at=minutes(1)), order("2"), order("3", at=minutes(-1)), order("4")]
     pages = table(spark, "api_pages", [page(1, *pulled, order("5", order_id=None))])
 
-    first = page_load.upsert_orders(stored, pages, str(tmp_path))
-    second = page_load.upsert_orders(stored, pages, str(tmp_path))
+    orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
+    first = orders.merge(pages, seed=stored)
+    files = set(tmp_path.rglob("*.parquet"))
+    second = orders.merge(pages, seed=stored)
+    assert set(tmp_path.rglob("*.parquet")) == files
     assert tuples(first, "order_number", "change", "channel") == [
         ("1", "updated", None),
         ("2", "kept", "stored"),
@@ -153,13 +182,14 @@ def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path):
     ]
     assert tuples(second, *ORDER_DOCS.names) == tuples(first, *ORDER_DOCS.names)
     assert set(tuples(second, "change")) == {("kept",)}
-    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("no_order_id",)]
+    assert tuples(orders.bad_documents.read(), "reason") == [("no_order_id",)]
 
 
 def test_a_later_pull_changes_its_orders_and_keeps_the_rest(spark, tmp_path):
     stored = table(spark, "order_docs", [order("1"), order("2"), order("2")])
     for pulled in (page(1, order("3")), page(2, order("1", at=minutes(1)), order("4"))):
-        merged = page_load.upsert_orders(stored, table(spark, "api_pages", [pulled]), str(tmp_path))
+        orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
+        merged = orders.merge(table(spark, "api_pages", [pulled]), seed=stored)
     assert tuples(merged, "order_number", "change", "page_id") == [
         ("1", "updated", 2),
         ("2", "kept", None),
@@ -168,6 +198,16 @@ def test_a_later_pull_changes_its_orders_and_keeps_the_rest(spark, tmp_path):
     ]
 
 
+def test_a_small_pull_writes_only_its_own_orders(spark, tmp_path):
+    orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
+    orders.merge(table(spark, "api_pages", []), table(spark, "order_docs", [order(str(n)) for n in range(50)]))
+    before = set(tmp_path.rglob("*.parquet"))
+    orders.merge(table(spark, "api_pages", [page(1, order("7", at=minutes(1)), order("8"))]))
+    (written,) = set(tmp_path.rglob("*.parquet")) ^ before
+    assert tuples(spark.read.parquet(str(written)), "order_number") == [("7",)]
+    assert orders.read().count() == 50
+
+
 def test_the_statement_export_is_read_under_the_tables_column_names(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"id": "t", "amount": 5, "type": "charge", "source": "c1"}\n')
     statement = read_statement(spark, str(tmp_path))

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from slipway.jobs import member_lists, yearly_reports
+from slipway.jobs import member_lists, workbooks, yearly_reports
 from slipway.jobs.report_store import ReportStore
+from slipway.queries import ingest, shop
+from slipway.queries.definitions import sql_for
 from slipway.sinks.tables import SnapshotTable
 from slipway.sources.schemas import LONG, TEXT, record
-from tests.support import NOON, line, on_wire, order, table, tuples, write_tables
+from tests.support import (
+    NOON,
+    appointment,
+    duck,
+    form,
+    hooks,
+    in_order,
+    line,
+    order,
+    page,
+    table,
+    tuples,
+    write_tables,
+)
 
 
 def member(number: str, year: int, **fields):
@@ -52,6 +67,17 @@ def test_a_failed_report_is_logged_keeps_its_rows_and_stops_no_other(spark, tmp_
     assert counts == {"orders": 1, "memberships": 1, "moorings": 0, "payments": 1, "balance": 0}
 
 
+@pytest.mark.parametrize(
+    "query", [shop.yearly_reports_refresh, shop.reports_backfill_years, ingest.pulls_merge_refresh]
+)
+def test_a_query_does_not_pass_a_failed_report_off_as_empty(spark, tmp_path, query):
+    folder = write_tables(tmp_path, order_docs=[member("1", 2023)])
+    # A made-up corrupt file.
+    (tmp_path / "payment_docs.parquet" / "1.parquet").write_text("this is no Parquet file")
+    with pytest.raises(RuntimeError, match="why: payments$"):
+        query(spark, folder)
+
+
 def test_a_resumed_backfill_completes_what_a_stop_left_out(spark, tmp_path, monkeypatch):
     source = write_tables(tmp_path / "in", order_docs=[member("1", 2021), member("2", 2023)])
     store, replace = ReportStore(spark, str(tmp_path / "store")), ReportStore.replace
@@ -76,12 +102,9 @@ def test_a_resumed_backfill_completes_what_a_stop_left_out(spark, tmp_path, monk
 
 
 def test_a_broken_pull_is_logged_and_gives_nothing(spark, tmp_path, caplog):
-    def page(page_id, url, next_url):
-        links = {"hasNextPage": next_url is not None, "nextPageUrl": next_url}
-        body = json.dumps({"result": [on_wire(member(str(page_id), 2024))], "pagination": links})
-        return {"page_id": page_id, "feed": "orders", "page_url": url, "http_status": 200, "body": body}
-
-    pages = table(spark, "api_pages", [page(1, None, "a"), page(2, "a", None), page(3, None, "lost")])
+    links = [(1, None, "a"), (2, "a", None), (3, None, "lost")]
+    replies = [page(n, member(str(n), 2024), page_url=url, next_url=next_url) for n, url, next_url in links]
+    pages = table(spark, "api_pages", replies)
     yearly_reports.refresh_from_pages(pages, 2024, str(tmp_path))
 
     assert tuples(ReportStore(spark, str(tmp_path)).read("memberships"), "order_number") == [("1",), ("2",)]
@@ -113,3 +136,38 @@ def test_member_lists_replace_their_own_worksheets_only(spark, tmp_path):
     assert stored("Not Renewed") == []
     assert stored("Prior 2022 All") == ["1", "2", "3"]
     assert stored("2019") == ["0"]
+    assert spark.read.parquet(str(tmp_path / "Prior 2022 All")).count() == 3
+
+
+def test_a_new_export_of_a_workbook_leaves_no_emptied_worksheet_and_takes_headings(spark, tmp_path):
+    versions = [appointment(name, type_name=name, forms=form(("Size", "M"))) for name in ("Kids", "Racing")]
+    events, out = [("scheduled", "Kids"), ("scheduled", "Racing"), ("canceled", "Kids")], str(tmp_path / "out")
+    for count in (2, 3):
+        folder = write_tables(tmp_path / str(count), appointments=versions, schedule_hooks=hooks(*events[:count]))
+        workbooks.export_workbooks(spark, ["lessons"], folder, out, [], 2023, {"Order Id": "Booking"})
+    assert len(list(tmp_path.glob("out/**/part-*.txt"))) == 1
+    assert tuples(workbooks.read_workbooks(spark, ["lessons"], out), "worksheet", "headings") == [
+        ("Racing", ["Booking", "Name", "Email", "Phone", "Date Requested", "Size"])
+    ]
+
+
+def test_the_exported_workbooks_hold_the_reports_character_for_character(spark, odd_dir, tmp_path):
+    reports = [
+        ("members", "cohort_reports", None),
+        ("members", "lapsed_members_report", "Not Renewed"),
+        ("waterfront", "reservations_report", "Reservations"),
+        ("lessons", "lesson_sheets_wide", None),
+        ("transactions", "lesson_transactions", None),
+        ("transactions", "transactions_ledger", "All Transactions"),
+    ]
+    expected = []
+    for workbook, query, title in reports:
+        for row in duck(odd_dir, sql_for(query)):
+            place = workbook, row.pop("report_year", None), row.pop("worksheet", title)
+            answers = row.pop("answers", [])
+            values = [value for name, value in row.items() if name not in ("delivery_id", "questions")]
+            expected.append((*place, [value or "" for value in values + answers]))
+
+    workbooks.export_workbooks(spark, workbooks.WORKBOOKS, odd_dir, str(tmp_path), [2021, 2020], 2022)
+    exported = workbooks.read_workbooks(spark, workbooks.WORKBOOKS, str(tmp_path))
+    assert tuples(exported.drop("headings")) == in_order(expected)
