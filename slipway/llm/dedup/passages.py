@@ -2,19 +2,23 @@
 
 Every seed is matched only with its first occurrence in the corpus. So a passage in a million documents
 makes a million pairs, not their square. A pair's seeds are chained by their positions alone, and only the
-words around a chain are fetched to align it.
+words around a chain are fetched to align it; more of them only if the alignment runs into their edge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from slipway.llm.dedup.chaining import Alignment, align, chains, merge_seeds
+from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, merge_seeds
 from slipway.llm.dedup.seeds import minimizers
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import (
@@ -34,6 +38,7 @@ from slipway.sinks.scratch import materialize, materialize_measured, release
 _SHORT_SEEDS = (6, 12)
 # Excerpts start and end on a grid, so that the many pairs of a common passage ask for the same few.
 _EXCERPT_GRID = 32
+_NEAR_EDGE = 8
 _PAIR = ["doc_id", "row_hash", "source_id", "source_hash"]
 _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
 _OWN_EXCERPT = ["doc_id", "row_hash", "first", "last"]
@@ -85,16 +90,28 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
         raise ValueError("Passages must have at least 8 words, and an edit rate above 0 and up to 0.5.")
     texts = docs.select(*rows.row_key(), rows.text()).where(F.col("doc_id").isNotNull())
     chained, chain_count = _chained(texts, min_words)
-    excerpts = materialize(_excerpts(texts, chained, 2 * chain_count))
-    pairs = chained.join(excerpts.toDF(*_SOURCE_EXCERPT, "source_words"), _SOURCE_EXCERPT).join(
-        excerpts, _OWN_EXCERPT
-    )
-    aligned = _aligned(pairs, min_words, max_edit_rate)
-    passages = materialize(
-        aligned.select("doc_id", "row_hash", "start", "end", "source_id", *Alignment._fields[2:]).distinct()
-    )
-    release(chained, excerpts)
-    return passages
+    found, margin = [], min_words
+    while chain_count or not found:
+        placed = chained.withColumns({**_excerpt_bounds("", margin), **_excerpt_bounds("source_", margin)})
+        excerpts = materialize(_excerpts(texts, placed, 2 * chain_count))
+        sources = excerpts.toDF(*_SOURCE_EXCERPT, "source_words")
+        pairs = placed.join(sources, _SOURCE_EXCERPT).join(excerpts, _OWN_EXCERPT)
+        aligned, chain_count = materialize_measured(
+            _aligned(pairs, chained.schema, min_words, max_edit_rate), F.count_if("is_cut_short")
+        )
+        release(excerpts)
+        found.append(aligned.where(~F.col("is_cut_short")))
+        chained, margin = aligned.where("is_cut_short").select(*chained.columns), 32 * margin
+    passages = reduce(DataFrame.union, found).select(*_PAIR, F.inline("passages"))
+    return passages.select("doc_id", "row_hash", "start", "end", "source_id", *Alignment._fields[2:]).distinct()
+
+
+def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
+    start, end = (F.col(f"{side}chain_{name}").cast("long") for name in ("start", "end"))
+    return {
+        f"{side}first": F.floor(F.greatest(start - margin, F.lit(0)) / _EXCERPT_GRID) * _EXCERPT_GRID,
+        f"{side}last": F.ceil((end + margin) / _EXCERPT_GRID) * _EXCERPT_GRID,
+    }
 
 
 def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
@@ -119,26 +136,19 @@ def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _chained(texts: DataFrame, min_words: int) -> tuple[DataFrame, int]:
-    """The chains that span a third of a passage, each with its `anchors` and the excerpts that it needs."""
+    """The chains that span a third of a passage, each with its `anchors` and its extent in both texts."""
     least_span = min_words // 3
 
-    def excerpt(start: int, end: int) -> tuple[int, int]:
-        first, last = max(start - min_words, 0), end + min_words + _EXCERPT_GRID
-        return first - first % _EXCERPT_GRID, last - last % _EXCERPT_GRID
-
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, extents, anchors = [], [], []
+            numbers, anchors = [], []
             for number, seeds in enumerate(batch["seeds"]):
                 for found in chains(merge_seeds(seeds.values.to_numpy().reshape(-1, 3).tolist())):
-                    (start, source_start, _), (last, source_last, length) = found[0], found[-1]
-                    if last + length - start >= least_span:
+                    if found[-1].start + found[-1].length - found[0].start >= least_span:
                         numbers.append(number)
-                        extents.append(excerpt(start, last + length) + excerpt(source_start, source_last + length))
-                        anchors.append([value for anchor in found for value in anchor])
-            yield _with_numbers(batch, numbers, extents, _OWN_EXCERPT[2:] + _SOURCE_EXCERPT[2:]).append_column(
-                "anchors", pa.array(anchors, pa.list_(pa.int32()))
-            )
+                        anchors.append(found)
+            pairs = batch.select(_PAIR).take(pa.array(numbers, pa.int64()))
+            yield pairs.append_column("anchors", _records(anchors, Anchor._fields))
 
     seeds = materialize(_seeds(texts, min_words))
     # Once this side is stored, Spark splits the join at a seed that stands in very many documents.
@@ -158,8 +168,12 @@ def _chained(texts: DataFrame, min_words: int) -> tuple[DataFrame, int]:
         .toDF(*_PAIR, "seeds", "span")
         .where(F.col("span") >= least_span)
     )
-    schema = f"{_PAIR_SCHEMA}, first int, last int, source_first int, source_last int, anchors array<int>"
-    chained, chain_count = materialize_measured(matches.mapInArrow(chain, schema))
+    first, last, extents = F.col("anchors")[0], F.element_at("anchors", -1), {}
+    for side in ("", "source_"):
+        extents[f"{side}chain_start"] = first[f"{side}start"]
+        extents[f"{side}chain_end"] = last[f"{side}start"] + last["length"]
+    schema = f"{_PAIR_SCHEMA}, anchors {_records_type(Anchor._fields)}"
+    chained, chain_count = materialize_measured(matches.mapInArrow(chain, schema).withColumns(extents))
     release(seeds, firsts)
     return chained, chain_count
 
@@ -184,31 +198,45 @@ def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame
         prefilter(texts, per_text, ["row_hash"], most_rows)
         .dropDuplicates(["doc_id", "row_hash"])
         .join(per_text, ["doc_id", "row_hash"])
-        .mapInArrow(extract, "doc_id long, row_hash long, first int, last int, words binary")
+        .mapInArrow(extract, "doc_id long, row_hash long, first long, last long, words binary")
     )
 
 
-def _aligned(pairs: DataFrame, min_words: int, max_edit_rate: float) -> DataFrame:
+def _aligned(pairs: DataFrame, chain_schema: StructType, min_words: int, max_edit_rate: float) -> DataFrame:
+    """Each chain with its `passages`, and whether one `is_cut_short` by the edge of an excerpt."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, passages = [], []
-            for number, pair in enumerate(batch.drop_columns(_PAIR).to_pylist()):
-                first, source_first = pair["first"], pair["source_first"]
-                words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
-                chain = np.reshape(pair["anchors"], (-1, 3)) - (first, source_first, 0)
-                for found in align(words, source, chain.tolist(), max_edit_rate):
-                    if found.end - found.start >= min_words:
-                        numbers.append(number)
-                        passages.append(np.add(found, (first, first, source_first, source_first, 0)))
-            yield _with_numbers(batch, numbers, passages, list(Alignment._fields))
+            results = [_align_pair(pair, min_words, max_edit_rate) for pair in batch.to_pylist()]
+            yield (
+                batch.select(chain_schema.names)
+                .append_column("passages", _records([found for found, _ in results], Alignment._fields))
+                .append_column("is_cut_short", pa.array([is_cut for _, is_cut in results], pa.bool_()))
+            )
+
+    added = f"passages {_records_type(Alignment._fields)}, is_cut_short boolean"
+    return pairs.mapInArrow(run, f"{chain_schema.toDDL()}, {added}")
+
+
+def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> tuple[list[tuple], bool]:
+    first, source_first = pair["first"], pair["source_first"]
+    words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
+    chain = [(a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"]]
+    found = [
+        Alignment(*map(operator.add, each, (first, first, source_first, source_first, 0)))
+        for each in align(words, source, chain, max_edit_rate)
+    ]
+    room = [pair["last"] - found[-1].end, pair["source_last"] - found[-1].source_end]
+    room += [start - edge for start, edge in ((found[0].start, first), (found[0].source_start, source_first)) if edge]
+    return [each for each in found if each.end - each.start >= min_words], min(room) < _NEAR_EDGE
+
 
-    return pairs.mapInArrow(run, ", ".join([_PAIR_SCHEMA, *(f"{name} int" for name in Alignment._fields)]))
+def _records(lists: list[list[tuple]], fields: Sequence[str]) -> pa.Array:
+    return pa.array(lists, pa.list_(pa.struct(dict.fromkeys(fields, pa.int32()))))
 
 
-def _with_numbers(batch: pa.RecordBatch, numbers: list[int], values: list, names: list[str]) -> pa.RecordBatch:
-    """The pairs in these rows of the batch, each followed by its whole numbers."""
-    pairs = batch.select(_PAIR).take(pa.array(numbers, pa.int64()))
-    return pa.record_batch([*pairs.columns, *np.array(values, np.int32).reshape(-1, len(names)).T], _PAIR + names)
+def _records_type(fields: Sequence[str]) -> str:
+    return f"array<struct<{', '.join(f'{name}: int' for name in fields)}>>"
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
