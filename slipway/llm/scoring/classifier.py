@@ -21,7 +21,7 @@ from slipway.llm.support.arrays import by_bytes, list_column, matrix, owners
 from slipway.sinks.scratch import materialize, release
 
 # A word's rate of defects is shrunk as if it had also stood in so many average documents.
-_PRIOR_DOCUMENTS = 10
+_PRIOR_DOCUMENTS = 3
 _RIDGE = 1.0
 _MOST_NEWTON_STEPS = 50
 

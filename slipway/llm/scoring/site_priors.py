@@ -54,9 +54,17 @@ def with_site_priors(scored: DataFrame, chances: Sequence[str]) -> DataFrame:
         corpus_rate = F.lit(((total or 0) + 0.5) / ((documents or 0) + 1))
         host_strength = _prior_strength(hosts, host_sum, host_docs, corpus_rate, F.lit(documents or 1))
         path_strength = _prior_strength(sites, path_sum, path_docs, host_sum / host_docs, host_docs)
-        other_paths = _shrunk(host_sum - path_sum, host_docs - path_docs, corpus_rate, host_strength)
-        rates[f"{name}_host_rate"] = _shrunk(host_sum - F.col(name), host_docs - 1, corpus_rate, host_strength)
-        rates[f"{name}_path_rate"] = _shrunk(path_sum - F.col(name), path_docs - 1, other_paths, path_strength)
+        mates, mates_sum = path_docs - 1, path_sum - F.col(name)
+        # However large a path is, it tells no more about its host than the host does about it.
+        worth = path_strength / (mates + path_strength)
+        host_rate = _shrunk(
+            host_sum - path_sum + worth * mates_sum,
+            host_docs - path_docs + worth * mates,
+            corpus_rate,
+            host_strength,
+        )
+        rates[f"{name}_host_rate"] = host_rate
+        rates[f"{name}_path_rate"] = _shrunk(mates_sum, mates, host_rate, path_strength)
     return scored.join(sites, ["host", "path"]).withColumns(rates).select(*scored.columns, *rates)
 
 
