@@ -97,11 +97,16 @@ class SortedRuns:
         number = self.next_batch()
         self._write(rows, Run(number, number, self.buckets))
         while full := self._full_level():
-            merged = reduce(DataFrame.unionByName, map(self.read, full))
+            merged = reduce(self._merge, map(self.read, full))
             self._write(merged, Run(full[0].first, full[-1].last, self.buckets))
             for run in full:
                 folders.remove_own(self.spark, f"{self.path}/{run.name}")
 
+    def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        joined = older.alias("older").join(newer.alias("newer").hint("merge"), self.key, "full")
+        highest = (F.greatest(f"older.{name}", f"newer.{name}").alias(name) for name in self.values)
+        return joined.select(*self.key, *highest)
+
     def _full_level(self) -> list[Run]:
         """The oldest `fanout` runs that cover equally many batches each, if there are so many."""
         levels = (list(runs) for _, runs in groupby(self.runs(), lambda run: run.last - run.first))
@@ -109,7 +114,7 @@ class SortedRuns:
 
     def _write(self, rows: DataFrame, run: Run) -> None:
         merged = self.aligned(rows).groupBy(*self.key).agg(*(F.max(name).alias(name) for name in self.values))
-        staged = f"{self.path}/staged-{uuid.uuid4().hex}"
+        staged = folders.new_path(self.path, "staged")
         with self._table_name() as table:
             writer = merged.write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
             writer.saveAsTable(table, "parquet", path=staged)
