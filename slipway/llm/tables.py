@@ -1,16 +1,15 @@
-"""Reading the corpus tables from a folder that holds `<name>.parquet` files or sub-folders."""
+"""Reading the corpus tables from a folder that holds `<name>.parquet` files or sub-folders.
+
+- `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`.
+- `labels`: `doc_id`, and `quality` and `toxic` as 0 or 1, for some of the documents.
+- `embeddings`: `vec_id` and `embedding`, an array of floats or doubles.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table. It has at least the columns in `SCHEMAS`, though perhaps with wider types."""
+    """One table, with any further columns that it has."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
