@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from slipway.functions.arrays import first_element
 
@@ -13,6 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_END_KEY = uuid.uuid4().hex
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -26,16 +29,22 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def parse_strictly(text: Column, declared: DataType) -> Column:
     """A struct whose `value` holds the text as the declared type, or null for invalid JSON.
 
-    Valid means exactly one strict JSON value. Spark's parsers stop reading after the first value,
-    so the text is read both inside brackets and inside braces: only a single whole value fits both.
+    Valid means exactly one strict JSON value. Spark's parsers stop reading after the first value, so the
+    text is set into an object before a key that it can't know: only a single whole value leaves that
+    object with exactly its two keys. A text that fits the type is thus parsed just once.
 
     A part of the wrong shape, such as a number in a list of objects, becomes null by itself.
     `from_json` would lose its neighbours too, so such texts take a second way through a variant.
     """
-    box = StructType().add("value", declared).add("misfit", "string")
-    in_braces = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    in_brackets = F.concat(F.lit("["), text, F.lit("]"))
-    typed = F.array(F.from_json(in_braces, box, _STRICT))
-    fitting = first_element(F.filter(typed, lambda parsed: parsed["misfit"].isNull()))
-    salvaged = F.try_variant_get(F.try_parse_json(in_braces), "$", box.simpleString())
-    return F.when(F.json_array_length(in_brackets) == 1, F.coalesce(fitting, salvaged))
+    frame = StructType().add("pair", MapType(StringType(), declared)).add("misfit", "string")
+    framed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
+
+    def if_fitting(parsed: Column) -> Column:
+        fits = parsed["misfit"].isNull() & (F.map_keys(parsed["pair"]) == F.lit(["value", _END_KEY]))
+        return F.when(fits, F.struct(first_element(F.map_values(parsed["pair"])).alias("value")))
+
+    fitting = first_element(F.transform(F.array(F.from_json(framed, frame, _STRICT)), if_fitting))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    variant = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    salvaged = F.try_variant_get(variant, "$", StructType().add("value", declared).simpleString())
+    return F.coalesce(fitting, F.when(is_one_value, salvaged))

@@ -23,7 +23,8 @@ def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     spark = api_pages.sparkSession
     documents = AppendTable(spark, f"{output_dir}/documents")
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
-    pulled, bad_pages = _unpack(quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id"), feed)
+    unseen = quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id")
+    pulled, bad_pages = _unpack(unseen, feed)
     added, _ = side_by_side(spark, lambda: documents.append(pulled), lambda: quarantine.append(bad_pages))
     return added
 

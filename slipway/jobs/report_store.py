@@ -48,11 +48,14 @@ class ReportStore:
     def replace_or_empty(self, report: str, year: int, rows: DataFrame) -> None:
         """`replace` for rows of one year. If there are none, the stored year becomes empty."""
         if rows.isEmpty():
-            rows.drop(_YEAR).limit(0).write.parquet(f"{self.folder}/{report}/{_YEAR}={year}", mode="overwrite")
+            nothing = rows.drop(_YEAR).limit(0)
+            nothing.write.parquet(f"{self.folder}/{report}/{_YEAR}={year}", mode="overwrite")
         else:
             self.replace(report, rows)
 
-    def export(self, report: str, year: int, output_dir: str, headings: Mapping[str, str] | None = None) -> None:
+    def export(
+        self, report: str, year: int, output_dir: str, headings: Mapping[str, str] | None = None
+    ) -> None:
         """Replace the CSV files in `<output_dir>/<report>/report_year=<year>` by the stored year."""
         export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}/{_YEAR}={year}", headings)
 

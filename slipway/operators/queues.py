@@ -18,8 +18,8 @@ _FANOUT = 8
 def heads_of_queues(steps: DataFrame, key: Sequence[str], step_count: int | None = None) -> DataFrame:
     """For each peek and pop that finds something: its key, `turn`, `change` and the `priority` at the head.
 
-    `steps` is stored and has a queue's `key`, a unique and sortable `turn`, and as `change` PUSH, PEEK or POP.
-    A push has a sortable `priority`, never null; the highest one is the head.
+    `steps` is stored and has a queue's `key`, a unique and sortable `turn`, and as `change` PUSH, PEEK or
+    POP. A push has a sortable `priority`, never null; the highest one is the head.
 
     The items from some priority up are a stock by themselves: every pop takes from it unless it is empty.
     So a few running counts tell in which eighth of a queue's priorities a step finds the head. That eighth
@@ -32,7 +32,7 @@ def heads_of_queues(steps: DataFrame, key: Sequence[str], step_count: int | None
     )
     tops = levels.groupBy(*key).agg(F.max(level).alias("top"))
     levelled = lookup(steps, levels, [*key, "priority"], row_count=step_count).drop("priority")
-    steps = lookup(levelled, tops, key, "inner", row_count=step_count).withColumn("low", F.lit(0).cast("long"))
+    steps = lookup(levelled, tops.withColumn("low", F.lit(0)), key, "inner", row_count=step_count)
 
     width = 1
     while width * _FANOUT <= (top_level or 0):

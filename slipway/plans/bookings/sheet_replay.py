@@ -96,7 +96,9 @@ def _settle(moves: DataFrame, move_count: int) -> tuple[DataFrame, DataFrame]:
     guessed = history.where(F.lit(False))
     while True:
         wrong = history.where(is_contested_append).join(guessed, ["turn", "opened"], "left_anti")
-        stale, years = materialize_measured(wrong.select(*BOOKING_KEY).distinct(), F.collect_set("report_year"))
+        stale, years = materialize_measured(
+            wrong.select(*BOOKING_KEY).distinct(), F.collect_set("report_year")
+        )
         if not years:
             return aimed, history
         replayed = history.where(is_contested_append).unionByName(edits, allowMissingColumns=True)
@@ -140,7 +142,8 @@ def _with_openings(moves: DataFrame, count: int) -> DataFrame:
 
 def _aim(contested: DataFrame, stale: DataFrame, aimed: DataFrame, count: int) -> DataFrame:
     """The `aimed` edits, with those of the `stale` bookings worked out anew."""
-    rank = F.struct((F.col("workbook") == LESSONS_WORKBOOK).alias("is_lessons"), "opened", "workbook", "worksheet")
+    is_lessons = F.col("workbook") == LESSONS_WORKBOOK
+    rank = F.struct(is_lessons.alias("is_lessons"), "opened", "workbook", "worksheet")
     steps, step_count = materialize_measured(
         lookup(contested, stale, BOOKING_KEY, "left_semi", row_count=count).select(
             *BOOKING_KEY, "turn", F.col("intent").alias("change"), rank.alias("priority")

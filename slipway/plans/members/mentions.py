@@ -101,10 +101,10 @@ def _person(role: Column, name: Column) -> Column:
 
 def _contacts(catalog: Catalog, emails: Column, phones: Column, address: Column | None = None) -> Column:
     """A record's `own` and `shared` contacts without case and punctuation, and its `postal_code`."""
+    own_country = rf"\A\D*(?:\+{catalog.calling_code}|{catalog.calling_code}\D)"
 
     def digits(phone: Column) -> Column:
-        national = F.regexp_replace(phone, rf"\A\D*(?:\+\D*{catalog.calling_code}|{catalog.calling_code}\D)", "")
-        return F.nullif(F.regexp_replace(national, r"\D", ""), F.lit(""))
+        return F.nullif(F.regexp_replace(phone, rf"{own_country}|\D", ""), F.lit(""))
 
     kinds = [
         F.transform(F.filter(emails, lambda email: email.contains("@")), normalised),
@@ -128,7 +128,9 @@ def _telling_contacts() -> Column:
     others = F.sort_array(F.array_remove(F.array_distinct("people.spelling"), F.col("person.spelling")))
     facts = F.array_compact(F.array("contacts.postal_code", F.nullif(F.array_join(others, ", "), F.lit(""))))
     with_facts = F.transform(
-        "contacts.shared", lambda contact: F.transform(facts, lambda fact: F.concat_ws(" with ", contact, fact))
+        "contacts.shared", lambda contact: F.transform(
+            facts, lambda fact: F.concat_ws(" with ", contact, fact)
+        )
     )
     own = F.col("contacts.own")
     return F.sort_array(F.when(F.size(own) > 0, own).otherwise(F.flatten(with_facts)))

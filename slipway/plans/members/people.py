@@ -73,7 +73,8 @@ def _links(mentions: DataFrame) -> DataFrame:
 def _typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of a profile with a mistyped name and one with the name that was meant."""
     typed = names.select("contact", "spelling", F.struct("uses", "spelling", "b").alias("typed"))
-    close = similar_pairs(typed, typed.toDF("contact", "lookalike", "meant"), ["contact"], "spelling", "lookalike", 1)
+    meant = typed.toDF("contact", "lookalike", "meant")
+    close = similar_pairs(typed, meant, ["contact"], "spelling", "lookalike", max_edits=1)
     different_people = (
         mentions.select("contacts", "spelling", F.explode("lookalikes").alias("lookalike"))
         .select(F.explode("contacts").alias("contact"), "spelling", "lookalike")

@@ -33,7 +33,7 @@ def with_headings(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     if not headings:
         return rows
     replacements = F.map_from_arrays(F.lit(list(headings)), F.lit(list(headings.values())))
-    header = F.transform("header", lambda heading: F.coalesce(F.try_element_at(replacements, heading), heading))
+    header = F.transform("header", lambda text: F.coalesce(F.try_element_at(replacements, text), text))
     return rows.withColumn("header", header)
 
 
@@ -51,7 +51,9 @@ def member_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
 def reservations(report: DataFrame) -> DataFrame:
     """The reservations report, a worksheet per year."""
     cells = as_cells([*_WHO, "date_requested", "time_in", "time_out", "type_name", "member_status"])
-    return report.select("report_year", *_row(F.lit(RESERVATIONS_SHEET), F.lit(headers.RESERVATION_HEADER), cells))
+    return report.select(
+        "report_year", *_row(F.lit(RESERVATIONS_SHEET), F.lit(headers.RESERVATION_HEADER), cells)
+    )
 
 
 def class_lists(entries: DataFrame) -> DataFrame:
@@ -63,10 +65,9 @@ def class_lists(entries: DataFrame) -> DataFrame:
 
 def transactions(entries: DataFrame) -> DataFrame:
     """Each transaction on the worksheet of its class, and again in the ledger of its year."""
-    of_class = _row(F.col("worksheet"), F.lit(headers.CLASS_TRANSACTION_HEADER), as_cells([*_WHO, *PAYMENT_COLUMNS]))
-    in_ledger = _row(
-        F.lit(LEDGER_SHEET), F.lit(headers.LEDGER_HEADER), as_cells([*_WHO, "type_name", *PAYMENT_COLUMNS])
-    )
+    plain, with_type = (as_cells([*_WHO, *extra, *PAYMENT_COLUMNS]) for extra in ([], ["type_name"]))
+    of_class = _row(F.col("worksheet"), F.lit(headers.CLASS_TRANSACTION_HEADER), plain)
+    in_ledger = _row(F.lit(LEDGER_SHEET), F.lit(headers.LEDGER_HEADER), with_type)
     return entries.select("report_year", F.inline(F.array(F.struct(*of_class), F.struct(*in_ledger))))
 
 

@@ -84,7 +84,7 @@ def export_worksheets(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PE
 
 
 def read_worksheets(spark: SparkSession, path: str) -> DataFrame:
-    """What `export_worksheets` wrote: per row its year and `worksheet`, its file's `headings`, and `cells`."""
+    """The exported rows, each with its year and `worksheet`, its file's `headings`, and its `cells`."""
     titles = spark.read.schema(record(sheet=TEXT, worksheet=TEXT)).parquet(f"{path}/{_TITLES}/rows")
     files = spark.read.schema(record(value=TEXT, report_year=INT, sheet=TEXT, part=TEXT))
     if titles.isEmpty():

@@ -33,8 +33,8 @@ class KeyedTable(CommitFolder):
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[str] = ()
     ) -> None:
-        super().__init__(spark, path, layout)
-        self.key = list(key)
+        super().__init__(spark, path, ["bucket", *layout])
+        self.key = self.sort_order = list(key)
 
     def read(self, schema: StructType | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows. `among` has the first key columns, and only its rows' buckets are opened."""
@@ -58,21 +58,20 @@ class KeyedTable(CommitFolder):
         changes = rows.withColumn(_DELETED, F.lit(False))
         if any(layers) and replacing is not None:
             deletions = replacing.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = newest(changes.unionByName(deletions, allowMissingColumns=True), self.key, ~F.col(_DELETED))
+            both = changes.unionByName(deletions, allowMissingColumns=True)
+            changes = newest(both, self.key, ~F.col(_DELETED))
         changes, size = materialize_measured(changes)
         layers, absorbed = self._make_room(layers, changes, size)
 
         content = changes
         if absorbed or (number and not all(layers)):
-            numbered = changes.withColumn("commit", F.lit(number))
-            merged = self._latest(numbered.unionByName(self._read_layers(absorbed, rows.schema))).drop("commit")
-            # A deletion is remembered only while an earlier layer may hold its row.
-            has_layers = F.substring(F.lit(bytes(map(bool, layers))), self._bucket(len(layers)) + 1, 1) == b"\1"
-            content, size = materialize_measured(merged.where(has_layers | ~F.col(_DELETED)))
+            earlier = self._read_layers(absorbed, rows.schema)
+            merged = self._latest(changes.withColumn("commit", F.lit(number)).unionByName(earlier))
+            content, size = materialize_measured(merged.drop("commit").where(self._is_needed(layers)))
         for bucket, written in self._bucket_sizes(content, len(layers), size).items():
             layers[bucket].append([number, written])
         staged = self._stage()
-        self._write(content.withColumn("bucket", self._bucket(len(layers))), staged, ["bucket"], self.key)
+        self._write(content.withColumn("bucket", self._bucket(len(layers))), staged)
         self._publish(staged, number, layers)
 
         release(changes, content)
@@ -83,7 +82,9 @@ class KeyedTable(CommitFolder):
     def _layers(self) -> _Layers:
         return self._note(number - 1) if (number := self.next_commit()) else [[]]
 
-    def _make_room(self, layers: _Layers, changes: DataFrame, size: int) -> tuple[_Layers, list[tuple[int, int]]]:
+    def _make_room(self, layers: _Layers, changes: DataFrame, size: int) -> tuple[
+        _Layers, list[tuple[int, int]]
+    ]:
         """The layers that stay as they are, and the bucket and commit of those that the changes take in."""
         total = size + sum(rows for own in layers for _, rows in own)
         if total > len(layers) * self.BUCKET_ROWS:
@@ -97,6 +98,11 @@ class KeyedTable(CommitFolder):
                 rows += older_rows
         return layers, absorbed
 
+    def _is_needed(self, layers: _Layers) -> Column:
+        """A deletion is remembered only while an earlier layer of its bucket may hold the row."""
+        has_layers = F.lit(bytes(map(bool, layers)))
+        return ~F.col(_DELETED) | (F.substring(has_layers, self._bucket(len(layers)) + 1, 1) == b"\1")
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), buckets).cast("int")
 

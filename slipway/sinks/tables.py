@@ -39,6 +39,7 @@ class CommitFolder:
         self.spark = spark
         self.path = path
         self.layout = tuple(layout)
+        self.sort_order: Sequence[str] = ()
 
     def commits(self) -> Sequence[int]:
         """The numbers of the finished commits, in order."""
@@ -53,7 +54,7 @@ class CommitFolder:
         """The folder of one commit."""
         return f"{self.path}/{_PREFIX}{number}"
 
-    def replace_files(self, write: Callable[[str], None]) -> str:
+    def replace_files(self, write: Callable[[str], object]) -> str:
         """Let `write` fill a new folder, make that the only commit, and return its path."""
         number, staged = self.next_commit(), self._stage()
         write(staged)
@@ -77,14 +78,16 @@ class CommitFolder:
             if not folders.remove_own(self.spark, self.commit_path(number)):
                 folders.publish(self.spark, self.commit_path(number), f"{self.path}/_replaced/{number}")
 
-    def _write(self, rows: DataFrame, staged: str, outer: Sequence[str] = (), order: Sequence[str] = ()) -> None:
-        parts = [*outer, *self.layout]
+    def _write(self, rows: DataFrame, staged: str, *measures: Column) -> dict[str, Any]:
+        """Write the rows in the table's layout, and return some aggregates taken on the way."""
         if "sheet" in self.layout:
             rows = rows.withColumn("sheet", folder_name(F.col("worksheet")))
-        if parts:
+        if self.layout:
             # Gives few files per folder, while a large folder is still shared among many tasks.
-            rows = rows.hint("rebalance", *parts).sortWithinPartitions(*parts, *order)
-        rows.write.partitionBy(*parts).parquet(staged)
+            rows = rows.hint("rebalance", *self.layout).sortWithinPartitions(*self.layout, *self.sort_order)
+        seen = Observation()
+        (rows.observe(seen, *measures) if measures else rows).write.partitionBy(*self.layout).parquet(staged)
+        return seen.get if measures else {}
 
     def _written_schema(self) -> StructType:
         """The columns that the table was written with, from its files."""
@@ -94,7 +97,8 @@ class CommitFolder:
         """The rows under some of the table's folders. The schema may ask for their `commit` number."""
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
 
 class AppendTable(CommitFolder):
@@ -123,12 +127,11 @@ class AppendTable(CommitFolder):
 
         Without rows nothing is committed, except for a new table, which thereby gets its columns.
         """
-        number, staged, seen = self.next_commit(), self._stage(), Observation()
+        number, staged = self.next_commit(), self._stage()
         earlier = self._note(number - 1) if number else {}
         serials = [name for name, kind in rows.dtypes if kind == "bigint"]
         highest = [F.greatest(F.max(name), F.lit(earlier.get(name))).alias(name) for name in serials]
-        self._write(rows.observe(seen, F.count("*").alias("_rows"), *highest), staged)
-        note = dict(seen.get)
+        note = self._write(rows, staged, F.count("*").alias("_rows"), *highest)
         if not note.pop("_rows") and number:
             folders.remove_own(self.spark, staged)
             return no_rows(self.spark, rows.schema)

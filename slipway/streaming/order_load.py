@@ -55,11 +55,13 @@ class OrderLoad:
 
     def _serve(self) -> None:
         """The load knows its deliveries by id, so serving a batch again after a stop adds nothing."""
-        batches = [f"{self._waiting_room}/{name}" for name in folders.children(self.spark, self._waiting_room)]
+        room = self._waiting_room
+        batches = [f"{room}/{name}" for name in folders.children(self.spark, room)]
         if not batches:
             return
+        waiting = self.spark.read.schema(ORDER_HOOKS).parquet(*batches)
         with scratch_scope():
-            load_deliveries(self.spark.read.schema(ORDER_HOOKS).parquet(*batches), self.table, self.quarantine)
+            load_deliveries(waiting, self.table, self.quarantine)
         for batch in batches:
             if not folders.remove_own(self.spark, batch):
                 folders.publish(self.spark, batch, f"{self.table.path}/_replaced/{uuid.uuid4().hex}")

@@ -20,7 +20,9 @@ def example(spark: SparkSession, tmp_path: Path) -> Callable:
 
         def run(query: str, *columns: str) -> list[tuple]:
             rows = tuples(all_queries()[query](spark, folder), *columns)
-            shown = [tuple(f"{value}" if isinstance(value, Decimal) else value for value in row) for row in rows]
+            shown = [
+                tuple(f"{value}" if isinstance(value, Decimal) else value for value in row) for row in rows
+            ]
             return sorted(shown, key=lambda row: [(value is None, value) for value in row])
 
         return run

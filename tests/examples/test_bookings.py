@@ -76,7 +76,9 @@ def test_member_status_at_event(example):
     orders = [MEMBERSHIP, order("2", partner, at=minutes(-1), customer_email="")]
     versions = [appointment("1"), appointment("2", email="bo@example.org"), appointment("3", email="")]
     events = hooks(*scheduled("123"), ("noted", "1"), ("changed", "9")) + hooks(("changed", "1"), first_id=60)
-    assert example(order_docs=orders, appointments=versions, schedule_hooks=events)("member_status_at_event") == [
+    assert example(order_docs=orders, appointments=versions, schedule_hooks=events)(
+        "member_status_at_event"
+    ) == [
         (1, "1", 2023, ADA, NOON, "Non-Member", True),
         (2, "2", 2023, "bo@example.org", minutes(-1), "Member", False),
         (3, "3", 2023, "", None, "Non-Member", False),
@@ -86,7 +88,9 @@ def test_member_status_at_event(example):
 
 def test_appointment_field_changes(example):
     second = appointment("1", minutes(1), price="180.00", phone="", start_time="9:00am")
-    versions = [appointment("1", minutes(2), price="180.00"), second, second, appointment("1", NOON, price="180")]
+    versions = [
+        appointment("1", minutes(2), price="180.00"), second, second, appointment("1", NOON, price="180")
+    ]
     assert example(appointments=[*versions, appointment("2")])("appointment_field_changes") == [
         ("1", minutes(1), "phone", NOON, None, ""),
         ("1", minutes(1), "price", NOON, "180", "180.00"),
@@ -95,9 +99,13 @@ def test_appointment_field_changes(example):
 
 
 def test_reservation_peak_load(example):
-    slots = ["9:00am-12:00pm", "12:00pm-2:00pm", "1:00pm-3:00pm", "2:00pm-2:30pm", "9:00am-9:00am", "9am-2:00pm"]
+    slots = [
+        "9:00am-12:00pm", "12:00pm-2:00pm", "1:00pm-3:00pm", "2:00pm-2:30pm", "9:00am-9:00am", "9am-2:00pm"
+    ]
     versions = [
-        appointment(str(n), start_time=slot.split("-")[0], end_time=slot.split("-")[1]) for n, slot in enumerate(slots)
+        appointment(
+            str(n), start_time=slot.split("-")[0], end_time=slot.split("-")[1]
+        ) for n, slot in enumerate(slots)
     ]
     versions.append(appointment("6", start_time="12:00am", end_time="12:01am", type_name=None))
     run = example(appointments=versions, schedule_hooks=hooks(*scheduled("0123456")))
@@ -130,7 +138,9 @@ def test_lesson_dues_by_status(example):
 
 
 def test_schedule_ignored_actions(example):
-    events = hooks(("noted", "1"), ("Scheduled", "1"), ("scheduled", "1"), ("noted", "1"), ("noted", "unknown"))
+    events = hooks(
+        ("noted", "1"), ("Scheduled", "1"), ("scheduled", "1"), ("noted", "1"), ("noted", "unknown")
+    )
     assert example(appointments=[appointment("1")], schedule_hooks=events)("schedule_ignored_actions") == [
         ("Scheduled", 1, minutes(2), minutes(2)),
         ("noted", 2, minutes(1), minutes(4)),
@@ -152,10 +162,11 @@ def test_workbooks_csv_export(example):
     def cells(booking: str, *others: str) -> list[str]:
         return [booking, "Ada Marsh", ADA, *others]
 
+    lists = sorted(["2021", "Not Renewed", "Prior 2022 All"] * 2)
     member = cells("007", "", "", "Junior Membership", "", "1 Quay Road, Reedham, ZZ 00001", *[""] * 14)
     assert [(*row[:3], row[4]) for row in exported] == [
         ("lessons", 2023, None, cells("2", "", "July 27", "", "M")),
-        *(("members", None, title, member) for title in sorted(["2021", "Not Renewed", "Prior 2022 All"] * 2)),
+        *(("members", None, title, member) for title in lists),
         ("transactions", 2023, "All Transactions", cells("2", "", "", "July 27", "$180.0", "", "", "Member")),
         ("transactions", 2023, "All Transactions", cells("3", "", "Emptied", "", "", "", "", "Member")),
         ("transactions", 2023, "Emptied", cells("3", "", "", "", "", "", "Member")),
@@ -164,7 +175,8 @@ def test_workbooks_csv_export(example):
     ]
     assert exported[0][3] == ["Order Id", "Name", "Email", "Phone", "Date Requested", "Size", "size"]
     assert ", ".join(exported[1][3][:14]) == (
-        "Order No, Primary Name, Primary Email, Secondary Name, Secondary Email, Membership Type, Renewal Type, "
-        "Home Address, Home Phone, Cell Phone, Emergency Contact, Emergency Phone, Child #1 Name, Child #1 DOB"
+        "Order No, Primary Name, Primary Email, Secondary Name, Secondary Email, Membership Type, "
+        "Renewal Type, Home Address, Home Phone, Cell Phone, Emergency Contact, Emergency Phone, "
+        "Child #1 Name, Child #1 DOB"
     )
     assert all(len(row[3]) == len(row[4]) for row in exported)

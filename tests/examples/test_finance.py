@@ -10,25 +10,33 @@ from tests.support import charge, flat_line, minutes, money, order, payment
 DAY = 86_400
 
 
-def txn(txn_id: str, amount: int, fee: int = 0, at: int = 0, category: str = "charge", source: str | None = None):
+def txn(
+    txn_id: str, amount: int, fee: int = 0, at: int = 0, category: str = "charge", source: str | None = None
+):
     kinds = {"reporting_category": category, "txn_type": category, "source_id": source}
     return {"id": txn_id, "amount": amount, "fee": fee, "created": at, "available_on": at, **kinds}
 
 
 def test_payments_report(example):
-    first = charge("20", "0.30", "0,10", "0.25", paid_on="2023-03-05T23:30:00-08:00", external_transaction_id="c1")
+    first = charge(
+        "20", "0.30", "0,10", "0.25", paid_on="2023-03-05T23:30:00-08:00", external_transaction_id="c1"
+    )
     discounts = [{"amount": money("1")}, {"amount": money("2")}]
     full = payment("1", first, charge("5", "9"), discounts=discounts, total_taxes=money("1.5"), voided=True)
     documents = [
         full,
         full,
-        payment("2", payments=None, total=money(""), payment_gateway_error="declined", at=datetime(2023, 1, 1)),
+        payment(
+            "2", payments=None, total=money(""), payment_gateway_error="declined", at=datetime(2023, 1, 1)
+        ),
         payment("3", charge("5", paid_on="soon"), payment_gateway_error="", total_net_payment=money("-4")),
         payment("4", at=datetime(2023, 12, 30)),
     ]
     ada, visa = "ada@example.org", ("VISA", "CARDWAY")
     assert example(payment_docs=documents)("payments_report") == [
-        *[("id-1", ada, "March 05 2023", "10.00", "1.50", "0.55", None, "1.00", *visa, "c1", "Yes", None)] * 2,
+        *[
+            ("id-1", ada, "March 05 2023", "10.00", "1.50", "0.55", None, "1.00", *visa, "c1", "Yes", None)
+        ] * 2,
         ("id-2", ada, *[None] * 9, "No", "declined"),
         ("id-3", ada, None, "10.00", None, "0.00", "-4.00", None, *visa, None, "No", None),
     ]
@@ -36,13 +44,21 @@ def test_payments_report(example):
 
 def test_order_payment_reconcile(example):
     def paid(payment_id: str, number: str | None, total: str | None = "10", **fields):
-        return payment(payment_id, charge("1"), sales_order_id=number and f"id-{number}", total=money(total), **fields)
+        return payment(
+            payment_id, charge("1"), sales_order_id=number and f"id-{number}", total=money(total), **fields
+        )
 
     orders = [*map(order, "abcd"), order("e", grand_total=money("0")), order("f", grand_total=None)]
     documents = [
         *(paid("a1", "a", "4"), paid("a2", "a", "6"), paid("a2", "a", "6")),
         *(paid("b1", "b"), paid("b1", "b", voided=True, at=minutes(1)), payment("b")),
-        *(paid("c1", "c", None), paid("d1", "d", "10.01"), paid("x1", "x"), paid("n1", None), paid("n2", None)),
+        *(
+            paid("c1", "c", None),
+            paid("d1", "d", "10.01"),
+            paid("x1", "x"),
+            paid("n1", None),
+            paid("n2", None),
+        ),
     ]
     assert example(order_docs=orders, payment_docs=documents)("order_payment_reconcile") == [
         ("id-a", "a", "10.00", 2, "10.00", "matched"),
@@ -60,7 +76,9 @@ def test_payment_balance_reconcile(example):
     def card(charge_id: str | None, *amounts: str | None, **fields):
         return charge(*amounts, external_transaction_id=charge_id, **fields)
 
-    charges = [card("a", "4", "0.10"), card("a", "6", "0.20"), card("b", "10"), card("c", "10"), card("d", None)]
+    charges = [
+        card("a", "4", "0.10"), card("a", "6", "0.20"), card("b", "10"), card("c", "10"), card("d", None)
+    ]
     documents = [payment("1", *charges, card("e", "10", provider="PAYLOOM"), card(None, "10"), voided=True)]
     statement = [
         *[txn("1", 1000, 30, source="a")] * 2,

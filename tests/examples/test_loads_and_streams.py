@@ -12,7 +12,9 @@ SPRING, SUMMER = datetime(2024, 4, 1), datetime(2024, 7, 1)
 
 
 def test_payment_pages_load(example):
-    split = payment("1", charge("4", "0.10", "x"), charge("6", "0.25"), voided=False, modified_on="2024-01-01T01:00+02")
+    split = payment(
+        "1", charge("4", "0.10", "x"), charge("6", "0.25"), voided=False, modified_on="2024-01-01T01:00+02"
+    )
     odd = {"payment_id": "p-2", "voided": "true", "modified_on": "never", "total": money("1,5")}
     pages = [
         page(1, split, odd, feed="payments"),
@@ -66,7 +68,9 @@ def test_pulls_merge_refresh(example):
     pages = [
         page(1, order("tied", line("Cap"), at=SPRING), order("left", line(PLAN), at=datetime(2025, 1, 1))),
         page(3, payment("1", at=SUMMER, total=money("3")), feed="payments"),
-        page(2, payment("1", late_evening, at=SUMMER, total=money("-12.5")), feed="payments", next_url="lost"),
+        page(
+            2, payment("1", late_evening, at=SUMMER, total=money("-12.5")), feed="payments", next_url="lost"
+        ),
         page(4, payment("2", at=SUMMER, payment_id=None), payment("3", modified_on=None), feed="payments"),
     ]
     fee = {"id": "t", "created": 1_711_929_600, "amount": -5, "fee": 0, "txn_type": "fee"}
@@ -90,7 +94,12 @@ def test_pulls_merge_refresh(example):
 def test_schedule_feed_stream(example):
     answers = form(("A", "1"), ("B", "2"))
     versions = [*map(appointment, "12"), *(appointment(n, forms=answers, type_name="Kids!") for n in "34")]
-    events = [*(("scheduled", booking) for booking in "1234"), ("changed", "1"), ("canceled", "2"), ("canceled", "4")]
+    events = [
+        *(("scheduled", booking) for booking in "1234"),
+        ("changed", "1"),
+        ("canceled", "2"),
+        ("canceled", "4"),
+    ]
     run = example(appointments=versions, schedule_hooks=hooks(*events, ("scheduled", "unknown"))[::-1])
     assert run("schedule_feed_stream") == [
         ("ledger", 7, "4", 2023, "All Transactions", "Ada Marsh", ADA, None),
@@ -102,7 +111,9 @@ def test_schedule_feed_stream(example):
 
 def test_schedule_activity_stream(example):
     events = hooks(("changed", "1"), ("changed", "1"), ("Changed", "1"))
-    events += [*hooks(("changed", "2"), ("changed", "2"), first_id=59), {"delivery_id": 0, "received_at": NOON}]
+    events += [
+        *hooks(("changed", "2"), ("changed", "2"), first_id=59), {"delivery_id": 0, "received_at": NOON}
+    ]
     assert example(schedule_hooks=events)("schedule_activity_stream") == [
         (NOON, "changed", 3, 2),
         (NOON, "other", 1, 1),

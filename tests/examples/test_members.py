@@ -78,7 +78,13 @@ def test_renewal_claim_audit(history):
 
 
 def test_customer_address_history(example):
-    stays = [("1", 0, "Quay", None), ("2", 1, "Quay", None), ("3", 1, "Quay", ""), ("4", 2, "", None), ("5", 3, "Quay", None)]
+    stays = [
+        ("1", 0, "Quay", None),
+        ("2", 1, "Quay", None),
+        ("3", 1, "Quay", ""),
+        ("4", 2, "", None),
+        ("5", 3, "Quay", None),
+    ]
     orders = [
         order(number, at=minutes(at), billing_address={"address1": street, "address2": flat})
         for number, at, street, flat in stays

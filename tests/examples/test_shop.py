@@ -78,14 +78,16 @@ def test_moorings_without_membership(example):
 
 def test_mailing_list(example):
     def partner(number: str, email: str, name: str | None):
-        return order(number, line(PLAN, (PARTNER_EMAIL, email), ("Secondary Member Name", name)), customer_email=None)
+        return order(
+            number, line(PLAN, (PARTNER_EMAIL, email), ("Secondary Member Name", name)), customer_email=None
+        )
 
     orders = [
         *[order("10", line(PLAN), customer_email=" ADA@example.org ")] * 2,
         order("9", line(PLAN)),
         partner("99", ADA, "As partner"),
         *(partner("5", "bo@example.org", name) for name in (None, "bo", "Zed")),
-        *(partner("6", email, "Bad") for email in ("a b@example.org", "a@@example.org", "@example.org", "a.b@c")),
+        *(partner("6", email, "Bad") for email in ("a b@x.example", "a@@x.example", "@x.example", "a.b@c")),
     ]
     assert example(order_docs=orders)("mailing_list") == [
         (ADA, "primary", "Ada Marsh", "9", 3),
@@ -94,9 +96,13 @@ def test_mailing_list(example):
 
 
 def test_form_answers_long(example):
-    first = line("Cap", ("Q", " a "), (None, None), variant_options=[{"option_name": "Color", "value": "Red"}])
+    first = line(
+        "Cap", ("Q", " a "), (None, None), variant_options=[{"option_name": "Color", "value": "Red"}]
+    )
     current = order("1", first, line("Bare", customizations=None), line(None, ("Q", "")), at=minutes(1))
-    assert example(order_docs=[order("1", line("Old", ("Q", "old"))), current, current])("form_answers_long") == [
+    assert example(
+        order_docs=[order("1", line("Old", ("Q", "old"))), current, current]
+    )("form_answers_long") == [
         ("id-1", 1, "answer", 1, "Cap", "Q", " a ", None),
         ("id-1", 1, "answer", 2, "Cap", None, None, None),
         ("id-1", 1, "option", 1, "Cap", "Color", "Red", None),
@@ -174,7 +180,8 @@ def test_year_end_gap_orders(example):
 
 def test_product_rule_coverage(example):
     products = [PLAN, PLAN, "MOORINGS and membership", "Mooring Services", "Shoreline", "Shoreline ", None]
-    lines = [flat_line(str(n), name, quantity=n or None, unit_price_paid=Decimal(2)) for n, name in enumerate(products)]
+    price = {"unit_price_paid": Decimal(2)}
+    lines = [flat_line(str(n), name, quantity=n or None, **price) for n, name in enumerate(products)]
     assert example(order_lines=lines)("product_rule_coverage") == [
         (PLAN, 2, "2.00", True, False, False, True, True, False, False),
         ("MOORINGS and membership", 1, "4.00", False, False, False, False, True, True, False),
@@ -188,9 +195,18 @@ def test_product_rule_coverage(example):
 def test_order_stores_reconcile(example):
     orders = [order(number, line("Cap", id=number)) for number in "abcde"]
     orders.append(order("e", line("Cap", id="e"), line("Gift", id=None, quantity=None), at=minutes(1)))
-    flat = [("b", "other", 10, 0), ("c", "c", 11, 0), ("d", "d", 10, -1), ("e", "e", 10, 2), ("f", "f", 10, 0)]
+    flat = [
+        ("b", "other", 10, 0), ("c", "c", 11, 0), ("d", "d", 10, -1), ("e", "e", 10, 2), ("f", "f", 10, 0)
+    ]
     lines = [
-        flat_line(line_id, "Cap", order_number=number, quantity=1, unit_price_paid=Decimal(price), modified_on=minutes(at))
+        flat_line(
+            line_id,
+            "Cap",
+            order_number=number,
+            quantity=1,
+            unit_price_paid=Decimal(price),
+            modified_on=minutes(at),
+        )
         for number, line_id, price, at in flat
     ]
     assert example(order_docs=orders, order_lines=lines)("order_stores_reconcile") == [

@@ -116,7 +116,9 @@ def order(number: str, *lines: Record, at: datetime = NOON, **fields: Any) -> Re
     }
 
 
-def flat_line(line_id: str, product: str | None, *answers: tuple[str | None, str | None], **fields: Any) -> Record:
+def flat_line(
+    line_id: str, product: str | None, *answers: tuple[str | None, str | None], **fields: Any
+) -> Record:
     form = json.dumps([{"label": label, "value": value} for label, value in answers])
     given = {"id": line_id, "product_name": product, "customizations": form}
     return {"order_number": "1", "created_on": NOON, "modified_on": NOON, **given, **fields}
@@ -141,7 +143,9 @@ def payment(number: str, *charges: Record, at: datetime = NOON, **fields: Any) -
     }
 
 
-def page(page_id: int, *documents: Record, feed: str = "orders", next_url: str | None = None, **fields: Any) -> Record:
+def page(
+    page_id: int, *documents: Record, feed: str = "orders", next_url: str | None = None, **fields: Any
+) -> Record:
     links = {"hasNextPage": next_url is not None, "nextPageUrl": next_url}
     body = json.dumps({FEEDS[feed].list_key: on_wire(list(documents)), "pagination": links})
     return {"page_id": page_id, "feed": feed, "http_status": 200, "body": body, **fields}

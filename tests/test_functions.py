@@ -99,7 +99,9 @@ def test_a_time_is_read_as_written_or_in_utc(spark):
 
 
 def test_times_may_lack_separators_and_have_a_decimal_comma(spark):
-    texts = ["20240401T101500Z", "20240401T1215+02", "2024-04-01T10:15:00,5Z", "20240401T101500,5", "20240401"]
+    texts = [
+        "20240401T101500Z", "20240401T1215+02", "2024-04-01T10:15:00,5Z", "20240401T101500,5", "20240401"
+    ]
     assert apply(spark, times.utc_time, [*texts, "2024-04-01T10Z"]) == [
         *[datetime(2024, 4, 1, 10, 15)] * 2,
         *[datetime(2024, 4, 1, 10, 15, 0, 500_000)] * 2,

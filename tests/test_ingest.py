@@ -153,10 +153,14 @@ def test_page_files_load_as_whole_documents_and_bad_pages_are_set_aside(spark, t
     assert reasons == [("invalid_json",), ("no_document_list",), ("request_failed",)]
 
 
-@pytest.mark.parametrize(("feed", "document"), [(ORDERS, order), (PAYMENTS, payment)], ids=["orders", "payments"])
+@pytest.mark.parametrize(
+    ("feed", "document"), [(ORDERS, order), (PAYMENTS, payment)], ids=["orders", "payments"]
+)
 def test_pulls_may_repeat_their_file_names(spark, tmp_path, feed, document):
     added = []
-    for pull, number in [("monday", "1"), ("tuesday", "2"), ("tuesday", "2"), ("tuesday", "3"), ("friday", "3")]:
+    for pull, number in [
+        ("monday", "1"), ("tuesday", "2"), ("tuesday", "2"), ("tuesday", "3"), ("friday", "3")
+    ]:
         (tmp_path / pull).mkdir(exist_ok=True)
         (tmp_path / pull / "1.json").write_text(page(0, document(number), feed=feed.name)["body"])
         pages = read_page_files(spark, str(tmp_path / pull), feed)
@@ -200,7 +204,9 @@ def test_a_later_pull_changes_its_orders_and_keeps_the_rest(spark, tmp_path):
 
 def test_a_small_pull_writes_only_its_own_orders(spark, tmp_path):
     orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
-    orders.merge(table(spark, "api_pages", []), table(spark, "order_docs", [order(str(n)) for n in range(50)]))
+    orders.merge(
+        table(spark, "api_pages", []), table(spark, "order_docs", [order(str(n)) for n in range(50)])
+    )
     before = set(tmp_path.rglob("*.parquet"))
     orders.merge(table(spark, "api_pages", [page(1, order("7", at=minutes(1)), order("8"))]))
     (written,) = set(tmp_path.rglob("*.parquet")) ^ before

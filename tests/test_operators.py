@@ -67,7 +67,9 @@ def test_lookup_refuses_joins_that_salting_would_get_wrong(spark):
 
 def test_a_tiled_join_equals_a_plain_one(spark, either_way, dice):
     left, right = (
-        frame(spark, f"key string, {name} int", [(dice.choice(KEYS), n % 70) for n in range(100)]) for name in "ab"
+        frame(
+            spark, f"key string, {name} int", [(dice.choice(KEYS), n % 70) for n in range(100)]
+        ) for name in "ab"
     )
     assert tuples(tiled_join(left, right, ["key"])) == tuples(left.join(right, "key"))
 
@@ -220,7 +222,9 @@ def edits(a: str, b: str) -> int:
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_similar_pairs_misses_nothing_among_short_and_long_texts(spark, either_way, dice, monkeypatch, max_edits):
+def test_similar_pairs_misses_nothing_among_short_and_long_texts(
+    spark, either_way, dice, monkeypatch, max_edits
+):
     monkeypatch.setattr("slipway.operators.similarity.SHORT_TEXT", 6)
     texts = sorted({"".join(dice.choices("a🙂", k=dice.randint(0, 11))) for _ in range(200)})
     rows = frame(spark, "key int, a string", [(1, text) for text in texts] + [(2, "aa")])
@@ -232,7 +236,9 @@ def test_similar_pairs_misses_nothing_among_short_and_long_texts(spark, either_w
 def test_thousands_of_names_with_one_surname_do_not_meet_each_other(spark, dice):
     def names(column: str):
         firsts = {"".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(4_000)}
-        return frame(spark, f"code string, {column} string", [("1", f"{first} marshfield") for first in firsts])
+        return frame(
+            spark, f"code string, {column} string", [("1", f"{first} marshfield") for first in firsts]
+        )
 
     met = candidate_pairs(names("a"), names("b"), ["code"], "a", "b", 2).groupBy("_signature").count()
     pairs, most_on_one_key, keys = met.agg(F.sum("count"), F.max("count"), F.count("*")).first()

@@ -141,9 +141,13 @@ def test_member_lists_replace_their_own_worksheets_only(spark, tmp_path):
 
 def test_a_new_export_of_a_workbook_leaves_no_emptied_worksheet_and_takes_headings(spark, tmp_path):
     versions = [appointment(name, type_name=name, forms=form(("Size", "M"))) for name in ("Kids", "Racing")]
-    events, out = [("scheduled", "Kids"), ("scheduled", "Racing"), ("canceled", "Kids")], str(tmp_path / "out")
+    events, out = [
+        ("scheduled", "Kids"), ("scheduled", "Racing"), ("canceled", "Kids")
+    ], str(tmp_path / "out")
     for count in (2, 3):
-        folder = write_tables(tmp_path / str(count), appointments=versions, schedule_hooks=hooks(*events[:count]))
+        folder = write_tables(
+            tmp_path / str(count), appointments=versions, schedule_hooks=hooks(*events[:count])
+        )
         workbooks.export_workbooks(spark, ["lessons"], folder, out, [], 2023, {"Order Id": "Booking"})
     assert len(list(tmp_path.glob("out/**/part-*.txt"))) == 1
     assert tuples(workbooks.read_workbooks(spark, ["lessons"], out), "worksheet", "headings") == [

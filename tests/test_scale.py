@@ -102,7 +102,7 @@ def test_hot_keys_share_the_tasks_by_their_size(skewed):
 def test_a_tiled_join_spreads_a_key_that_is_frequent_on_both_sides(skewed):
     skewed.sparkSession.conf.set(HOT_KEY_SETTING, "20")
     left, right = (
-        skewed.sparkSession.range(size).select((F.col("id") * 0).alias("key"), F.col("id").alias(name))
+        skewed.sparkSession.range(size).select((F.col("id") < 0).alias("key"), F.col("id").alias(name))
         for name, size in (("a", 400), ("b", ROWS // 400))
     )
     assert largest_task_share(left.join(right, "key"), "a") == 1

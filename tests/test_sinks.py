@@ -49,7 +49,9 @@ def test_appending_nothing_adds_no_folder_and_new_serials_open_no_old_commit(spa
         table.append_new(spark.range(start, start + 10), "id")
     assert sorted(path.name for path in tmp_path.iterdir()) == ["commit=0", "commit=1", "commit=2"]
     assert table.not_stored(spark.range(30, 40), "id").inputFiles() == []
-    assert {Path(file).parent.name for file in table.not_stored(spark.range(25, 40), "id").inputFiles()} == {"commit=2"}
+    assert {
+        Path(file).parent.name for file in table.not_stored(spark.range(25, 40), "id").inputFiles()
+    } == {"commit=2"}
 
 
 @pytest.mark.parametrize(("kind", "write"), [(AppendTable, "append"), (SnapshotTable, "replace")])
@@ -90,7 +92,9 @@ def test_a_commit_of_an_earlier_run_is_set_aside_and_not_removed(spark, tmp_path
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, bucket_rows):
     monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", bucket_rows)
     table, expected, dice = KeyedTable(spark, str(tmp_path), ["key"]), {}, random.Random(5)
-    for step, (writes, deletes) in enumerate([(0, 1), (3, 3), (20, 3), (3, 3), (0, 1), (0, 0), (3, 3), (0, 21), (9, 1)]):
+    for step, (writes, deletes) in enumerate(
+        [(0, 1), (3, 3), (20, 3), (3, 3), (0, 1), (0, 0), (3, 3), (0, 21), (9, 1)]
+    ):
         written = dict.fromkeys(dice.sample([None, *range(20)], writes), str(step))
         deleted = dice.sample([None, *range(20)], deletes)
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
