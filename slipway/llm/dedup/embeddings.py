@@ -54,13 +54,14 @@ def embedding_groups(
     )
 
     codes = BinaryCodes.for_corpus(distinct_count, threshold, miss_rate, seed)
-    labels, found = _compare(distinct, codes, tile_size)
+    labels, found = _compare(distinct, distinct_count * codes.bands, codes, tile_size)
     labelled = distinct.select("id", "first_id", "copies", *_DIGEST).join(labels, "id")
     cliques = materialize(
         labelled.groupBy("label").agg(F.sum("copies").alias("mates"), F.min("first_id").alias("root"))
     )
     members = materialize(labelled.join(cliques, "label"))
-    components = star_components(members.select("first_id", "root").union(found.select("first_id", "root")))
+    links = members.select("first_id", "root").union(found.select("first_id", "root"))
+    components = star_components(links, distinct_count)
     outcomes = materialize(
         members.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(components.toDF("first_id", "component"), "first_id", "left")
@@ -85,19 +86,20 @@ def embedding_groups(
     )
 
 
-def _compare(distinct: DataFrame, codes: BinaryCodes, tile_size: int) -> tuple[DataFrame, DataFrame]:
+def _compare(
+    distinct: DataFrame, member_count: int, codes: BinaryCodes, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
     """Each vector's clique as its `label`, and per tile its `links` to other cliques and its `root`."""
     coded = materialize(_encode(distinct, codes))
-    banded = coded.select("id", "dimension", "code", "factors", F.posexplode("keys").alias("band", "key"))
-    bucket = F.xxhash64("dimension", "band", "key")
-    members = banded.withColumns({"bucket": bucket, "weight": F.lit(1), "label": F.col("id")}).drop("key")
     labels = coded.select("id", F.col("id").alias("label"))
-
-    buckets, crowding = materialize_measured(tiles.open_buckets(members, tile_size), tiles.crowded_tiles())
+    members = _members(coded.withColumn("label", F.col("id")))
+    buckets, crowding = tiles.open_buckets(members, member_count, tile_size)
     if crowding:
-        labels = materialize(_cliques(distinct, members, buckets, codes.threshold))
-        members = members.drop("label").join(labels, "id")
-        buckets = materialize(tiles.open_buckets(members, tile_size))
+        crowds = members.join(buckets.where(tiles.is_crowded()), "bucket")
+        choices = tiles.central_leaders(crowds, member_count)
+        labels = materialize(_cliques(distinct, choices, codes.threshold))
+        members = _members(coded.join(labels, "id"))
+        buckets, _ = tiles.open_buckets(members, member_count, tile_size)
 
     place = ("tile", "band", "is_right", "label", "id")
     suspects = tiles.map_tiles(tiles.deal_tiles(members, buckets), partial(_screen, codes, place), *place)
@@ -106,6 +108,13 @@ def _compare(distinct: DataFrame, codes: BinaryCodes, tile_size: int) -> tuple[D
     return labels, materialize(found)
 
 
+def _members(labelled: DataFrame) -> DataFrame:
+    """Each coded vector once per band, in that band's bucket."""
+    banded = labelled.select("*", F.posexplode("keys").alias("band", "key"))
+    bucket = F.xxhash64("dimension", "band", "key")
+    return banded.withColumns({"bucket": bucket, "weight": F.lit(1)}).drop("keys", "key")
+
+
 def _encode(distinct: DataFrame, codes: BinaryCodes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +135,8 @@ def _encode(distinct: DataFrame, codes: BinaryCodes) -> DataFrame:
     return distinct.select("id", "dimension", "embedding").mapInArrow(encode, schema)
 
 
-def _cliques(distinct: DataFrame, members: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
-    """Label the vectors around the leader of a crowded bucket with that leader, and all others with themselves.
+def _cliques(distinct: DataFrame, choices: DataFrame, threshold: float) -> DataFrame:
+    """Label the vectors close to one of their leaders with that leader, and all others with themselves.
 
     Vectors within half the threshold's angle of one point are all linked with each other. So a huge group
     of near copies is counted after one cosine per member.
@@ -138,15 +147,14 @@ def _cliques(distinct: DataFrame, members: DataFrame, buckets: DataFrame, thresh
             for alike in whole_groups([batch.sort_by("dimension")], "dimension"):
                 own, leading = (unit_vectors(matrix(alike[name])) for name in ("embedding", "leading"))
                 is_near = (own * leading).sum(axis=1) >= math.sqrt((1 + threshold) / 2) + _ROUNDING
-                yield alike.select(["id", "leader"]).filter(is_near)
+                yield alike.select(["id", "rank"]).filter(is_near)
 
-    followers = members.join(buckets.where(tiles.is_crowded()), "bucket").select("id", "leader").distinct()
     chosen = (
-        followers.join(distinct.select("id", "dimension", "embedding"), "id")
+        choices.join(distinct.select("id", "dimension", "embedding"), "id")
         .join(distinct.select("id", "embedding").toDF("leader", "leading"), "leader")
-        .mapInArrow(measure, "id long, leader long")
+        .mapInArrow(measure, choices.select("id", "rank").schema)
         .groupBy("id")
-        .agg(F.min_by("leader", tiles.leader_draw("leader")).alias("leader"))
+        .agg(F.max("rank")["id"].alias("leader"))
     )
     return distinct.join(chosen, "id", "left").select("id", F.coalesce("leader", "id").alias("label"))
 
@@ -156,8 +164,9 @@ def _doubtful_pairs(codes: BinaryCodes, tile: pa.RecordBatch) -> tuple[np.ndarra
     left, right, is_due = tiles.facing(tile)
     code, factors = text_bytes(tile["code"])[0].reshape(len(tile), -1), matrix(tile["factors"])
     band, dimension = tile["band"][0].as_py(), tile["dimension"][0].as_py()
-    restored = [codes.restore(code[side], factors[side], dimension, n) for n, side in enumerate((left, right))]
-    highest = restored[0] @ restored[1].T + codes.margins(factors[left], factors[right], dimension)
+    by_first_codes = codes.restore(code[left], factors[left], dimension, 0)
+    by_second_codes = codes.restore(code[right], factors[right], dimension, 1)
+    highest = by_first_codes @ by_second_codes.T + codes.margins(factors[left], factors[right], dimension)
     in_left, in_right = np.nonzero(is_due & (highest >= codes.threshold))
     firsts, seconds = left[in_left], right[in_right]
     for keys in codes.band_keys(code).T[:band] if len(firsts) else []:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from slipway.llm.support.arrays import (
     reduce_lists,
     text_bytes,
 )
+from slipway.llm.support.sizing import compact, join_side
 from slipway.llm.support.stars import local_roots, star_components
 from slipway.llm.support.words import scramble
 from slipway.operators.prefilter import prefilter
@@ -38,6 +38,8 @@ TILE_SIZE = 512
 # A document takes one more place in a tile for each so many shingles, which bounds a tile's bytes too.
 _SHINGLES_PER_PLACE = 2_000
 _FOLLOWERS_PER_TILE = 16
+# The shingles of so much text stay in the processor's cache while all hash functions pass over them.
+_TEXT_BYTES = 1 << 19
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -68,12 +70,12 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, method: MinHash, tile_size: int) -> DataFrame:
     signed = materialize(_sign(docs, method))
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    distinct_sets = materialize(
+    distinct_sets, set_count = materialize_measured(
         signed.where(can_link)
         .groupBy(*_DIGEST, "n_shingles")
         .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"))
     )
-    components = _link(docs, distinct_sets, method, tile_size)
+    components = _link(docs, distinct_sets, set_count, method, tile_size)
     labels = materialize(_labelled(distinct_sets.select(*_DIGEST, "id"), components).drop("id"))
     release(distinct_sets)
     return (
@@ -84,35 +86,36 @@ def _groups(docs: DataFrame, method: MinHash, tile_size: int) -> DataFrame:
     )
 
 
-def _link(docs: DataFrame, distinct_sets: DataFrame, method: MinHash, tile_size: int) -> DataFrame:
+def _link(
+    docs: DataFrame, distinct_sets: DataFrame, set_count: int, method: MinHash, tile_size: int
+) -> DataFrame:
     """The components of all pairs that share a bucket and are alike.
 
-    A crowded bucket is mostly one group of near copies, which comparing its members with one leader
-    settles in linear time. That is repeated for as long as it halves the work left. Tiles then compare
-    whatever is still apart, so nothing hangs on the choice of leaders.
+    A bucket is mostly one group of near copies, which comparing each member with one leader settles in
+    linear time. For what is left of crowded buckets, that is repeated for as long as it halves the work.
+    Tiles then compare whatever is still apart, so nothing hangs on the choice of leaders.
     """
     components = no_rows(docs.sparkSession, StructType.fromDDL("node long, component long"))
-    members, member_count = _shared_buckets(distinct_sets)
+    members, member_count = _shared_buckets(distinct_sets, set_count * method.bands)
     if not member_count:
         return components
-    candidates = _candidates(docs, distinct_sets, members, method)
+    candidates, candidate_count = _candidates(docs, members, member_count, method)
     signatures, sets = candidates.select("id", "signature"), candidates.select("id", "shingles")
 
     def with_links(suspects: DataFrame) -> DataFrame:
         links = tiles.map_tiles(suspects.join(sets, "id"), partial(_confirm, method), "node", "component")
-        return star_components(components.union(links))
-
-    work_before = math.inf
-    for attempt in count():
-        labelled = _labelled(members, components)
-        buckets, work = materialize_measured(
-            tiles.open_buckets(labelled, tile_size, attempt), tiles.crowded_tiles()
-        )
+        return join_side(star_components(components.union(links), candidate_count), candidate_count)
+
+    followers, work_before = members, math.inf
+    while True:
+        choices = tiles.central_leaders(followers, member_count)
+        components = with_links(_leaders_and_followers(choices, signatures, method))
+        labelled = _labelled(members.drop("size"), components)
+        buckets, work = tiles.open_buckets(labelled, member_count, tile_size)
         if not 0 < work <= work_before / 2:
             break
-        components = with_links(_leaders_and_followers(members, buckets, signatures, method))
-        work_before = work
-        release(buckets)
+        crowds = labelled.join(buckets.where(tiles.is_crowded()), "bucket")
+        followers, work_before = crowds.where(F.col("label") != F.col("main_label")), work
 
     dealt = tiles.deal_tiles(labelled, buckets).join(signatures, "id")
     components = with_links(tiles.map_tiles(dealt, partial(_screen, method), "tile", "id"))
@@ -124,7 +127,7 @@ def _sign(docs: DataFrame, method: MinHash) -> DataFrame:
     """Each row's set size, a 128-bit digest of the set, and its signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, 1 << 19):
+        for batch in by_bytes(batches, _TEXT_BYTES):
             shingles, bounds = method.shingle_sets(batch["text"])
             yield pa.record_batch(
                 {
@@ -148,32 +151,33 @@ def _signature_column(method: MinHash, shingles: np.ndarray, bounds: np.ndarray)
     return list_column(method.signatures(shingles, bounds).ravel(), np.arange(len(bounds)) * method.bands)
 
 
-def _shared_buckets(distinct_sets: DataFrame) -> tuple[DataFrame, int]:
-    """The members of all buckets that have more than one, and their number."""
+def _shared_buckets(distinct_sets: DataFrame, band_count: int) -> tuple[DataFrame, int]:
+    """The members of all buckets that have more than one, with its `size`; and their number."""
     weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    banded = distinct_sets.select("id", weight.alias("weight"), F.posexplode("signature").alias("band", "key"))
-    members = banded.select(F.xxhash64("band", "key").alias("bucket"), "band", "id", "weight")
-    shared, shared_count = materialize_measured(members.groupBy("bucket").count().where(F.col("count") > 1))
+    banded = distinct_sets.select("*", F.posexplode("signature").alias("band", "key"))
+    members = banded.select(F.xxhash64("band", "key").alias("bucket"), "band", "id", weight.alias("weight"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared, shared_count = materialize_measured(compact(sizes.where(F.col("size") > 1), band_count))
     thinned = prefilter(members, shared, ["bucket"], shared_count)
-    return materialize_measured(thinned.join(shared, "bucket", "left_semi"))
+    return materialize_measured(thinned.join(join_side(shared, shared_count), "bucket"))
 
 
-def _candidates(docs: DataFrame, distinct_sets: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """The signatures and full sets of the members. The sets of all other documents are never stored."""
+def _candidates(
+    docs: DataFrame, members: DataFrame, member_count: int, method: MinHash
+) -> tuple[DataFrame, int]:
+    """The members' signatures and full sets, and their number. No other document's set is ever stored."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            sets = binary_column(*method.shingle_sets(batch["text"]))
-            yield pa.record_batch({"id": batch["id"], "signature": batch["signature"], "shingles": sets})
+        for batch in by_bytes(batches, _TEXT_BYTES):
+            sets = method.shingle_sets(batch["text"])
+            columns = [batch["id"], _signature_column(method, *sets), binary_column(*sets)]
+            yield pa.record_batch(columns, ["id", "signature", "shingles"])
 
-    wanted, wanted_count = materialize_measured(
-        distinct_sets.select("id", "signature").join(members, "id", "left_semi")
-    )
+    wanted, wanted_count = materialize_measured(compact(members.select("id").distinct(), member_count))
     texts = prefilter(docs.select(rows.doc_id().alias("id"), rows.text()), wanted, ["id"], wanted_count)
-    joined = texts.distinct().join(wanted, "id")
-    candidates = materialize(joined.mapInArrow(shingle, "id long, signature array<long>, shingles binary"))
-    release(wanted)
-    return candidates
+    distinct = texts.join(join_side(wanted, wanted_count), "id", "left_semi").distinct()
+    schema = "id long, signature array<long>, shingles binary"
+    return materialize_measured(distinct.mapInArrow(shingle, schema))
 
 
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -181,19 +185,18 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "id"))
 
 
-def _leaders_and_followers(
-    members: DataFrame, buckets: DataFrame, signatures: DataFrame, method: MinHash
-) -> DataFrame:
-    """Tiles of a crowded bucket's leader and a few of the members whose signatures are close to its own."""
-    followers = members.join(buckets.where(tiles.is_crowded()), "bucket").select("leader", "id").distinct()
+def _leaders_and_followers(choices: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
+    """Tiles of a leader and a few followers. Each follows the highest leader whose signature is close."""
     differing = F.zip_with("signature", "leading", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
     distance = F.aggregate(differing, F.lit(0), lambda so_far, bits: so_far + bits)
     stretch = F.call_function("div", F.monotonically_increasing_id(), F.lit(_FOLLOWERS_PER_TILE))
     return (
-        followers.where(F.col("id") != F.col("leader"))
+        choices.where(F.col("id") != F.col("leader"))
         .join(signatures.toDF("leader", "leading"), "leader")
         .join(signatures, "id")
         .where(distance <= method.most_differing_bits)
+        .groupBy("id")
+        .agg(F.max("rank")["id"].alias("leader"))
         .sortWithinPartitions("leader", "id")
         .withColumn("tile", F.xxhash64("leader", stretch))
         .select("tile", F.explode(F.array("leader", "id")).alias("id"))

@@ -65,7 +65,8 @@ class MinHash:
         """For all pairs of some full sets, whether they reach the threshold, decided in whole numbers."""
         sizes, shared = np.diff(bounds), _intersections(shingles, bounds)
         least = Fraction(self.threshold).limit_denominator(10_000)
-        return shared * least.denominator >= (sizes[:, None] + sizes - shared) * least.numerator
+        unions = np.maximum(sizes[:, None] + sizes - shared, 1)
+        return shared * least.denominator >= unions * least.numerator
 
     @property
     def _bits(self) -> int:

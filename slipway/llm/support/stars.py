@@ -13,22 +13,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.sinks.scratch import materialize, materialize_measured, release
+from slipway.llm.support.sizing import compact, join_side
+from slipway.sinks.scratch import materialize_measured, release
 
 
-def star_components(links: DataFrame) -> DataFrame:
+def star_components(links: DataFrame, about_links: int | None = None) -> DataFrame:
     """`node` and `component`, the smallest node that it reaches, for all nodes but those smallest.
 
     `links` has two columns of ids, never null. The result is itself such a table, so more links can
-    be added to it later.
+    be added to it later. A rough number of links, if known, sizes the first step.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = materialize(ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low").distinct())
+    edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    edges, count = materialize_measured(edges if about_links is None else compact(edges, about_links))
     for step in cycle((_large_star, _small_star)):
-        lowest, unsettled = materialize_measured(_lowest_neighbours(edges), F.count_if(F.col("degree") > 1))
+        lowest, unsettled = materialize_measured(
+            compact(_lowest_neighbours(edges), count), F.count_if(F.col("degree") > 1)
+        )
         if not unsettled:
             break
-        edges, previous = materialize(step(edges, lowest.drop("degree")).distinct()), edges
+        moved, previous = step(edges, join_side(lowest.drop("degree"), count)), edges
+        edges, count = materialize_measured(compact(moved.distinct(), count))
         release(previous, lowest)
     release(lowest)
     return edges.toDF("node", "component")

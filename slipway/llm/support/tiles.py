@@ -4,6 +4,9 @@ Members are rows of `bucket`, `id`, `weight` and `label`. Those with the same la
 together and needn't be compared. A bucket that is too heavy for one tile is cut into parts, and a tile
 holds two of them. The bucket's heaviest label gets parts of its own that never meet each other, so a
 huge group of copies costs only its size times the number of outsiders.
+
+Facts about buckets are aggregates that are stored before they are joined to the members. Spark can then
+split that join at a very large bucket.
 """
 
 from __future__ import annotations
@@ -12,43 +15,54 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipway.llm.support.arrays import whole_groups
+from slipway.llm.support.sizing import compact, join_side
+from slipway.sinks.scratch import materialize, materialize_measured
 
 _OUTPUT_ROWS = 10_000
 
 
-def open_buckets(members: DataFrame, tile_size: int, seed: int = 0) -> DataFrame:
-    """The buckets that hold more than one label, and how to cut them.
+def open_buckets(members: DataFrame, most_members: int, tile_size: int) -> tuple[DataFrame, float]:
+    """The buckets that hold more than one label, and about how many tiles the crowded ones need.
 
-    Columns: `bucket`, its heaviest `main_label`, the `main_parts` for that label (0 if the bucket fits
-    a tile), the `other_parts`, and a random member as `leader`. Buckets that share most of their
-    members tend to get the same leader.
+    Columns: `bucket`, its total weight as `size`, its heaviest `main_label`, the `main_parts` for that
+    label (0 if the bucket fits a tile), and the `other_parts`.
     """
-    drawn = F.struct(leader_draw("id", seed).alias("draw"), "id")
-    labels = members.groupBy("bucket", "label").agg(
-        F.sum("weight").alias("weight"), F.min(drawn).alias("drawn")
-    )
+    labels = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     buckets = labels.groupBy("bucket").agg(
-        F.sum("weight").alias("total"),
-        F.max(F.struct("weight", "label")).alias("main"),
-        F.min("drawn")["id"].alias("leader"),
+        F.sum("weight").alias("size"), F.max(F.struct("weight", "label")).alias("main")
     )
-    total, main = F.col("total"), F.col("main.weight")
-    return buckets.where(total > main).select(
+    size, main = F.col("size"), F.col("main.weight")
+    cut = buckets.where(size > main).select(
         "bucket",
-        "leader",
+        "size",
         F.col("main.label").alias("main_label"),
-        F.when(total > tile_size, F.ceil(main / tile_size)).otherwise(0).alias("main_parts"),
-        F.ceil((total - main) / tile_size).alias("other_parts"),
+        F.when(size > tile_size, F.ceil(main / tile_size)).otherwise(0).alias("main_parts"),
+        F.ceil((size - main) / tile_size).alias("other_parts"),
     )
+    tiles = F.col("other_parts") * (F.col("other_parts") / 2 + F.col("main_parts"))
+    stored, (count, crowding) = materialize_measured(
+        compact(cut, most_members), F.struct(F.count("*"), F.sum(F.when(is_crowded(), tiles)))
+    )
+    return join_side(stored, count), crowding or 0.0
 
 
-def leader_draw(member: str, seed: int = 0) -> Column:
-    """A member's lot. The lowest leads its bucket, so a lower one tends to lead more buckets."""
-    return F.xxhash64(F.lit(seed), member)
+def central_leaders(members: DataFrame, most_members: int) -> DataFrame:
+    """Each `id` with each `leader` of its buckets and that leader's `rank`; leaders follow themselves too.
+
+    `members` has `bucket`, `id` and the bucket's `size`. A bucket is led by its member of highest rank: the
+    one whose buckets are largest in all. Among near copies that is the most typical, often the original.
+    """
+    company = F.sum("size").over(Window.partitionBy("id")).alias("company")
+    ranks = members.select("bucket", "id", F.struct(company, "id").alias("rank"))
+    ranked = materialize(compact(ranks, most_members))
+    highest = ranked.groupBy("bucket").agg(F.max("rank").alias("rank"))
+    leaders = join_side(*materialize_measured(compact(highest, most_members)))
+    followers = ranked.drop("rank").join(leaders, "bucket")
+    return followers.select("id", F.col("rank.id").alias("leader"), "rank").distinct()
 
 
 def is_crowded() -> Column:
@@ -56,12 +70,6 @@ def is_crowded() -> Column:
     return F.col("other_parts") > 1
 
 
-def crowded_tiles() -> Column:
-    """An aggregate over open buckets: about how many tiles the crowded ones need."""
-    tiles = F.col("other_parts") * (F.col("other_parts") / 2 + F.col("main_parts"))
-    return F.coalesce(F.sum(F.when(is_crowded(), tiles)), F.lit(0.0))
-
-
 def deal_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """Repeat each member of an open bucket for every `tile` that it belongs to.
 
