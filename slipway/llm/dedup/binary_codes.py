@@ -40,7 +40,8 @@ class BinaryCodes:
         bits, flips = 2 * _least_code_bits(band_bits), math.acos(threshold) / math.pi
         distances = range(bits + 1)
         chances = np.array([_binomial(bits, distance, flips) for distance in distances])
-        band_fails = np.array([1 - math.comb(bits - d, band_bits) / math.comb(bits, band_bits) for d in distances])
+        choices = math.comb(bits, band_bits)
+        band_fails = np.array([1 - math.comb(bits - distance, band_bits) / choices for distance in distances])
         bands = next(bands for bands in count(1) if chances @ band_fails**bands <= miss_rate)
         return cls(threshold, band_bits, bands, seed)
 
@@ -71,7 +72,8 @@ class BinaryCodes:
         return _STANDARD_DEVIATIONS * np.sqrt(variances)
 
     def _rotations(self, dimension: int) -> np.ndarray:
-        return _rotations(max(_least_code_bits(self.band_bits), _whole_words(dimension)), dimension, self.seed)
+        bits = max(_least_code_bits(self.band_bits), _whole_words(dimension))
+        return _rotations(bits, dimension, self.seed)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

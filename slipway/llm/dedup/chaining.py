@@ -124,24 +124,31 @@ def align(
         here, there = start + covered, source_start + covered
         back = _extend(words[done:here][::-1], source[source_done:there][::-1], edit_cost)
         forth = _extend(words[here:], source[there:], edit_cost)
-        grown = Alignment(here - back[0], here + forth[0], there - back[1], there + forth[1], back[2] + forth[2])
+        grown = Alignment(
+            start=here - back.end,
+            end=here + forth.end,
+            source_start=there - back.source_end,
+            source_end=there + forth.source_end,
+            edits=back.edits + forth.edits,
+        )
         gap = max(grown.start - done, grown.source_start - source_done)
         if found and edit_cost * gap < min(found[-1].score(edit_cost), grown.score(edit_cost)):
             last = found.pop()
-            grown = last._replace(end=grown.end, source_end=grown.source_end, edits=last.edits + gap + grown.edits)
+            edits = last.edits + gap + grown.edits
+            grown = last._replace(end=grown.end, source_end=grown.source_end, edits=edits)
         found.append(grown)
         done, source_done = grown.end, grown.source_end
     return found
 
 
-def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tuple[int, int, int]:
-    """The best alignment of two beginnings: the words that it takes from each, and its edits.
+def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> Alignment:
+    """The best alignment that starts at the beginning of both texts.
 
     For one edit more at a time, it keeps the furthest point reached at each shift (Zhang, Schwartz, Wagner
     and Miller, "A greedy algorithm for aligning DNA sequences", 2000).
     """
     size, source_size = len(words), len(source)
-    best, best_score, front = (0, 0, 0), 0.0, {0: 0}
+    best, best_score, front = Alignment(0, 0, 0, 0, 0), 0.0, {0: 0}
     for edits in count():
         reached: dict[int, int] = {}
         for shift, here in front.items():
@@ -150,7 +157,7 @@ def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> tu
                 here += 1
             score = 2 * here + shift - edit_cost * edits
             if score > best_score:
-                best, best_score = (here, here + shift, edits), score
+                best, best_score = Alignment(0, here, 0, here + shift, edits), score
             if score > best_score - edit_cost * _DROP_OFF_EDITS:
                 for moved, further in ((shift, here + 1), (shift - 1, here + 1), (shift + 1, here)):
                     if reached.get(moved, -1) < further <= size and further + moved <= source_size:

@@ -65,7 +65,7 @@ class LineIndex:
     def _long_lines(self, docs: DataFrame) -> DataFrame:
         """The place and the hash of every line whose key is long enough."""
         keyed = docs.select(*rows.row_key(), rows.text())
-        lines = keyed.select("doc_id", "row_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         stripped = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
         keys = stripped.where(F.length("line") >= self.min_chars).withColumn("key", _lower(F.col("line")))
         hashes = [F.xxhash64(F.lit(half), "key").alias(name) for half, name in enumerate(_KEY)]

@@ -103,7 +103,9 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
         found.append(aligned.where(~F.col("is_cut_short")))
         chained, margin = aligned.where("is_cut_short").select(*chained.columns), 32 * margin
     passages = reduce(DataFrame.union, found).select(*_PAIR, F.inline("passages"))
-    return passages.select("doc_id", "row_hash", "start", "end", "source_id", *Alignment._fields[2:]).distinct()
+    return passages.select(
+        "doc_id", "row_hash", "start", "end", "source_id", "source_start", "source_end", "edits"
+    ).distinct()
 
 
 def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
@@ -193,7 +195,9 @@ def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame
             yield pa.record_batch([*keys, first, last, excerpts], [*_OWN_EXCERPT, "words"])
 
     asked = chained.select(*_OWN_EXCERPT).union(chained.select(*_SOURCE_EXCERPT)).distinct()
-    per_text = asked.groupBy("doc_id", "row_hash").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
+    per_text = asked.groupBy("doc_id", "row_hash").agg(
+        F.collect_list(F.struct("first", "last")).alias("wanted")
+    )
     return (
         prefilter(texts, per_text, ["row_hash"], most_rows)
         .dropDuplicates(["doc_id", "row_hash"])
@@ -227,7 +231,8 @@ def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> t
         for each in align(words, source, chain, max_edit_rate)
     ]
     room = [pair["last"] - found[-1].end, pair["source_last"] - found[-1].source_end]
-    room += [start - edge for start, edge in ((found[0].start, first), (found[0].source_start, source_first)) if edge]
+    beginnings = [(found[0].start, first), (found[0].source_start, source_first)]
+    room += [start - edge for start, edge in beginnings if edge > 0]
     return [each for each in found if each.end - each.start >= min_words], min(room) < _NEAR_EDGE
 
 

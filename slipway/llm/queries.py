@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ppm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability under PPM and under word counts, both learned from six documents in seven."""
+    """Each document's probability under PPM and under word counts, learned from six documents in seven."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     words = UnigramModel.train(docs.where(~held_out))

@@ -54,7 +54,7 @@ def fit_classifier(
     """A model per defect, from a repeatable random sample of at most `max_training_rows` labelled ids.
 
     `labels` has `doc_id` and a boolean column per defect, where null means unknown. Of a family of near
-    copies only one is used. The driver gets a few dozen numbers per sampled row, and the word buckets.
+    copies only one is used. Only the word buckets and a few dozen numbers per sampled row are collected.
     """
     sample = _sample(docs, labels, defects, max_training_rows)
     models = {defect: _fit_defect(sample.select("text", F.col(defect).alias("label"))) for defect in defects}
@@ -75,8 +75,9 @@ def _sample(docs: DataFrame, labels: DataFrame, defects: Sequence[str], size: in
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("family", family("text"))
     )
-    firsts = labelled.groupBy("family").agg(F.min("row_hash").alias("row_hash")).orderBy("row_hash").limit(size)
-    sample = materialize(labelled.join(F.broadcast(firsts), "row_hash", "left_semi").distinct())
+    firsts = labelled.groupBy("family").agg(F.min("row_hash").alias("row_hash"))
+    bounded = firsts.orderBy("row_hash").limit(size)
+    sample = materialize(labelled.join(F.broadcast(bounded), "row_hash", "left_semi").distinct())
     release(labelled)
     return sample
 

@@ -51,7 +51,9 @@ class PpmModel:
         if not 1 <= order <= 6:
             raise ValueError("The order must lie between 1 and 6.")
         longest = materialize(count_items(docs, partial(_paths, order)).toDF("path", "times"))
-        shortened = longest.groupBy(_last_bytes(F.lit(order)).alias("path")).agg(F.sum("times").alias("times"))
+        shortened = longest.groupBy(_last_bytes(F.lit(order)).alias("path")).agg(
+            F.sum("times").alias("times")
+        )
         shorter = (
             shortened.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order))))
             .groupBy(_last_bytes(F.col("size")).alias("path"), "size")

@@ -43,7 +43,11 @@ class UnigramModel:
         """
         unknown = -math.log10(self.tokens + self.distinct + 1)
         table = self.counts.withColumn("weight", F.log10(F.col("count") + 1) + unknown)
-        sums = sum_weights(docs, _tokens, table, lambda items: items.withColumn("weight", F.lit(unknown)), head_items)
+
+        def weigh_unknown(items: DataFrame) -> DataFrame:
+            return items.withColumn("weight", F.lit(unknown))
+
+        sums = sum_weights(docs, _tokens, table, weigh_unknown, head_items)
         return sums.withColumnsRenamed({"n_items": "n_tokens", "total": "score"})
 
 

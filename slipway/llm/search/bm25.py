@@ -51,7 +51,7 @@ class _Scoring:
 
 @dataclass(frozen=True)
 class _QueryBlock:
-    """Queries by ascending number, each as its `places` in the block's `terms`, and those terms' `holders`."""
+    """Queries by ascending number, each as its `places` in the block's `terms`, and their `holders`."""
 
     numbers: np.ndarray
     places: np.ndarray
@@ -140,7 +140,7 @@ def _search_block(
 
 
 def _collect_block(shards: DataFrame, queries: DataFrame) -> _QueryBlock:
-    """All that reaches the driver is bounded by the block's terms."""
+    """All that is collected here is bounded by the block's terms."""
     table = queries.select("query_no", "terms").toArrow().sort_by("query_no")
     lists = table["terms"].combine_chunks()
     terms, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)

@@ -103,4 +103,6 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> Shard:
     order = in_doc_order[by_term]
     bounds = run_bounds(terms[order])
     distinct = terms[order[bounds[:-1]]]
-    return Shard(doc_ids[by_length], np.sort(lengths), distinct, np.diff(bounds), postings, frequencies[order])
+    return Shard(
+        doc_ids[by_length], np.sort(lengths), distinct, np.diff(bounds), postings, frequencies[order]
+    )

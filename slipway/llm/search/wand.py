@@ -22,7 +22,7 @@ _LAG_SHARE = 0.3
 
 
 class WandSearcher:
-    """A shard with each posting's score, and the block maxima of the lists that are long enough to skip in."""
+    """A shard with each posting's score, and the block maxima of the lists that are worth skipping in."""
 
     def __init__(self, shard: Shard, scores: np.ndarray) -> None:
         self.doc_ids = shard.doc_ids

@@ -42,7 +42,9 @@ class StepwisePpm:
         return chance / (256 - len(excluded))
 
     def score(self, text: str | None) -> float:
-        return sum(times * math.log10(self.chance(*step)) for step, times in Counter(self.steps(text)).items())
+        return sum(
+            times * math.log10(self.chance(*step)) for step, times in Counter(self.steps(text)).items()
+        )
 
 
 def baseline(training: list[str | None], rows: list[tuple]) -> list[tuple]:
@@ -70,7 +72,9 @@ def test_odd_texts_cost_what_the_stepwise_coder_spends(spark, order, head_items)
     training = [None, "", "One oNe\tone", "漢字", *(prose(dice, 60) for _ in range(40))]
     coder, model = StepwisePpm(training, order), PpmModel.train(documents(spark, enumerate(training)), order)
     scored = model.score(documents(spark, odd_documents()), head_items)
-    assert tuples(scored, "doc_id", "score") == roughly([(n, coder.score(text)) for n, text, _ in odd_documents()])
+    assert tuples(scored, "doc_id", "score") == roughly(
+        [(n, coder.score(text)) for n, text, _ in odd_documents()]
+    )
 
 
 def test_a_model_of_nothing_spends_eight_bits_a_byte(spark):
@@ -83,7 +87,9 @@ def test_a_model_of_nothing_spends_eight_bits_a_byte(spark):
 @pytest.mark.parametrize("trained_on", [0, 9])
 def test_the_word_baseline_equals_counting(spark, trained_on):
     rows = odd_documents()
-    scored = UnigramModel.train(documents(spark, rows[:trained_on])).score(documents(spark, rows), head_items=5)
+    scored = UnigramModel.train(documents(spark, rows[:trained_on])).score(
+        documents(spark, rows), head_items=5
+    )
     expected = baseline([text for _, text, _ in rows[:trained_on]], rows)
     assert tuples(scored, "doc_id", "n_tokens", "n_known", "score") == expected
 

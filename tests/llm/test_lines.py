@@ -77,7 +77,9 @@ def test_an_index_grows_over_restarts_and_replays_in_few_runs(spark, tmp_path, c
     assert (older, newer) == ((0, 3, 3), (4, 4, 3))
     merged_keys = tuples(index.store.read(older), *index.store.key)
     assert len(merged_keys) == len(set(merged_keys))
-    index.store.read(newer).join(index.store.read(older).hint("merge"), index.store.key, "left_anti").explain()
+    index.store.read(newer).join(
+        index.store.read(older).hint("merge"), index.store.key, "left_anti"
+    ).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     with pytest.raises(ValueError, match="before batch 5"):

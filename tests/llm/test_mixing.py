@@ -66,12 +66,16 @@ def test_a_hot_source_and_tiny_ones_meet_their_targets_in_shuffled_shards(spark,
     for shard in shards.values():
         assert [row["position"] for row in shard] == list(range(len(shard)))
         assert len({row["source"] for row in shard[:40]}) >= 3
-        assert sum(len(words_of(row["text"])) for row in shard) == pytest.approx(taken.total() / len(shards), 0.15)
+        assert sum(len(words_of(row["text"])) for row in shard) == pytest.approx(
+            taken.total() / len(shards), 0.15
+        )
 
 
 def test_odd_rows_give_the_same_mix_however_they_are_partitioned(spark):
     docs = documents(spark, odd_documents())
-    mixes = [mix_sources(each, repeating_weights(5, 2, 1), shard_words=9_000) for each in (docs, docs.coalesce(1))]
+    mixes = [
+        mix_sources(each, repeating_weights(5, 2, 1), shard_words=9_000) for each in (docs, docs.coalesce(1))
+    ]
     assert_meets_targets(mixes[0].usage, odd_documents())
     assert mixes[0].documents.columns == [*docs.columns, "epoch", "shard", "position"]
     assert tuples(mixes[0].documents) == tuples(mixes[1].documents)
@@ -106,7 +110,9 @@ def test_every_block_gets_one_shard_and_shards_get_equally_many(spark, monkeypat
     quotas, shards = [9_000, 1, 6_000, 7], 300
     table = frame(spark, "source_no long, quota long", enumerate(quotas))
     dealt = tuples(splitting_tree.deal_blocks(table, len(quotas), shards, seed=1))
-    assert sorted(row[:2] for row in dealt) == [(n, block) for n, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt) == [
+        (n, block) for n, quota in enumerate(quotas) for block in range(quota)
+    ]
     loads = Counter(shard for _, _, shard in dealt)
     assert set(loads) == set(range(shards)) and max(loads.values()) - min(loads.values()) <= 2
     from_first = Counter(shard for source, _, shard in dealt if source == 0)

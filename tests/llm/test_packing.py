@@ -64,7 +64,9 @@ def test_the_optimum_lies_between_the_bound_and_best_fit(case):
     assert math.ceil(sum(sizes) / capacity) <= bound <= optimum(sizes, capacity) <= len(set(openers))
 
 
-@pytest.mark.parametrize(("sizes", "counts", "bins"), [([51], [10], 10), ([34], [10], 5), ([70, 35], [4, 4], 6)])
+@pytest.mark.parametrize(
+    ("sizes", "counts", "bins"), [([51], [10], 10), ([34], [10], 5), ([70, 35], [4, 4], 6)]
+)
 def test_the_bound_sees_waste_that_the_total_does_not(sizes, counts, bins):
     assert fewest_bins(np.array(sizes), np.array(counts), 100) == bins
 
@@ -97,7 +99,9 @@ def test_odd_documents_come_back_from_their_sequences(spark):
 
 def test_null_lengths_clashing_names_and_empty_tables(spark):
     schema = "length int, item string, offset string"
-    packed = pack(frame(spark, schema, [(None, "a", "x"), (0, None, "x"), (5, "a", "x"), (5, "a", "x")]), 10).pieces
+    packed = pack(
+        frame(spark, schema, [(None, "a", "x"), (0, None, "x"), (5, "a", "x"), (5, "a", "x")]), 10
+    ).pieces
     assert packed.columns == ["length", "item", "offset", "sequence_id"]
     assert sequence_count(packed, 10) == 1 and packed.count() == 4
     assert tuples(pack(cut_into_pieces(documents(spark, []), 8, 2), 8).pieces) == []

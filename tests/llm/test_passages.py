@@ -47,7 +47,9 @@ def test_an_alignment_counts_the_true_edit_distance():
     dice = random.Random(9)
     for _ in range(50):
         ends, middle = [prose(dice, 60) for _ in range(2)], prose(dice, 10)
-        source, copy = (f"{a} {middle} {b}".split() for a, b in (ends, [edited(dice, end, 4) for end in ends]))
+        source, copy = (
+            f"{a} {middle} {b}".split() for a, b in (ends, [edited(dice, end, 4) for end in ends])
+        )
         start = next(at for at in range(len(copy)) if copy[at : at + 10] == middle.split())
         (found,) = align(copy, source, [Anchor(start, 60, 10)], 0.2)
         assert found.end - found.start >= 100
@@ -96,7 +98,9 @@ def test_exact_fuzzy_and_reordered_passages_go_and_shorter_ones_stay(spark):
     assert (result[4]["text"], spans(4)) == ("", [(0, 199, 1, 101, 301, 11)])
     assert spans(5) == [(0, 200, 1, 101, 301, 0), (230, 280, 1, 0, 50, 0)]
     assert spans(6) == [(0, 212, 1, 101, 301, 12)]
-    assert all((result[n]["text"], result[n]["n_removed_words"]) == (f"copy{n} ", 50) for n in range(100, 400))
+    assert all(
+        (result[n]["text"], result[n]["n_removed_words"]) == (f"copy{n} ", 50) for n in range(100, 400)
+    )
 
 
 def test_odd_rows_keep_their_other_columns(spark):
@@ -104,7 +108,9 @@ def test_odd_rows_keep_their_other_columns(spark):
     result = drop_repeated_passages(docs)
     expected = [(n, "" if n in (6, 7, 10) else text) for n, text, _ in odd_documents()]
     assert tuples(result, "doc_id", "text") == in_order(expected)
-    assert tuples(result.drop("text", "n_passages", "n_removed_words", "passages")) == tuples(docs.drop("text"))
+    assert tuples(
+        result.drop("text", "n_passages", "n_removed_words", "passages")
+    ) == tuples(docs.drop("text"))
     assert tuples(repeated_passages(documents(spark, []))) == []
 
 
@@ -120,7 +126,9 @@ def test_the_query_removes_every_repeated_window_of_the_sample_and_only_true_pas
     for row in records(queries.passage_dedup(spark, small_dir)):
         cut = {at for passage in row["passages"] for at in range(passage["start"], passage["end"])}
         assert cut >= repeated[row["doc_id"]] and len(cut) == row["n_removed_words"]
-        assert words_of(row["text"]) == [word for at, word in enumerate(texts[row["doc_id"]]) if at not in cut]
+        assert words_of(row["text"]) == [
+            word for at, word in enumerate(texts[row["doc_id"]]) if at not in cut
+        ]
         for start, end, source_id, source_start, source_end, edits in map(dict.values, row["passages"]):
             own, source = texts[row["doc_id"]][start:end], texts[source_id][source_start:source_end]
             assert source_id < row["doc_id"] and len(own) >= 50

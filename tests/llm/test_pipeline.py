@@ -29,7 +29,9 @@ def assert_stages_take_effect(docs, results: list) -> None:
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     good, stripped, distinct, mixed = (tuples(result, "doc_id", "text") for result in results[:-1])
     assert stripped == in_order(row[:2] for row in cleaned(good, good))
-    assert all(size == (text if text is None else len(text)) for text, size in tuples(results[1], "text", "n_chars"))
+    assert all(
+        size == (text if text is None else len(text)) for text, size in tuples(results[1], "text", "n_chars")
+    )
     kept = {doc_id for doc_id, *_, is_kept in groups(stripped, 5) if is_kept}
     assert distinct == in_order({row for row in stripped if row[0] in kept})
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values(), default=0) <= 3

@@ -39,9 +39,13 @@ def test_the_site_decides_where_the_text_says_nothing(spark):
         rows.append((doc_id, text, host))
         labels.append((doc_id, int(not is_junk), 0))
     short, long = ([prose(dice, words) for _ in range(10)] for words in (3, 80))
-    probes = [(text, host) for texts, host in ((short, "good0"), (short, "bad0"), (long, "bad1")) for text in texts]
+    probes = [
+        (text, host) for texts, host in ((short, "good0"), (short, "bad0"), (long, "bad1")) for text in texts
+    ]
     rows += [(doc_id, *probe) for doc_id, probe in enumerate(probes, 1_000)]
-    verdicts = classify_quality(documents(spark, rows), frame(spark, LABELS, labels), F.col("source"), F.lit(""))
+    verdicts = classify_quality(
+        documents(spark, rows), frame(spark, LABELS, labels), F.col("source"), F.lit("")
+    )
 
     chances = [chance for _, chance in tuples(verdicts.where("doc_id >= 1000"), "doc_id", "p_quality")]
     among_good, among_bad, clearly_good = chances[:10], chances[10:20], chances[20:]
@@ -69,7 +73,9 @@ def test_sparse_sites_are_shrunk_toward_their_parents(spark):
 def test_sites_that_differ_only_by_chance_all_get_the_corpus_rate(spark):
     dice = random.Random(14)
     rows = [(site // 2, site, float(dice.random() < 0.3)) for site in range(400) for _ in range(10)]
-    rates = [rate for (rate,) in tuples(with_site_priors(frame(spark, SITES, rows), ["junk"]), "junk_path_rate")]
+    rates = [
+        rate for (rate,) in tuples(with_site_priors(frame(spark, SITES, rows), ["junk"]), "junk_path_rate")
+    ]
     assert statistics.stdev(rates) < 0.04
 
 
@@ -80,7 +86,9 @@ def test_hosts_and_paths_of_urls(spark):
 
 
 def test_odd_rows_and_odd_labels_get_a_verdict_each(spark):
-    labels = [(4, 1, 0), (4, 0, None), (6, 1, 1), (9, None, 0), (12, 0, 0), (1, 1, 0), (None, 0, 1), (77, 0, 1)]
+    labels = [
+        (4, 1, 0), (4, 0, None), (6, 1, 1), (9, None, 0), (12, 0, 0), (1, 1, 0), (None, 0, 1), (77, 0, 1)
+    ]
     docs = documents(spark, odd_documents())
     verdicts = classify_quality(docs, frame(spark, LABELS, labels), F.col("source"), F.col("label"))
     assert tuples(verdicts, "doc_id") == tuples(docs, "doc_id")

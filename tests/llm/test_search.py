@@ -31,7 +31,9 @@ def best_by_brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[t
 
     def score(wanted: set[str], counts: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
-        rarity = {term: math.log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in wanted}
+        rarity = {
+            term: math.log(1 + (len(docs) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in wanted
+        }
         return math.fsum(rarity[term] * counts[term] * 2.2 / (counts[term] + damping) for term in wanted)
 
     hits = []
@@ -58,7 +60,12 @@ def test_many_shards_waves_and_query_blocks_merge_exactly(spark):
 
 @pytest.mark.parametrize(
     ("rows", "asked"),
-    [(odd_documents(), odd_documents()), ([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a"), (2, "")])],
+    [
+        (odd_documents(), odd_documents()),
+        ([], [(1, "a")]),
+        ([(1, "a")], []),
+        ([(1, None)], [(1, "a"), (2, "")]),
+    ],
     ids=["odd", "no documents", "no queries", "no terms"],
 )
 def test_odd_documents_and_queries(spark, rows, asked):
