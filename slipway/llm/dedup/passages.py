@@ -53,7 +53,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float
     ASCII white space, with A-Z in lower case. Passages from different sources may overlap.
 
     An unchanged passage always shares a long seed with its source. It is missed only if each of its seeds
-    first occurs in some still earlier document that has less than `min_words` of it.
+    first occurs at a place that has less than `min_words` of it, as where one word is repeated for long.
 
     A text that is null or short has no passages. A row without an id neither has one nor is a source, and
     rows that share an id aren't compared. Rows equal in id and text count once. Other columns are ignored.
