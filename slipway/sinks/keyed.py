@@ -82,9 +82,9 @@ class KeyedTable(CommitFolder):
     def _layers(self) -> _Layers:
         return self._note(number - 1) if (number := self.next_commit()) else [[]]
 
-    def _make_room(self, layers: _Layers, changes: DataFrame, size: int) -> tuple[
-        _Layers, list[tuple[int, int]]
-    ]:
+    def _make_room(
+        self, layers: _Layers, changes: DataFrame, size: int
+    ) -> tuple[_Layers, list[tuple[int, int]]]:
         """The layers that stay as they are, and the bucket and commit of those that the changes take in."""
         total = size + sum(rows for own in layers for _, rows in own)
         if total > len(layers) * self.BUCKET_ROWS:
