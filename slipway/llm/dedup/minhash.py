@@ -119,7 +119,7 @@ def _link(
 
     dealt = tiles.deal_tiles(labelled, buckets).join(signatures, "id")
     components = with_links(tiles.map_tiles(dealt, partial(_screen, method), "tile", "id"))
-    release(members, candidates, buckets)
+    release(members, candidates)
     return components
 
 

@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,7 @@ _SHORT_SEEDS = (6, 12)
 # Excerpts start and end on a grid, so that the many pairs of a common passage ask for the same few.
 _EXCERPT_GRID = 32
 _NEAR_EDGE = 8
+_MARGIN_GROWTH = 32
 _PAIR = ["doc_id", "row_hash", "source_id", "source_hash"]
 _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
 _OWN_EXCERPT = ["doc_id", "row_hash", "first", "last"]
@@ -100,14 +101,26 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
             _aligned(pairs, chained.schema, min_words, max_edit_rate), F.count_if("is_cut_short")
         )
         release(excerpts)
-        found.append(aligned.where(~F.col("is_cut_short")))
-        chained, margin = aligned.where("is_cut_short").select(*chained.columns), 32 * margin
+        margin *= _MARGIN_GROWTH
+        cut_short = aligned.where("is_cut_short").withColumn("is_echo", _is_echo(margin))
+        found += [aligned.where(~F.col("is_cut_short")), cut_short.where("is_echo").drop("is_echo")]
+        chained = cut_short.where(~F.col("is_echo")).select(*chained.columns)
     passages = reduce(DataFrame.union, found).select(*_PAIR, F.inline("passages"))
     return passages.select(
         "doc_id", "row_hash", "start", "end", "source_id", "source_start", "source_end", "edits"
     ).distinct()
 
 
+def _is_echo(margin: int) -> Column:
+    """Whether an earlier chain nearby leads to the same place in the source.
+
+    A text that repeats one phrase has such a chain every few words. Each keeps what it has found, but
+    widening them all would take time in the square of the text's length.
+    """
+    nearby = Window.partitionBy(*_PAIR, "source_chain_start", F.floor(F.col("chain_start") / margin))
+    return F.rank().over(nearby.orderBy("chain_start")) > 1
+
+
 def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
     start, end = (F.col(f"{side}chain_{name}").cast("long") for name in ("start", "end"))
     return {

@@ -103,6 +103,11 @@ def test_exact_fuzzy_and_reordered_passages_go_and_shorter_ones_stay(spark):
     )
 
 
+def test_a_copy_of_one_word_over_and_over_is_removed_whole(spark):
+    result = drop_repeated_passages(documents(spark, [(1, "the " * 60_000), (2, "the " * 60_000)]))
+    assert tuples(result, "doc_id", "n_removed_words") == [(1, 0), (2, 60_000)]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     docs = documents(spark, odd_documents())
     result = drop_repeated_passages(docs)
