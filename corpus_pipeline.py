@@ -20,6 +20,7 @@ from slipway.llm.dedup.lines import drop_common_lines
 from slipway.llm.dedup.minhash import drop_near_duplicates
 from slipway.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS
 from slipway.llm.scoring.quality import keep_good_documents
+from slipway.llm.support.rows import unboxed
 from slipway.llm.tables import read_table
 from slipway.session import build_session
 from slipway.sinks.scratch import materialize_alone, release
@@ -33,7 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that three or more documents share in only one of them."""
-    return _like(docs, drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")))
+    cleaned = drop_common_lines(_with_row_boxed(docs))
+    return unboxed(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until the sources have their weights, and shuffle them."""
-    return _like(docs, mix_sources(docs, repeating_weights(*SOURCE_WEIGHTS)).documents)
+    mixed = mix_sources(_with_row_boxed(docs), repeating_weights(*SOURCE_WEIGHTS))
+    return unboxed(mixed.documents, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,9 +83,10 @@ def main() -> None:
     run(build_session("corpus pipeline"), arguments.input).write.parquet(arguments.output)
 
 
-def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
-    """The result without the columns that an operator has added."""
-    return result.drop(*(set(result.columns) - set(docs.columns)))
+def _with_row_boxed(docs: DataFrame) -> DataFrame:
+    """What the operators read, and all else in the struct `row`, where no result column can replace it."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", "source", row.alias("row"))
 
 
 if __name__ == "__main__":
