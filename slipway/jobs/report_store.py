@@ -14,7 +14,7 @@ from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, MOORING_COLUMNS, ORDE
 from slipway.plans.worksheets import as_cells
 from slipway.sinks import folders
 from slipway.sinks.csv import export_csv
-from slipway.sinks.partitions import partition_writer, read_or_empty
+from slipway.sinks.partitions import partition_writer, read_or_empty, replace_partition
 from slipway.sources.schemas import INT, TEXT, record
 
 REPORT_COLUMNS = {
@@ -47,17 +47,13 @@ class ReportStore:
 
     def replace_or_empty(self, report: str, year: int, rows: DataFrame) -> None:
         """`replace` for rows of one year. If there are none, the stored year becomes empty."""
-        if rows.isEmpty():
-            nothing = rows.drop(_YEAR).limit(0)
-            nothing.write.parquet(f"{self.folder}/{report}/{_YEAR}={year}", mode="overwrite")
-        else:
-            self.replace(report, rows)
+        replace_partition(rows.drop(_YEAR), f"{self.folder}/{report}", _YEAR, year, format="parquet")
 
     def export(
         self, report: str, year: int, output_dir: str, headings: Mapping[str, str] | None = None
     ) -> None:
         """Replace the CSV files in `<output_dir>/<report>/report_year=<year>` by the stored year."""
-        export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}/{_YEAR}={year}", headings)
+        export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}", year, headings)
 
     def read(self, report: str, year: int | None = None) -> DataFrame:
         """The report's stored rows of one year or of all, with `report_year` first."""

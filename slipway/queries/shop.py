@@ -55,9 +55,9 @@ def orders_report(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 
 def report_csv_export(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Export the year's memberships report as CSV, and return what the files hold."""
-    path = f"{scratch_folder(spark)}/memberships/report_year={year}"
-    export_csv(reports.memberships_report(_orders(spark, data_dir), year).drop("report_year"), path)
-    return read_csv(spark, path, reports.MEMBERSHIP_COLUMNS)
+    path = f"{scratch_folder(spark)}/memberships"
+    export_csv(reports.memberships_report(_orders(spark, data_dir), year).drop("report_year"), path, year)
+    return read_csv(spark, f"{path}/report_year={year}", reports.MEMBERSHIP_COLUMNS)
 
 
 def mooring_services_propagate(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -11,7 +11,7 @@ from slipway.functions.text import folder_name
 from slipway.operators.skew import lookup
 from slipway.operators.unnest import with_column_once
 from slipway.sinks import folders
-from slipway.sinks.partitions import no_rows
+from slipway.sinks.partitions import no_rows, replace_partition
 from slipway.sinks.scratch import materialize, materialize_measured, release
 from slipway.sources.schemas import INT, TEXT, record
 
@@ -29,14 +29,15 @@ BYTES_PER_WORKSHEET_FILE = 16 << 20
 _TITLES = "_titles"
 
 
-def export_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
-    """Replace the export at `path` by files with a header each; without rows, by the header alone.
+def export_csv(rows: DataFrame, path: str, year: int, headings: Mapping[str, str] | None = None) -> None:
+    """Replace `<path>/report_year=<year>` by files with a header each; without rows, by the header alone.
 
     `headings` gives the header's text for some column names.
     """
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns)).fillna("")
-    writer = text.withColumnsRenamed(dict(headings or {})).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", quoteAll=True, emptyValue="", **_DIALECT)
+    style = {"format": "csv", "quoteAll": True, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+    titled = text.withColumnsRenamed(dict(headings or {}))
+    replace_partition(titled, path, "report_year", year, **style, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -94,6 +94,12 @@ def remove_own(spark: SparkSession, path: str, child: str | None = None) -> bool
     return True
 
 
+def retire(spark: SparkSession, path: str, table: str) -> None:
+    """Take a folder out of a table: remove it if this process made it, else move it to `_replaced` there."""
+    if not remove_own(spark, path) and exists(spark, path):
+        publish(spark, path, f"{table}/_replaced/{uuid.uuid4().hex}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

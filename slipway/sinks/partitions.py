@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,17 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return writer.partitionBy(column)
 
 
+def replace_partition(rows: DataFrame, path: str, column: str, value: int, **options: Any) -> None:
+    """Make the rows the partition `column=value`, even if there are none; Spark alone would skip that."""
+    if not rows.isEmpty():
+        partition_writer(rows.withColumn(column, F.lit(value)), column).save(path, **options)
+        return
+    staged, partition = folders.new_path(path, "_staged"), f"{path}/{column}={value}"
+    rows.limit(0).write.save(staged, **options)
+    folders.retire(rows.sparkSession, partition, path)
+    folders.publish(rows.sparkSession, staged, partition)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table in the schema's column order; no rows if it was never written."""
     if not folders.exists(spark, path):

@@ -75,8 +75,7 @@ class CommitFolder:
 
     def _retire_all_but(self, needed: Collection[int]) -> None:
         for number in set(self.commits()).difference(needed):
-            if not folders.remove_own(self.spark, self.commit_path(number)):
-                folders.publish(self.spark, self.commit_path(number), f"{self.path}/_replaced/{number}")
+            folders.retire(self.spark, self.commit_path(number), self.path)
 
     def _write(self, rows: DataFrame, staged: str, *measures: Column) -> dict[str, Any]:
         """Write the rows in the table's layout, and return some aggregates taken on the way."""

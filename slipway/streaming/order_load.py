@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,5 +61,4 @@ class OrderLoad:
         with scratch_scope():
             load_deliveries(waiting, self.table, self.quarantine)
         for batch in batches:
-            if not folders.remove_own(self.spark, batch):
-                folders.publish(self.spark, batch, f"{self.table.path}/_replaced/{uuid.uuid4().hex}")
+            folders.retire(self.spark, batch, self.table.path)

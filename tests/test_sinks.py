@@ -85,7 +85,7 @@ def test_a_commit_of_an_earlier_run_is_set_aside_and_not_removed(spark, tmp_path
     spark.range(3).write.parquet(str(tmp_path / "commit=0"))
     SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
     assert spark.read.parquet(str(tmp_path)).count() == 1
-    assert spark.read.parquet(str(tmp_path / "_replaced" / "0")).count() == 3
+    assert spark.read.parquet(*map(str, tmp_path.glob("_replaced/*"))).count() == 3
 
 
 @pytest.mark.parametrize("bucket_rows", [1_000, 4])
@@ -127,19 +127,21 @@ def test_csv_gives_every_character_back(spark, tmp_path):
     dice, pieces = random.Random(2), [*'a0,;"\'\\# \t\n\r\0é🙂\ufeff\u2028', "\r\n", '""', "null"]
     texts = ["", None, "a" * 50_000, *("".join(dice.choices(pieces, k=n % 5 + 1)) for n in range(1500))]
     rows = [("first", "second"), *zip(texts, reversed(texts), strict=True), (None, None)]
-    export_csv(frame(spark, "first string, second string", rows), str(tmp_path / "year=2023"))
+    export_csv(frame(spark, "first string, second string", rows), str(tmp_path), 2023)
 
     expected = in_order((first or "", second or "") for first, second in rows)
-    files = [csv_rows(path) for path in tmp_path.glob("year=2023/*.csv")]
+    files = [csv_rows(path) for path in tmp_path.glob("report_year=2023/*.csv")]
     assert all(lines[0] == ["first", "second"] for lines in files)
     assert in_order(tuple(row) for lines in files for row in lines[1:]) == expected
-    assert tuples(read_csv(spark, str(tmp_path / "year=2023"), ["first", "second"])) == expected
+    assert tuples(read_csv(spark, str(tmp_path / "report_year=2023"), ["first", "second"])) == expected
 
 
 def test_a_new_export_replaces_only_its_own_year_even_by_nothing(spark, tmp_path):
     for year, texts in [(2022, ["kept"]), (2023, ["old"]), (2024, ["old"]), (2023, ["new"]), (2024, [])]:
-        export_csv(frame(spark, "text string", zip(texts)), f"{tmp_path}/year={year}", {"text": "A.b #1"})
-    stored = [[csv_rows(path) for path in tmp_path.glob(f"year={year}/*.csv")] for year in (2022, 2023, 2024)]
+        export_csv(frame(spark, "text string", zip(texts)), str(tmp_path), year, {"text": "A.b #1"})
+    stored = [
+        [csv_rows(path) for path in tmp_path.glob(f"report_year={year}/*.csv")] for year in (2022, 2023, 2024)
+    ]
     assert stored == [[[["A.b #1"], ["kept"]]], [[["A.b #1"], ["new"]]], [[["A.b #1"]]]]
 
 
