@@ -100,7 +100,7 @@ class SortedRuns:
             merged = reduce(self._merge, map(self.read, full))
             self._write(merged, Run(full[0].first, full[-1].last, self.buckets))
             for run in full:
-                folders.remove_own(self.spark, f"{self.path}/{run.name}")
+                folders.retire(self.spark, f"{self.path}/{run.name}", self.path)
 
     def _merge(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         joined = older.alias("older").join(newer.alias("newer").hint("merge"), self.key, "full")
