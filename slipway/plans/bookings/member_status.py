@@ -6,6 +6,8 @@ report. So a secondary member counts too.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,11 @@ from slipway.sinks.scratch import materialize_measured
 _KEY = ("report_year", "email")
 
 
-def with_member_status(rows: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add `member_status` to rows with `report_year` and `email`.
-
-    All report columns that `memberships` has are searched, so pass fewer for a stricter test.
-    """
-    found = _search(rows, memberships, F.lit(True))
+def with_member_status(
+    rows: DataFrame, memberships: DataFrame, columns: Sequence[str] = MEMBERSHIP_COLUMNS
+) -> DataFrame:
+    """Add `member_status` to rows with `report_year` and `email`, searching those `columns` that exist."""
+    found = _search(rows, memberships.drop(*set(MEMBERSHIP_COLUMNS).difference(columns)), F.lit(True))
     return found.withColumn("member_status", _status(F.col("found"))).drop("found")
 
 

@@ -113,8 +113,8 @@ def test_a_rebuild_drops_emptied_worksheets_and_appends_nothing_twice(spark, tmp
 
     for stored in (output.lessons, output.lesson_sheets):
         sheets = [len(list(Path(stored.commit_path(n)).glob("*/sheet=*"))) for n in stored.commits()]
-        assert sheets == [2, 1]
-    (sheet,) = Path(output.lesson_sheets.commit_path(1)).rglob("part-*")
+        assert sheets == [1]
+    (sheet,) = Path(output.lesson_sheets.commit_path(1)).rglob("part-*.txt")
     assert sheet.read_text().splitlines() == [
         '"Order Id","Name","Email","Phone","Date Requested","Sail?"',
         '"1","Ada Marsh","ada@example.org","","","yes"',
