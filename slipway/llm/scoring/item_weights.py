@@ -119,8 +119,11 @@ def _apply_head(docs: DataFrame, itemize: Itemizer, table: DataFrame, head_items
 
 
 def _head(table: DataFrame, size: int) -> tuple[pd.Index, np.ndarray]:
-    """At most `size` of the most frequent items, and their weights followed by a 0 for all other items."""
-    grade = F.floor(8 * F.log2("count"))
+    """At most `size` of the most frequent items, and their weights followed by a 0 for all other items.
+
+    An item that was seen only once is never among them: joining it costs less than sending it everywhere.
+    """
+    grade, table = F.floor(8 * F.log2("count")), table.where(F.col("count") > 1)
     chosen, room = [], size
     for each, items in sorted(table.groupBy(grade).count().collect(), reverse=True):
         if (room := room - items) >= 0:
