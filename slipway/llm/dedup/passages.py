@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, merge_seeds
-from slipway.llm.dedup.seeds import minimizers
+from slipway.llm.dedup.seeds import minimizers, word_runs
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import (
     binary_column,
@@ -54,7 +54,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float
     ASCII white space, with A-Z in lower case. Passages from different sources may overlap.
 
     An unchanged passage always shares a long seed with its source. It is missed only if each of its seeds
-    first occurs at a place that has less than `min_words` of it, as where one word is repeated for long.
+    first occurs in a third place that has less than `min_words` of it. A run of one word is never missed.
 
     A text that is null or short has no passages. A row without an id neither has one nor is a source, and
     rows that share an id aren't compared. Rows equal in id and text count once. Other columns are ignored.
@@ -131,12 +131,13 @@ def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
 
 def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
     long_words = min_words * 5 // 8
+    shapes = (_SHORT_SEEDS, (long_words, min_words - long_words + 1))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, 1 << 19):
             words = Words.of(batch["text"])
-            for length, window in (_SHORT_SEEDS, (long_words, min_words - long_words + 1)):
-                holders, starts, hashes = minimizers(words, length, window)
+            chosen = [(length, minimizers(words, length, window)) for length, window in shapes]
+            for length, (holders, starts, hashes) in [*chosen, (min_words, word_runs(words, min_words))]:
                 yield pa.record_batch(
                     {
                         "seed": hashes.view(np.int64),

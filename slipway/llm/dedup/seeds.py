@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from slipway.llm.support.arrays import owners
-from slipway.llm.support.words import Words
+from slipway.llm.support.arrays import owners, ranges, run_bounds
+from slipway.llm.support.words import Words, scramble
 
 
 def minimizers(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,6 +29,22 @@ def minimizers(words: Words, length: int, window: int) -> tuple[np.ndarray, np.n
     return texts[is_new], starts[is_new], hashes[is_new]
 
 
+def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases of `length` words that cover every stretch in which one word is repeated at least so often.
+
+    Returns each one's text, first word and hash. All runs of a word have the same `minimizers`, so those
+    may lead to a run that is too short to count. These phrases lead only to runs that are long enough.
+    """
+    texts = owners(words.bounds)
+    runs = run_bounds(words.hashes + texts.astype(np.uint64))
+    long = np.flatnonzero(np.diff(runs) >= length)
+    firsts, ends = runs[long], runs[long + 1]
+    per_run = (ends - firsts + length - 1) // length
+    end_to_end = np.repeat(firsts, per_run) + length * ranges(0, per_run)
+    chosen = np.minimum(end_to_end, np.repeat(ends, per_run) - length)
+    return texts[chosen], chosen - words.bounds[texts[chosen]], scramble(words.hashes[chosen] + length)
+
+
 def _sliding(function: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     """The minimum or maximum of every `window` consecutive values, by doubling the span."""
     span = 1

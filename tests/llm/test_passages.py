@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from slipway.llm import queries
 from slipway.llm.dedup.chaining import GAP_COST, Anchor, align, chain_scores, chains
 from slipway.llm.dedup.passages import drop_repeated_passages, repeated_passages
-from slipway.llm.dedup.seeds import minimizers
+from slipway.llm.dedup.seeds import minimizers, word_runs
 from slipway.llm.support.words import Words
 from tests.llm.corpora import documents, edited, odd_documents, prose, sample_table, words_of
 from tests.support import in_order, records, tuples
@@ -71,6 +71,24 @@ def test_seeds_are_the_lowest_phrases_of_all_windows():
     assert len(minimizers(Words.of(pa.array(["too few"])), 5, 7)[0]) == 0
 
 
+@given(st.lists(st.lists(st.sampled_from("aab"), max_size=20), max_size=5))
+@settings(deadline=None, database=None)
+def test_run_seeds_cover_exactly_the_windows_of_one_word(texts):
+    windows = {
+        (number, at) for number, text in enumerate(texts) for at in range(len(text) - 3)
+        if len(set(text[at : at + 4])) == 1
+    }
+    numbers, starts, hashes = word_runs(Words.of(pa.array(map(" ".join, texts), pa.string())), 4)
+    seeds = list(zip(numbers.tolist(), starts.tolist(), strict=True))
+
+    def covered(phrases) -> set[tuple[int, int]]:
+        return {(number, at + step) for number, at in phrases for step in range(4)}
+
+    assert set(seeds) <= windows and covered(seeds) == covered(windows)
+    repeated = [texts[number][at] for number, at in seeds]
+    assert len(set(hashes)) == len(set(repeated)) == len(set(zip(repeated, hashes, strict=True)))
+
+
 def test_exact_fuzzy_and_reordered_passages_go_and_shorter_ones_stay(spark):
     def numbered(name: str, count: int) -> list[str]:
         return [f"{name}{number}" for number in range(count)]
@@ -108,6 +126,12 @@ def test_a_copy_of_one_word_over_and_over_is_removed_whole(spark):
     assert tuples(result, "doc_id", "n_removed_words") == [(1, 0), (2, 60_000)]
 
 
+def test_a_short_run_of_a_word_does_not_hide_the_long_ones_after_it(spark):
+    runs = [(doc_id, "spam " * times) for doc_id, times in enumerate([40, 50, 173, 49, 50], 1)]
+    result = drop_repeated_passages(documents(spark, runs))
+    assert tuples(result, "doc_id", "n_removed_words") == [(1, 0), (2, 0), (3, 173), (4, 0), (5, 50)]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     docs = documents(spark, odd_documents())
     result = drop_repeated_passages(docs)
