@@ -62,9 +62,7 @@ def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all columns; one of those equal in id and text."""
-    kept = _groups(docs, method, tile_size).where("kept").select("doc_id", "row_hash")
-    distinct = rows.boxed(docs).dropDuplicates(["doc_id", "row_hash"])
-    return rows.unboxed(rows.join_rows(distinct, kept, "left_semi"))
+    return rows.one_of_each(docs, _groups(docs, method, tile_size).where("kept"))
 
 
 def _groups(docs: DataFrame, method: MinHash, tile_size: int) -> DataFrame:

@@ -48,3 +48,14 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
         for name in rows.schema["row"].dataType.names
     ]
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
+
+
+def one_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One whole document for each `doc_id` and `row_hash` that is `wanted`. The texts are shuffled once.
+
+    Within a struct null equals null, so the join can keep the partitions in which repeats were dropped.
+    `join_rows` would partition by other expressions, and move all texts a second time.
+    """
+    key = F.struct("doc_id", "row_hash").alias("key")
+    distinct = boxed(docs).select(key, "row").dropDuplicates(["key"])
+    return unboxed(distinct.join(wanted.select(key), "key", "left_semi"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,18 +13,27 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from slipway.llm.support import tiles
 from slipway.llm.support.arrays import by_bytes, whole_groups
+from slipway.llm.support.rows import one_of_each, row_key
 from slipway.llm.support.stars import local_roots, star_components
 from slipway.llm.support.words import Words
-from tests.llm.corpora import smallest_reachable, words_of
+from tests.llm.corpora import documents, odd_documents, smallest_reachable, words_of
 from tests.support import frame, in_order, tuples
 
 PIECES = ["a", "A", "b", "é", "É", "\0", "abcdefgh", " ", " ", "\n", "\x1c", " "]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=8)
 
 
+def shuffles_with_payload(rows: DataFrame) -> int:
+    """How many shuffles of the plan carry whole rows, as they are or as the first of their repeats."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:row|first)#", plan.getvalue()))
+
+
 @given(TEXTS, st.integers(1, 4))
 @settings(deadline=None, database=None)
 def test_phrases_hash_alike_exactly_if_their_words_are_equal(texts, length):
@@ -82,3 +94,14 @@ def test_members_with_different_labels_face_each_other_in_exactly_one_small_tile
     pairs = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and a[3] != b[3]]
     assert sorted(met) == sorted(pairs)
     assert len(dealt) < 5 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_wanted_rows_come_back_once_each_and_their_texts_are_shuffled_once(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    docs = documents(session, odd_documents() * 2)
+    wanted = docs.where("doc_id IS NULL OR doc_id > 5")
+    kept = one_of_each(docs, wanted.select(*row_key()))
+    assert shuffles_with_payload(kept) == 1
+    assert tuples(kept) == in_order(set(tuples(wanted)))
