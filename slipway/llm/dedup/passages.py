@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, merge_seeds
-from slipway.llm.dedup.seeds import minimizers, word_runs
+from slipway.llm.dedup.seed_matches import seed_matches
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import (
     binary_column,
@@ -32,7 +32,7 @@ from slipway.llm.support.arrays import (
 )
 from slipway.llm.support.words import Words
 from slipway.operators.prefilter import prefilter
-from slipway.sinks.scratch import materialize, materialize_measured, release
+from slipway.sinks.scratch import materialize, materialize_alone, materialize_measured, release
 
 # Length and window of the seeds that survive between the edits of a fuzzy passage.
 _SHORT_SEEDS = (6, 12)
@@ -53,8 +53,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float
     and the word `edits` of their alignment, fewer than `max_edit_rate` per word. Words are runs without
     ASCII white space, with A-Z in lower case. Passages from different sources may overlap.
 
-    An unchanged passage always shares a long seed with its source. It is missed only if each of its seeds
-    first occurs in a third place that has less than `min_words` of it. A run of one word is never missed.
+    An unchanged passage is never missed: every `min_words` consecutive words are a seed, so their first
+    occurrence holds them all, whatever shorter fragments of them come before it.
 
     A text that is null or short has no passages. A row without an id neither has one nor is a source, and
     rows that share an id aren't compared. Rows equal in id and text count once. Other columns are ignored.
@@ -90,8 +90,8 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
     if min_words < 8 or not 0 < max_edit_rate <= 0.5:
         raise ValueError("Passages must have at least 8 words, and an edit rate above 0 and up to 0.5.")
     texts = docs.select(*rows.row_key(), rows.text()).where(F.col("doc_id").isNotNull())
-    chained, chain_count = _chained(texts, min_words)
-    found, margin = [], min_words
+    chained = materialize_alone(lambda: _chained(texts, min_words))
+    found, margin, chain_count = [], min_words, chained.count()
     while chain_count or not found:
         placed = chained.withColumns({**_excerpt_bounds("", margin), **_excerpt_bounds("source_", margin)})
         excerpts = materialize(_excerpts(texts, placed, 2 * chain_count))
@@ -129,29 +129,7 @@ def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
     }
 
 
-def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
-    long_words = min_words * 5 // 8
-    shapes = (_SHORT_SEEDS, (long_words, min_words - long_words + 1))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, 1 << 19):
-            words = Words.of(batch["text"])
-            chosen = [(length, minimizers(words, length, window)) for length, window in shapes]
-            for length, (holders, starts, hashes) in [*chosen, (min_words, word_runs(words, min_words))]:
-                yield pa.record_batch(
-                    {
-                        "seed": hashes.view(np.int64),
-                        "doc_id": batch["doc_id"].take(holders),
-                        "row_hash": batch["row_hash"].take(holders),
-                        "start": starts.astype(np.int32),
-                        "length": np.full(len(starts), length, np.int32),
-                    }
-                )
-
-    return texts.mapInArrow(choose, "seed long, doc_id long, row_hash long, start int, length int")
-
-
-def _chained(texts: DataFrame, min_words: int) -> tuple[DataFrame, int]:
+def _chained(texts: DataFrame, min_words: int) -> DataFrame:
     """The chains that span a third of a passage, each with its `anchors` and its extent in both texts."""
     least_span = min_words // 3
 
@@ -166,19 +144,9 @@ def _chained(texts: DataFrame, min_words: int) -> tuple[DataFrame, int]:
             pairs = batch.select(_PAIR).take(pa.array(numbers, pa.int64()))
             yield pairs.append_column("anchors", _records(anchors, Anchor._fields))
 
-    seeds = materialize(_seeds(texts, min_words))
-    # Once this side is stored, Spark splits the join at a seed that stands in very many documents.
-    firsts = materialize(
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "row_hash", "start")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first.doc_id") < F.col("last_id"))
-        .select("seed", "first.*")
-        .toDF("seed", "source_id", "source_hash", "source_start")
-    )
     span = F.max(F.col("start") + F.col("length")) - F.min("start")
     matches = (
-        seeds.join(firsts, "seed")
-        .where(F.col("source_id") < F.col("doc_id"))
+        seed_matches(texts, min_words)
         .groupBy(*_PAIR)
         .agg(F.flatten(F.collect_set(F.array("start", "source_start", "length"))), span)
         .toDF(*_PAIR, "seeds", "span")
@@ -189,9 +157,7 @@ def _chained(texts: DataFrame, min_words: int) -> tuple[DataFrame, int]:
         extents[f"{side}chain_start"] = first[f"{side}start"]
         extents[f"{side}chain_end"] = last[f"{side}start"] + last["length"]
     schema = f"{_PAIR_SCHEMA}, anchors {_records_type(Anchor._fields)}"
-    chained, chain_count = materialize_measured(matches.mapInArrow(chain, schema).withColumns(extents))
-    release(seeds, firsts)
-    return chained, chain_count
+    return matches.mapInArrow(chain, schema).withColumns(extents)
 
 
 def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame:
@@ -240,13 +206,18 @@ def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> t
     first, source_first = pair["first"], pair["source_first"]
     words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
     chain = [(a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"]]
-    found = [
-        Alignment(*map(operator.add, each, (first, first, source_first, source_first, 0)))
-        for each in align(words, source, chain, max_edit_rate)
-    ]
-    room = [pair["last"] - found[-1].end, pair["source_last"] - found[-1].source_end]
-    beginnings = [(found[0].start, first), (found[0].source_start, source_first)]
-    room += [start - edge for start, edge in beginnings if edge > 0]
+    aligned = align(words, source, chain, max_edit_rate)
+    for start, source_start, length in chain:
+        # An anchor that is a passage by itself stays one, even if its neighbour has taken some of its words.
+        passages = (each for each in aligned if each.end - each.start >= min_words)
+        if length >= min_words and not any(each.start <= start <= each.end - length for each in passages):
+            aligned += align(words, source, [(start, source_start, length)], max_edit_rate)
+    offsets = (first, first, source_first, source_first, 0)
+    found, room = [Alignment(*map(operator.add, each, offsets)) for each in aligned], []
+    for each in found:
+        room += [pair["last"] - each.end, pair["source_last"] - each.source_end]
+        beginnings = [(each.start, first), (each.source_start, source_first)]
+        room += [start - edge for start, edge in beginnings if edge > 0]
     return [each for each in found if each.end - each.start >= min_words], min(room) < _NEAR_EDGE
 
 

@@ -1,12 +1,35 @@
-"""Choosing a sparse set of phrases from each text, such that texts with a common passage choose alike."""
+"""Choosing phrases from each text, such that texts with a common passage choose alike."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from slipway.llm.support.arrays import owners, ranges, run_bounds
 from slipway.llm.support.words import Words, scramble
 
+# Length and window of the seeds that survive between the edits of a fuzzy passage.
+_SHORT_SEEDS = (6, 12)
+
+
+def passage_seeds(words: Words, min_words: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Each kind of seed for passages of `min_words`: its length, and its texts, first words and hashes."""
+    long_words = min_words * 5 // 8
+    for length, window in (_SHORT_SEEDS, (long_words, min_words - long_words + 1)):
+        yield length, minimizers(words, length, window)
+    yield min_words, word_runs(words, min_words)
+    yield min_words, all_phrases(words, min_words)
+
+
+def all_phrases(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every phrase of `length` words: its text, first word and hash."""
+    hashes, bounds = words.phrases(length)
+    texts = owners(bounds)
+    whole = np.flatnonzero(words.counts[texts] >= length)
+    texts = texts[whole]
+    return texts, whole - bounds[texts], hashes[whole]
+
 
 def minimizers(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The phrases of `length` words with the lowest hash among some `window` consecutive ones.

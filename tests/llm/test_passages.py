@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slipway.llm import queries
+from slipway.llm.dedup import seed_matches
 from slipway.llm.dedup.chaining import GAP_COST, Anchor, align, chain_scores, chains
 from slipway.llm.dedup.passages import drop_repeated_passages, repeated_passages
 from slipway.llm.dedup.seeds import minimizers, word_runs
@@ -132,6 +133,28 @@ def test_a_short_run_of_a_word_does_not_hide_the_long_ones_after_it(spark):
     assert tuples(result, "doc_id", "n_removed_words") == [(1, 0), (2, 0), (3, 173), (4, 0), (5, 50)]
 
 
+def test_shorter_fragments_of_a_passage_do_not_hide_its_later_copies(spark):
+    notice, phrase = [f"n{number}" for number in range(55)], ["tick", "tock"]
+    texts = [notice[:49], notice[6:], notice, notice, notice, phrase * 24, phrase * 30, phrase * 70]
+    result = drop_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(result, "doc_id", "n_removed_words") == list(enumerate([0, 0, 0, 55, 55, 0, 0, 140]))
+
+
+def test_every_repeated_window_goes_from_texts_made_of_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(seed_matches, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    dice = random.Random(11)
+    lines = [prose(dice, size) for size in (7, 13, 20, 31)] + ["la " * 23, "tick tock " * 9]
+    texts = [" ".join(dice.choices(lines, k=8)) for _ in range(150)]
+    cut, first_holder, repeated = set(), {}, set()
+    for row in records(repeated_passages(documents(spark, dice.sample(list(enumerate(texts)), 150)))):
+        cut.update((row["doc_id"], at) for at in range(row["start"], row["end"]))
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for at in range(len(words) - 49):
+            if first_holder.setdefault(tuple(words[at : at + 50]), doc_id) < doc_id:
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+    assert repeated and not repeated - cut
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     docs = documents(spark, odd_documents())
     result = drop_repeated_passages(docs)
