@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
-from itertools import count
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, count
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. Each word of an anchor earns 1.
 GAP_COST = 0.1
 # An alignment is given up once it has fallen so many edits behind its best point.
 _DROP_OFF_EDITS = 5
+# Fewer equal words in a row meet by chance, so they don't show that a passage reaches as far as them.
+_END_WORDS = 3
 
 
 class Anchor(NamedTuple):
@@ -141,28 +143,65 @@ def align(
     return found
 
 
+def lengthen(words: Sequence[int], source: Sequence[int], core: Alignment, max_edit_rate: float) -> Alignment:
+    """The longest alignment around `core` that ends in equal words and stays below `max_edit_rate`.
+
+    `align` stops where its score is best, and so leaves out ends with dense edits that the rest can pay for.
+    """
+    edit_cost = 2 / max_edit_rate
+    credit = core.score(edit_cost)
+    drop_off = max(credit + edit_cost, edit_cost * _DROP_OFF_EDITS)
+
+    def ends(own: Sequence[int], theirs: Sequence[int]) -> list[tuple[float, int, int, int]]:
+        return sorted(
+            (-score, here, there, edits)
+            for score, here, there, edits in _run_ends(own, theirs, edit_cost, drop_off)
+            if not edits
+            or (min(here, there) >= _END_WORDS and own[:here][-_END_WORDS:] == theirs[:there][-_END_WORDS:])
+        )
+
+    forths = ends(words[core.end :], source[core.source_end :])
+    furthest, longest = list(accumulate((forth[1:] for forth in forths), max)), core
+    for cost, back, source_back, edits in ends(words[: core.start][::-1], source[: core.source_start][::-1]):
+        if affordable := bisect_left(forths, (credit - cost,)):
+            forth, source_forth, more_edits = furthest[affordable - 1]
+            added = (-back, forth, -source_back, source_forth, edits + more_edits)
+            grown = Alignment(*map(sum, zip(core, added, strict=True)))
+            longest = max(longest, grown, key=lambda each: each.end - each.start)
+    return longest
+
+
 def _extend(words: Sequence[int], source: Sequence[int], edit_cost: float) -> Alignment:
-    """The best alignment that starts at the beginning of both texts.
+    """The best alignment that starts at the beginning of both texts."""
+    ends = _run_ends(words, source, edit_cost, edit_cost * _DROP_OFF_EDITS)
+    _, end, source_end, edits = max(ends, key=lambda each: each[0])
+    return Alignment(0, end, 0, source_end, edits)
+
+
+def _run_ends(
+    words: Sequence[int], source: Sequence[int], edit_cost: float, drop_off: float
+) -> Iterator[tuple[float, int, int, int]]:
+    """The score, both ends and the edits of alignments from the beginning to where a run of equal words ends.
 
     For one edit more at a time, it keeps the furthest point reached at each shift (Zhang, Schwartz, Wagner
     and Miller, "A greedy algorithm for aligning DNA sequences", 2000).
     """
     size, source_size = len(words), len(source)
-    best, best_score, front = Alignment(0, 0, 0, 0, 0), 0.0, {0: 0}
+    best_score, front = 0.0, {0: 0}
     for edits in count():
         reached: dict[int, int] = {}
-        for shift, here in front.items():
-            limit = min(size, source_size - shift)
+        for shift, entered in front.items():
+            here, limit = entered, min(size, source_size - shift)
             while here < limit and words[here] == source[here + shift]:
                 here += 1
             score = 2 * here + shift - edit_cost * edits
-            if score > best_score:
-                best, best_score = Alignment(0, here, 0, here + shift, edits), score
-            if score > best_score - edit_cost * _DROP_OFF_EDITS:
+            if here > entered or not edits:
+                best_score = max(best_score, score)
+                yield score, here, here + shift, edits
+            if score > best_score - drop_off:
                 for moved, further in ((shift, here + 1), (shift - 1, here + 1), (shift + 1, here)):
                     if reached.get(moved, -1) < further <= size and further + moved <= source_size:
                         reached[moved] = further
         if not reached:
             break
         front = reached
-    return best

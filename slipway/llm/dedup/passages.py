@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, merge_seeds
+from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, lengthen, merge_seeds
 from slipway.llm.dedup.seed_matches import seed_matches
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import (
@@ -34,8 +34,6 @@ from slipway.llm.support.words import Words
 from slipway.operators.prefilter import prefilter
 from slipway.sinks.scratch import materialize, materialize_alone, materialize_measured, release
 
-# Length and window of the seeds that survive between the edits of a fuzzy passage.
-_SHORT_SEEDS = (6, 12)
 # Excerpts start and end on a grid, so that the many pairs of a common passage ask for the same few.
 _EXCERPT_GRID = 32
 _NEAR_EDGE = 8
@@ -56,6 +54,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float
     An unchanged passage is never missed: every `min_words` consecutive words are a seed, so their first
     occurrence holds them all, whatever shorter fragments of them come before it.
 
+    An edited passage is grown from any one run of `1 / max_edit_rate` unchanged words. It is missed if it has
+    no such run, if it is long enough only with ends that lack three unchanged words in a row, or if each of
+    its seeds first occurs in a third place that has less than `min_words` of it.
+
     A text that is null or short has no passages. A row without an id neither has one nor is a source, and
     rows that share an id aren't compared. Rows equal in id and text count once. Other columns are ignored.
     """
@@ -90,7 +92,7 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
     if min_words < 8 or not 0 < max_edit_rate <= 0.5:
         raise ValueError("Passages must have at least 8 words, and an edit rate above 0 and up to 0.5.")
     texts = docs.select(*rows.row_key(), rows.text()).where(F.col("doc_id").isNotNull())
-    chained = materialize_alone(lambda: _chained(texts, min_words))
+    chained = materialize_alone(lambda: _chained(texts, min_words, max_edit_rate))
     found, margin, chain_count = [], min_words, chained.count()
     while chain_count or not found:
         placed = chained.withColumns({**_excerpt_bounds("", margin), **_excerpt_bounds("source_", margin)})
@@ -129,28 +131,23 @@ def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
     }
 
 
-def _chained(texts: DataFrame, min_words: int) -> DataFrame:
-    """The chains that span a third of a passage, each with its `anchors` and its extent in both texts."""
-    least_span = min_words // 3
+def _chained(texts: DataFrame, min_words: int, max_edit_rate: float) -> DataFrame:
+    """Every chain, be it of a lone seed, with its `anchors` and its extent in both texts."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers, anchors = [], []
             for number, seeds in enumerate(batch["seeds"]):
                 for found in chains(merge_seeds(seeds.values.to_numpy().reshape(-1, 3).tolist())):
-                    if found[-1].start + found[-1].length - found[0].start >= least_span:
-                        numbers.append(number)
-                        anchors.append(found)
+                    numbers.append(number)
+                    anchors.append(found)
             pairs = batch.select(_PAIR).take(pa.array(numbers, pa.int64()))
             yield pairs.append_column("anchors", _records(anchors, Anchor._fields))
 
-    span = F.max(F.col("start") + F.col("length")) - F.min("start")
     matches = (
-        seed_matches(texts, min_words)
+        seed_matches(texts, min_words, max_edit_rate)
         .groupBy(*_PAIR)
-        .agg(F.flatten(F.collect_set(F.array("start", "source_start", "length"))), span)
-        .toDF(*_PAIR, "seeds", "span")
-        .where(F.col("span") >= least_span)
+        .agg(F.flatten(F.collect_set(F.array("start", "source_start", "length"))).alias("seeds"))
     )
     first, last, extents = F.col("anchors")[0], F.element_at("anchors", -1), {}
     for side in ("", "source_"):
@@ -207,11 +204,17 @@ def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> t
     words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
     chain = [(a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"]]
     aligned = align(words, source, chain, max_edit_rate)
+
+    def is_covered(start: int, end: int) -> bool:
+        return any(each.start <= start and each.end >= max(end, each.start + min_words) for each in aligned)
+
     for start, source_start, length in chain:
         # An anchor that is a passage by itself stays one, even if its neighbour has taken some of its words.
-        passages = (each for each in aligned if each.end - each.start >= min_words)
-        if length >= min_words and not any(each.start <= start <= each.end - length for each in passages):
+        if length >= min_words and not is_covered(start, start + length):
             aligned += align(words, source, [(start, source_start, length)], max_edit_rate)
+    for number, core in enumerate(aligned):
+        if core.end - core.start < min_words and not is_covered(core.start, core.end):
+            aligned[number] = lengthen(words, source, core, max_edit_rate)
     offsets = (first, first, source_first, source_first, 0)
     found, room = [Alignment(*map(operator.add, each, offsets)) for each in aligned], []
     for each in found:

@@ -7,22 +7,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.llm.dedup.seeds import passage_seeds
+from slipway.llm.dedup.seeds import passage_seeds, shortest_seed
 from slipway.llm.support.arrays import binary_column, by_bytes, owners, run_bounds
 from slipway.llm.support.words import Words
 from slipway.sinks.scratch import materialize
 
 _TEXT_BYTES_PER_BUCKET = 3 << 20
 # The hashes are shared out among passes, so that only a part of the seeds is on disk at any time.
-_PASSES = 4
+_PASSES = 6
 _PLACE = ["doc_id", "row_hash", "start"]
 _SOURCE_PLACE = ["source_id", "source_hash", "source_start"]
 _PACK_KEY = ["length", "bucket", "is_repeat"]
@@ -33,18 +35,65 @@ _MATCH_SCHEMA = (
 _SEED = [("hash", "u8"), ("doc_id", "i8"), ("row_hash", "i8"), ("start", "i4")]
 
 
-def seed_matches(texts: DataFrame, min_words: int) -> DataFrame:
-    """The place and `length` of each seed that first occurs under a smaller id, and that source's place."""
+@dataclass(frozen=True)
+class _Surroundings:
+    """Tells the seeds of a passage from chance meetings, by one byte for each word around a short seed.
+
+    With shortest seeds of k words, an alignment that ends where it scores best has k equal words in its first
+    run and 3k - 2 in its first three, with two edits between them. Or else it has at most four edits, and
+    half of its equal words in the three runs at one end. A seed at that end is therefore always `alike`.
+    """
+
+    min_words: int
+    max_edit_rate: float
+
+    def needed(self, length: int) -> int:
+        """The equal words that a seed of this length must have around it."""
+        three_runs = 3 * shortest_seed(self.min_words, self.max_edit_rate) - 2
+        return max(min(three_runs, (self.min_words - 4) // 2) - length, 0)
+
+    def reach(self, length: int) -> int:
+        """The words on either side among which they lie."""
+        return self.needed(length) + 2 if self.needed(length) else 0
+
+    def seed_type(self, length: int) -> np.dtype:
+        """The record of a seed of this length."""
+        return np.dtype([*_SEED, ("around", "u1", (2, self.reach(length)))])
+
+    def of(self, words: Words, holders: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The bytes before and after each seed; 0 beyond the ends of its text."""
+        reach, texts = self.reach(length), owners(words.bounds)
+        marks = np.zeros(len(texts) + reach * len(words.bounds), np.uint8)
+        marks[np.arange(len(texts)) + reach * (texts + 1)] = words.hashes % 255 + 1
+        windows, before = sliding_window_view(marks, reach), words.bounds[holders] + reach * holders + starts
+        return np.stack([windows[before], windows[before + reach + length]], axis=1)
+
+    def alike(self, own: np.ndarray, sources: np.ndarray, length: int) -> np.ndarray:
+        """Whether enough of the words around each seed stand around its source, at most two places off."""
+        own, sources = (np.ascontiguousarray(side.T) for side in (own, sources))
+        equal = own == sources
+        for shift in (1, 2):
+            equal[shift:] |= own[shift:] == sources[:-shift]
+            equal[:-shift] |= own[:-shift] == sources[shift:]
+        return (equal & (own != 0)).sum(axis=(0, 1)) >= self.needed(length)
+
+
+def seed_matches(texts: DataFrame, min_words: int, max_edit_rate: float) -> DataFrame:
+    """The place and `length` of each seed that first occurs under a smaller id, and that source's place.
+
+    Short seeds that meet only by chance, with other words around them, are left out.
+    """
+    around = _Surroundings(min_words, max_edit_rate)
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     all_buckets = math.ceil((size or 1) / _TEXT_BYTES_PER_BUCKET)
     passes = min(_PASSES, all_buckets)
     buckets = math.ceil(all_buckets / passes)
     parts = [
         materialize(
-            texts.mapInArrow(partial(_pack, min_words, part, passes, buckets), _PACK_SCHEMA)
+            texts.mapInArrow(partial(_pack, around, part, passes, buckets), _PACK_SCHEMA)
             .repartition(2 * buckets, "length", "bucket")
             .sortWithinPartitions(*_PACK_KEY)
-            .mapInArrow(_match, _MATCH_SCHEMA)
+            .mapInArrow(partial(_match, around), _MATCH_SCHEMA)
         )
         for part in range(passes)
     ]
@@ -52,22 +101,24 @@ def seed_matches(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _pack(
-    min_words: int, part: int, passes: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    around: _Surroundings, part: int, passes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One pass's seeds by length and bucket. A seed `is_repeat` if its batch has it at an earlier place."""
     for unsorted in by_bytes(batches, 1 << 19):
         batch = unsorted.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
         words = Words.of(batch["text"])
-        for length, (holders, starts, hashes) in passage_seeds(words, min_words):
+        for length, (holders, starts, hashes) in passage_seeds(words, around.min_words, around.max_edit_rate):
             chosen = np.flatnonzero(hashes % passes == part)
             chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-            holders, seeds = holders[chosen], np.empty(len(chosen), _SEED)
+            holders, seeds = holders[chosen], np.empty(len(chosen), around.seed_type(length))
             seeds["hash"], seeds["start"] = hashes[chosen], starts[chosen]
             for name in ("doc_id", "row_hash"):
                 seeds[name] = batch[name].to_numpy()[holders]
+            if around.reach(length):
+                seeds["around"] = around.of(words, holders, seeds["start"], length)
             repeats = np.ones(len(seeds), bool)
             repeats[run_bounds(seeds["hash"])[:-1]] = False
-            needed_repeats = repeats & ~_is_enclosed(seeds, holders, min_words)
+            needed_repeats = repeats & ~_is_enclosed(seeds, holders, around.min_words)
             for is_repeat, which in ((False, ~repeats), (True, needed_repeats)):
                 if which.any():
                     yield _packs(seeds.compress(which), length, buckets, is_repeat)
@@ -77,6 +128,8 @@ def _is_enclosed(seeds: np.ndarray, holders: np.ndarray, min_words: int) -> np.n
     """Which of the sorted seeds stand between two equal ones, whose passages would leave no word between."""
     alike = (np.diff(seeds["hash"]) == 0) & (np.diff(holders) == 0)
     alike &= np.diff(seeds["start"] // min_words) == 0
+    pairs = np.flatnonzero(alike)
+    alike[pairs] = (seeds["around"][pairs] == seeds["around"][pairs + 1]).all(axis=(1, 2))
     enclosed = np.zeros(len(seeds), bool)
     enclosed[1:-1] = alike[1:] & alike[:-1]
     return enclosed
@@ -95,12 +148,13 @@ def _packs(seeds: np.ndarray, length: int, buckets: int, is_repeat: bool) -> pa.
     )
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match(around: _Surroundings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats can't be first, so they come last and in chunks: a common seed doesn't fill the memory."""
     packs = (pack for batch in batches for pack in zip(*batch.to_pydict().values(), strict=True))
     for (length, _, is_repeat), group in groupby(packs, lambda pack: pack[:-1]):
+        seed_type = around.seed_type(length)
         if not is_repeat:
-            seeds = np.frombuffer(b"".join(pack[-1] for pack in group), _SEED)
+            seeds = np.frombuffer(b"".join(pack[-1] for pack in group), seed_type)
             seeds = seeds.take(np.argsort(seeds["hash"]))
             bounds = run_bounds(seeds["hash"])
             sizes = np.diff(bounds)
@@ -109,10 +163,11 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts[sizes > 1] = _earliest(shared)
             hashes, chunks = firsts["hash"].copy(), [shared]
         else:
-            chunks = (np.frombuffer(chunk, _SEED) for chunk in _chunks(pack[-1] for pack in group))
+            chunks = (np.frombuffer(chunk, seed_type) for chunk in _chunks(pack[-1] for pack in group))
         for seeds in chunks:
             sources = firsts.take(np.searchsorted(hashes, seeds["hash"]))
             kept = np.flatnonzero(sources["doc_id"] < seeds["doc_id"])
+            kept = kept[around.alike(seeds["around"][kept], sources["around"][kept], length)]
             places = [side[name][kept] for side in (seeds, sources) for name in _PLACE]
             lengths = np.full(len(kept), length, np.int32)
             yield pa.record_batch([*places, lengths], [*_PLACE, *_SOURCE_PLACE, "length"])

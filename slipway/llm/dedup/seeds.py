@@ -9,14 +9,23 @@ import numpy as np
 from slipway.llm.support.arrays import owners, ranges, run_bounds
 from slipway.llm.support.words import Words, scramble
 
-# Length and window of the seeds that survive between the edits of a fuzzy passage.
-_SHORT_SEEDS = (6, 12)
 
+def shortest_seed(min_words: int, max_edit_rate: float) -> int:
+    """The fewest equal words that outweigh an edit. Without such a run, no alignment gains in score."""
+    return min(int(1 / max_edit_rate), min_words // 2)
 
-def passage_seeds(words: Words, min_words: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """Each kind of seed for passages of `min_words`: its length, and its texts, first words and hashes."""
-    long_words = min_words * 5 // 8
-    for length, window in (_SHORT_SEEDS, (long_words, min_words - long_words + 1)):
+
+def passage_seeds(
+    words: Words, min_words: int, max_edit_rate: float
+) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Each kind of seed for passages of `min_words`: its length, and its texts, first words and hashes.
+
+    The shortest aren't thinned, as one may be all that edits have left. Longer ones are less likely to
+    have occurred elsewhere before the passage's source.
+    """
+    short_words, long_words = shortest_seed(min_words, max_edit_rate), min_words * 5 // 8
+    yield short_words, all_phrases(words, short_words)
+    for length, window in ((short_words + 1, 2 * short_words + 2), (long_words, min_words - long_words + 1)):
         yield length, minimizers(words, length, window)
     yield min_words, word_runs(words, min_words)
     yield min_words, all_phrases(words, min_words)

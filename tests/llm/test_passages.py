@@ -155,6 +155,43 @@ def test_every_repeated_window_goes_from_texts_made_of_common_lines(spark, monke
     assert repeated and not repeated - cut
 
 
+def test_copies_with_an_edit_every_few_words_are_found(spark):
+    texts, expected = [], []
+    for step in (6, 7, 8, 10):
+        for in_source, in_copy in ((" old ", " new "), (" old ", " "), (" ", " new ")):
+            number = len(texts)
+            runs = [" ".join(f"w{number}.{run}.{at}" for at in range(step - 1)) for run in range(10)]
+            texts += [in_source.join(runs), in_copy.join(runs)]
+            expected.append((number + 1, 0, len(texts[-1].split()), number, 9))
+    found = repeated_passages(documents(spark, enumerate(texts)))
+    assert tuples(found, "doc_id", "start", "end", "source_id", "edits") == in_order(expected)
+
+
+def test_a_lone_seed_is_grown_into_its_passage(spark):
+    source = [f"w{number}" for number in range(59)]
+    copy = ["changed" if number % 6 == 5 else word for number, word in enumerate(source)]
+    # The two quotes come first for every seed but the one at the very start.
+    texts = [source[1:35], source[25:], source, copy]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(found) == [(3, 0, 59, 2, 0, 59, 9)]
+
+
+def test_dense_edits_at_its_ends_do_not_make_a_passage_too_short(spark):
+    texts = []
+    for name, size, changed in (("a", 50, (3, 46)), ("b", 200, range(4, 195, 5)), ("c", 49, (3, 45))):
+        source = [f"{name}{number}" for number in range(size)]
+        texts += [source, ["changed" if number in changed else word for number, word in enumerate(source)]]
+    result = drop_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(result, "doc_id", "n_removed_words") == list(enumerate([0, 50, 0, 200, 0, 0]))
+
+
+def test_seeds_get_shorter_when_more_edits_are_allowed(spark):
+    source = [f"w{number}" for number in range(23)]
+    copy = ["changed" if number % 4 == 3 else word for number, word in enumerate(source)]
+    docs = documents(spark, enumerate(map(" ".join, [source, copy])))
+    assert tuples(repeated_passages(docs, min_words=20, max_edit_rate=0.3)) == [(1, 0, 23, 0, 0, 23, 5)]
+
+
 def test_odd_rows_keep_their_other_columns(spark):
     docs = documents(spark, odd_documents())
     result = drop_repeated_passages(docs)
