@@ -1,4 +1,4 @@
-"""Three of the queries stated a second time in plain DuckDB SQL, for checking them on small data."""
+"""Some of the queries stated a second time in plain DuckDB SQL, for checking them on small data."""
 
 from __future__ import annotations
 
@@ -7,5 +7,6 @@ from importlib import resources
 _FOLDER = resources.files(__package__) / "sql"
 
 EMBEDDING_DEDUP_SQL = (_FOLDER / "embedding_dedup.sql").read_text(encoding="utf-8")
+EXACT_DEDUP_SQL = (_FOLDER / "exact_dedup.sql").read_text(encoding="utf-8")
 LINE_DEDUP_SQL = (_FOLDER / "line_dedup.sql").read_text(encoding="utf-8")
 MINHASH_DEDUP_SQL = (_FOLDER / "minhash_dedup.sql").read_text(encoding="utf-8")

@@ -9,6 +9,7 @@ from slipway.llm.assembly.mixing import mix_sources, repeating_weights
 from slipway.llm.assembly.packing import pack
 from slipway.llm.assembly.tokens import count_tokens, cut_into_pieces
 from slipway.llm.dedup.embeddings import embedding_groups
+from slipway.llm.dedup.exact import exact_duplicate_groups
 from slipway.llm.dedup.lines import drop_common_lines
 from slipway.llm.dedup.minhash import near_duplicate_groups
 from slipway.llm.dedup.passages import drop_repeated_passages
@@ -97,3 +98,10 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, by the similarity of their word pairs."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=2))
+
+
+def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the largest id stays, and a digest of its text."""
+    docs = read_table(spark, sf_dir, "documents")
+    groups = exact_duplicate_groups(docs.select("doc_id", "text", F.sha2(text(), 256).alias("text_sha256")))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
