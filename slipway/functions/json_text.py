@@ -16,17 +16,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _END_KEY = uuid.uuid4().hex
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys win in the session's variants, as it does everywhere else in JSON.
-
-    Spark offers no option for this on the parsing functions themselves.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_strictly(text: Column, declared: DataType) -> Column:
+def parse_strictly(spark: SparkSession, text: Column, declared: DataType) -> Column:
     """A struct whose `value` holds the text as the declared type, or null for invalid JSON.
 
     Valid means exactly one strict JSON value. Spark's parsers stop reading after the first value, so the
@@ -35,7 +28,11 @@ def parse_strictly(text: Column, declared: DataType) -> Column:
 
     A part of the wrong shape, such as a number in a list of objects, becomes null by itself.
     `from_json` would lose its neighbours too, so such texts take a second way through a variant.
+
+    The last of two equal keys wins on either way. Variants have no option for that, only a setting, so it is
+    turned on here in `spark`, the session that is to evaluate the column.
     """
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
     frame = StructType().add("pair", MapType(StringType(), declared)).add("misfit", "string")
     framed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_END_KEY}":null}}}}'))
 

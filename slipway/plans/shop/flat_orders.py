@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -35,7 +35,7 @@ from slipway.sources.wire import read_list, write_list
 
 def with_form(order_lines: DataFrame) -> DataFrame:
     """Add `form`: the line's customizations as an array, or null if they are no JSON array."""
-    return with_column_once(order_lines, "form", read_list(F.col("customizations"), FORM))
+    return with_column_once(order_lines, "form", read_list(order_lines.sparkSession, F.col("customizations"), FORM))
 
 
 def flat_billing_address() -> Column:
@@ -92,7 +92,7 @@ def nest_lines(order_lines: DataFrame) -> DataFrame:
     flat table doesn't know `order_id`, which stays null.
     """
     repeated = [c.name for c in ORDER_COLUMNS if c.name not in ("order_number", "created_on")]
-    line_item = F.struct(*(_nested(field.name, field.dataType) for field in LINE_ITEM))
+    line_item = F.struct(*(_nested(order_lines.sparkSession, field.name, field.dataType) for field in LINE_ITEM))
     return (
         order_lines.groupBy("order_number")
         .agg(
@@ -102,7 +102,7 @@ def nest_lines(order_lines: DataFrame) -> DataFrame:
         )
         .select("*", "latest.*")
         .withColumns({"order_id": F.lit(None).cast("string"), "billing_address": flat_billing_address()})
-        .select(*(_nested(field.name, field.dataType) for field in ORDER_DOCS))
+        .select(*(_nested(order_lines.sparkSession, field.name, field.dataType) for field in ORDER_DOCS))
     )
 
 
@@ -140,10 +140,10 @@ def _flat_value(column: FlatColumn) -> Column:
     return to_number(value, FLAT_MONEY) if column.data_type == FLAT_MONEY else value
 
 
-def _nested(name: str, declared: DataType) -> Column:
+def _nested(spark: SparkSession, name: str, declared: DataType) -> Column:
     """A flat column in the type that nested documents give it."""
     if name in JSON_LISTS:
-        return read_list(F.col(name), declared).alias(name)
+        return read_list(spark, F.col(name), declared).alias(name)
     if declared == MONEY:
         return F.struct(F.col(name).cast("string").alias("value")).alias(name)
     return F.col(name)

@@ -143,7 +143,7 @@ def mooring_roster(order_lines: DataFrame, year: int, catalog: Catalog = CLUB) -
     )
     moorings = order_lines.where(in_year(F.col("created_on"), year) & on_mooring_roster(product))
     lines = with_form(lookup(moorings, serviced_orders.distinct(), ["order_number"]))
-    lines = with_column_once(lines, "options", read_list(F.col("variant_options"), OPTIONS))
+    lines = with_column_once(lines, "options", read_list(lines.sparkSession, F.col("variant_options"), OPTIONS))
     lookups = {name: answers(F.col("form"), label) for name, label in _MOORING_LABELS.items()} | {
         name: answers(F.col("options"), option, label_field="option_name")
         for name, option in _MOORING_OPTIONS.items()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from slipway.functions.json_text import allow_repeated_keys, parse_strictly
+from slipway.functions.json_text import parse_strictly
 from slipway.functions.logic import any_of, first_that_applies
 from slipway.functions.money import to_number
 from slipway.functions.times import written_time
@@ -54,7 +54,6 @@ def check_deliveries(order_hooks: DataFrame) -> DataFrame:
     - `repeated_line`: a line id occurs twice;
     - `valid`.
     """
-    allow_repeated_keys(order_hooks.sparkSession)
     sent, order, lines = F.col("sent.value"), F.col("texts.order"), F.col("texts.lines")
     items = sent["lineItems"]
     texts = F.struct(
@@ -74,7 +73,8 @@ def check_deliveries(order_hooks: DataFrame) -> DataFrame:
         },
         otherwise=VALID,
     )
-    parsed = with_column_once(order_hooks, "sent", parse_strictly(F.col("body"), _body_type()))
+    body = parse_strictly(order_hooks.sparkSession, F.col("body"), _body_type())
+    parsed = with_column_once(order_hooks, "sent", body)
     judged = with_column_once(with_column_once(parsed, "texts", texts), "verdict", verdict)
     is_valid = F.col("verdict") == VALID
     return judged.select(

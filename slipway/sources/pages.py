@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from slipway.functions.json_text import allow_repeated_keys, parse_strictly
+from slipway.functions.json_text import parse_strictly
 from slipway.functions.logic import first_that_applies
 from slipway.functions.times import from_epoch
 from slipway.operators.unnest import with_column_once
@@ -69,9 +69,8 @@ def read_feed_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_pages(api_pages: DataFrame, feed: Feed) -> DataFrame:
     """The feed's pages, each with its typed `documents` or the `reason` why it has none."""
-    allow_repeated_keys(api_pages.sparkSession)
     documents_type = ArrayType(feed.schema)
-    body = parse_strictly(F.col("body"), record(**{feed.list_key: wire_type(documents_type)}))
+    body = parse_strictly(api_pages.sparkSession, F.col("body"), record(**{feed.list_key: wire_type(documents_type)}))
     listed = F.col("reply")["value"][feed.list_key]
     reason = first_that_applies(
         {
@@ -112,7 +111,7 @@ def page_links(api_pages: DataFrame) -> DataFrame:
     next_url = "next_file" if "next_file" in api_pages.columns else "reply.pagination.nextPageUrl"
     answered = api_pages.where(F.col("http_status") == HTTP_OK)
     return (
-        with_column_once(answered, "reply", parse_strictly(F.col("body"), outline)["value"])
+        with_column_once(answered, "reply", parse_strictly(api_pages.sparkSession, F.col("body"), outline)["value"])
         .select(
             "page_id",
             "feed",

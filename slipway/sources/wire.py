@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
@@ -51,9 +51,9 @@ def from_wire(parsed: Column, declared: DataType) -> Column:
     return {TIME: utc_time, FLAG: to_flag, INT: to_int}[declared](parsed)
 
 
-def read_list(text: Column, declared: ArrayType) -> Column:
+def read_list(spark: SparkSession, text: Column, declared: ArrayType) -> Column:
     """A form or option list stored as JSON text; null for anything but a JSON array."""
-    return from_wire(parse_strictly(text, wire_type(declared))["value"], declared)
+    return from_wire(parse_strictly(spark, text, wire_type(declared))["value"], declared)
 
 
 def write_list(elements: Column, declared: ArrayType) -> Column:

@@ -162,10 +162,10 @@ def test_only_exactly_one_strict_json_value_is_valid(spark):
     valid = ["[]", " null ", "1", '"text"', '{"a": 1}', '[{"label": "a", "label": "b"}]']
     invalid = [None, "", "[", "[] []", "[],[]", "[]] x", "[]} x", '[],"a":1', "['a']", "[1,]", "NaN", "01"]
     expected = dict.fromkeys(valid, True) | dict.fromkeys([*invalid, '["\n"]', r'["\q"]'], False)
-    check(spark, lambda body: parse_strictly(body, FORM).isNotNull(), expected)
+    check(spark, lambda body: parse_strictly(spark, body, FORM).isNotNull(), expected)
 
 
 def test_a_misshapen_element_spoils_only_itself(spark):
     texts = ['[7, {"label": "a", "value": 1}]', '{"label": "a"}']
-    parsed = apply(spark, lambda body: parse_strictly(body, FORM)["value"], texts)
+    parsed = apply(spark, lambda body: parse_strictly(spark, body, FORM)["value"], texts)
     assert parsed == [[None, {"label": "a", "value": "1"}], None]

@@ -6,11 +6,15 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from slipway.catalog import CLUB
+from slipway.functions.json_text import REPEATED_KEYS_SETTING
 from slipway.plans.finance.reports import balance_report
 from slipway.plans.shop import lists, reports, rosters
-from slipway.plans.shop.flat_orders import flatten_orders, nest_lines, order_summaries
+from slipway.plans.shop.flat_orders import flatten_orders, nest_lines, order_summaries, with_form
 from slipway.plans.shop.fold import fold_orders
+from slipway.sources.order_hooks import check_deliveries
 from slipway.sources.schemas import ORDER_LINES
 from tests.support import flat_line, line, order, records, table, tuples
 
@@ -132,3 +136,24 @@ def test_the_statement_email_keeps_its_space_unless_trimmed(spark):
     statement = table(spark, "balance_txns", [charge])
     assert tuples(balance_report(statement), "email", "paid_on") == [(" a@example.org", "January 01 1970")]
     assert tuples(balance_report(statement, trim_email=True), "email") == [("a@example.org",)]
+
+
+@pytest.mark.parametrize("after_a_load", [False, True], ids=["fresh session", "after a webhook load"])
+def test_a_list_with_a_repeated_key_and_a_stray_element_reads_alike_in_any_session(spark, after_a_load):
+    def stored_lines():
+        session = spark.newSession()
+        assert session.conf.get(REPEATED_KEYS_SETTING) == "false"
+        if after_a_load:
+            check_deliveries(table(session, "order_hooks", []))
+        # Made-up faulty lists.
+        lists = {
+            "variant_options": '[{"optionName":"Row","value":"A","value":"B"},5]',
+            "customizations": '[5,{"label":"Name","value":"Ada","value":"Ben"}]',
+        }
+        return table(session, "order_lines", [flat_line("1", "2023 Moorings", **lists)])
+
+    (boat,) = records(rosters.mooring_roster(stored_lines(), 2023))
+    assert {"Ben", "B"} <= set(boat.values())
+    assert tuples(with_form(stored_lines()), "form.value") == [([None, "Ben"],)]
+    (document,) = records(nest_lines(stored_lines()))
+    assert document["line_items"][0]["variant_options"] == [{"option_name": "Row", "value": "B"}, None]
