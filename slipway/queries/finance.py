@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.jobs.report_store import ReportStore
-from slipway.plans.finance import fees, reconciliation, reports, sales
+from slipway.plans.finance import fees, reconciliation, refunds, reports, sales
 from slipway.queries.defaults import REPORT_YEAR
 from slipway.sinks.scratch import scratch_folder
 from slipway.sources.tables import read_table
@@ -37,6 +37,12 @@ def payment_balance_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refund_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canceled and refunded orders against what the provider's statement shows as paid back."""
+    tables = (read_table(spark, data_dir, name) for name in ("order_docs", "payment_docs", "balance_txns"))
+    return refunds.reconcile_refunds(*tables)
+
+
 def payout_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each payout run should have carried, against what it paid out."""
     return reconciliation.reconcile_payouts(read_table(spark, data_dir, "balance_txns"))

@@ -163,3 +163,53 @@ def test_revenue_rollup(example):
         (2023, None, None, 3, 2, 1, 4, "6.00"),
         (None, None, None, 3, 2, 1, 4, "6.00"),
     ]
+
+
+def test_refund_reconcile(example):
+    def refunded(number: str, amount: str | None, **fields):
+        return order(number, refunded_total=money(amount), **fields)
+
+    def paid_back(txn_id: str, cents: int, description: str | None, category: str = "refund"):
+        return {**txn(txn_id, -cents, category=category), "description": description}
+
+    canceled = {"fulfillment_status": "CANCELED"}
+    orders = [
+        refunded("1", "99", at=minutes(-5)),
+        *[refunded("1", "4")] * 2,
+        refunded("1", "6", order_id="twin"),
+        refunded("2", "5"),
+        refunded("3", "12,50", **canceled),
+        refunded("4", "0", **canceled),
+        refunded("5", None, **canceled),
+        refunded("6", "0.00"),
+        refunded("7", "0.00"),
+    ]
+    payments = [
+        payment("1", charge("50"), at=minutes(-5)),
+        payment("1", charge("7"), charge("x"), charge("1")),
+        payment("twin", charge("2"), sales_order_id="twin"),
+        payment("4", charge("8"), voided=True),
+        payment("5", charge("8", provider="PAYLOOM")),
+        payment("6", charge("3")),
+        payment("7", charge("3")),
+    ]
+    statement = [
+        *[paid_back("a", 1000, "Refund of order 1")] * 2,
+        paid_back("b", 250, "Refund of order 2"),
+        paid_back("c", 100, "Refund of order 3"),
+        paid_back("d", 800, "Refund of order 4 "),
+        paid_back("e", 800, "Refund of order 4", category="dispute"),
+        paid_back("f", 300, "Refund of order 6"),
+        paid_back("g", 10, "refund of order 5"),
+        paid_back("h", 20, None),
+    ]
+    assert example(order_docs=orders, payment_docs=payments, balance_txns=statement)("refund_reconcile") == [
+        ("1", "10.00", "10.00", "10.00", "matched"),
+        ("2", "5.00", "2.50", "0.00", "amount_differs"),
+        ("3", None, "1.00", "0.00", "unknown_total"),
+        ("4", "0.00", None, "8.00", "not_refunded"),
+        ("4 ", None, "8.00", "0.00", "bank_only"),
+        ("5", None, None, "0.00", "no_card_payment"),
+        ("6", None, "3.00", "3.00", "bank_only"),
+        (None, None, "0.30", "0.00", "bank_only"),
+    ]
