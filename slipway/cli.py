@@ -8,16 +8,23 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipway.jobs import hourly, member_lists, order_load, page_load, workbooks, yearly_reports
+from slipway.jobs import (
+    compaction,
+    hourly,
+    member_lists,
+    order_load,
+    page_load,
+    workbooks,
+    yearly_reports,
+)
 from slipway.jobs.booking_reports import BookingReports
+from slipway.jobs.line_table import LineTable
 from slipway.jobs.report_store import REPORT_COLUMNS, ReportStore
 from slipway.plans.bookings.routing import route_events
-from slipway.plans.worksheets import staff_heading
 from slipway.queries import all_queries
 from slipway.session import build_session
 from slipway.sinks import folders
@@ -29,6 +36,7 @@ from slipway.sources.tables import read_statement, read_table, stream_table
 from slipway.streaming.booking_activity import HourlyActivity
 from slipway.streaming.booking_feed import BookingFeed
 from slipway.streaming.booking_sessions import CleanedEvents, EditSessions
+from slipway.streaming.landed_pages import LandedPages
 from slipway.streaming.memberships import CurrentMemberships
 from slipway.streaming.order_load import OrderLoad
 from slipway.streaming.unpaid_orders import UnpaidOrders
@@ -66,39 +74,42 @@ class _Run:
     def table_if_any(self, name: str) -> DataFrame | None:
         return self.table(name) if folders.exists(self.spark, f"{self.args.input}/{name}.parquet") else None
 
-    def pages(self) -> DataFrame:
+    def all_pages(self) -> DataFrame:
         landed = self.args.page_files
         return read_feed_folders(self.spark, landed) if landed else self.table("api_pages")
 
+    def pages(self) -> page_load.Pages:
+        landed = self.args.page_files
+        return LandedPages(self.spark, landed) if landed else self.table("api_pages")
+
     def prior_years(self) -> list[int]:
         return self.args.prior_years or [self.args.year - 1, self.args.year - 2]
 
-    def report_headings(self) -> dict[str, str]:
-        columns = {name for names in REPORT_COLUMNS.values() for name in names if self.args.staff_headings}
-        return {name: staff_heading(name) for name in columns} | dict(self.args.heading)
-
     def memberships(self) -> DataFrame:
         store = ReportStore(self.spark, self.args.reports)
         if not store.years("memberships"):
             raise FileNotFoundError(f"No memberships report is stored in {store.folder}.")
         return store.read("memberships")
 
-    def line_tables(self) -> tuple[AppendTable, AppendTable]:
+    def line_tables(self) -> tuple[LineTable, AppendTable]:
         """The flat table, which starts as a copy of the input's if there is one, and its quarantine."""
         seed = self.table_if_any("order_lines")
         lines = order_load.open_line_table(self.spark, f"{self.args.output}/order_lines.parquet", seed)
         return lines, AppendTable(self.spark, f"{self.args.output}/refused_deliveries")
 
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.args.input, name, self.args.files_per_batch)
+
     def follow(self, job: Any, *tables: str) -> None:
-        args = self.args
-        streams = [stream_table(self.spark, args.input, name, args.files_per_batch) for name in tables]
-        job.start(*streams, args.progress, args.every).awaitTermination()
+        job.start(*map(self.stream, tables), self.args.progress, self.args.every).awaitTermination()
 
 
 def merge_and_refresh(run: _Run) -> list[str]:
     """The hourly job from end to end: merge pulled pages, then rebuild and export the year's reports."""
     args = run.args
-    return hourly.merge_and_refresh(run.pages(), args.year, args.input, args.output, run.report_headings())
+    return hourly.merge_and_refresh(
+        run.spark, run.pages(), args.year, args.input, args.output, dict(args.heading), args.staff_headings
+    )
 
 
 def refresh_reports(run: _Run) -> list[str]:
@@ -114,13 +125,14 @@ def backfill_reports(run: _Run) -> list[str]:
 
 def reports_from_pages(run: _Run) -> list[str]:
     """Rebuild one year of the four shop reports from pulled pages."""
-    return yearly_reports.refresh_from_pages(run.pages(), run.args.year, run.args.output)
+    return yearly_reports.refresh_from_pages(run.all_pages(), run.args.year, run.args.output)
 
 
 def export_report(run: _Run) -> None:
     """Export one year of a stored report as CSV."""
     args = run.args
-    ReportStore(run.spark, args.reports).export(args.report, args.year, args.output, run.report_headings())
+    store = ReportStore(run.spark, args.reports)
+    store.export(args.report, args.year, args.output, dict(args.heading), args.staff_headings)
 
 
 def export_workbooks(run: _Run) -> None:
@@ -150,7 +162,7 @@ def backfill_lines(run: _Run) -> None:
 def load_pages(run: _Run) -> None:
     """Unpack the pages of one feed into a table of documents."""
     feed = FEEDS[run.args.feed]
-    page_load.load_pages(run.pages(), feed, f"{run.args.output}/{feed.name}")
+    page_load.load_new_pages(run.pages(), feed, f"{run.args.output}/{feed.name}")
 
 
 def load_statement(run: _Run) -> None:
@@ -162,13 +174,13 @@ def load_statement(run: _Run) -> None:
 def merge_orders(run: _Run) -> None:
     """Merge pulled orders into the nested order table."""
     orders = page_load.MergedDocuments(run.spark, run.args.output, ORDERS)
-    orders.merge(run.pages(), seed=run.table_if_any("order_docs"))
+    orders.catch_up(run.pages(), seed=run.table_if_any("order_docs"))
 
 
 def merge_payments(run: _Run) -> None:
     """Merge pulled payments into the nested payment table."""
     payments = page_load.MergedDocuments(run.spark, run.args.output, PAYMENTS)
-    payments.merge(run.pages(), seed=run.table_if_any("payment_docs"))
+    payments.catch_up(run.pages(), seed=run.table_if_any("payment_docs"))
 
 
 def booking_reports(run: _Run) -> None:
@@ -189,13 +201,17 @@ def booking_sheets(run: _Run) -> None:
 
 def follow_orders(run: _Run) -> None:
     """Stream order deliveries into the flat table."""
-    run.follow(OrderLoad(*run.line_tables()), "order_hooks")
+    OrderLoad(*run.line_tables()).run(run.stream("order_hooks"), run.args.progress, run.args.every)
 
 
 def follow_bookings(run: _Run) -> None:
     """Stream booking events into the four booking reports."""
-    appointments = partial(run.table, "appointments")
-    run.follow(BookingFeed(run.spark, run.args.output, appointments, run.memberships), "schedule_hooks")
+    args, members = run.args, ReportStore(run.spark, run.args.reports).members
+    if not members.exists():
+        raise FileNotFoundError(f"No memberships report is stored in {args.reports}.")
+    appointments = stream_table(run.spark, args.input, "appointments")
+    feed = BookingFeed(run.spark, args.output, members)
+    feed.run(run.stream("schedule_hooks"), appointments, args.progress, args.every)
 
 
 def follow_redeliveries(run: _Run) -> None:
@@ -223,6 +239,11 @@ def follow_memberships(run: _Run) -> None:
     run.follow(CurrentMemberships(run.spark, run.args.output), "order_docs")
 
 
+def compact_tables(run: _Run) -> None:
+    """Rewrite the small files of all append-only tables under a folder as few large ones."""
+    compaction.compact_tables(run.spark, run.args.output)
+
+
 def query(run: _Run) -> None:
     """Show a ready-made query, or save it as Parquet."""
     function = all_queries()[run.args.name]
@@ -258,6 +279,7 @@ _COMMANDS: dict[Callable[[_Run], list[str] | None], Sequence[str]] = {
     follow_activity: _STREAM,
     follow_unpaid: _STREAM,
     follow_memberships: _STREAM,
+    compact_tables: ("output",),
 }
 
 

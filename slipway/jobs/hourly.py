@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.catalog import CLUB, Catalog
-from slipway.jobs.page_load import MergedDocuments
+from slipway.jobs.page_load import MergedDocuments, Pages
 from slipway.jobs.report_store import REPORT_COLUMNS, ReportStore
 from slipway.jobs.yearly_reports import Rebuild
 from slipway.sinks import folders
@@ -26,40 +26,41 @@ def report_store(spark: SparkSession, output_dir: str) -> ReportStore:
 
 
 def merge_and_refresh(
-    api_pages: DataFrame,
+    spark: SparkSession,
+    pages: Pages,
     year: int,
     stored_dir: str,
     output_dir: str,
     headings: Mapping[str, str] | None = None,
+    for_staff: bool = False,
     catalog: Catalog = CLUB,
 ) -> list[str]:
     """Run the job, and return the names of the reports that failed; those don't stop the others.
 
-    `output_dir` gets the merged `orders` and `payments`, their `quarantine`, the `reports` and the CSV
-    `exports`. The first run starts from the documents in `stored_dir`, if it has any, and each later one
-    from the merged tables. The statement is always read from `stored_dir`. The merged tables are complete,
-    so a report whose year has lost its last row becomes empty.
+    `output_dir` gets the merged `order_docs.parquet` and `payment_docs.parquet`, their `quarantine`, the `reports`
+    and the CSV `exports`. The first run starts from the documents in `stored_dir`, if it has any, and each later one
+    from the merged tables. The statement is always read from `stored_dir`. The merged tables are complete, so a
+    report whose year has lost its last row becomes empty. Only the year's partitions of them are scanned.
     """
-    spark = api_pages.sparkSession
     store = report_store(spark, output_dir)
 
-    def merged(table: str, feed: Feed) -> DataFrame:
-        has_seed = folders.exists(spark, f"{stored_dir}/{table}.parquet")
+    def merged(feed: Feed) -> DataFrame:
+        has_seed = folders.exists(spark, f"{stored_dir}/{feed.table}.parquet")
         documents = MergedDocuments(spark, output_dir, feed)
-        documents.merge(api_pages, read_table(spark, stored_dir, table) if has_seed else None)
-        return documents.read()
+        documents.catch_up(pages, read_table(spark, stored_dir, feed.table) if has_seed else None)
+        return documents.read([year])
 
     def export(report: str) -> None:
         try:
-            store.export(report, year, f"{output_dir}/exports", headings)
+            store.export(report, year, f"{output_dir}/exports", headings, for_staff)
         except Exception:
             log.exception("The export of the %s report failed", report)
             failed.append(report)
 
     failed = Rebuild(store, year, catalog, may_empty_year=True).run(
         {
-            "order_docs": partial(merged, "order_docs", ORDERS),
-            "payment_docs": partial(merged, "payment_docs", PAYMENTS),
+            "order_docs": partial(merged, ORDERS),
+            "payment_docs": partial(merged, PAYMENTS),
             "balance_txns": partial(read_table, spark, stored_dir, "balance_txns"),
         }
     )

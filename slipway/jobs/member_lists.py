@@ -31,9 +31,7 @@ def write_cohort_lists(
 ) -> DataFrame:
     """Replace each prior year's member list and the combined one; return all, with `worksheet`."""
     with cached(cohort_members(fold_orders(order_docs, catalog), prior_years)) as members:
-        stored = _replace(cohort_lists(members, prior_years, current_year), output_dir)
-    titled = (rows.select(F.lit(title).alias("worksheet"), "*") for title, rows in stored.items())
-    return reduce(DataFrame.unionByName, titled)
+        return with_titles(_replace(cohort_lists(members, prior_years, current_year), output_dir))
 
 
 def write_lapsed_members(
@@ -44,9 +42,26 @@ def write_lapsed_members(
     catalog: Catalog = CLUB,
 ) -> DataFrame:
     """Replace the cohort lists and the worksheet 'Not Renewed', and return the latter."""
+    return write_campaign_lists(order_docs, prior_years, current_year, output_dir, catalog)[LAPSED_SHEET]
+
+
+def write_campaign_lists(
+    order_docs: DataFrame,
+    prior_years: Sequence[int],
+    current_year: int,
+    output_dir: str,
+    catalog: Catalog = CLUB,
+) -> dict[str, DataFrame]:
+    """`write_lapsed_members`, returning every list as stored, by its title."""
     orders = fold_orders(order_docs, catalog)
     with cached(cohort_members(orders, prior_years)) as members:
-        return _replace(campaign_lists(members, orders, prior_years, current_year), output_dir)[LAPSED_SHEET]
+        return _replace(campaign_lists(members, orders, prior_years, current_year), output_dir)
+
+
+def with_titles(lists: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all lists, each after the title of its `worksheet`."""
+    titled = (rows.select(F.lit(title).alias("worksheet"), "*") for title, rows in lists.items())
+    return reduce(DataFrame.unionByName, titled)
 
 
 def _replace(sheets: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:

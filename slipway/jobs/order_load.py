@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slipway.jobs.line_table import LineTable
 from slipway.plans.ingest.line_load import INSERTED, delivery_outcomes
 from slipway.plans.shop.flat_orders import missing_lines, nest_lines
 from slipway.sinks.scratch import materialize
@@ -18,24 +19,28 @@ LOADED_LINES = StructType([*ORDER_LINES, *record(delivery_id=LONG, received_at=T
 REFUSED_DELIVERIES = StructType([*ORDER_HOOKS, *record(reason=TEXT)])
 
 
-def open_line_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> AppendTable:
+def open_line_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> LineTable:
     """The writable flat table. If it is new, it starts as a copy of `seed`."""
-    table = AppendTable(spark, path)
+    table = LineTable(spark, path)
+    table.recover()
     if seed is not None and not table.commits():
         table.append(seed.to(LOADED_LINES))
     return table
 
 
-def load_deliveries(order_hooks: DataFrame, table: AppendTable, quarantine: AppendTable) -> DataFrame:
+def load_deliveries(order_hooks: DataFrame, table: LineTable, quarantine: AppendTable) -> DataFrame:
     """Insert each acceptable delivery whole, set the refused ones aside, and return the new lines.
 
     All new lines appear in one commit. Deliveries that either table knows are skipped, so a rerun
     adds nothing. The quarantine is written first: after a stop between the two commits, only
     deliveries that don't compete are left, and they come out the same.
+
+    The table itself isn't read: its index tells who holds the delivered line ids.
     """
-    unseen = quarantine.not_stored(table.not_stored(order_hooks, "delivery_id"), "delivery_id")
-    checked = materialize(check_deliveries(unseen))
-    outcomes = materialize(delivery_outcomes(checked, table.read(LOADED_LINES)))
+    checked = materialize(check_deliveries(quarantine.not_stored(order_hooks, "delivery_id")))
+    holders = materialize(table.holders(checked.select(F.explode("lines.id").alias("id"))))
+    checked = checked.join(holders.select("delivery_id").dropna(), "delivery_id", "left_anti")
+    outcomes = materialize(delivery_outcomes(checked, holders))
     reason = F.col("outcome")
     decided = checked.join(outcomes, "delivery_id")
     refused = decided.where(~reason.isin(INSERTED, EMPTY))

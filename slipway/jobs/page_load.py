@@ -1,18 +1,29 @@
-"""Turning landed pages into typed document tables."""
+"""Turning pulled pages into typed document tables.
+
+The pages are a table shaped like `api_pages`, or `LandedPages`, of which each job reads every file only once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slipway.plans.ingest.pulls import KEPT, merge_documents, why_unmergeable
-from slipway.sinks.keyed import KeyedTable
+from slipway.sinks.bucketed import BucketedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.partitions import no_rows
 from slipway.sinks.scratch import materialize
 from slipway.sinks.tables import AppendTable
 from slipway.sources.pages import Feed, page_documents, parse_pages
-from slipway.sources.schemas import API_PAGES
+from slipway.sources.schemas import API_PAGES, INT
+from slipway.streaming.landed_pages import LandedPages
+
+Pages = DataFrame | LandedPages
+
+_YEAR = "modified_year"
 
 
 def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
@@ -29,8 +40,16 @@ def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     return added
 
 
+def load_new_pages(pages: Pages, feed: Feed, output_dir: str) -> None:
+    """`load_pages` for whatever has been pulled since the last run."""
+    _for_new(pages, feed, output_dir, lambda batch: load_pages(batch, feed, output_dir))
+
+
 class MergedDocuments:
-    """The newest version of each of a feed's documents, in `<output_dir>/<feed>`.
+    """The newest version of each of a feed's documents, in `<output_dir>/order_docs.parquet` or the like.
+
+    That is plain Parquet, so `output_dir` can be the input of any other job. It is partitioned by a hash of the
+    id, for merging, and by `modified_year`, for the yearly reports. A document that changes moves to its new year.
 
     Failed and unreadable pages go to `<output_dir>/quarantine/<feed>_pages`, and documents without an id
     or a time of modification to `<output_dir>/quarantine/<feed>_documents`, each with a reason.
@@ -39,38 +58,69 @@ class MergedDocuments:
     def __init__(self, spark: SparkSession, output_dir: str, feed: Feed) -> None:
         self.spark = spark
         self.feed = feed
-        self.table = KeyedTable(spark, f"{output_dir}/{feed.name}", [feed.id_column])
+        self.table = BucketedTable(spark, f"{output_dir}/{feed.table}.parquet", [feed.id_column], [_YEAR])
         self.bad_pages = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_pages")
         self.bad_documents = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_documents")
 
-    def read(self) -> DataFrame:
-        """One whole document per id."""
-        return self.table.read(self.feed.schema)
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        """One whole document per id. With `years`, just the partitions of those last modified in them."""
+        documents = self.table.read(StructType([*self.feed.schema]).add(_YEAR, INT))
+        return (documents if years is None else documents.where(F.col(_YEAR).isin(*years))).drop(_YEAR)
+
+    def catch_up(self, pages: Pages, seed: DataFrame | None = None) -> None:
+        """`merge` whatever has been pulled since the last run."""
+        _for_new(pages, self.feed, self.table.path, lambda batch: self._merge(batch, seed))
+        self.table.recover()
+        if self.table.buckets() is None:
+            self._merge(no_rows(self.spark, API_PAGES), seed)
 
     def merge(self, api_pages: DataFrame, seed: DataFrame | None = None) -> DataFrame:
         """Merge the feed's pages in, and return all documents with what that did: `change` and `page_id`.
 
-        A new table starts from the versions in `seed`. After that, only the pulled documents' buckets are
-        read and only the changes written, in one commit. A stop leaves the earlier table as it was.
+        A table without rows starts from the versions in `seed`. After that, only the partitions that gain or lose
+        a document are rewritten. A stop leaves the table readable, and a rerun finishes the merge.
         """
-        feed, key = self.feed, self.feed.id_column
-        pulled, bad_pages = _unpack(api_pages, feed)
-        is_changed = F.col("change") != KEPT
-        if self.table.commits():
-            stored = self.table.read(feed.schema, among=pulled.select(key))
+        key = self.feed.id_column
+        changes = self._merge(api_pages, seed).select(key, "change", "page_id")
+        return self.read().join(changes, key, "left").fillna({"change": KEPT})
+
+    def take_over(self, versions: DataFrame) -> None:
+        """Merge in the versions of another table that are newer than the stored ones."""
+        numbers = {"page_id": F.lit(0).cast("long"), "doc_no": F.lit(0)}
+        self._upsert(versions.select(*self.feed.schema.names).withColumns(numbers), None)
+
+    def _merge(self, api_pages: DataFrame, seed: DataFrame | None) -> DataFrame:
+        pulled, bad_pages = _unpack(api_pages, self.feed)
+        unmergeable = pulled.withColumn("reason", why_unmergeable(self.feed)).dropna(subset="reason")
+        return side_by_side(
+            self.spark,
+            lambda: self._upsert(pulled, seed),
+            lambda: self.bad_pages.append_new(bad_pages, "page_id"),
+            lambda: self.bad_documents.append_new(unmergeable, "page_id"),
+        )[0]
+
+    def _upsert(self, pulled: DataFrame, seed: DataFrame | None) -> DataFrame:
+        """Store the pulled documents that win, and return them."""
+        feed, is_changed = self.feed, F.col("change") != KEPT
+        self.table.recover()
+        if self.table.buckets():
+            # A stored version that wins stays where it is, so its id and time are all that is read of it.
+            ids = pulled.select(feed.id_column, "modified_on")
+            stored = self.table.read(ids.schema, among=ids.select(feed.id_column).dropna()).to(feed.schema)
             winners = materialize(merge_documents(stored, pulled, feed).where(is_changed))
         else:
             stored = no_rows(self.spark, feed.schema) if seed is None else seed
             winners = materialize(merge_documents(stored, pulled, feed))
-        unmergeable = pulled.withColumn("reason", why_unmergeable(feed)).dropna(subset="reason")
-        side_by_side(
-            self.spark,
-            lambda: self.table.merge(winners.select(*feed.schema.names)),
-            lambda: self.bad_pages.append_new(bad_pages, "page_id"),
-            lambda: self.bad_documents.append_new(unmergeable, "page_id"),
-        )
-        changes = winners.where(is_changed).select(key, "change", "page_id")
-        return self.read().join(changes, key, "left").fillna({"change": KEPT})
+        self.table.merge(winners.select(*feed.schema.names, F.year("modified_on").alias(_YEAR)))
+        return winners.where(is_changed)
+
+
+def _for_new(pages: Pages, feed: Feed, output_dir: str, apply_pages: Callable[[DataFrame], object]) -> None:
+    """The progress through landed files is saved inside the output, so that the two can't get separated."""
+    if isinstance(pages, LandedPages):
+        pages.catch_up(feed, f"{output_dir}/_progress", apply_pages)
+    else:
+        apply_pages(pages)
 
 
 def _unpack(api_pages: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,7 @@
-"""The folder of yearly reports: `<folder>/<report>/report_year=<year>/`, in plain Parquet."""
+"""The folder of yearly reports: `<folder>/<report>/report_year=<year>/`, in plain Parquet.
+
+Beside them, `<folder>/member_index` tells who is on the memberships report.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.functions.money import PRICE, TOTAL
+from slipway.jobs.member_index import MemberIndex
 from slipway.plans.finance.reports import BALANCE_COLUMNS, PAYMENT_COLUMNS
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, MOORING_COLUMNS, ORDER_COLUMNS
-from slipway.plans.worksheets import as_cells
+from slipway.plans.worksheets import as_cells, report_headings
 from slipway.sinks import folders
 from slipway.sinks.csv import export_csv
 from slipway.sinks.partitions import partition_writer, read_or_empty, replace_partition
@@ -35,6 +39,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.members = MemberIndex(spark, f"{folder}/member_index")
 
     def replace(self, report: str, rows: DataFrame) -> None:
         """Replace the years that occur in the rows. A year without rows keeps what it has."""
@@ -49,11 +54,24 @@ class ReportStore:
         """`replace` for rows of one year. If there are none, the stored year becomes empty."""
         replace_partition(rows.drop(_YEAR), f"{self.folder}/{report}", _YEAR, year, format="parquet")
 
+    def index_members(self, year: int | None = None) -> None:
+        """Bring `members` up to date after the memberships of one year, or of any, have been replaced."""
+        self.members.refresh(self.read("memberships"), year)
+
     def export(
-        self, report: str, year: int, output_dir: str, headings: Mapping[str, str] | None = None
+        self,
+        report: str,
+        year: int,
+        output_dir: str,
+        headings: Mapping[str, str] | None = None,
+        for_staff: bool = False,
     ) -> None:
-        """Replace the CSV files in `<output_dir>/<report>/report_year=<year>` by the stored year."""
-        export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}", year, headings)
+        """Replace the CSV files in `<output_dir>/<report>/report_year=<year>` by the stored year.
+
+        Columns without one of the `headings` go by their names, or `for_staff` by their familiar headings.
+        """
+        familiar = report_headings(report, REPORT_COLUMNS[report]) if for_staff else {}
+        export_csv(self.read(report, year).drop(_YEAR), f"{output_dir}/{report}", year, familiar | dict(headings or {}))
 
     def read(self, report: str, year: int | None = None) -> DataFrame:
         """The report's stored rows of one year or of all, with `report_year` first."""

@@ -134,6 +134,8 @@ class Rebuild:
                 else:
                     kept_years = self.store.years(name) if self.keep_stored_years else []
                     self.store.replace(name, rows.where(~F.col("report_year").isin(kept_years)))
+                if name == "memberships":
+                    self.store.index_members(self.year)
                 log.info("The %s report is written", name)
             except Exception:
                 log.exception("The %s report failed", name)

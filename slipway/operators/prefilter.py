@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Each row is broadcast as an 8-byte hash, however long its key is.
 MOST_BROADCAST_ROWS = 1_000_000
-_MOST_LISTED_KEYS = 200
+MOST_LISTED_KEYS = 200
 
 
 def prefilter(table: DataFrame, rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
@@ -20,7 +20,7 @@ def prefilter(table: DataFrame, rows: DataFrame, key: Sequence[str], row_count:
     """
     if row_count > MOST_BROADCAST_ROWS:
         return table
-    if row_count <= _MOST_LISTED_KEYS and len(key) == 1:
+    if row_count <= MOST_LISTED_KEYS and len(key) == 1:
         return table.where(F.col(key[0]).isin({value for (value,) in rows.select(*key).collect()}))
     wanted = F.broadcast(rows.select(F.xxhash64(*key).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -31,9 +31,16 @@ def with_member_status(
     return found.withColumn("member_status", _status(F.col("found"))).drop("found")
 
 
-def members_among(rows: DataFrame, memberships: DataFrame) -> DataFrame:
-    """A small stand-in for `memberships` that gives these rows the same status, to search it only once."""
-    return _search(rows.select(*_KEY).distinct(), memberships, F.lit(True)).where("found").drop("found")
+def member_cells(memberships: DataFrame) -> DataFrame:
+    """Each `report_year` with every distinct cell of its report as `email`, since any of them may be searched for."""
+    cells = memberships.select("report_year", F.explode(F.array(*MEMBERSHIP_COLUMNS)).alias("email"))
+    return cells.where(is_filled(F.col("email"))).distinct()
+
+
+def with_status_from(rows: DataFrame, cells: DataFrame, row_count: int | None = None) -> DataFrame:
+    """`with_member_status` from the `member_cells`, or from those of them that concern the rows."""
+    found = lookup(rows, cells.withColumn("found", F.lit(True)), _KEY, row_count=row_count)
+    return found.withColumn("member_status", _status(F.col("found"))).drop("found")
 
 
 def appointment_statuses(appointments: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The four booking reports: reservations, lessons, transactions per class, and the ledger."""
+"""The four booking reports: reservations, lessons, transactions per class, and the ledger.
+
+A report with a member status looks it up in `memberships`. Without those, its input must bring `member_status`.
+"""
 
 from __future__ import annotations
 
@@ -22,9 +25,11 @@ PERSON_COLUMNS = ("name", "email", "phone")
 PAYMENT_COLUMNS = ("order_placed", "list_price", "amount_paid", "paid", "member_status")
 
 
-def reservations(live: DataFrame, memberships: DataFrame) -> DataFrame:
+def reservations(live: DataFrame, memberships: DataFrame | None = None) -> DataFrame:
     """The boat and dock reservations among `live_bookings`, with the `delivery_id` that set them."""
-    rows = live.where(F.col("kind") == RESERVATION).select(
+    return _with_status(
+        live.where(F.col("kind") == RESERVATION),
+        memberships,
         "delivery_id",
         "appointment_id",
         "report_year",
@@ -34,7 +39,6 @@ def reservations(live: DataFrame, memberships: DataFrame) -> DataFrame:
         F.col("end_time").alias("time_out"),
         "type_name",
     )
-    return with_member_status(rows, memberships)
 
 
 def lessons(live: DataFrame) -> DataFrame:
@@ -88,9 +92,11 @@ def lessons_wide(entries: DataFrame) -> DataFrame:
     )
 
 
-def transactions(routed: DataFrame, memberships: DataFrame) -> DataFrame:
+def transactions(routed: DataFrame, memberships: DataFrame | None = None) -> DataFrame:
     """One row per completed order or canceled lesson, whether or not the booking was live."""
-    rows = routed.where(routed_to(*TRANSACTIONS)).select(
+    return _with_status(
+        routed.where(routed_to(*TRANSACTIONS)),
+        memberships,
         "delivery_id",
         "received_at",
         "report_year",
@@ -103,7 +109,6 @@ def transactions(routed: DataFrame, memberships: DataFrame) -> DataFrame:
         dollar_text(F.col("amount_paid")).alias("amount_paid"),
         "paid",
     )
-    return with_member_status(rows, memberships)
 
 
 def per_class(entries: DataFrame) -> DataFrame:
@@ -120,6 +125,12 @@ def ledger(entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(rows: DataFrame, memberships: DataFrame | None, *columns: Column | str) -> DataFrame:
+    if memberships is None:
+        return rows.select(*columns, "member_status")
+    return with_member_status(rows.select(*columns), memberships)
+
+
 def _person() -> list[Column]:
     name = full_name(F.col("first_name"), F.col("last_name"))
     return [name.alias("name"), F.col("email"), F.col("phone")]

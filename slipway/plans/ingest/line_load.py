@@ -17,8 +17,7 @@ from slipway.sources.order_hooks import EMPTY, VALID
 from slipway.sources.schemas import LONG, TEXT, TIME, record
 
 INSERTED = "inserted"
-
-_PROVENANCE = record(id=TEXT, delivery_id=LONG, received_at=TIME)
+PROVENANCE = record(id=TEXT, delivery_id=LONG, received_at=TIME)
 
 
 def delivery_outcomes(checked: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def _line_holders(valid: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
     claims = requests.select("turn.delivery_id", F.explode("items").alias("item"))
     # The only pass over the large table, and it reads none of the wide columns.
-    stored_lines = order_lines.to(_PROVENANCE).select(
+    stored_lines = order_lines.to(PROVENANCE).select(
         F.col("id").alias("item"), F.when(F.isnotnull("delivery_id"), turn).alias("owner")
     )
     stored = materialize(stored_lines.join(claims.select("item").distinct(), "item", "left_semi"))

@@ -14,13 +14,38 @@ from slipway.plans.bookings.reports import LEDGER_SHEET, PAYMENT_COLUMNS, PERSON
 from slipway.plans.members.cohorts import COHORT_COLUMNS
 
 _WHO = ("appointment_id", *PERSON_COLUMNS)
-_OWN_HEADINGS = {"order_number": "Order No", "name": "Primary Name", "email": "Primary Email"}
-
-
-def staff_heading(column: str) -> str:
-    """A shop report's column as staff know it, such as 'Home Phone' or 'Child #1 DOB'."""
-    words = re.sub(r"\Achild(\d)", r"child #\1", column).replace("_", " ")
-    return _OWN_HEADINGS.get(column, words.title().replace("Dob", "DOB"))
+# The headings that staff know on the yearly reports, where they aren't just the column's name in words.
+_SHOP_HEADINGS = {"order_number": "Order No", "photo_ok": "Child Photo Approved"}
+_HOUSEHOLD_HEADINGS = {**_SHOP_HEADINGS, "name": "Primary Name", "email": "Primary Email"}
+_MOORING_HEADINGS = {
+    **_SHOP_HEADINGS,
+    "home_phone": "Phone",
+    "mooring_location": "Row",
+    "mooring_color": "Color / Position",
+    "mooring_services": "Services",
+}
+_MONEY_HEADINGS = {
+    "email": "Customer Email",
+    "discount": "Discounts",
+    "card_type": "Credit Card Type",
+    "txn_type": "Type",
+}
+_OWN_HEADINGS = {
+    "orders": _HOUSEHOLD_HEADINGS,
+    "memberships": _HOUSEHOLD_HEADINGS,
+    "moorings": _MOORING_HEADINGS,
+    "payments": _MONEY_HEADINGS,
+    "balance": _MONEY_HEADINGS,
+}
+
+
+def report_headings(report: str, columns: Sequence[str]) -> dict[str, str]:
+    """Columns of a yearly report as staff know them, such as 'Home Phone' or 'Child #1 DOB'."""
+
+    def in_words(column: str) -> str:
+        return re.sub(r"\Achild(\d)", r"child #\1", column).replace("_", " ").title().replace("Dob", "DOB")
+
+    return {column: _OWN_HEADINGS[report].get(column, in_words(column)) for column in columns}
 
 
 def as_cells(columns: Sequence[str]) -> Column:
@@ -39,7 +64,7 @@ def with_headings(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
 
 def member_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     """Lists of cohort members by their titles. They belong to no year."""
-    header = F.lit(list(map(staff_heading, COHORT_COLUMNS)))
+    header = F.lit(list(report_headings("memberships", COHORT_COLUMNS).values()))
     no_year = F.lit(None).cast("int").alias("report_year")
     sheets = (
         members.select(no_year, *_row(F.lit(title), header, as_cells(COHORT_COLUMNS)))

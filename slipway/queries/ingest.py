@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.jobs import hourly, order_load, page_load, yearly_reports
+from slipway.jobs.line_table import LineTable
 from slipway.jobs.report_store import ReportStore
 from slipway.plans.ingest import line_load, pulls
 from slipway.plans.shop import flat_orders
@@ -91,7 +92,7 @@ def order_docs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def pulls_merge_refresh(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """Merge the pulled orders and payments, rebuild and export the year's reports, and return their rows."""
     api_pages, output_dir = read_table(spark, data_dir, "api_pages"), scratch_folder(spark)
-    yearly_reports.raise_if_failed(hourly.merge_and_refresh(api_pages, year, data_dir, output_dir))
+    yearly_reports.raise_if_failed(hourly.merge_and_refresh(spark, api_pages, year, data_dir, output_dir))
     return hourly.report_store(spark, output_dir).cells(year)
 
 
@@ -101,6 +102,6 @@ def memberships_report_changes(spark: SparkSession, data_dir: str, year: int = O
     return pulls.report_changes(read_table(spark, data_dir, "order_docs"), pulled, year)
 
 
-def _copy_of_lines(spark: SparkSession, data_dir: str) -> AppendTable:
+def _copy_of_lines(spark: SparkSession, data_dir: str) -> LineTable:
     seed = read_table(spark, data_dir, "order_lines")
     return order_load.open_line_table(spark, scratch_folder(spark), seed)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from slipway.jobs.member_index import MemberIndex
 from slipway.jobs.order_load import open_line_table
-from slipway.jobs.report_store import ReportStore
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import memberships_report
 from slipway.sinks.scratch import scratch_folder
@@ -42,15 +40,11 @@ def order_lines_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking events into the four booking reports, and return their rows."""
-    store = ReportStore(spark, scratch_folder(spark))
-    store.replace("memberships", memberships_report(fold_orders(read_table(spark, data_dir, "order_docs"))))
-    job = BookingFeed(
-        spark,
-        scratch_folder(spark),
-        appointments=partial(read_table, spark, data_dir, "appointments"),
-        memberships=partial(store.read, "memberships"),
-    )
-    job.start(stream_table(spark, data_dir, "schedule_hooks"), scratch_folder(spark)).awaitTermination()
+    members = MemberIndex(spark, scratch_folder(spark))
+    members.refresh(memberships_report(fold_orders(read_table(spark, data_dir, "order_docs"))))
+    job = BookingFeed(spark, scratch_folder(spark), members)
+    schedule_hooks, appointments = (stream_table(spark, data_dir, name) for name in ("schedule_hooks", "appointments"))
+    job.run(schedule_hooks, appointments, scratch_folder(spark))
     return job.read()
 
 

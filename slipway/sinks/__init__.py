@@ -1 +1 @@
-"""Where results go: partitioned reports, tables that change in whole commits, and CSV exports."""
+"""Where results go: plain Parquet tables that are replaced, appended to or merged by key, and CSV exports."""

@@ -30,14 +30,21 @@ _TITLES = "_titles"
 
 
 def export_csv(rows: DataFrame, path: str, year: int, headings: Mapping[str, str] | None = None) -> None:
-    """Replace `<path>/report_year=<year>` by files with a header each; without rows, by the header alone.
+    """`export_partition` to `<path>/report_year=<year>`."""
+    export_partition(rows, path, "report_year", year, headings)
+
+
+def export_partition(
+    rows: DataFrame, path: str, column: str, value: int | str, headings: Mapping[str, str] | None = None
+) -> None:
+    """Replace `<path>/<column>=<value>` by files with a header each; without rows, by the header alone.
 
     `headings` gives the header's text for some column names.
     """
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns)).fillna("")
     style = {"format": "csv", "quoteAll": True, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
     titled = text.withColumnsRenamed(dict(headings or {}))
-    replace_partition(titled, path, "report_year", year, **style, **_DIALECT)
+    replace_partition(titled, path, column, value, **style, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -48,6 +55,13 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_DIALECT).fillna("")
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Exported files as rows of their `headings` and text `cells`; fails unless all have the same header."""
+    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    numbered = rows.toDF(*(f"cell{number}" for number in range(len(rows.columns)))).fillna("")
+    return numbered.select(F.lit(rows.columns).alias("headings"), F.array(*numbered.columns).alias("cells"))
+
+
 def export_worksheets(rows: DataFrame, path: str, bytes_per_file: int = BYTES_PER_WORKSHEET_FILE) -> None:
     """Write tables with different columns in one pass, a new folder per `report_year` and `worksheet`.
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The folders that this process has made. No others are ever removed.
+# The folders that this process has made. Nothing outside them is ever removed.
 _own_folders: set[str] = set()
 
 
@@ -24,6 +24,17 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files under a folder; 0 if there is none."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getFileCount() if file_system.exists(target) else 0
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system."""
     file_system, target = _resolve(spark, path)
@@ -32,24 +43,24 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it doesn't exist."""
-    file_system, folder = _resolve(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(folder)]
+    return [status.getPath().getName() for status in _listing(spark, path)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small new file."""
-    file_system, target = _resolve(spark, path)
-    with closing(file_system.create(target, False)) as stream:
-        stream.write(text.encode())
+def visible_children(spark: SparkSession, path: str) -> list[str]:
+    """The `children` that a reader of Parquet or CSV looks at."""
+    return list(filter(_is_visible, children(spark, path)))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    file_system, target = _resolve(spark, path)
-    with closing(file_system.open(target)) as stream:
-        return stream.readAllBytes().decode()
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """The `visible_children` that are folders."""
+    names = (status.getPath().getName() for status in _listing(spark, path) if status.isDirectory())
+    return list(filter(_is_visible, names))
+
+
+def make(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
 
 
 def new_path(parent: str, prefix: str) -> str:
@@ -68,9 +79,9 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     # Renaming onto a folder that has just appeared moves the source inside it.
     if not renamed or exists(spark, f"{final}/{source.getName()}"):
         raise FileExistsError(f"Could not publish {final}; is another job writing to this table?")
-    if staged in _own_folders:
-        _own_folders.remove(staged)
+    if _is_own(staged) and not _is_own(final):
         _own_folders.add(final)
+    _own_folders.discard(staged)
 
 
 def make_temporary(spark: SparkSession, parent: str) -> str:
@@ -82,15 +93,14 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def remove_own(spark: SparkSession, path: str, child: str | None = None) -> bool:
-    """Remove a folder, or just one child of it, if this process made the folder. Tells whether it did."""
-    if path not in _own_folders:
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it. Tells whether it did."""
+    if not _is_own(path):
         return False
-    file_system, folder = _resolve(spark, f"{path}/{child}" if child else path)
+    file_system, folder = _resolve(spark, path)
     file_system.delete(folder, True)
     file_system.cancelDeleteOnExit(folder)
-    if not child:
-        _own_folders.discard(path)
+    _own_folders.discard(path)
     return True
 
 
@@ -100,6 +110,21 @@ def retire(spark: SparkSession, path: str, table: str) -> None:
         publish(spark, path, f"{table}/_replaced/{uuid.uuid4().hex}")
 
 
+def _is_own(path: str) -> bool:
+    while path and path not in _own_folders:
+        path = path.rpartition("/")[0]
+    return bool(path)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
+def _listing(spark: SparkSession, path: str) -> list[JavaObject]:
+    file_system, folder = _resolve(spark, path)
+    return list(file_system.listStatus(folder)) if file_system.exists(folder) else []
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

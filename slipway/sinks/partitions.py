@@ -1,15 +1,23 @@
-"""Plain partitioned Parquet, for reports that are rebuilt a year at a time."""
+"""Plain partitioned Parquet, changed a partition at a time."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slipway.sinks import folders
 
+SWAP_PATIENCE_SECONDS = 60
+_PENDING = "_pending"
+# Spark's name for the folder of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces the partitions that occur in the rows and leaves all others alone.
@@ -21,15 +29,63 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return writer.partitionBy(column)
 
 
-def replace_partition(rows: DataFrame, path: str, column: str, value: int, **options: Any) -> None:
+def replace_partition(rows: DataFrame, path: str, column: str, value: int | str, **options: Any) -> None:
     """Make the rows the partition `column=value`, even if there are none; Spark alone would skip that."""
-    if not rows.isEmpty():
-        partition_writer(rows.withColumn(column, F.lit(value)), column).save(path, **options)
-        return
-    staged, partition = folders.new_path(path, "_staged"), f"{path}/{column}={value}"
-    rows.limit(0).write.save(staged, **options)
-    folders.retire(rows.sparkSession, partition, path)
-    folders.publish(rows.sparkSession, staged, partition)
+    spark, written = rows.sparkSession, Observation()
+    counted = rows.observe(written, F.count("*").alias("rows")).withColumn(column, F.lit(value))
+    partition_writer(counted, column).save(path, **options)
+    if not written.get["rows"]:
+        staged, partition = folders.new_path(path, "_staged"), f"{path}/{column}={value}"
+        no_rows(spark, rows.schema).write.save(staged, **options)
+        folders.retire(spark, partition, path)
+        folders.publish(spark, staged, partition)
+
+
+def partition_path(*columns: str) -> Column:
+    """The folder that a row is written to, for partition columns that hold numbers or plain ASCII names."""
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in columns}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+
+def swap_partitions(spark: SparkSession, table: str, staged: str, partitions: Iterable[str]) -> None:
+    """Give each of these partitions of a table what `staged` holds for it, and drop those for which that is nothing.
+
+    Spark's own overwrite leaves emptied partitions behind, and deletes a folder before its successor is safe, which
+    loses rows that can't be computed again. Here all successors are first set aside under one name, so that a stop
+    either changes nothing or leaves renames that `finish_swap` completes.
+    """
+    ready = f"{staged}/{_PENDING}"
+    for partition in partitions:
+        successor = f"{ready}/{quote(partition, safe='')}"
+        if folders.exists(spark, f"{staged}/{partition}"):
+            folders.publish(spark, f"{staged}/{partition}", successor)
+        else:
+            folders.make(spark, successor)
+    folders.publish(spark, ready, f"{table}/{_PENDING}")
+    folders.remove_own(spark, staged)
+    finish_swap(spark, table)
+
+
+def finish_swap(spark: SparkSession, table: str) -> None:
+    """Do the renames that `swap_partitions` has left to do, if any. Only the table's writer may call this."""
+    pending = f"{table}/{_PENDING}"
+    for name in folders.children(spark, pending):
+        partition = unquote(name)
+        folders.retire(spark, f"{table}/{partition}", table)
+        if folders.children(spark, f"{pending}/{name}"):
+            folders.publish(spark, f"{pending}/{name}", f"{table}/{partition}")
+        else:
+            _drop_emptied_parents(spark, table, partition)
+    folders.retire(spark, pending, table)
+
+
+def await_swap(spark: SparkSession, table: str) -> None:
+    """Wait until no swap is under way, so that a reader doesn't take a partition in transit for an empty one."""
+    deadline = time.monotonic() + SWAP_PATIENCE_SECONDS
+    while folders.exists(spark, f"{table}/{_PENDING}"):
+        if time.monotonic() >= deadline:
+            raise TimeoutError(f"A change to {table} is unfinished. If its job has stopped, run that again.")
+        time.sleep(0.1)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,3 +99,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).where(F.lit(False)).select(*columns)
+
+
+def _drop_emptied_parents(spark: SparkSession, table: str, partition: str) -> None:
+    while partition := partition.rpartition("/")[0]:
+        if folders.visible_children(spark, f"{table}/{partition}"):
+            return
+        folders.retire(spark, f"{table}/{partition}", table)

@@ -1,9 +1,9 @@
-"""Parquet tables that change in whole commits, so that a stop never shows half a write.
+"""Plain Parquet tables that change in whole folders, so that a stop never shows half a write.
 
-Every write goes to a hidden folder, which is then renamed to `<table>/commit=<n>`. Like Spark's
-streaming checkpoints, this takes a file system that renames folders atomically, and one writer per
-table. A process removes the commits that it has itself written and replaced. Those of earlier runs it
-only moves to `<table>/_replaced`, where no reader looks and a retention job may take them.
+Every write goes to a hidden folder, which is then renamed. Like Spark's streaming checkpoints, this takes a
+file system that renames folders atomically, and one writer per table. A process removes the folders that it
+has itself written and replaced. Those of earlier runs it only moves to `<table>/_replaced`, where no reader
+looks and a retention job may take them.
 
 Each table's `read` may be given a schema. That selects columns, and also works before the first row
 has been written.
@@ -11,9 +11,8 @@ has been written.
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,155 +21,176 @@ from pyspark.sql.types import StructType
 
 from slipway.functions.text import folder_name
 from slipway.sinks import folders
-from slipway.sinks.partitions import no_rows
+from slipway.sinks.partitions import await_swap, finish_swap, no_rows, swap_partitions
 
 BY_YEAR = ("report_year",)
 # `sheet` is the `worksheet` column in a form that is safe as a folder name.
 BY_WORKSHEET = ("report_year", "sheet")
+SMALL_COMMIT_BYTES = 256 << 20
 
-_PREFIX = "commit="
-_NOTE = "_note.json"
+_COMMIT = "commit="
+_UP_TO = "up_to="
+_NO_SERIAL = -(2**63)
+_FOLDER_COLUMNS = ("commit", "up_to", "buckets", "bucket", "sheet")
 
 
-class CommitFolder:
-    """A folder of numbered commits, each kept apart by the `layout` columns."""
+class PartitionedTable:
+    """A folder of partitions, the innermost by the `layout` columns. Those hold numbers or plain ASCII names."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.layout = tuple(layout)
-        self.sort_order: Sequence[str] = ()
 
-    def commits(self) -> Sequence[int]:
-        """The numbers of the finished commits, in order."""
-        names = folders.children(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    def recover(self) -> None:
+        """Finish the renames that a stop has interrupted. The table's writer calls this before it reads."""
+        finish_swap(self.spark, self.path)
 
-    def next_commit(self) -> int:
-        """The number that the next commit will get; 0 for a table that was never written."""
-        return max(self.commits()[-1:], default=-1) + 1
-
-    def commit_path(self, number: int) -> str:
-        """The folder of one commit."""
-        return f"{self.path}/{_PREFIX}{number}"
-
-    def replace_files(self, write: Callable[[str], object]) -> str:
-        """Let `write` fill a new folder, make that the only commit, and return its path."""
-        number, staged = self.next_commit(), self._stage()
-        write(staged)
-        self._publish(staged, number)
-        self._retire_all_but([number])
-        return self.commit_path(number)
+    def _top_folders(self) -> list[str]:
+        await_swap(self.spark, self.path)
+        return folders.visible_children(self.spark, self.path)
 
     def _stage(self) -> str:
         return folders.new_path(self.path, "_staged")
 
-    def _publish(self, staged: str, number: int, note: Any = None) -> None:
-        if note is not None:
-            folders.write_text(self.spark, f"{staged}/{_NOTE}", json.dumps(note))
-        folders.publish(self.spark, staged, self.commit_path(number))
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sheet", folder_name(F.col("worksheet"))) if "sheet" in self.layout else rows
+
+    def _written_schema(self) -> StructType:
+        """The columns that the table was written with, from its files."""
+        return self.spark.read.parquet(self.path).drop(*_FOLDER_COLUMNS).schema
+
+    def _read_folders(self, partitions: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows under some of the table's folders. No others are listed."""
+        if not partitions:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{each}" for each in partitions)).select(*schema.names)
+
 
-    def _note(self, number: int) -> Any:
-        return json.loads(folders.read_text(self.spark, f"{self.commit_path(number)}/{_NOTE}"))
+class CommitFolder(PartitionedTable):
+    """A table in which each write is a partition `commit=<n>`."""
 
-    def _retire_all_but(self, needed: Collection[int]) -> None:
-        for number in set(self.commits()).difference(needed):
-            folders.retire(self.spark, self.commit_path(number), self.path)
+    def commits(self) -> list[int]:
+        """The numbers of the finished commits, in order."""
+        return sorted(int(name.removeprefix(_COMMIT)) for name in self._top_folders() if name.startswith(_COMMIT))
+
+    def commit_path(self, number: int) -> str:
+        """The folder of one commit."""
+        return f"{self.path}/{_COMMIT}{number}"
 
-    def _write(self, rows: DataFrame, staged: str, *measures: Column) -> dict[str, Any]:
+    def read_commits(self, numbers: Sequence[int], schema: StructType | None = None) -> DataFrame:
+        """The rows of some commits."""
+        return self._read_folders([f"{_COMMIT}{number}" for number in numbers], schema or self._written_schema())
+
+    def replace_files(self, write: Callable[[str], object]) -> int:
+        """Let `write` fill a new folder, make that the only commit, and return its number."""
+        earlier, staged = self.commits(), self._stage()
+        number = max(earlier, default=-1) + 1
+        write(staged)
+        folders.publish(self.spark, staged, self.commit_path(number))
+        for replaced in earlier:
+            folders.retire(self.spark, self.commit_path(replaced), self.path)
+        return number
+
+    def _write(self, rows: DataFrame, folder: str, *measures: Column) -> dict[str, Any]:
         """Write the rows in the table's layout, and return some aggregates taken on the way."""
-        if "sheet" in self.layout:
-            rows = rows.withColumn("sheet", folder_name(F.col("worksheet")))
         if self.layout:
             # Gives few files per folder, while a large folder is still shared among many tasks.
-            rows = rows.hint("rebalance", *self.layout).sortWithinPartitions(*self.layout, *self.sort_order)
+            rows = self._with_layout(rows).hint("rebalance", *self.layout).sortWithinPartitions(*self.layout)
         seen = Observation()
-        (rows.observe(seen, *measures) if measures else rows).write.partitionBy(*self.layout).parquet(staged)
+        (rows.observe(seen, *measures) if measures else rows).write.partitionBy(*self.layout).parquet(folder)
         return seen.get if measures else {}
 
-    def _written_schema(self) -> StructType:
-        """The columns that the table was written with, from its files."""
-        return self.spark.read.parquet(self.path).drop("commit", "sheet").schema
-
-    def _read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows under some of the table's folders. The schema may ask for their `commit` number."""
-        if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
-
 
 class AppendTable(CommitFolder):
-    """A table that only grows. Any Parquet reader can read its folder as it is.
+    """A table that only grows, in `commit=<n>/up_to=<serial>/<layout>`. Any Parquet reader can read it as it is.
 
-    Each commit notes the highest value so far of every long column, such as a delivery id.
+    `up_to` is the highest value so far in any column of longs, such as a delivery id.
     """
 
-    def commits(self) -> Sequence[int]:
-        """The numbers have no gaps, so the last is found by halving, without listing them all."""
-
-        def is_free(number: int) -> bool:
-            return not folders.exists(self.spark, self.commit_path(number))
-
-        end = 1
-        while not is_free(end - 1):
-            end *= 2
-        return range(bisect_left(range(end), True, end // 2, key=is_free))
-
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows."""
-        return self._read_folders([self.path] if self.commits() else [], schema or self._written_schema())
+        return self.read_commits(self.commits(), schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all the rows or none of them, and return them as stored.
 
         Without rows nothing is committed, except for a new table, which thereby gets its columns.
         """
-        number, staged = self.next_commit(), self._stage()
-        earlier = self._note(number - 1) if number else {}
-        serials = [name for name, kind in rows.dtypes if kind == "bigint"]
-        highest = [F.greatest(F.max(name), F.lit(earlier.get(name))).alias(name) for name in serials]
-        note = self._write(rows, staged, F.count("*").alias("_rows"), *highest)
-        if not note.pop("_rows") and number:
+        self.recover()
+        last, staged = self.commits()[-1:], self._stage()
+        serials = [F.max(name).alias(name) for name, kind in rows.dtypes if kind == "bigint"]
+        highest = self._write(rows, f"{staged}/rows", F.count("*").alias("_rows"), *serials)
+        if not highest.pop("_rows") and last:
             folders.remove_own(self.spark, staged)
             return no_rows(self.spark, rows.schema)
-        self._publish(staged, number, earlier | note)
-        return self._read_folders([self.commit_path(number)], rows.schema)
+        up_to = max(value for value in (_NO_SERIAL, *highest.values(), *map(self._up_to, last)) if value is not None)
+        number = max(last, default=-1) + 1
+        folders.publish(self.spark, f"{staged}/rows", f"{staged}/{_UP_TO}{up_to}")
+        folders.publish(self.spark, staged, self.commit_path(number))
+        return self.read_commits([number], rows.schema)
 
     def append_new(self, rows: DataFrame, serial: str) -> DataFrame:
         """`append` the rows that are `not_stored`, so that a rerun adds nothing."""
         return self.append(self.not_stored(rows, serial))
 
     def not_stored(self, rows: DataFrame, serial: str) -> DataFrame:
-        """The rows whose `serial` number, such as a delivery id, the table doesn't hold yet.
+        """The rows whose `serial`, such as a delivery id, the table doesn't hold yet.
 
-        Only stored numbers within the range of the rows are read. As they tend to rise with time,
+        Only stored values within the range of the rows are read. As serial numbers tend to rise with time,
         a new batch opens few commits or none. The rows are computed twice.
         """
+        self.recover()
         if not (numbers := self.commits()):
             return rows
         lowest, highest = rows.agg(F.min(serial), F.max(serial)).first()
         if lowest is None:
             return rows
-
-        def reaches_lowest(number: int) -> bool:
-            so_far = self._note(number).get(serial, lowest)
-            return so_far is not None and so_far >= lowest
-
-        overlapping = numbers[bisect_left(numbers, True, key=reaches_lowest) :]
-        stored = self._read_folders(list(map(self.commit_path, overlapping)), rows.select(serial).schema)
+        if (serial, "bigint") in rows.dtypes:
+            numbers = list(takewhile(lambda number: self._up_to(number) >= lowest, reversed(numbers)))
+        stored = self.read_commits(numbers, rows.select(serial).schema)
         known = stored.where(F.col(serial).between(lowest, highest)).distinct()
         return rows.join(known, serial, "left_anti").select(*rows.columns)
 
+    def compact(self, small_bytes: int = SMALL_COMMIT_BYTES) -> int:
+        """Rewrite the small commits before the last as one with few files, and return how many they were."""
+        self.recover()
+        small = [each for each in self.commits()[:-1] if folders.size(self.spark, self.commit_path(each)) < small_bytes]
+        if len(small) < 2:
+            return 0
+        # The rows join the newest of these commits, whose `up_to` and markers hold for all before it.
+        rows, staged = self.read_commits(small), self._stage()
+        merged = f"{staged}/{_COMMIT}{small[-1]}"
+        self._write(rows if self.layout else rows.hint("rebalance"), f"{merged}/{_UP_TO}{self._up_to(small[-1])}")
+        for name in folders.children(self.spark, self.commit_path(small[-1])):
+            folders.make(self.spark, f"{merged}/{name}")
+        swap_partitions(self.spark, self.path, staged, [f"{_COMMIT}{number}" for number in small])
+        return len(small)
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> AppendTable | None:
+        """The table in this folder, with the layout that its newest commit shows; None if there is none."""
+        if not (numbers := cls(spark, path).commits()):
+            return None
+        columns, folder = [], f"{path}/{_COMMIT}{numbers[-1]}"
+        while inner := [name for name in folders.visible_children(spark, folder) if "=" in name]:
+            columns.append(inner[0].partition("=")[0])
+            folder = f"{folder}/{inner[0]}"
+        return cls(spark, path, columns[1:]) if columns[:1] == ["up_to"] else None
+
+    def _up_to(self, number: int) -> int:
+        (name,) = folders.visible_children(self.spark, self.commit_path(number))
+        return int(name.removeprefix(_UP_TO))
+
 
 class SnapshotTable(CommitFolder):
     """A table that is replaced as a whole. Any Parquet reader can read its folder as it is."""
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows."""
-        newest = [self.commit_path(number) for number in self.commits()[-1:]]
-        return self._read_folders(newest, schema or self._written_schema())
+        return self.read_commits(self.commits()[-1:], schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
-        return self._read_folders([self.replace_files(lambda staged: self._write(rows, staged))], rows.schema)
+        return self.read_commits([self.replace_files(lambda staged: self._write(rows, staged))], rows.schema)

@@ -18,25 +18,32 @@ from slipway.sources.schemas import FLAG, ORDER_DOCS, PAYMENT_DOCS, TEXT, record
 from slipway.sources.wire import from_wire, to_flag, wire_type
 
 HTTP_OK = 200
+PAGE_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One paged endpoint: its name, the key of a page's document list, and the documents' type and id."""
+    """One paged endpoint: its name, the key of a page's document list, and the documents' table, type and id."""
 
     name: str
     list_key: str
+    table: str
     schema: StructType
     id_column: str
 
 
-ORDERS = Feed("orders", "result", ORDER_DOCS, "order_id")
-PAYMENTS = Feed("payments", "documents", PAYMENT_DOCS, "payment_id")
+ORDERS = Feed("orders", "result", "order_docs", ORDER_DOCS, "order_id")
+PAYMENTS = Feed("payments", "documents", "payment_docs", PAYMENT_DOCS, "payment_id")
 FEEDS = {feed.name: feed for feed in (ORDERS, PAYMENTS)}
 
 
 def read_page_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Pages landed as one `.json` file per reply body, anywhere under the folder, shaped like `api_pages`.
+    """Pages landed as one `.json` file per reply body, anywhere under the folder, shaped like `api_pages`."""
+    return files_as_pages(spark.read.options(**PAGE_FILES).text(folders.literal(folder), wholetext=True), feed)
+
+
+def files_as_pages(files: DataFrame, feed: Feed) -> DataFrame:
+    """Rows of a whole file's text `value` and its `_metadata`, in the shape of `api_pages`.
 
     A page's id is a hash of its file's whole path and body, so names may repeat from pull to pull.
 
@@ -44,7 +51,6 @@ def read_page_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     `monday/page-1.json`, and each leads to the `next_file` with the next number. A file with the number 1
     or none is a first request.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     stem, digits = (F.regexp_extract(path, r"(?s)\A(.*?)(\d*)\.json\z", group) for group in (1, 2))
     number = digits.try_cast("decimal(30,0)")
@@ -59,12 +65,18 @@ def read_page_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     )
 
 
-def read_feed_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_page_files` for each feed that has a sub-folder of its name."""
+def landed_feeds(spark: SparkSession, folder: str) -> list[Feed]:
+    """The feeds that have a sub-folder of their name. A folder without any is taken for a mistake."""
     landed = [feed for feed in FEEDS.values() if folders.exists(spark, f"{folder}/{feed.name}")]
     if not landed:
         raise FileNotFoundError(f"{folder} has none of the sub-folders {', '.join(FEEDS)}.")
-    return reduce(DataFrame.union, (read_page_files(spark, f"{folder}/{feed.name}", feed) for feed in landed))
+    return landed
+
+
+def read_feed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_page_files` for each of the `landed_feeds`."""
+    pages = (read_page_files(spark, f"{folder}/{feed.name}", feed) for feed in landed_feeds(spark, folder))
+    return reduce(DataFrame.union, pages)
 
 
 def parse_pages(api_pages: DataFrame, feed: Feed) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slipway.sinks import folders
@@ -30,8 +28,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    stream = reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{folders.literal(folder)}/{{{name}.parquet}}")
     return _spread(stream, f"{folder}/{name}.parquet", name)
 
 

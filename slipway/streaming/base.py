@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.sinks.scratch import scratch_scope
@@ -33,3 +35,21 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_dir)
     return writer.trigger(**trigger).foreachBatch(apply_and_tidy_up).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended, and raise as soon as one has failed."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
+def repeat(spark: SparkSession, work: Callable[[], object], every: str | None) -> None:
+    """Do the work once, or start it at an interval such as '1 minute' until it fails or is interrupted."""
+    interval = spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0] if every else None
+    while True:
+        started = time.monotonic()
+        work()
+        if interval is None:
+            return
+        time.sleep(max(started + interval.total_seconds() - time.monotonic(), 0))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.functions.times import start_of_hour
-from slipway.sinks.keyed import KeyedTable
+from slipway.sinks.bucketed import BucketedTable
+from slipway.sinks.scratch import materialize
 from slipway.sources.schedule_hooks import ACTIONS, OK, parse_envelopes
 from slipway.sources.schemas import LONG, TEXT, TIME, record
 from slipway.streaming.base import start_batches
@@ -21,7 +22,7 @@ class HourlyActivity:
     """Keeps exact hourly counts in Spark's state store and writes those that a batch changes."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.table = KeyedTable(spark, output_dir, _GROUP)
+        self.table = BucketedTable(spark, output_dir, _GROUP)
 
     def start(
         self, schedule_hooks: DataFrame, progress_dir: str, every: str | None = None
@@ -32,7 +33,8 @@ class HourlyActivity:
 
     def apply_batch(self, changed_counts: DataFrame, _batch_id: int) -> None:
         """Store new totals. They replace the old ones, so a replayed batch changes nothing."""
-        self.table.merge(changed_counts)
+        # A stateful query's own session has adaptive execution off, which the write needs.
+        self.table.merge(materialize(changed_counts, self.table.spark))
 
     def read(self) -> DataFrame:
         """One row per hour and category: an action, 'other' or 'rejected'."""

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from slipway.operators.prefilter import prefilter
+from slipway.jobs.member_index import MemberIndex
 from slipway.plans.bookings import reports
-from slipway.plans.bookings.member_status import members_among
-from slipway.plans.bookings.routing import IGNORED, NO_APPOINTMENT, route_events, routed_to
-from slipway.plans.bookings.state import combine_summaries, still_live, summarise_bookings
-from slipway.sinks.keyed import KeyedTable
+from slipway.plans.bookings.routing import ADDS, EDITS, IGNORED, NO_APPOINTMENT, route_events, routed_to
+from slipway.plans.bookings.state import still_live, summarise_bookings
+from slipway.sinks import folders
+from slipway.sinks.bucketed import BucketedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import materialize, materialize_measured
 from slipway.sinks.tables import BY_WORKSHEET, BY_YEAR, AppendTable
 from slipway.sources.schedule_hooks import OK, parse_envelopes
-from slipway.sources.schemas import INT, LONG, SCHEDULE_HOOKS, TEXT, record
-from slipway.streaming.base import start_batches
+from slipway.sources.schemas import APPOINTMENTS, FLAG, INT, LONG, SCHEDULE_HOOKS, TEXT, TIME, record
+from slipway.streaming.base import await_all, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +35,19 @@ _OVERVIEW = record(
     phone=TEXT,
     answer_no=INT,
 )
+_EVENT = record(delivery_id=LONG, received_at=TIME, appointment_id=TEXT, route=TEXT)
+_LOOKED_UP = record(report_year=INT, has_forms=FLAG, member_status=TEXT)
+_CHANGES = StructType([*_EVENT, *_LOOKED_UP, *(f for f in APPOINTMENTS if f.name not in ("id", "saved_at"))])
 
 
 class BookingTables:
-    """The tables that the feed keeps under one folder; also the way for others to read them."""
+    """The tables that the feed keeps under one folder. All are plain Parquet."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
-        booking = ["appointment_id"]
-        self.summaries = KeyedTable(spark, f"{output_dir}/summaries", booking)
-        self.reservations = KeyedTable(spark, f"{output_dir}/reservations", booking, BY_YEAR)
-        self.lessons = KeyedTable(spark, f"{output_dir}/lessons", [*booking, "answer_no"], BY_WORKSHEET)
+        self.appointments = BucketedTable(spark, f"{output_dir}/appointments", ["id"])
+        self.reservations = BucketedTable(spark, f"{output_dir}/reservations", ["appointment_id"], BY_YEAR)
+        self.lessons = BucketedTable(spark, f"{output_dir}/lessons", ["appointment_id"], BY_WORKSHEET)
         self.lesson_transactions = AppendTable(spark, f"{output_dir}/lesson_transactions", BY_WORKSHEET)
         self.ledger = AppendTable(spark, f"{output_dir}/ledger", BY_YEAR)
         self.quarantine = AppendTable(spark, f"{output_dir}/quarantine")
@@ -72,76 +74,80 @@ class BookingTables:
 class BookingFeed(BookingTables):
     """Applies booking events in the order of their arrival times, in whatever order they land.
 
-    Beside the reports it keeps a summary of every booking, canceled ones too. A batch is combined
-    with the summaries of the bookings it touches, and only their report rows are written again.
-    Combining the same events twice changes nothing, so the tables needn't commit together.
+    There are two streams, because a lookup can be narrowed to a batch's keys only inside that batch:
+
+    1. `route_batch` finds each event's appointment and member status in the few hash buckets that hold them. It
+       appends the transactions, and passes the events that change a booking on as files.
+    2. Spark's state store sums those up per booking, canceled ones too, so that a late event finds its place.
+       `report_batch` rewrites the report rows of the bookings that have changed.
+
+    Either step can be repeated without effect, so the tables needn't commit together.
 
     Args:
-        appointments, memberships: Return the lookup tables. They are called for every batch, so
-            that new appointment versions and the hourly memberships report are seen.
+        members: Is read anew for every batch. A row shows the status that its event met when it was processed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        appointments: Callable[[], DataFrame],
-        memberships: Callable[[], DataFrame],
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, members: MemberIndex) -> None:
         super().__init__(spark, output_dir)
-        self._appointments = appointments
-        self._memberships = memberships
-
-    def start(
-        self, schedule_hooks: DataFrame, progress_dir: str, every: str | None = None
-    ) -> StreamingQuery:
-        """Follow a stream of booking envelopes."""
-        return start_batches(schedule_hooks, self.apply_batch, progress_dir, every)
-
-    def apply_batch(self, schedule_hooks: DataFrame, batch_id: int) -> None:
-        """Apply one batch of envelopes to all tables."""
-        booking = F.col("appointment_id")
-        envelopes, (count, lowest, highest) = materialize_measured(
-            parse_envelopes(schedule_hooks), F.struct(F.count("*"), F.min(booking), F.max(booking))
+        self._members = members
+        self._changes = f"{output_dir}/_changes/waiting"
+        self._archive = f"{output_dir}/_changes/_replaced"
+
+    def run(
+        self, schedule_hooks: DataFrame, appointments: DataFrame, progress_dir: str, every: str | None = None
+    ) -> None:
+        """Follow a stream of booking envelopes and one of appointment versions, to their ends or for good.
+
+        A version must land no later than the events that refer to it, so don't limit its files per batch.
+        """
+        folders.make(self.spark, self._changes)
+        changes = self.spark.readStream.schema(_CHANGES).options(cleanSource="archive", sourceArchiveDir=self._archive)
+        summaries = summarise_bookings(changes.parquet(folders.literal(self._changes)))
+        landed = schedule_hooks.unionByName(appointments, allowMissingColumns=True)
+        with ExitStack() as running:
+            routing = start_batches(landed, self.route_batch, f"{progress_dir}/routing", every)
+            running.callback(routing.stop)
+            if not every:
+                routing.awaitTermination()
+            reporting = start_batches(summaries, self.report_batch, f"{progress_dir}/bookings", every, "update")
+            running.callback(reporting.stop)
+            await_all(routing, reporting)
+
+    def route_batch(self, landed: DataFrame, batch_id: int) -> None:
+        """Store a batch's appointment versions, and route its envelopes."""
+        landed, (count, new_versions) = materialize_measured(
+            parse_envelopes(landed), F.struct(F.count("delivery_id"), F.count("id"))
         )
+        self.appointments.recover()
+        if new_versions:
+            self.appointments.append(landed.dropna(subset="id").select(*APPOINTMENTS.names))
+        if not count:
+            return
+
+        envelopes = landed.dropna(subset="delivery_id").drop(*APPOINTMENTS.names)
         events = envelopes.where(F.col("status") == OK)
-        in_range = self._appointments().where(F.col("id").between(lowest, highest))
-        routed, ignored = materialize_measured(
-            route_events(events, prefilter(in_range, events.select(booking.alias("id")), ["id"], count)),
-            F.count_if(routed_to(IGNORED)),
-        )
+        versions = self.appointments.read(APPOINTMENTS, among=events.select(F.col("appointment_id").alias("id")))
+        routed, ignored = materialize_measured(route_events(events, versions), F.count_if(routed_to(IGNORED)))
         log.info("Batch %d: %d deliveries, %d with an unknown action", batch_id, count, ignored)
-        side_by_side(self.spark, partial(self._report, routed), partial(self._set_aside, envelopes, routed))
-
-    def _report(self, routed: DataFrame) -> None:
-        news = summarise_bookings(routed.drop("body", "is_base64_encoded", "status"))
-        known = self.summaries.read(news.schema, among=news.select("appointment_id"))
-        summaries = materialize(combine_summaries(news.unionByName(known)))
-        bookers = routed.unionByName(summaries, allowMissingColumns=True)
-        memberships = materialize(members_among(bookers, self._memberships()))
-        side_by_side(
-            self.spark,
-            partial(self._update_bookings, summaries, memberships),
-            partial(self._append_transactions, routed, memberships),
-        )
-
-    def _update_bookings(self, summaries: DataFrame, memberships: DataFrame) -> None:
-        touched, live = summaries.select("appointment_id"), still_live(summaries)
-
-        def rewrite(table: KeyedTable, rows: DataFrame) -> None:
-            table.merge(rows, replacing=table.read(rows.schema, among=touched))
+        side_by_side(self.spark, partial(self._pass_on, routed, count), partial(self._set_aside, envelopes, routed))
 
+    def report_batch(self, summaries: DataFrame, _batch_id: int) -> None:
+        """Give each of these bookings the rows that its summary calls for, which may be none."""
+        # A stateful query's own session has adaptive execution off, which the writes need.
+        summaries = materialize(summaries, self.spark)
+        live = still_live(summaries)
         side_by_side(
             self.spark,
-            lambda: self.summaries.merge(summaries),
-            lambda: rewrite(self.reservations, reports.reservations(live, memberships)),
-            lambda: rewrite(self.lessons, reports.lessons_long(reports.lessons(live))),
+            lambda: self.reservations.merge(reports.reservations(live), replacing=summaries),
+            lambda: self.lessons.merge(reports.lessons_long(reports.lessons(live)), replacing=summaries),
         )
 
-    def _append_transactions(self, routed: DataFrame, memberships: DataFrame) -> None:
-        transactions = materialize(reports.transactions(routed, memberships))
+    def _pass_on(self, routed: DataFrame, count: int) -> None:
+        events = materialize(self._members.with_status(routed, count).select(*_CHANGES.names))
+        transactions = reports.transactions(events)
         side_by_side(
             self.spark,
+            lambda: events.where(routed_to(*ADDS, *EDITS)).write.mode("append").parquet(self._changes),
             lambda: self.lesson_transactions.append_new(reports.per_class(transactions), "delivery_id"),
             lambda: self.ledger.append_new(reports.ledger(transactions), "delivery_id"),
         )

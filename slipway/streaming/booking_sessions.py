@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slipway.operators.sessions import merge_sessions, session_pieces
-from slipway.sinks.keyed import KeyedTable
+from slipway.sinks.bucketed import BucketedTable
 from slipway.sinks.scratch import materialize_measured
 from slipway.sources.schedule_hooks import booking_events
 from slipway.sources.schemas import LONG, TEXT, TIME, record
@@ -28,7 +28,7 @@ class _Sessions:
     def __init__(self, spark: SparkSession, output_dir: str, key: list[str], gap: timedelta) -> None:
         self._key = key
         self._gap = gap
-        self.table = KeyedTable(spark, output_dir, [*key, "session_start", "session_end"])
+        self.table = BucketedTable(spark, output_dir, [*key, "session_start", "session_end"])
         self._schema = record(
             **dict.fromkeys(key, TEXT),
             first=_EVENT,
@@ -36,6 +36,7 @@ class _Sessions:
             events=LONG,
             session_start=TIME,
             session_end=TIME,
+            batch_id=LONG,
         )
 
     def start(
@@ -45,12 +46,11 @@ class _Sessions:
         return start_batches(schedule_hooks, self.apply_batch, progress_dir, every)
 
     def apply_batch(self, schedule_hooks: DataFrame, batch_id: int) -> None:
-        """Add one batch. Batch n becomes commit n, which is how a replayed batch is recognised."""
-        expected = self.table.next_commit()
-        if batch_id == expected - 1:
-            return
-        if batch_id != expected:
-            raise RuntimeError(f"The saved progress doesn't belong to the table {self.table.path}.")
+        """Add one batch. Each session notes the batch that last wrote it, which is how a replay is recognised."""
+        self.table.recover()
+        foreign_progress = RuntimeError(f"The saved progress doesn't belong to the table {self.table.path}.")
+        if batch_id and self.table.buckets() is None:
+            raise foreign_progress
 
         event = F.struct(F.col("received_at").alias("at"), "delivery_id", "action")
         gap = F.lit(self._gap)
@@ -58,13 +58,17 @@ class _Sessions:
             session_pieces(booking_events(schedule_hooks), self._key, event, self._gap),
             F.struct((F.min("first.at") - gap).cast(TEXT), (F.max("last.at") + gap).cast(TEXT)),
         )
-        near = self.table.read(self._schema, among=pieces.select(*self._key)).where(
+        stored = self.table.read(self._schema, among=pieces.select(*self._key)).where(
             (F.col("session_end") >= F.lit(earliest).cast(TIME))
             & (F.col("session_start") <= F.lit(latest).cast(TIME))
         )
-        merged = merge_sessions(pieces.union(near.select(*pieces.columns)), self._key, self._gap)
-        bounds = {"session_start": F.col("first.at"), "session_end": F.col("last.at")}
-        self.table.merge(merged.withColumns(bounds), replacing=near)
+        near, last_batch = materialize_measured(stored, F.coalesce(F.max("batch_id"), F.lit(-1)))
+        if last_batch > batch_id:
+            raise foreign_progress
+        if last_batch < batch_id:
+            merged = merge_sessions(pieces.union(near.select(*pieces.columns)), self._key, self._gap)
+            bounds = {"session_start": F.col("first.at"), "session_end": F.col("last.at")}
+            self.table.merge(merged.withColumns({**bounds, "batch_id": F.lit(batch_id).cast(LONG)}), replacing=near)
 
 
 class EditSessions(_Sessions):

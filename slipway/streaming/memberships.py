@@ -10,7 +10,7 @@ from slipway.catalog import CLUB, Catalog
 from slipway.plans.current import current_orders
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import MEMBERSHIP_COLUMNS, on_memberships_report
-from slipway.sinks.keyed import KeyedTable
+from slipway.sinks.bucketed import BucketedTable
 from slipway.sinks.scratch import materialize
 from slipway.sinks.tables import BY_YEAR
 from slipway.sources.schemas import INT, TEXT, record
@@ -29,7 +29,7 @@ class CurrentMemberships:
     def __init__(self, spark: SparkSession, output_dir: str, catalog: Catalog = CLUB) -> None:
         self.spark = spark
         self.catalog = catalog
-        self.table = KeyedTable(spark, output_dir, ["order_id"], BY_YEAR)
+        self.table = BucketedTable(spark, output_dir, ["order_id"], BY_YEAR)
 
     def start(self, order_docs: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of order versions."""

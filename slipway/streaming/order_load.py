@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
+from slipway.jobs.line_table import LineTable
 from slipway.jobs.order_load import LOADED_LINES, load_deliveries
 from slipway.sinks import folders
-from slipway.sinks.scratch import scratch_folder, scratch_scope
+from slipway.sinks.scratch import scratch_scope
 from slipway.sinks.tables import AppendTable
 from slipway.sources.schemas import ORDER_HOOKS
-from slipway.streaming.base import start_batches
+from slipway.streaming.base import repeat, start_batches
 
 
 class OrderLoad:
@@ -21,18 +21,15 @@ class OrderLoad:
     landed. A delivery that lands only after a later rival has been served is refused as `landed_late`.
     """
 
-    def __init__(self, table: AppendTable, quarantine: AppendTable) -> None:
+    def __init__(self, table: LineTable, quarantine: AppendTable) -> None:
         self.spark = table.spark
         self.table = table
         self.quarantine = quarantine
         self._waiting_room = f"{table.path}/_waiting/batches"
 
-    def start(self, order_hooks: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
-        """`catch_up` in the background: once, or at every interval."""
-        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return start_batches(
-            ticks, lambda *_: self.catch_up(order_hooks, progress_dir), scratch_folder(self.spark), every
-        )
+    def run(self, order_hooks: DataFrame, progress_dir: str, every: str | None = None) -> None:
+        """`catch_up` once, or at an interval such as '1 minute' for good."""
+        repeat(self.spark, lambda: self.catch_up(order_hooks, progress_dir), every)
 
     def catch_up(self, order_hooks: DataFrame, progress_dir: str) -> None:
         """Read the stream of order deliveries from the saved progress to its end, and serve them."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slipway.functions.logic import any_of
 from slipway.functions.money import PRICE, amount
 from slipway.plans.finance.reconciliation import brought_money
-from slipway.sinks.keyed import KeyedTable
+from slipway.sinks.bucketed import BucketedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.scratch import materialize
 from slipway.sources.schemas import TEXT, TIME, record
@@ -35,8 +35,8 @@ class UnpaidOrders:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
-        self.facts = KeyedTable(spark, f"{output_dir}/facts", _FACT_KEY)
-        self.unpaid = KeyedTable(spark, f"{output_dir}/unpaid", ["order_id"])
+        self.facts = BucketedTable(spark, f"{output_dir}/facts", _FACT_KEY)
+        self.unpaid = BucketedTable(spark, f"{output_dir}/unpaid", ["order_id"])
 
     def start(
         self,
@@ -50,6 +50,7 @@ class UnpaidOrders:
 
     def apply_batch(self, arrived: DataFrame, _batch_id: int) -> None:
         """Learn from one batch of `arrivals`, and decide anew on the orders that it touches."""
+        self.facts.recover()
         news = materialize(_combine(arrived))
         touched = news.select("order_id")
         facts = materialize(_combine(news.unionByName(self.facts.read(news.schema, among=touched))))

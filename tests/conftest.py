@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -50,6 +50,17 @@ def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
     spark.conf.unset(HOT_KEY_SETTING)
 
 
+@pytest.fixture
+def setting(request: pytest.FixtureRequest, spark: SparkSession) -> Callable[[str, object], None]:
+    """Set one of the library's settings until the test ends."""
+
+    def set_for_test(name: str, value: object) -> None:
+        spark.conf.set(name, str(value))
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return set_for_test
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}.", pytrace=False)

@@ -41,10 +41,20 @@ def table(spark: SparkSession, name: str, records: Iterable[Record]) -> DataFram
 
 
 def land(folder: Path, name: str, records: Iterable[Record]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, as a running stream needs it to."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(TABLES[name], records), target / f"{len(list(target.iterdir()))}.parquet")
+    file = target / f"{len(list(target.iterdir()))}.parquet"
+    pq.write_table(_arrow(TABLES[name], records), target / "_landing")
+    (target / "_landing").rename(file)
+
+
+def data_files(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def write_tables(folder: Path, **tables: list[Record]) -> str:

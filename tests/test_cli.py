@@ -29,18 +29,17 @@ def reports(spark, small_dir, tmp_path_factory) -> str:
         ("load-orders {io}", "order_lines.parquet/commit=1"),
         ("backfill-lines {io}", "order_lines.parquet/commit=1"),
         ("load-pages {io} --feed payments", "payments/documents"),
-        ("merge-orders {io}", "orders"),
-        ("merge-payments {io}", "payments"),
+        ("merge-payments {io}", "payment_docs.parquet"),
         ("export-workbooks {io} --workbooks members --year 2022 --heading Name Who", "members"),
         ("booking-reports {io} --reports {reports}", "ledger"),
         ("booking-sheets {io} --reports {reports}", "workbooks"),
         ("follow-orders {stream}", "refused_deliveries"),
         ("follow-bookings {stream} --reports {reports}", "reservations"),
-        ("follow-redeliveries {stream} --files-per-batch 1", "commit=0"),
-        ("follow-sessions {stream}", "commit=0"),
-        ("follow-activity {stream}", "commit=0"),
+        ("follow-redeliveries {stream} --files-per-batch 1", "buckets=1"),
+        ("follow-sessions {stream}", "buckets=1"),
+        ("follow-activity {stream}", "buckets=1"),
         ("follow-unpaid {stream}", "unpaid"),
-        ("follow-memberships {stream}", "commit=0/bucket=0/report_year=2023"),
+        ("follow-memberships {stream}", "buckets=1/bucket=0/report_year=2023"),
     ],
 )
 def test_a_command_writes_its_tables(spark, small_dir, reports, tmp_path: Path, command, written):
@@ -70,7 +69,7 @@ def test_landed_pages_go_through_both_merges_to_the_reports_and_their_exports(sp
     land_page("orders/monday 1+1/2.json", order("second", plan))
     land_page("payments/monday/1.json", payment("first"))
     assert main(hourly, spark) == 0
-    assert exported("moorings", "Order No") == ["boat"]
+    assert exported("moorings", "Order No") == ["boat"] and exported("moorings", "Row") == ["Shoreline"]
 
     land_page("orders/tuesday/1.json", order("boat", at=datetime(2023, 7, 1)), next_url="same")
     land_page("orders/tuesday/3.json", order("third", plan))
@@ -80,12 +79,23 @@ def test_landed_pages_go_through_both_merges_to_the_reports_and_their_exports(sp
     assert exported("payments", "Paid") == ["id-first", "id-second"]
     assert exported("moorings", "Order No") == []
 
+    assert main(f"compact-tables --output {tmp_path}/out".split(), spark) == 0
+
     # Tuesday's pull of orders lacks its second page, so reports that are built from pulls alone leave it out.
     assert main(f"reports-from-pages {options}/direct".split(), spark) == 0
     direct = spark.read.parquet(f"{tmp_path}/direct/memberships")
     assert tuples(direct, "order_number") == [("first",), ("second",)]
 
 
+def test_merged_orders_are_the_input_of_other_commands(spark, tmp_path):
+    plan, last_year = line("Family Membership"), datetime(2022, 5, 1)
+    members = [order(name, plan, at=last_year, customer_email=f"{name}@example.org") for name in ("ada", "ben")]
+    stored = write_tables(tmp_path / "in", order_docs=members, api_pages=[page(1, order("renewal", plan))])
+    assert main(f"merge-orders --input {stored} --output {tmp_path}/merged".split(), spark) == 0
+    assert main(f"lapsed-members --input {tmp_path}/merged --output {tmp_path}/lists --year 2023".split(), spark) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/lists/Not Renewed"), "order_number") == [("ben",)]
+
+
 def test_a_query_takes_its_own_parameters(spark, small_dir, tmp_path):
     saved = str(tmp_path / "saved")
     main(["query", "member_roster_search", "--input", small_dir, "--search", "", "--save-to", saved], spark)

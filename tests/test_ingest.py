@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,12 +11,14 @@ import pytest
 
 from slipway.jobs import order_load, page_load
 from slipway.plans.ingest.line_load import delivery_outcomes
+from slipway.sinks.bucketed import MIN_BUCKETS_SETTING
 from slipway.sinks.tables import AppendTable
 from slipway.sources.order_hooks import check_deliveries, delivered_lines
 from slipway.sources.pages import ORDERS, PAYMENTS, read_page_files
 from slipway.sources.schemas import ORDER_DOCS, ORDER_LINES
-from slipway.sources.tables import read_statement
+from slipway.sources.tables import read_statement, read_table
 from tests.support import (
+    data_files,
     deliveries,
     line,
     minutes,
@@ -24,6 +27,7 @@ from tests.support import (
     order,
     page,
     payment,
+    plan_of,
     records,
     table,
     tuples,
@@ -175,9 +179,9 @@ def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path):
 
     orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
     first = orders.merge(pages, seed=stored)
-    files = set(tmp_path.rglob("*.parquet"))
+    files = data_files(tmp_path)
     second = orders.merge(pages, seed=stored)
-    assert set(tmp_path.rglob("*.parquet")) == files
+    assert data_files(tmp_path) == files
     assert tuples(first, "order_number", "change", "channel") == [
         ("1", "updated", None),
         ("2", "kept", "stored"),
@@ -202,16 +206,31 @@ def test_a_later_pull_changes_its_orders_and_keeps_the_rest(spark, tmp_path):
     ]
 
 
-def test_a_small_pull_writes_only_its_own_orders(spark, tmp_path):
+def test_a_small_pull_rewrites_only_the_partitions_of_the_orders_that_it_changes(spark, tmp_path, setting):
+    setting(MIN_BUCKETS_SETTING, 5)
     orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
-    orders.merge(
-        table(spark, "api_pages", []), table(spark, "order_docs", [order(str(n)) for n in range(50)])
-    )
-    before = set(tmp_path.rglob("*.parquet"))
-    orders.merge(table(spark, "api_pages", [page(1, order("7", at=minutes(1)), order("8"))]))
-    (written,) = set(tmp_path.rglob("*.parquet")) ^ before
-    assert tuples(spark.read.parquet(str(written)), "order_number") == [("7",)]
-    assert orders.read().count() == 50
+    stored = [order(str(number), at=datetime(2022 + number % 2, 1, 1)) for number in range(50)]
+    orders.merge(table(spark, "api_pages", []), table(spark, "order_docs", stored))
+    before = data_files(tmp_path)
+    orders.merge(table(spark, "api_pages", [page(1, order("7", channel="pulled"), stored[8])]))
+
+    (gone,), (written,) = before - data_files(tmp_path), data_files(tmp_path) - before
+    assert gone.parent == written.parent and written.parent.name == "modified_year=2023"
+    assert ("7", "pulled") in tuples(spark.read.parquet(str(written)), "order_number", "channel")
+    assert read_table(spark, str(tmp_path), "order_docs").count() == 50
+
+
+def test_a_year_is_read_through_a_partition_filter_and_a_changed_order_leaves_its_old_year(spark, tmp_path):
+    orders = page_load.MergedDocuments(spark, str(tmp_path), ORDERS)
+    stored = table(spark, "order_docs", [order("1", at=datetime(2021, 1, 1)), order("2", at=datetime(2022, 1, 1))])
+    for pulled in (page(1), page(2, order("1"))):
+        orders.merge(table(spark, "api_pages", [pulled]), seed=stored)
+
+    plain = spark.read.parquet(orders.table.path)
+    assert tuples(plain, "order_number", "modified_year") == [("1", 2023), ("2", 2022)]
+    assert not list(tmp_path.rglob("modified_year=2021"))
+    assert tuples(orders.read([2023]), "order_number") == [("1",)]
+    assert re.search(r"PartitionFilters: \[[^]]*modified_year#\d+ = 2023", plan_of(orders.read([2023])))
 
 
 def test_the_statement_export_is_read_under_the_tables_column_names(spark, tmp_path):

@@ -7,15 +7,14 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from slipway.sinks import folders
 from slipway.sinks.csv import export_csv, export_worksheets, read_csv, read_worksheets
-from slipway.sinks.keyed import KeyedTable
 from slipway.sinks.parallel import side_by_side
+from slipway.sinks.partitions import replace_partition
 from slipway.sinks.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -50,7 +49,7 @@ def test_appending_nothing_adds_no_folder_and_new_serials_open_no_old_commit(spa
     assert sorted(path.name for path in tmp_path.iterdir()) == ["commit=0", "commit=1", "commit=2"]
     assert table.not_stored(spark.range(30, 40), "id").inputFiles() == []
     assert {
-        Path(file).parent.name for file in table.not_stored(spark.range(25, 40), "id").inputFiles()
+        Path(file).parents[1].name for file in table.not_stored(spark.range(25, 40), "id").inputFiles()
     } == {"commit=2"}
 
 
@@ -88,39 +87,12 @@ def test_a_commit_of_an_earlier_run_is_set_aside_and_not_removed(spark, tmp_path
     assert spark.read.parquet(*map(str, tmp_path.glob("_replaced/*"))).count() == 3
 
 
-@pytest.mark.parametrize("bucket_rows", [1_000, 4])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, bucket_rows):
-    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", bucket_rows)
-    table, expected, dice = KeyedTable(spark, str(tmp_path), ["key"]), {}, random.Random(5)
-    for step, (writes, deletes) in enumerate(
-        [(0, 1), (3, 3), (20, 3), (3, 3), (0, 1), (0, 0), (3, 3), (0, 21), (9, 1)]
-    ):
-        written = dict.fromkeys(dice.sample([None, *range(20)], writes), str(step))
-        deleted = dice.sample([None, *range(20)], deletes)
-        expected = {key: value for key, value in expected.items() if key not in deleted} | written
-        rows = frame(spark, PAIRS, written.items())
-        table.merge(rows, replacing=frame(spark, "key int", zip(deleted)))
-        assert tuples(table.read(rows.schema)) == in_order(expected.items())
-
-    some = table.read(rows.schema, among=frame(spark, "key int", [(0,), (1,), (2,)]))
-    assert tuples(some) == in_order(item for item in expected.items() if item[0] in (0, 1, 2))
-    assert len(table.commits()) <= 3
-
-
-def test_a_one_key_batch_reads_and_writes_only_its_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 200)
-    table, key = KeyedTable(spark, str(tmp_path), ["key"]), frame(spark, "key int", [(7,)])
-    table.merge(frame(spark, PAIRS, [(number, "first") for number in range(1_000)]))
-    first_files = set(tmp_path.rglob("*.parquet"))
-    for batch in range(1, 34):
-        table.merge(key.withColumn("value", F.lit(str(batch))))
-        (written,) = set(tmp_path.rglob("*.parquet")) ^ first_files
-        assert pq.read_metadata(written).num_rows == 1
-
-    found = table.read(among=key)
-    assert tuples(found) == [(7, "33")] and table.commits() == [0, 33]
-    assert {Path(file).parent.name for file in found.inputFiles()} == {written.parent.name}
-    assert len(first_files) == 10 and table.read().count() == 1_000
+def test_replacing_a_partition_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value, "long").asNondeterministic()
+    rows = spark.range(5).select(counted("id").alias("id")).where(F.col("id") >= 0)
+    replace_partition(rows, str(tmp_path), "year", 2023, format="parquet")
+    assert computed.value == spark.read.parquet(str(tmp_path)).count() == 5
 
 
 def test_csv_gives_every_character_back(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -9,16 +10,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slipway.jobs.member_index import MemberIndex
 from slipway.jobs.order_load import REFUSED_DELIVERIES, open_line_table
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import memberships_report
 from slipway.queries import bookings
 from slipway.queries.definitions import sql_for
-from slipway.sinks.keyed import KeyedTable
-from slipway.sinks.scratch import materialize
+from slipway.sinks.bucketed import MIN_BUCKETS_SETTING
 from slipway.sinks.tables import AppendTable
 from slipway.sources.schemas import ORDER_LINES
 from slipway.sources.tables import read_table, stream_table
+from slipway.streaming.base import repeat
 from slipway.streaming.booking_activity import HourlyActivity
 from slipway.streaming.booking_feed import BookingFeed
 from slipway.streaming.booking_sessions import CleanedEvents, EditSessions
@@ -37,28 +39,35 @@ def die_after(apply_batch, batch, batch_id):
 
 
 @pytest.fixture
-def run_in_batches(spark, odd_dir, tmp_path, monkeypatch) -> Callable:
+def run_in_batches(spark, odd_dir, tmp_path, setting) -> Callable:
     """Land the odd tables in three parts and start a new job for each.
 
     The second job dies after it has written its batch and before Spark has noted that, so the
     third gets that batch again.
     """
-    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 50)
+    setting(MIN_BUCKETS_SETTING, 3)
 
-    def run(make_job: Callable, *tables: str):
+    def work_off(job, streams) -> None:
+        if isinstance(job, BookingFeed):
+            job.run(*streams, str(tmp_path / "progress"))
+        else:
+            job.start(*streams, str(tmp_path / "progress")).awaitTermination()
+
+    def run(make_job: Callable, *tables: str, dying_step: str = "apply_batch"):
         landing = tmp_path / "landing [1]"
         for part in range(BATCHES):
             for name in tables:
                 rows = duck(odd_dir, f"SELECT * FROM {name}")
-                land(landing, name, rows[len(rows) * part // BATCHES : len(rows) * (part + 1) // BATCHES])
+                parts = 1 if name == "appointments" else BATCHES
+                land(landing, name, rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
             job = make_job(spark, str(tmp_path / "output"))
             streams = [stream_table(spark, str(landing), name) for name in tables]
             if part == 1:
-                job.apply_batch = partial(die_after, job.apply_batch)
+                setattr(job, dying_step, partial(die_after, getattr(job, dying_step)))
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
-                    job.start(*streams, str(tmp_path / "progress")).awaitTermination()
+                    work_off(job, streams)
             else:
-                job.start(*streams, str(tmp_path / "progress")).awaitTermination()
+                work_off(job, streams)
         return job
 
     return run
@@ -79,17 +88,19 @@ def ids_and(folder: str, query: str, column: str, condition: str) -> list[tuple]
         (CurrentMemberships, ["order_docs"], "current_memberships_stream"),
     ],
 )
-def test_batches_late_rows_and_restarts_change_nothing(run_in_batches, odd_dir, make_job, tables, query):
-    assert_matches_sql(run_in_batches(make_job, *tables).read(), odd_dir, query)
+def test_batches_late_rows_and_restarts_change_nothing(spark, run_in_batches, odd_dir, make_job, tables, query):
+    job = run_in_batches(make_job, *tables)
+    assert_matches_sql(job.read(), odd_dir, query)
+    stored = job.unpaid if isinstance(job, UnpaidOrders) else job.table
+    assert tuples(spark.read.parquet(stored.path), *stored.read().columns) == tuples(stored.read())
 
 
-def test_the_booking_feed_ends_with_the_four_reports(spark, run_in_batches, odd_dir):
-    memberships = materialize(memberships_report(fold_orders(read_table(spark, odd_dir, "order_docs"))))
-    lookups = {
-        "appointments": partial(read_table, spark, odd_dir, "appointments"),
-        "memberships": lambda: memberships,
-    }
-    feed = run_in_batches(partial(BookingFeed, **lookups), "schedule_hooks")
+@pytest.mark.parametrize("dying_step", ["route_batch", "report_batch"])
+def test_the_booking_feed_ends_with_the_four_reports(spark, run_in_batches, odd_dir, tmp_path, dying_step):
+    members = MemberIndex(spark, str(tmp_path / "members"))
+    members.refresh(memberships_report(fold_orders(read_table(spark, odd_dir, "order_docs"))))
+    make_feed = partial(BookingFeed, members=members)
+    feed = run_in_batches(make_feed, "schedule_hooks", "appointments", dying_step=dying_step)
 
     assert_matches_sql(feed.read(), odd_dir, "schedule_feed_stream")
     for stored, report in [
@@ -98,7 +109,8 @@ def test_the_booking_feed_ends_with_the_four_reports(spark, run_in_batches, odd_
         (feed.lesson_transactions, bookings.lesson_transactions),
         (feed.ledger, bookings.transactions_ledger),
     ]:
-        assert_matches_sql(stored.read().select(report(spark, odd_dir).columns), odd_dir, report.__name__)
+        plain = spark.read.parquet(stored.path).select(report(spark, odd_dir).columns)
+        assert_matches_sql(plain, odd_dir, report.__name__)
     unreadable = ids_and(odd_dir, "schedule_hooks_parse", "status", "status <> 'ok'")
     unmatched = ids_and(odd_dir, "routed_events", "route", "route = 'no_appointment'")
     quarantined = tuples(feed.quarantine.read(), "delivery_id", "reason")
@@ -119,7 +131,7 @@ def test_unsorted_deliveries_load_alike_wherever_batches_are_cut(spark, odd_dir,
     dying.apply_batch = partial(die_after, dying.apply_batch)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         dying.catch_up(stream, f"{tmp_path}/progress")
-    job.start(stream, f"{tmp_path}/progress").awaitTermination()
+    job.run(stream, f"{tmp_path}/progress")
 
     assert_matches_sql(job.read().select(*ORDER_LINES.names), odd_dir, "order_lines_load")
     refused = ids_and(odd_dir, "order_hooks_outcomes", "outcome", "status_code <> 200")
@@ -127,7 +139,7 @@ def test_unsorted_deliveries_load_alike_wherever_batches_are_cut(spark, odd_dir,
 
 
 def test_a_delivery_that_lands_after_its_rival_was_served_is_refused_as_late(spark, tmp_path):
-    job = OrderLoad(AppendTable(spark, f"{tmp_path}/lines"), AppendTable(spark, f"{tmp_path}/quarantine"))
+    job = OrderLoad(open_line_table(spark, f"{tmp_path}/lines"), AppendTable(spark, f"{tmp_path}/quarantine"))
     first, harmless, rival, last = deliveries(sent("a", "b"), sent("x"), sent("b", "c"), sent("c"))
     for landed in ([rival], [last, first, harmless], []):
         land(tmp_path, "order_hooks", landed)
@@ -141,3 +153,16 @@ def test_sessions_refuse_progress_that_belongs_to_another_table(spark, tmp_path:
     envelopes = table(spark, "schedule_hooks", hooks(("scheduled", "1")))
     with pytest.raises(RuntimeError, match="doesn't belong"):
         EditSessions(spark, str(tmp_path)).apply_batch(envelopes, 5)
+
+
+def test_work_is_repeated_at_its_interval_until_it_fails(spark):
+    starts = []
+
+    def work() -> None:
+        starts.append(time.monotonic())
+        if len(starts) == 3:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        repeat(spark, work, "150 milliseconds")
+    assert starts[2] - starts[0] >= 0.29 and not spark.streams.active
