@@ -18,8 +18,10 @@ from slipway.jobs import (
     member_lists,
     order_load,
     page_load,
+    renewals,
     workbooks,
     yearly_reports,
+    yearly_workbooks,
 )
 from slipway.jobs.booking_reports import BookingReports
 from slipway.jobs.line_table import LineTable
@@ -112,6 +114,11 @@ def merge_and_refresh(run: _Run) -> list[str]:
     )
 
 
+def merge_and_list(run: _Run) -> None:
+    """The renewal job from end to end: merge pulled orders, then write and export who hasn't renewed."""
+    renewals.merge_and_list(run.prior_years(), run.args.year, run.pages(), run.table("order_docs"), run.args.output)
+
+
 def refresh_reports(run: _Run) -> list[str]:
     """Rebuild one year of the five reports; meant to run every hour."""
     return yearly_reports.refresh_reports(run.spark, run.args.year, run.args.input, run.args.output)
@@ -135,6 +142,12 @@ def export_report(run: _Run) -> None:
     store.export(args.report, args.year, args.output, dict(args.heading), args.staff_headings)
 
 
+def export_year(run: _Run) -> list[str]:
+    """Export a year's five reports as CSV worksheets, under the headings that staff know."""
+    args = run.args
+    return yearly_workbooks.export_yearly_workbooks(run.spark, args.year, args.input, args.output, dict(args.heading))
+
+
 def export_workbooks(run: _Run) -> None:
     """Export the member lists, reservations, class lists and ledgers as CSV worksheets."""
     args = run.args
@@ -258,10 +271,12 @@ def query(run: _Run) -> None:
 # Each command's options. A command may return the names of the parts that failed.
 _COMMANDS: dict[Callable[[_Run], list[str] | None], Sequence[str]] = {
     merge_and_refresh: ("input", "output", "year", "page-files", "staff-headings", "heading"),
+    merge_and_list: ("input", "output", "year", "prior-years", "page-files"),
     refresh_reports: ("input", "output", "year"),
     backfill_reports: ("input", "output", "replace"),
     reports_from_pages: ("input", "output", "year", "page-files"),
     export_report: ("reports", "output", "year", "report", "staff-headings", "heading"),
+    export_year: ("input", "output", "year", "heading"),
     export_workbooks: ("input", "output", "workbooks", "year", "prior-years", "heading"),
     lapsed_members: ("input", "output", "year", "prior-years"),
     load_orders: ("input", "output"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slipway.jobs import hourly, order_load, page_load, yearly_reports
+from slipway.jobs import hourly, order_load, page_load, renewals, yearly_reports
 from slipway.jobs.line_table import LineTable
 from slipway.jobs.report_store import ReportStore
 from slipway.plans.ingest import line_load, pulls
@@ -96,6 +98,17 @@ def pulls_merge_refresh(spark: SparkSession, data_dir: str, year: int = OPEN_YEA
     return hourly.report_store(spark, output_dir).cells(year)
 
 
+def pulls_member_lists(
+    spark: SparkSession,
+    data_dir: str,
+    prior_years: Sequence[int] = (OPEN_YEAR - 1, OPEN_YEAR - 2),
+    year: int = OPEN_YEAR,
+) -> DataFrame:
+    """Merge the pulled orders, write and export the member lists and who hasn't renewed, and return the lists."""
+    api_pages, order_docs = (read_table(spark, data_dir, name) for name in ("api_pages", "order_docs"))
+    return renewals.merge_and_list(prior_years, year, api_pages, order_docs, scratch_folder(spark))
+
+
 def memberships_report_changes(spark: SparkSession, data_dir: str, year: int = OPEN_YEAR) -> DataFrame:
     """The rows of the year's memberships report that the pulled orders add, remove or change."""
     pulled = page_documents(parse_pages(read_table(spark, data_dir, "api_pages"), ORDERS))

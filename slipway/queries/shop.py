@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipway.jobs import order_load, yearly_reports
+from slipway.jobs import order_load, yearly_reports, yearly_workbooks
 from slipway.jobs.report_store import ReportStore
 from slipway.plans.shop import answers, audits, flat_orders, lists, reports, rosters
 from slipway.plans.shop.fold import CONTACT_COLUMNS, fold_orders
@@ -60,6 +60,13 @@ def report_csv_export(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     return read_csv(spark, f"{path}/report_year={year}", reports.MEMBERSHIP_COLUMNS)
 
 
+def yearly_workbooks_export(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Export the year's five reports as CSV under their familiar headings, and return what the files hold."""
+    output_dir = scratch_folder(spark)
+    yearly_reports.raise_if_failed(yearly_workbooks.export_yearly_workbooks(spark, year, data_dir, output_dir))
+    return yearly_workbooks.read_yearly_workbooks(spark, year, output_dir)
+
+
 def mooring_services_propagate(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The year's moorings report, also counting services bought in a separate order."""
     return lists.moorings_with_separate_services(_orders(spark, data_dir), year)

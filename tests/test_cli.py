@@ -30,6 +30,8 @@ def reports(spark, small_dir, tmp_path_factory) -> str:
         ("backfill-lines {io}", "order_lines.parquet/commit=1"),
         ("load-pages {io} --feed payments", "payments/documents"),
         ("merge-payments {io}", "payment_docs.parquet"),
+        ("merge-and-list {io} --year 2024", "exports/members/worksheet=Not Renewed"),
+        ("export-year {io} --year 2023", "waterfront/report_year=2023/worksheet=Moorings"),
         ("export-workbooks {io} --workbooks members --year 2022 --heading Name Who", "members"),
         ("booking-reports {io} --reports {reports}", "ledger"),
         ("booking-sheets {io} --reports {reports}", "workbooks"),

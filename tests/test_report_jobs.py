@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from slipway.jobs import member_lists, workbooks, yearly_reports
+from slipway.jobs import member_lists, renewals, workbooks, yearly_reports, yearly_workbooks
+from slipway.jobs.page_load import MergedDocuments
 from slipway.jobs.report_store import ReportStore
 from slipway.queries import ingest, shop
 from slipway.queries.definitions import sql_for
 from slipway.sinks.tables import SnapshotTable
+from slipway.sources.pages import ORDERS
 from slipway.sources.schemas import LONG, TEXT, record
+from slipway.sources.tables import read_table
 from tests.support import (
     NOON,
     appointment,
+    data_files,
     duck,
     form,
     hooks,
@@ -24,6 +29,7 @@ from tests.support import (
     line,
     order,
     page,
+    payment,
     table,
     tuples,
     write_tables,
@@ -34,8 +40,10 @@ def member(number: str, year: int, **fields):
     return order(number, line("Family Membership"), at=datetime(year, 5, 1), **fields)
 
 
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+def exported_column(folder: Path, heading: str) -> list[str]:
+    files = [csv.DictReader(file.read_text().splitlines()) for file in folder.glob("*.csv")]
+    assert files and all(heading in rows.fieldnames for rows in files)
+    return sorted(row[heading] for rows in files for row in rows)
 
 
 def test_a_refresh_replaces_its_year_and_spares_reports_without_rows(spark, tmp_path):
@@ -175,3 +183,80 @@ def test_the_exported_workbooks_hold_the_reports_character_for_character(spark,
     workbooks.export_workbooks(spark, workbooks.WORKBOOKS, odd_dir, str(tmp_path), [2021, 2020], 2022)
     exported = workbooks.read_workbooks(spark, workbooks.WORKBOOKS, str(tmp_path))
     assert tuples(exported.drop("headings")) == in_order(expected)
+
+
+def test_a_years_worksheets_hold_the_five_reports_under_their_familiar_headings(spark, odd_dir):
+    reports = [
+        ("waterfront", "Memberships", "memberships_report"),
+        ("waterfront", "Moorings", "moorings_report"),
+        ("orders", "Year 2023", "orders_report"),
+        ("shop_transactions", "Payments 2023", "payments_report"),
+        ("shop_transactions", "Balance 2023", "balance_report"),
+    ]
+    exported = shop.yearly_workbooks_export(spark, odd_dir)
+    assert tuples(exported.drop("headings")) == in_order(
+        (workbook, 2023, title, ["" if value is None else str(value) for value in row.values()])
+        for workbook, title, query in reports
+        for row in duck(odd_dir, sql_for(query))
+    )
+
+    headings = {title: ", ".join(texts) for title, texts in tuples(exported.select("worksheet", "headings").distinct())}
+    assert headings["Moorings"] == (
+        "Order No, Name, Email, Phone, Row, Color / Position, Boat Type, Boat Color, Town Permit No, Services"
+    )
+    assert headings["Payments 2023"] == (
+        "Order Id, Customer Email, Paid On, Total, Tax, Processing Fees, Net Payment, Discounts, Credit Card Type, "
+        "Provider, Charge Id, Voided, Payment Error"
+    )
+    assert headings["Balance 2023"] == (
+        "Source Id, Customer Email, Description, Paid On, Total, Processing Fees, Net Payment, Category, Type, Txn Id"
+    )
+    assert headings["Memberships"].startswith("Order No, Primary Name, Primary Email, Secondary Name, ")
+    assert headings["Memberships"].endswith(", Child #5 Name, Child #5 DOB, Child Photo Approved")
+    assert "Price, Discount, Home Address, Home Phone" in headings["Year 2023"]
+    assert "Child Photo Approved, Mooring Location, Mooring Color" in headings["Year 2023"]
+
+
+def test_a_years_export_replaces_only_its_own_worksheets_and_a_failed_one_stops_no_other(spark, tmp_path, caplog):
+    out, booking = tmp_path / "out", {"appointments": [appointment("1")], "schedule_hooks": hooks(("scheduled", "1"))}
+    orders = [member("old", 2022), member("gone", 2023), order("boat", line("Shoreline"))]
+    first = write_tables(tmp_path / "a", order_docs=orders, payment_docs=[payment("1")], **booking)
+    for year in (2022, 2023):
+        assert yearly_workbooks.export_yearly_workbooks(spark, year, first, str(out)) == []
+    workbooks.export_workbooks(spark, ["waterfront"], first, str(out), [], 2023)
+
+    later = write_tables(tmp_path / "b", order_docs=[member("new", 2023)])
+    # A made-up corrupt file.
+    (tmp_path / "b" / "payment_docs.parquet" / "1.parquet").write_text("this is no Parquet file")
+    failed = yearly_workbooks.export_yearly_workbooks(spark, 2023, later, str(out), {"order_number": "No."})
+    assert failed == ["Payments 2023"] and "Payments 2023 failed" in caplog.text
+
+    assert exported_column(out / "waterfront/report_year=2022/worksheet=Memberships", "Order No") == ["old"]
+    assert exported_column(out / "waterfront/report_year=2023/worksheet=Memberships", "No.") == ["new"]
+    assert exported_column(out / "waterfront/report_year=2023/worksheet=Moorings", "No.") == []
+    assert exported_column(out / "shop_transactions/report_year=2023/worksheet=Payments 2023", "Order Id") == ["id-1"]
+    assert tuples(workbooks.read_workbooks(spark, ["waterfront"], str(out)), "worksheet") == [("Reservations",)]
+
+
+def test_the_renewal_job_follows_its_pulls_and_the_table_that_the_hourly_job_keeps(spark, tmp_path):
+    def buyer(number: str, year: int, name: str):
+        return member(number, year, customer_email=f"{name}@example.org")
+
+    def not_renewed() -> list[str]:
+        stored = read_table(spark, str(tmp_path / "hourly"), "order_docs")
+        lists = renewals.merge_and_list([2023, 2022], 2024, pages, stored, str(tmp_path / "out"))
+        numbers = [number for (number,) in tuples(lists.where("worksheet = 'Not Renewed'"), "order_number")]
+        assert exported_column(tmp_path / "out/exports/members/worksheet=Not Renewed", "Order No") == numbers
+        return numbers
+
+    hourly = MergedDocuments(spark, str(tmp_path / "hourly"), ORDERS)
+    members = [buyer("1", 2022, "ada"), buyer("2", 2023, "ben"), buyer("3", 2023, "cai"), buyer("4", 2023, "dee")]
+    hourly.merge(table(spark, "api_pages", []), seed=table(spark, "order_docs", members))
+    pages = table(spark, "api_pages", [page(1, buyer("5", 2024, "ada"), buyer("2", 2024, "ben")), page(2, body="{")])
+    assert not_renewed() == ["3", "4"]
+
+    hourly.merge(table(spark, "api_pages", [page(3, buyer("6", 2024, "cai"))]))
+    assert not_renewed() == ["4"]
+    assert exported_column(tmp_path / "out/exports/members/worksheet=Prior 2024 All", "Order No") == ["1", "3", "4"]
+    assert read_table(spark, str(tmp_path / "out"), "order_docs").count() == 6
+    assert tuples(spark.read.parquet(str(tmp_path / "out/quarantine/orders_pages")), "page_id") == [(2,)]
