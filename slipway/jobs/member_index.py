@@ -33,5 +33,5 @@ class MemberIndex:
 
     def with_status(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Add `member_status`, as of the latest refresh, to stored rows with `email` and `report_year`."""
-        found = self.table.read(_CELLS, among=rows.select(*_CELLS.names).dropna())
+        found = self.table.candidates(_CELLS, rows.select(*_CELLS.names).dropna(), row_count)
         return with_status_from(rows, found, row_count)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slipway.operators.prefilter import MOST_LISTED_KEYS
+from slipway.operators.prefilter import MOST_LISTED_KEYS, prefilter
 from slipway.sinks import folders
 from slipway.sinks.partitions import no_rows, partition_path, swap_partitions
 from slipway.sinks.scratch import materialize, release
@@ -49,10 +49,29 @@ class BucketedTable(PartitionedTable):
     def read(self, schema: StructType | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows. `among` has the first key columns of those that are wanted; only their buckets are opened."""
         count, schema = self.buckets(), schema or self._written_schema()
-        if not count or among is None:
+        if among is None:
             return self._read_folders([f"{_COUNT}{count}"] if count else [], schema)
-        keys = among.select(*(F.col(name).cast(schema[name].dataType) for name in among.columns))
-        return _by_key(self._near(keys, count, schema), keys, "left_semi")
+        return _by_key(self.candidates(schema, among), _typed(among, schema), "left_semi")
+
+    def candidates(self, schema: StructType, among: DataFrame, among_count: int | None = None) -> DataFrame:
+        """Like `read`, but with some other rows of those buckets too, for a caller that joins exactly afterwards.
+
+        Very few keys are handed to the scan, which then skips pages. With `among_count`, an upper bound on their
+        number, more keys still thin the rows out before any shuffle.
+        """
+        if not (count := self.buckets()):
+            return no_rows(self.spark, schema)
+        keys, column = _typed(among, schema), self.key[0]
+        placed = keys.select(column, self._bucket(count).alias("_bucket"))
+
+        def in_buckets(numbers: Iterable[int]) -> DataFrame:
+            return self._read_existing({f"{_COUNT}{count}/bucket={number}" for number in numbers}, schema)
+
+        if (among_count or 0) <= MOST_LISTED_KEYS and len(few := placed.take(MOST_LISTED_KEYS + 1)) <= MOST_LISTED_KEYS:
+            rows, values = in_buckets(number for _, number in few), {value for value, _ in few}
+            return rows.where(F.col(column).isin(values)) if all(map(_is_literal, values)) else rows
+        rows = in_buckets([0] if count == 1 else (row[0] for row in placed.select("_bucket").distinct().collect()))
+        return prefilter(rows, keys, keys.columns, among_count) if among_count else rows
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Replace the stored rows that have a key of `rows` or of `replacing` by `rows`. Safe to repeat."""
@@ -96,16 +115,6 @@ class BucketedTable(PartitionedTable):
         self._writer(rows, count).mode("append").parquet(f"{self.path}/{_COUNT}{count}")
         self._refit(rows.schema, MOST_APPENDED_FILES)
 
-    def _near(self, keys: DataFrame, count: int, schema: StructType) -> DataFrame:
-        """The rows in the keys' buckets. Very few keys are also handed to the scan, which then skips pages."""
-        placed = keys.select(self.key[0], self._bucket(count).alias("_bucket"))
-        first = placed.take(MOST_LISTED_KEYS + 1)
-        are_few = len(first) <= MOST_LISTED_KEYS
-        holders = first if are_few or count == 1 else placed.select("_bucket").distinct().collect()
-        rows = self._read_existing({f"{_COUNT}{count}/bucket={row['_bucket']}" for row in holders}, schema)
-        values = {row[0] for row in first}
-        return rows.where(F.col(self.key[0]).isin(values)) if are_few and all(map(_is_literal, values)) else rows
-
     def _refit(self, schema: StructType, most_files: float = math.inf) -> None:
         """Rewrite a table that has outgrown its buckets. They grow alike, so mostly a look at one is enough."""
         count = self.buckets()
@@ -153,6 +162,11 @@ class BucketedTable(PartitionedTable):
         return int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 
 
+def _typed(keys: DataFrame, schema: StructType) -> DataFrame:
+    """The keys in the table's own types, on which their hash depends."""
+    return keys.select(*(F.col(name).cast(schema[name].dataType) for name in keys.columns))
+
+
 def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of `keys`. Within a struct, null equals null."""
     key = F.struct(*keys.columns)

@@ -126,7 +126,7 @@ class BookingFeed(BookingTables):
 
         envelopes = landed.dropna(subset="delivery_id").drop(*APPOINTMENTS.names)
         events = envelopes.where(F.col("status") == OK)
-        versions = self.appointments.read(APPOINTMENTS, among=events.select(F.col("appointment_id").alias("id")))
+        versions = self.appointments.candidates(APPOINTMENTS, events.select(F.col("appointment_id").alias("id")), count)
         routed, ignored = materialize_measured(route_events(events, versions), F.count_if(routed_to(IGNORED)))
         log.info("Batch %d: %d deliveries, %d with an unknown action", batch_id, count, ignored)
         side_by_side(self.spark, partial(self._pass_on, routed, count), partial(self._set_aside, envelopes, routed))
