@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -25,9 +26,11 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.driver.memory": "6g",
-            # The tests are many tiny jobs, which don't repay the JVM's optimising compiler.
+            # The tests are many tiny jobs, which don't repay the JVM's optimising compiler. Without its native
+            # library, Hadoop also starts a process for every local file that it makes.
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
             ),
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +13,30 @@ import pytest
 from slipway.cli import main
 from tests.support import assert_matches_sql, line, order, page, payment, tuples, write_tables
 
+# Each command with a folder that it fills.
+COMMANDS = {
+    "refresh-reports {io} --year 2022": "balance/report_year=2022",
+    "reports-from-pages {io} --year 2024": "payments/report_year=2024",
+    "export-report --reports {reports} --output {out} --year 2023 --report orders": "orders",
+    "lapsed-members {io} --year 2023": "Prior 2023 All",
+    "load-orders {io}": "order_lines.parquet/commit=1",
+    "backfill-lines {io}": "order_lines.parquet/commit=1",
+    "load-pages {io} --feed payments": "payments/documents",
+    "merge-payments {io}": "payment_docs.parquet",
+    "merge-and-list {io} --year 2024": "exports/members/worksheet=Not Renewed",
+    "export-year {io} --year 2023": "waterfront/report_year=2023/worksheet=Moorings",
+    "export-workbooks {io} --workbooks members --year 2022 --heading Name Who": "members",
+    "booking-reports {io} --reports {reports}": "ledger",
+    "booking-sheets {io} --reports {reports}": "workbooks",
+    "follow-orders {stream}": "refused_deliveries",
+    "follow-bookings {stream} --reports {reports}": "reservations",
+    "follow-redeliveries {stream} --files-per-batch 1": "buckets=1",
+    "follow-sessions {stream}": "buckets=1",
+    "follow-activity {stream}": "buckets=1",
+    "follow-unpaid {stream}": "unpaid",
+    "follow-memberships {stream}": "buckets=1/bucket=0/report_year=2023",
+}
+
 
 @pytest.fixture(scope="module")
 def reports(spark, small_dir, tmp_path_factory) -> str:
@@ -19,37 +45,24 @@ def reports(spark, small_dir, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize(
-    ("command", "written"),
-    [
-        ("refresh-reports {io} --year 2022", "balance/report_year=2022"),
-        ("reports-from-pages {io} --year 2024", "payments/report_year=2024"),
-        ("export-report --reports {reports} --output {out} --year 2023 --report orders", "orders"),
-        ("lapsed-members {io} --year 2023", "Prior 2023 All"),
-        ("load-orders {io}", "order_lines.parquet/commit=1"),
-        ("backfill-lines {io}", "order_lines.parquet/commit=1"),
-        ("load-pages {io} --feed payments", "payments/documents"),
-        ("merge-payments {io}", "payment_docs.parquet"),
-        ("merge-and-list {io} --year 2024", "exports/members/worksheet=Not Renewed"),
-        ("export-year {io} --year 2023", "waterfront/report_year=2023/worksheet=Moorings"),
-        ("export-workbooks {io} --workbooks members --year 2022 --heading Name Who", "members"),
-        ("booking-reports {io} --reports {reports}", "ledger"),
-        ("booking-sheets {io} --reports {reports}", "workbooks"),
-        ("follow-orders {stream}", "refused_deliveries"),
-        ("follow-bookings {stream} --reports {reports}", "reservations"),
-        ("follow-redeliveries {stream} --files-per-batch 1", "buckets=1"),
-        ("follow-sessions {stream}", "buckets=1"),
-        ("follow-activity {stream}", "buckets=1"),
-        ("follow-unpaid {stream}", "unpaid"),
-        ("follow-memberships {stream}", "buckets=1/bucket=0/report_year=2023"),
-    ],
-)
-def test_a_command_writes_its_tables(spark, small_dir, reports, tmp_path: Path, command, written):
-    out = tmp_path / "out"
-    io = f"--input {small_dir} --output {out}"
-    words = command.format(io=io, out=out, reports=reports, stream=f"{io} --progress {tmp_path}/progress")
-    assert main(words.split(), spark) == 0
-    assert list((out / written).rglob("part-*"))
+@pytest.fixture(scope="module")
+def outputs(request, spark, small_dir, reports, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The output folders of the selected commands, which are run a few at a time."""
+
+    def run(command: str, folder: Path) -> Path:
+        io = f"--input {small_dir} --output {folder}/out"
+        words = command.format(io=io, out=folder / "out", reports=reports, stream=f"{io} --progress {folder}/progress")
+        assert main(words.split(), spark) == 0
+        return folder / "out"
+
+    cases = [item.callspec.params for item in request.session.items if "outputs" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case["command"]: pool.submit(run, case["command"], tmp_path_factory.mktemp("run")) for case in cases}
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_a_command_writes_its_tables(outputs, command):
+    assert list((outputs[command].result() / COMMANDS[command]).rglob("part-*"))
 
 
 def test_landed_pages_go_through_both_merges_to_the_reports_and_their_exports(spark, tmp_path):
