@@ -12,7 +12,7 @@ from typing import NamedTuple
 GAP_COST = 0.1
 # An alignment is given up once it has fallen so many edits behind its best point.
 _DROP_OFF_EDITS = 5
-# Fewer equal words in a row meet by chance, so they don't show that a passage reaches as far as them.
+# Fewer equal words in a row meet by chance, so after many edits they don't show that a passage reaches so far.
 _END_WORDS = 3
 
 
@@ -60,17 +60,6 @@ class MaxFenwickTree:
         return found
 
 
-def merge_seeds(seeds: Iterable[Sequence[int]]) -> list[Anchor]:
-    """Join the seeds that overlap or touch at the same shift. The anchors come in the text's order."""
-    merged: list[list[int]] = []
-    for shift, start, length in sorted((source - start, start, length) for start, source, length in seeds):
-        if merged and merged[-1][0] == shift and start <= merged[-1][2]:
-            merged[-1][2] = max(merged[-1][2], start + length)
-        else:
-            merged.append([shift, start, start + length])
-    return sorted(Anchor(start, start + shift, end - start) for shift, start, end in merged)
-
-
 def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     """For each of the sorted anchors, the best chain that ends in it: its score, and the anchor before.
 
@@ -97,6 +86,8 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
 
 def chains(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
     """Share the sorted anchors out among chains that ascend in both texts, the best chain first."""
+    if len(anchors) == 1:
+        return [list(anchors)]
     scores, predecessors = chain_scores(anchors)
     found, used = [], {-1}
     for number in sorted(range(len(anchors)), key=lambda number: -scores[number]):
@@ -110,6 +101,22 @@ def chains(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
     return found
 
 
+def maximal(words: Sequence[int], source: Sequence[int], chain: Iterable[Sequence[int]]) -> list[Anchor]:
+    """The anchors, each grown both ways for as long as the words are equal."""
+    grown: list[Anchor] = []
+    for start, source_start, length in chain:
+        end, shift = start + length, source_start - start
+        if grown and grown[-1].source_start - grown[-1].start == shift and end <= grown[-1].start + grown[-1].length:
+            continue
+        lowest, limit = max(-shift, 0), min(len(words), len(source) - shift)
+        while start > lowest and words[start - 1] == source[start - 1 + shift]:
+            start -= 1
+        while end < limit and words[end] == source[end + shift]:
+            end += 1
+        grown.append(Anchor(start, start + shift, end - start))
+    return grown
+
+
 def align(
     words: Sequence[int], source: Sequence[int], chain: Iterable[Sequence[int]], max_edit_rate: float
 ) -> list[Alignment]:
@@ -147,6 +154,7 @@ def lengthen(words: Sequence[int], source: Sequence[int], core: Alignment, max_e
     """The longest alignment around `core` that ends in equal words and stays below `max_edit_rate`.
 
     `align` stops where its score is best, and so leaves out ends with dense edits that the rest can pay for.
+    An end counts if about half of its words are equal, or else its last three.
     """
     edit_cost = 2 / max_edit_rate
     credit = core.score(edit_cost)
@@ -156,7 +164,7 @@ def lengthen(words: Sequence[int], source: Sequence[int], core: Alignment, max_e
         return sorted(
             (-score, here, there, edits)
             for score, here, there, edits in _run_ends(own, theirs, edit_cost, drop_off)
-            if not edits
+            if 2 * edits <= max(here, there) + 1
             or (min(here, there) >= _END_WORDS and own[:here][-_END_WORDS:] == theirs[:there][-_END_WORDS:])
         )
 

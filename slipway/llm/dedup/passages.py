@@ -1,14 +1,14 @@
 """Finding and removing long passages that a document shares, perhaps with edits, with an earlier one.
 
-Every seed is matched only with its first occurrence in the corpus. So a passage in a million documents
-makes a million pairs, not their square. A pair's seeds are chained by their positions alone, and only the
-words around a chain are fetched to align it; more of them only if the alignment runs into their edge.
+A rare seed is matched with all its earlier holders, and a common one with the first. So a passage in a million
+documents makes a few million pairs, not their square. A pair's seeds are chained by their positions alone, and only
+the words around a chain are fetched to align it; more of them only if the alignment runs into their edge.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from typing import Any
 
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slipway.llm.dedup.chaining import Alignment, Anchor, align, chains, lengthen, merge_seeds
-from slipway.llm.dedup.seed_matches import seed_matches
+from slipway.llm.dedup.chaining import Alignment, align, lengthen, maximal
+from slipway.llm.dedup.seed_matches import chained_matches
+from slipway.llm.dedup.seeds import Seeding
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import (
     binary_column,
@@ -39,9 +40,9 @@ _EXCERPT_GRID = 32
 _NEAR_EDGE = 8
 _MARGIN_GROWTH = 32
 _PAIR = ["doc_id", "row_hash", "source_id", "source_hash"]
-_PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
 _OWN_EXCERPT = ["doc_id", "row_hash", "first", "last"]
 _SOURCE_EXCERPT = ["source_id", "source_hash", "source_first", "source_last"]
+_PASSAGES = pa.list_(pa.struct(dict.fromkeys(Alignment._fields, pa.int32())))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float = 0.2) -> DataFrame:
@@ -49,17 +50,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, max_edit_rate: float
 
     Columns: `doc_id`, the passage's `start` and `end` in words, `source_id`, `source_start`, `source_end`,
     and the word `edits` of their alignment, fewer than `max_edit_rate` per word. Words are runs without
-    ASCII white space, with A-Z in lower case. Passages from different sources may overlap.
+    ASCII white space, with A-Z in lower case. Passages may overlap, but one that lies within another is left
+    out, and of equal ones that with the earliest source is given.
 
-    An unchanged passage is never missed: every `min_words` consecutive words are a seed, so their first
-    occurrence holds them all, whatever shorter fragments of them come before it.
+    An unchanged passage is never missed, whatever shorter fragments of it come before it. An edited one is
+    grown from any one run of `1 / max_edit_rate` unchanged words. If that run is rare, all its holders are
+    tried. If all its runs are common, it takes two of them about `min_words` apart to get past the fragments.
 
-    An edited passage is grown from any one run of `1 / max_edit_rate` unchanged words. It is missed if it has
-    no such run, if it is long enough only with ends that lack three unchanged words in a row, or if each of
-    its seeds first occurs in a third place that has less than `min_words` of it.
-
-    A text that is null or short has no passages. A row without an id neither has one nor is a source, and
-    rows that share an id aren't compared. Rows equal in id and text count once. Other columns are ignored.
+    Texts are searched whole, however long. One that is null or short has no passages, nor has an empty table.
+    A row without an id neither has one nor is a source, and rows that share an id aren't compared. Rows equal
+    in id and text count once. Other columns are ignored.
     """
     return _passages(docs, min_words, max_edit_rate).drop("row_hash")
 
@@ -108,9 +108,15 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
         found += [aligned.where(~F.col("is_cut_short")), cut_short.where("is_echo").drop("is_echo")]
         chained = cut_short.where(~F.col("is_echo")).select(*chained.columns)
     passages = reduce(DataFrame.union, found).select(*_PAIR, F.inline("passages"))
-    return passages.select(
-        "doc_id", "row_hash", "start", "end", "source_id", "source_start", "source_end", "edits"
-    ).distinct()
+    longest_first = Window.partitionBy("doc_id", "row_hash").orderBy(
+        "start", F.desc("end"), "source_id", "edits", "source_start", "source_end"
+    )
+    reached = F.max("end").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("reached", F.coalesce(reached, F.lit(0)))
+        .where(F.col("end") > F.col("reached"))
+        .select("doc_id", "row_hash", "start", "end", "source_id", "source_start", "source_end", "edits")
+    )
 
 
 def _is_echo(margin: int) -> Column:
@@ -132,29 +138,12 @@ def _excerpt_bounds(side: str, margin: int) -> dict[str, Column]:
 
 
 def _chained(texts: DataFrame, min_words: int, max_edit_rate: float) -> DataFrame:
-    """Every chain, be it of a lone seed, with its `anchors` and its extent in both texts."""
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, anchors = [], []
-            for number, seeds in enumerate(batch["seeds"]):
-                for found in chains(merge_seeds(seeds.values.to_numpy().reshape(-1, 3).tolist())):
-                    numbers.append(number)
-                    anchors.append(found)
-            pairs = batch.select(_PAIR).take(pa.array(numbers, pa.int64()))
-            yield pairs.append_column("anchors", _records(anchors, Anchor._fields))
-
-    matches = (
-        seed_matches(texts, min_words, max_edit_rate)
-        .groupBy(*_PAIR)
-        .agg(F.flatten(F.collect_set(F.array("start", "source_start", "length"))).alias("seeds"))
-    )
+    """Every chain with its `anchors` and its extent in both texts."""
     first, last, extents = F.col("anchors")[0], F.element_at("anchors", -1), {}
     for side in ("", "source_"):
         extents[f"{side}chain_start"] = first[f"{side}start"]
         extents[f"{side}chain_end"] = last[f"{side}start"] + last["length"]
-    schema = f"{_PAIR_SCHEMA}, anchors {_records_type(Anchor._fields)}"
-    return matches.mapInArrow(chain, schema).withColumns(extents)
+    return chained_matches(texts, Seeding(min_words, max_edit_rate)).withColumns(extents)
 
 
 def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame:
@@ -184,25 +173,43 @@ def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame
 
 
 def _aligned(pairs: DataFrame, chain_schema: StructType, min_words: int, max_edit_rate: float) -> DataFrame:
-    """Each chain with its `passages`, and whether one `is_cut_short` by the edge of an excerpt."""
+    """Each chain with its `passages`, and whether one `is_cut_short` by the edge of an excerpt.
+
+    An edit spoils at most two pairs of neighbouring words, so excerpts that share too few needn't be aligned.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for candidates in batches:
+            batch = candidates.filter(_shared_word_pairs(candidates) >= min_words * (1 - 2 * max_edit_rate) - 1)
             results = [_align_pair(pair, min_words, max_edit_rate) for pair in batch.to_pylist()]
             yield (
                 batch.select(chain_schema.names)
-                .append_column("passages", _records([found for found, _ in results], Alignment._fields))
+                .append_column("passages", pa.array([found for found, _ in results], _PASSAGES))
                 .append_column("is_cut_short", pa.array([is_cut for _, is_cut in results], pa.bool_()))
             )
 
-    added = f"passages {_records_type(Alignment._fields)}, is_cut_short boolean"
-    return pairs.mapInArrow(run, f"{chain_schema.toDDL()}, {added}")
+    fields = ", ".join(f"{name}: int" for name in Alignment._fields)
+    return pairs.mapInArrow(run, f"{chain_schema.toDDL()}, passages array<struct<{fields}>>, is_cut_short boolean")
+
+
+def _shared_word_pairs(excerpts: pa.RecordBatch) -> np.ndarray:
+    """For each row, how many pairs of neighbouring `words` also stand in its `source_words`."""
+
+    def word_pairs(column: str) -> np.ndarray:
+        data, bounds = text_bytes(excerpts[column])
+        words = data.view(np.uint32)
+        return np.sort(owners(bounds // words.itemsize) << 32 | words * 3 + np.roll(words, -1))
+
+    own, theirs = word_pairs("words"), word_pairs("source_words")
+    is_shared = theirs.take(np.searchsorted(theirs, own), mode="clip") == own
+    return np.bincount(own[is_shared] >> 32, minlength=len(excerpts))
 
 
 def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> tuple[list[tuple], bool]:
     first, source_first = pair["first"], pair["source_first"]
     words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
-    chain = [(a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"]]
+    placed = ((a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"])
+    chain = maximal(words, source, placed)
     aligned = align(words, source, chain, max_edit_rate)
 
     def is_covered(start: int, end: int) -> bool:
@@ -224,14 +231,6 @@ def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> t
     return [each for each in found if each.end - each.start >= min_words], min(room) < _NEAR_EDGE
 
 
-def _records(lists: list[list[tuple]], fields: Sequence[str]) -> pa.Array:
-    return pa.array(lists, pa.list_(pa.struct(dict.fromkeys(fields, pa.int32()))))
-
-
-def _records_type(fields: Sequence[str]) -> str:
-    return f"array<struct<{', '.join(f'{name}: int' for name in fields)}>>"
-
-
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text without the words of its passages, and their number."""
     results = []

@@ -1,192 +1,103 @@
-"""Matching every seed of a corpus with its first occurrence, when there are more seeds than words.
+"""Matching the seeds of a corpus with their earlier holders, and chaining the matches.
 
-A row for each would cost many times what the texts do, so the seeds travel packed by a bucket of their hash.
+Each block asks who else holds its seeds, and about a common seed only once. The answers go back to the block,
+which applies them to all of its own places. So no seed brings its occurrences together in one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slipway.llm.dedup.seeds import passage_seeds, shortest_seed
-from slipway.llm.support.arrays import binary_column, by_bytes, owners, run_bounds
-from slipway.llm.support.words import Words
+from slipway.llm.dedup.chaining import Anchor, chains
+from slipway.llm.dedup.seeds import Seeding
+from slipway.llm.dedup.shared_phrases import Block, marked_blocks, rows_of
+from slipway.llm.support.arrays import owners, ranges, run_bounds, stable_order
+from slipway.llm.support.packed_shuffle import Batches, PackedShuffle
 from slipway.sinks.scratch import materialize
 
-_TEXT_BYTES_PER_BUCKET = 3 << 20
-# The hashes are shared out among passes, so that only a part of the seeds is on disk at any time.
-_PASSES = 6
-_PLACE = ["doc_id", "row_hash", "start"]
-_SOURCE_PLACE = ["source_id", "source_hash", "source_start"]
-_PACK_KEY = ["length", "bucket", "is_repeat"]
-_PACK_SCHEMA = "length int, bucket long, is_repeat boolean, seeds binary"
-_MATCH_SCHEMA = (
-    "doc_id long, row_hash long, start int, source_id long, source_hash long, source_start int, length int"
+_PAIR = ["doc_id", "row_hash", "source_id", "source_hash"]
+_CHAINS = (
+    "doc_id long, row_hash long, source_id long, source_hash long, "
+    "anchors array<struct<start: int, source_start: int, length: int>>"
 )
-_SEED = [("hash", "u8"), ("doc_id", "i8"), ("row_hash", "i8"), ("start", "i4")]
+_ANCHORS = pa.list_(pa.struct(dict.fromkeys(Anchor._fields, pa.int32())))
 
 
-@dataclass(frozen=True)
-class _Surroundings:
-    """Tells the seeds of a passage from chance meetings, by one byte for each word around a short seed.
+def chained_matches(texts: DataFrame, seeding: Seeding) -> DataFrame:
+    """Every chain of `anchors`, be it of a lone seed, between a text and an earlier one that its seeds lead to.
 
-    With shortest seeds of k words, an alignment that ends where it scores best has k equal words in its first
-    run and 3k - 2 in its first three, with two edits between them. Or else it has at most four edits, and
-    half of its equal words in the three runs at one end. A seed at that end is therefore always `alike`.
+    Seeds that meet only by chance, with other words around them, are left out.
     """
-
-    min_words: int
-    max_edit_rate: float
-
-    def needed(self, length: int) -> int:
-        """The equal words that a seed of this length must have around it."""
-        three_runs = 3 * shortest_seed(self.min_words, self.max_edit_rate) - 2
-        return max(min(three_runs, (self.min_words - 4) // 2) - length, 0)
-
-    def reach(self, length: int) -> int:
-        """The words on either side among which they lie."""
-        return self.needed(length) + 2 if self.needed(length) else 0
-
-    def seed_type(self, length: int) -> np.dtype:
-        """The record of a seed of this length."""
-        return np.dtype([*_SEED, ("around", "u1", (2, self.reach(length)))])
-
-    def of(self, words: Words, holders: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """The bytes before and after each seed; 0 beyond the ends of its text."""
-        reach, texts = self.reach(length), owners(words.bounds)
-        marks = np.zeros(len(texts) + reach * len(words.bounds), np.uint8)
-        marks[np.arange(len(texts)) + reach * (texts + 1)] = words.hashes % 255 + 1
-        windows, before = sliding_window_view(marks, reach), words.bounds[holders] + reach * holders + starts
-        return np.stack([windows[before], windows[before + reach + length]], axis=1)
-
-    def alike(self, own: np.ndarray, sources: np.ndarray, length: int) -> np.ndarray:
-        """Whether enough of the words around each seed stand around its source, at most two places off."""
-        own, sources = (np.ascontiguousarray(side.T) for side in (own, sources))
-        equal = own == sources
-        for shift in (1, 2):
-            equal[shift:] |= own[shift:] == sources[:-shift]
-            equal[:-shift] |= own[:-shift] == sources[shift:]
-        return (equal & (own != 0)).sum(axis=(0, 1)) >= self.needed(length)
-
-
-def seed_matches(texts: DataFrame, min_words: int, max_edit_rate: float) -> DataFrame:
-    """The place and `length` of each seed that first occurs under a smaller id, and that source's place.
-
-    Short seeds that meet only by chance, with other words around them, are left out.
-    """
-    around = _Surroundings(min_words, max_edit_rate)
-    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    all_buckets = math.ceil((size or 1) / _TEXT_BYTES_PER_BUCKET)
-    passes = min(_PASSES, all_buckets)
-    buckets = math.ceil(all_buckets / passes)
-    parts = [
-        materialize(
-            texts.mapInArrow(partial(_pack, around, part, passes, buckets), _PACK_SCHEMA)
-            .repartition(2 * buckets, "length", "bucket")
-            .sortWithinPartitions(*_PACK_KEY)
-            .mapInArrow(partial(_match, around), _MATCH_SCHEMA)
-        )
-        for part in range(passes)
-    ]
-    return reduce(DataFrame.union, parts)
-
-
-def _pack(
-    around: _Surroundings, part: int, passes: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One pass's seeds by length and bucket. A seed `is_repeat` if its batch has it at an earlier place."""
-    for unsorted in by_bytes(batches, 1 << 19):
-        batch = unsorted.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
-        words = Words.of(batch["text"])
-        for length, (holders, starts, hashes) in passage_seeds(words, around.min_words, around.max_edit_rate):
-            chosen = np.flatnonzero(hashes % passes == part)
-            chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-            holders, seeds = holders[chosen], np.empty(len(chosen), around.seed_type(length))
-            seeds["hash"], seeds["start"] = hashes[chosen], starts[chosen]
-            for name in ("doc_id", "row_hash"):
-                seeds[name] = batch[name].to_numpy()[holders]
-            if around.reach(length):
-                seeds["around"] = around.of(words, holders, seeds["start"], length)
-            repeats = np.ones(len(seeds), bool)
-            repeats[run_bounds(seeds["hash"])[:-1]] = False
-            needed_repeats = repeats & ~_is_enclosed(seeds, holders, around.min_words)
-            for is_repeat, which in ((False, ~repeats), (True, needed_repeats)):
-                if which.any():
-                    yield _packs(seeds.compress(which), length, buckets, is_repeat)
-
-
-def _is_enclosed(seeds: np.ndarray, holders: np.ndarray, min_words: int) -> np.ndarray:
-    """Which of the sorted seeds stand between two equal ones, whose passages would leave no word between."""
-    alike = (np.diff(seeds["hash"]) == 0) & (np.diff(holders) == 0)
-    alike &= np.diff(seeds["start"] // min_words) == 0
-    pairs = np.flatnonzero(alike)
-    alike[pairs] = (seeds["around"][pairs] == seeds["around"][pairs + 1]).all(axis=(1, 2))
-    enclosed = np.zeros(len(seeds), bool)
-    enclosed[1:-1] = alike[1:] & alike[:-1]
-    return enclosed
-
-
-def _packs(seeds: np.ndarray, length: int, buckets: int, is_repeat: bool) -> pa.RecordBatch:
-    numbers = ((seeds["hash"] >> 32) * buckets >> 32).astype(np.int64)
-    bounds = run_bounds(numbers)
-    return pa.record_batch(
-        {
-            "length": np.full(len(bounds) - 1, length, np.int32),
-            "bucket": numbers[bounds[:-1]],
-            "is_repeat": np.full(len(bounds) - 1, is_repeat),
-            "seeds": binary_column(seeds.view(np.uint8), bounds * seeds.itemsize),
-        }
-    )
-
-
-def _match(around: _Surroundings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats can't be first, so they come last and in chunks: a common seed doesn't fill the memory."""
-    packs = (pack for batch in batches for pack in zip(*batch.to_pydict().values(), strict=True))
-    for (length, _, is_repeat), group in groupby(packs, lambda pack: pack[:-1]):
-        seed_type = around.seed_type(length)
-        if not is_repeat:
-            seeds = np.frombuffer(b"".join(pack[-1] for pack in group), seed_type)
-            seeds = seeds.take(np.argsort(seeds["hash"]))
-            bounds = run_bounds(seeds["hash"])
-            sizes = np.diff(bounds)
-            shared = seeds.compress(np.repeat(sizes > 1, sizes))
-            firsts = seeds.take(bounds[:-1])
-            firsts[sizes > 1] = _earliest(shared)
-            hashes, chunks = firsts["hash"].copy(), [shared]
-        else:
-            chunks = (np.frombuffer(chunk, seed_type) for chunk in _chunks(pack[-1] for pack in group))
-        for seeds in chunks:
-            sources = firsts.take(np.searchsorted(hashes, seeds["hash"]))
-            kept = np.flatnonzero(sources["doc_id"] < seeds["doc_id"])
-            kept = kept[around.alike(seeds["around"][kept], sources["around"][kept], length)]
-            places = [side[name][kept] for side in (seeds, sources) for name in _PLACE]
-            lengths = np.full(len(kept), length, np.int32)
-            yield pa.record_batch([*places, lengths], [*_PLACE, *_SOURCE_PLACE, "length"])
-
-
-def _earliest(seeds: np.ndarray) -> np.ndarray:
-    """The first occurrence of each of the seeds, which are sorted by hash."""
-    for name in _PLACE:
-        bounds = run_bounds(seeds["hash"])
-        seeds = seeds.compress(seeds[name] == np.minimum.reduceat(seeds[name], bounds[:-1])[owners(bounds)])
-    return seeds.take(run_bounds(seeds["hash"])[:-1])
-
-
-def _chunks(packs: Iterator[bytes]) -> Iterator[bytearray]:
-    """The packs, joined to about a megabyte each."""
-    chunk = bytearray()
-    for pack in packs:
-        if len(chunk) >= 1 << 20:
-            yield chunk
-            chunk = bytearray()
-        chunk += pack
-    yield chunk
+    blocks, tasks = marked_blocks(texts, seeding.phrase_words, seeding.reach)
+    questions, answers = (PackedShuffle(seeding.record, key, tasks) for key in ("hash", "block"))
+
+    def per_block(batches: Batches) -> Batches:
+        for number, sources in answers.receive_by_key(batches):
+            yield pa.record_batch({"block": [number], "sources": [sources.tobytes()]})
+
+    asked = questions.send(blocks, partial(_questions, seeding))
+    answered = answers.send(asked, lambda batches: (_answers(seeding, each) for each in questions.receive(batches)))
+    sources = materialize(answered.mapInArrow(per_block, "block long, sources binary"))
+    return blocks.join(sources.hint("merge"), "block").mapInArrow(partial(_matches, seeding), _CHAINS)
+
+
+def _questions(seeding: Seeding, batches: Batches) -> Iterator[np.ndarray]:
+    for row in rows_of(batches):
+        seeds = seeding.of(Block.of(row), row["marks"])
+        is_asked = seeds["is_rare"].copy()
+        is_asked[run_bounds(seeds["hash"])[:-1]] = True
+        # A long seed is no chance meeting, and without the words around it takes half the space.
+        seeds["around"][seeds["length"] >= seeding.needed_words] = 0
+        yield seeds.compress(is_asked)
+
+
+def _answers(seeding: Seeding, seeds: np.ndarray) -> np.ndarray:
+    """For each asking `block`: the earlier holders of its rare seeds, and the first of its common ones."""
+    by_place = np.lexsort([seeds[name] for name in ("start", "row_hash", "doc_id")])
+    seeds = seeds.take(by_place[stable_order(seeds["hash"][by_place])])
+    bounds = run_bounds(seeds["hash"])
+    firsts = bounds[owners(bounds)]
+    holders = np.where(seeds["is_rare"], np.arange(len(seeds)) - firsts, 1)
+    asking, sources = seeds.repeat(holders), seeds.take(ranges(firsts, holders))
+    sources["block"] = asking["block"]
+    return sources.compress(~asking["is_rare"] | seeding.alike(asking, sources))
+
+
+def _matches(seeding: Seeding, batches: Batches) -> Batches:
+    for row in rows_of(batches):
+        seeds, sources = seeding.of(Block.of(row), row["marks"]), np.frombuffer(row["sources"], seeding.record)
+        first, end = (np.searchsorted(seeds["hash"], sources["hash"], side) for side in ("left", "right"))
+        seeds, sources = seeds.take(ranges(first, end - first)), sources.repeat(end - first)
+        if (alike := seeding.alike(seeds, sources)).any():
+            yield _chains(seeds.compress(alike), sources.compress(alike))
+
+
+def _chains(seeds: np.ndarray, sources: np.ndarray) -> pa.RecordBatch:
+    """Join the matches that overlap or touch at the same shift into anchors, and chain those of each pair."""
+    pair = [side[name] for side in (seeds, sources) for name in ("doc_id", "row_hash")]
+    matches = np.array([*pair, sources["start"] - seeds["start"], seeds["start"], seeds["length"]])
+    matches = matches[:, np.lexsort(matches[5::-1])]
+    shifts, starts, lengths = matches[4:]
+    is_new = np.ones((5, len(starts)), bool)
+    is_new[:, 1:] = matches[:5, 1:] != matches[:5, :-1]
+
+    # Lifting each diagonal above the one before lets a single running maximum serve them all.
+    lifted = starts + (np.cumsum(is_new.any(axis=0)) << 32)
+    reached = np.maximum.accumulate(lifted + lengths)
+    firsts = np.flatnonzero(np.append(True, lifted[1:] > reached[:-1]))
+    joined_lengths = reached[np.append(firsts[1:], len(starts)) - 1] - lifted[firsts]
+    anchors = np.column_stack([starts[firsts], (starts + shifts)[firsts], joined_lengths])
+
+    pair_bounds = np.append(np.flatnonzero(is_new[:4, firsts].any(axis=0)), len(firsts))
+    openers, found = [], []
+    for first, end in pairwise(pair_bounds.tolist()):
+        own = chains(sorted(map(Anchor._make, anchors[first:end].tolist())))
+        openers += [first] * len(own)
+        found += own
+    return pa.record_batch([*matches[:4, firsts[openers]], pa.array(found, _ANCHORS)], [*_PAIR, "anchors"])

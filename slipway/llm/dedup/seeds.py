@@ -1,86 +1,122 @@
-"""Choosing phrases from each text, such that texts with a common passage choose alike."""
+"""Choosing the seeds of a block of texts, such that texts with a common passage choose alike.
+
+Consecutive shared phrases that always occur together have the same holders, so they make one seed: a stretch.
+Every holder of a rare stretch is tried as a source. For a common one that would take the square of its holders,
+so it leads to its first holder only, and two kinds of seeds that are as long as a passage lead past the holders
+that have a mere fragment: windows of common phrases, and common stretches paired with a phrase that far ahead.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-
-from slipway.llm.support.arrays import owners, ranges, run_bounds
-from slipway.llm.support.words import Words, scramble
-
-
-def shortest_seed(min_words: int, max_edit_rate: float) -> int:
-    """The fewest equal words that outweigh an edit. Without such a run, no alignment gains in score."""
-    return min(int(1 / max_edit_rate), min_words // 2)
-
-
-def passage_seeds(
-    words: Words, min_words: int, max_edit_rate: float
-) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """Each kind of seed for passages of `min_words`: its length, and its texts, first words and hashes.
-
-    The shortest aren't thinned, as one may be all that edits have left. Longer ones are less likely to
-    have occurred elsewhere before the passage's source.
-    """
-    short_words, long_words = shortest_seed(min_words, max_edit_rate), min_words * 5 // 8
-    yield short_words, all_phrases(words, short_words)
-    for length, window in ((short_words + 1, 2 * short_words + 2), (long_words, min_words - long_words + 1)):
-        yield length, minimizers(words, length, window)
-    yield min_words, word_runs(words, min_words)
-    yield min_words, all_phrases(words, min_words)
-
-
-def all_phrases(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every phrase of `length` words: its text, first word and hash."""
-    hashes, bounds = words.phrases(length)
-    texts = owners(bounds)
-    whole = np.flatnonzero(words.counts[texts] >= length)
-    texts = texts[whole]
-    return texts, whole - bounds[texts], hashes[whole]
-
-
-def minimizers(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrases of `length` words with the lowest hash among some `window` consecutive ones.
-
-    Returns each one's text, first word and hash. Two texts that share `length + window - 1` words in a row
-    share such a phrase (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Where a text repeats one phrase
-    over and over, it is chosen only once per window.
-    """
-    hashes, bounds = words.phrases(length)
-    texts, edge = owners(bounds), np.zeros(window - 1, np.uint64)
-    lowest = _sliding(np.minimum, hashes, window)
-    lowest = np.where(texts[: len(lowest)] == texts[window - 1 :], lowest, 0)
-    highest_low = _sliding(np.maximum, np.concatenate([edge, lowest, edge]), window)
-    chosen = np.flatnonzero(highest_low[: len(hashes)] == hashes)
-
-    texts, hashes = texts[chosen], hashes[chosen]
-    starts = chosen - bounds[texts]
-    is_new = np.ones(len(chosen), bool)
-    is_new[1:] = (np.diff(texts) != 0) | (np.diff(hashes) != 0) | (np.diff(starts // window) != 0)
-    return texts[is_new], starts[is_new], hashes[is_new]
-
-
-def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of `length` words that cover every stretch in which one word is repeated at least so often.
-
-    Returns each one's text, first word and hash. All runs of a word have the same `minimizers`, so those
-    may lead to a run that is too short to count. These phrases lead only to runs that are long enough.
-    """
-    texts = owners(words.bounds)
-    runs = run_bounds(words.hashes + texts.astype(np.uint64))
-    long = np.flatnonzero(np.diff(runs) >= length)
-    firsts, ends = runs[long], runs[long + 1]
-    per_run = (ends - firsts + length - 1) // length
-    end_to_end = np.repeat(firsts, per_run) + length * ranges(0, per_run)
-    chosen = np.minimum(end_to_end, np.repeat(ends, per_run) - length)
-    return texts[chosen], chosen - words.bounds[texts[chosen]], scramble(words.hashes[chosen] + length)
-
-
-def _sliding(function: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    """The minimum or maximum of every `window` consecutive values, by doubling the span."""
-    span = 1
-    while span < window:
-        step = min(span, window - span)
-        values, span = function(values[:-step], values[step:]), span + step
-    return values
+from numpy.lib.stride_tricks import sliding_window_view
+
+from slipway.llm.dedup.shared_phrases import CLOSES, COMMON, OPENS, Block
+from slipway.llm.support.arrays import bounds_of, stable_order
+from slipway.llm.support.words import scramble
+
+
+@dataclass(frozen=True)
+class Seeding:
+    """The seeds for passages of `min_words` words with fewer than `max_edit_rate` edits per word."""
+
+    min_words: int
+    max_edit_rate: float
+
+    @property
+    def phrase_words(self) -> int:
+        """The fewest equal words that outweigh an edit. Without such a run, no alignment gains in score."""
+        return min(int(1 / self.max_edit_rate), self.min_words // 2)
+
+    @property
+    def needed_words(self) -> int:
+        """The equal words in and around a seed that tell it from a chance meeting.
+
+        With phrases of k words, an alignment that ends where it scores best has k equal words in its first run
+        and 3k - 2 in its first three, with two edits between them. Or else it has at most four edits, and half
+        of its equal words in the three runs at one end. A seed at that end is therefore always `alike`.
+        """
+        return min(3 * self.phrase_words - 2, (self.min_words - 4) // 2)
+
+    @property
+    def reach(self) -> int:
+        """The words on either side of a seed among which those lie."""
+        return max(self.needed_words - self.phrase_words, 0) + 2
+
+    @property
+    def record(self) -> np.dtype:
+        """A seed's `hash`, its place, its `length`, and a byte for each word `around` it."""
+        place = [("block", "i8"), ("doc_id", "i8"), ("row_hash", "i8"), ("start", "i4")]
+        return np.dtype([("hash", "u8"), *place, ("length", "i4"), ("is_rare", "?"), ("around", "u1", (2, self.reach))])
+
+    def of(self, block: Block, marks: list[bytes]) -> np.ndarray:
+        """The block's seeds, by hash and then by place."""
+        phrases = block.phrases(self.phrase_words)
+        flags = block.flags(phrases, marks)
+        is_shared, is_common = flags != 0, flags & COMMON != 0
+        opens = (flags & OPENS != 0) | (is_shared & np.roll(flags & CLOSES != 0, 1))
+        starts = np.flatnonzero(opens)
+        ends = np.flatnonzero(is_shared & np.roll(opens | ~is_shared, -1)) + self.phrase_words
+
+        common = is_common[starts]
+        kinds = [
+            (phrases[starts], starts, ends),
+            self._windows(block, is_common, starts, ends),
+            self._pairs(block, phrases * is_common, starts[common], ends[common]),
+        ]
+        hashes, starts, ends = map(np.concatenate, zip(*kinds, strict=True))
+        order = stable_order(hashes)
+        seeds = self._records(block, hashes[order], starts[order], ends[order], ~is_common[starts[order]])
+        return seeds.compress(~self._is_enclosed(seeds))
+
+    def alike(self, seeds: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Whether each source is earlier and has enough of the words around the seed, at most two places off."""
+        own, theirs = (np.ascontiguousarray(side["around"].T) for side in (seeds, sources))
+        equal = own == theirs
+        for shift in (1, 2):
+            equal[shift:] |= own[shift:] == theirs[:-shift]
+            equal[:-shift] |= own[:-shift] == theirs[shift:]
+        equal_words = seeds["length"] + (equal & (own != 0)).sum(axis=(0, 1))
+        return (sources["doc_id"] < seeds["doc_id"]) & (equal_words >= self.needed_words)
+
+    def _windows(self, block: Block, is_common: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        """Passages made of common phrases alone. Their holders change only where an end enters a new stretch."""
+        last = self.min_words - self.phrase_words
+        firsts = np.union1d(starts, starts - last)
+        firsts, so_far = firsts[(firsts >= 0) & (firsts + last < len(is_common))], bounds_of(is_common)
+        firsts = firsts[so_far[firsts + last + 1] - so_far[firsts] == last + 1]
+        return block.phrases(self.min_words)[firsts], firsts, ends[np.searchsorted(starts, firsts + last, "right") - 1]
+
+    def _pairs(self, block: Block, common_phrases: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        """Each stretch with the highest common phrase a passage ahead, whatever was edited between the two.
+
+        See Sahlin, "Effective sequence similarity detection with strobemers", 2021.
+        """
+        text_ends = np.append(block.firsts, len(block.words))[np.searchsorted(block.firsts, starts, "right")]
+        ahead = starts[:, None] + self.min_words + np.arange(-self.phrase_words, self.phrase_words)
+        highest = common_phrases[np.minimum(ahead, text_ends[:, None] - 1)].max(axis=1)
+        paired = highest != 0
+        return (common_phrases[starts] + scramble(highest))[paired], starts[paired], ends[paired]
+
+    def _records(
+        self, block: Block, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_rare: np.ndarray
+    ) -> np.ndarray:
+        texts, seeds = np.searchsorted(block.firsts, starts, "right") - 1, np.empty(len(hashes), self.record)
+        seeds["hash"], seeds["block"], seeds["is_rare"] = hashes, block.number, is_rare
+        seeds["doc_id"], seeds["row_hash"] = block.doc_ids[texts], block.row_hashes[texts]
+        seeds["start"], seeds["length"] = starts - block.firsts[texts], ends - starts
+        windows = sliding_window_view(np.maximum(block.words.astype(np.uint8), block.words > 0), self.reach)
+        seeds["around"] = np.stack([windows[starts - self.reach], windows[ends]], axis=1)
+        return seeds
+
+    def _is_enclosed(self, seeds: np.ndarray) -> np.ndarray:
+        """Which common seeds stand between two equal ones, whose passages would leave no word between them."""
+        repeats = (np.diff(seeds["hash"]) == 0) & (np.diff(seeds["row_hash"]) == 0)
+        repeats &= np.diff(seeds["start"] // self.min_words) == 0
+        pairs = np.flatnonzero(repeats)
+        repeats[pairs] = (seeds["around"][pairs] == seeds["around"][pairs + 1]).all(axis=(1, 2))
+        enclosed = np.zeros(len(seeds), bool)
+        enclosed[1:-1] = repeats[1:] & repeats[:-1]
+        return enclosed & ~seeds["is_rare"]

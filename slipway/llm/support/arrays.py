@@ -73,6 +73,14 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 64-bit values, several times as fast if their high bits tell them apart."""
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def tally_lists(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each list's distinct values in order, how often each occurs in it, and their bounds."""
     ordered = values.copy()

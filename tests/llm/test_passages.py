@@ -6,17 +6,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slipway.llm import queries
-from slipway.llm.dedup import seed_matches
+from slipway.llm.dedup import shared_phrases
 from slipway.llm.dedup.chaining import GAP_COST, Anchor, align, chain_scores, chains
 from slipway.llm.dedup.passages import drop_repeated_passages, repeated_passages
-from slipway.llm.dedup.seeds import minimizers, word_runs
-from slipway.llm.support.words import Words
+from slipway.llm.dedup.shared_phrases import CLOSES, COMMON, OPENS, RARE_OCCURRENCES, SHARED, Block, marked_blocks
+from slipway.llm.support.rows import row_key
 from tests.llm.corpora import documents, edited, odd_documents, prose, sample_table, words_of
 from tests.support import in_order, records, tuples
 
@@ -58,36 +57,31 @@ def test_an_alignment_counts_the_true_edit_distance():
         assert found.edits == edit_distance(*stretches)
 
 
-def test_seeds_are_the_lowest_phrases_of_all_windows():
-    dice = random.Random(10)
-    words = Words.of(pa.array([prose(dice, size) for size in (0, 3, 10, 11, 300, 2, 40)]))
-    hashes, bounds = words.phrases(5)
-    expected = {
-        (text, int(first + hashes[first : first + 7].argmin() - bounds[text]))
-        for text in range(7)
-        for first in range(bounds[text], bounds[text + 1] - 6)
-    }
-    texts, starts, _ = minimizers(words, 5, 7)
-    assert set(zip(texts.tolist(), starts.tolist(), strict=True)) == expected
-    assert len(minimizers(Words.of(pa.array(["too few"])), 5, 7)[0]) == 0
-
-
-@given(st.lists(st.lists(st.sampled_from("aab"), max_size=20), max_size=5))
-@settings(deadline=None, database=None)
-def test_run_seeds_cover_exactly_the_windows_of_one_word(texts):
-    windows = {
-        (number, at) for number, text in enumerate(texts) for at in range(len(text) - 3)
-        if len(set(text[at : at + 4])) == 1
-    }
-    numbers, starts, hashes = word_runs(Words.of(pa.array(map(" ".join, texts), pa.string())), 4)
-    seeds = list(zip(numbers.tolist(), starts.tolist(), strict=True))
-
-    def covered(phrases) -> set[tuple[int, int]]:
-        return {(number, at + step) for number, at in phrases for step in range(4)}
-
-    assert set(seeds) <= windows and covered(seeds) == covered(windows)
-    repeated = [texts[number][at] for number, at in seeds]
-    assert len(set(hashes)) == len(set(repeated)) == len(set(zip(repeated, hashes, strict=True)))
+def test_the_flags_of_phrases_equal_counting_them_all(spark, monkeypatch):
+    monkeypatch.setattr(shared_phrases, "BLOCK_TEXT_BYTES", 400)
+    dice, neighbours = random.Random(10), defaultdict(list)
+    lines = [prose(dice, size) for size in (1, 2, 3, 5, 8)]
+    texts = [words_of(" ".join(dice.choices([*lines, prose(dice, 4)], k=number % 6))) for number in range(80)]
+    for words in texts:
+        for at in range(len(words) - 2):
+            neighbours[tuple(words[at : at + 3])].append((words[at - 1 : at] if at else [], words[at + 3 : at + 4]))
+
+    def expected(phrase: list[str]) -> int:
+        befores, afters = zip(*neighbours[tuple(phrase)], strict=True)
+        opens, closes = (not all(side[0] and word == side[0] for word in side) for side in (befores, afters))
+        flags = SHARED | COMMON * (len(befores) > RARE_OCCURRENCES) | OPENS * opens | CLOSES * closes
+        return int(flags) * (len(befores) > 1)
+
+    docs = documents(spark, enumerate(map(" ".join, texts))).select(*row_key(), "text")
+    (blocks, tasks), found = marked_blocks(docs, 3, gap=1), {}
+    for row in records(blocks):
+        block = Block.of(row)
+        flags = block.flags(block.phrases(3), row["marks"])
+        for doc_id, first in zip(block.doc_ids, block.firsts, strict=True):
+            found.update(((doc_id, at), flags[first + at]) for at in range(len(texts[doc_id])))
+    assert tasks > 1
+    for doc_id, words in enumerate(texts):
+        assert all(found.get((doc_id, at), 0) == expected(words[at : at + 3]) for at in range(len(words) - 2))
 
 
 def test_exact_fuzzy_and_reordered_passages_go_and_shorter_ones_stay(spark):
@@ -141,7 +135,7 @@ def test_shorter_fragments_of_a_passage_do_not_hide_its_later_copies(spark):
 
 
 def test_every_repeated_window_goes_from_texts_made_of_common_lines(spark, monkeypatch):
-    monkeypatch.setattr(seed_matches, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(shared_phrases, "BLOCK_TEXT_BYTES", 10_000)
     dice = random.Random(11)
     lines = [prose(dice, size) for size in (7, 13, 20, 31)] + ["la " * 23, "tick tock " * 9]
     texts = [" ".join(dice.choices(lines, k=8)) for _ in range(150)]
@@ -176,13 +170,74 @@ def test_a_lone_seed_is_grown_into_its_passage(spark):
     assert tuples(found) == [(3, 0, 59, 2, 0, 59, 9)]
 
 
+@pytest.mark.parametrize("copies", [1, 40], ids=["rare seeds", "common seeds"])
+def test_quotes_that_cover_a_source_do_not_hide_its_edited_copies(spark, copies):
+    texts, expected = [], []
+    for name, step in (("a", 25), ("b", 10)):
+        source = [f"{name}{number}" for number in range(200)]
+        quotes = [source[start : start + 40] for start in range(0, 170, 27)] * copies
+        texts += [*quotes, source, ["changed" if at % step == step - 1 else word for at, word in enumerate(source)]]
+        expected += [0] * len(quotes) + [0, 199]
+    result = drop_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(result, "doc_id", "n_removed_words") == in_order(enumerate(expected))
+
+
+def best_local_alignment(words: list[str], source: list[str]) -> range:
+    """The words of the best stretch by the full table, where a word of either text earns 1 and an edit costs 10."""
+    row, best = [(0, 0)] * (len(source) + 1), (0, 0, 0)
+    for end, word in enumerate(words, 1):
+        above, row = row, [(0, end)]
+        for at, other in enumerate(source):
+            steps = [(above[at], 2 if word == other else -8), (above[at + 1], -9), (row[at], -9)]
+            row.append(max((0, end), *((score + gain, start) for (score, start), gain in steps)))
+            best = max(best, (*row[-1], -end))
+    return range(best[1], -best[2])
+
+
+def test_edited_passages_among_earlier_fragments_equal_aligning_all_pairs(spark):
+    dice, texts = random.Random(12), []
+
+    def quoting(source: list[str], size: int, edits: int) -> list[str]:
+        start = dice.randint(0, len(source) - size)
+        quote = edited(dice, " ".join(source[start : start + size]), edits)
+        return f"{prose(dice, 4)} {quote} {prose(dice, 4)}".split()
+
+    for _ in range(3):
+        source = prose(dice, 110).split()
+        texts += [quoting(source, dice.randint(25, 40), 0) for _ in range(8)]
+        texts += [source, *(quoting(source, size, dice.randint(2, size // 7)) for size in (56, 64, 80, 100))]
+    cut = defaultdict(set)
+    for row in records(repeated_passages(documents(spark, enumerate(map(" ".join, texts))))):
+        cut[row["doc_id"]].update(range(row["start"], row["end"]))
+        own = texts[row["doc_id"]][row["start"] : row["end"]]
+        source = texts[row["source_id"]][row["source_start"] : row["source_end"]]
+        assert len(own) >= 50 and edit_distance(own, source) <= row["edits"] < 0.1 * (len(own) + len(source))
+
+    aligned = [(n, best_local_alignment(words, source)) for n, words in enumerate(texts) for source in texts[:n]]
+    passages = [(doc_id, words) for doc_id, words in aligned if len(words) >= 50]
+    assert len({doc_id for doc_id, _ in passages}) >= 10
+    assert all(cut[doc_id].issuperset(words) for doc_id, words in passages)
+
+
+def test_no_word_of_an_edited_periodic_text_is_left(spark):
+    dice, texts = random.Random(13), []
+    for period in (1, 3, 7):
+        source = [f"p{period}.{at % period}" for at in range(4_000)]
+        changed = set(range(10, 3_990, 20)).union(dice.sample(range(20, 3_980), 40))
+        texts += [source, [f"x{period}.{at}" if at in changed else word for at, word in enumerate(source)]]
+    result = drop_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert tuples(result, "doc_id", "n_removed_words") == list(enumerate([0, 4_000] * 3))
+
+
 def test_dense_edits_at_its_ends_do_not_make_a_passage_too_short(spark):
     texts = []
-    for name, size, changed in (("a", 50, (3, 46)), ("b", 200, range(4, 195, 5)), ("c", 49, (3, 45))):
+    cases = [("a", 50, (3, 46)), ("b", 200, range(4, 195, 5)), ("c", 49, (3, 45)), ("d", 50, (1, 3, 47, 48))]
+    # In the last case, an equal word after four edits is taken for chance.
+    for name, size, changed in [*cases, ("e", 50, range(45, 49))]:
         source = [f"{name}{number}" for number in range(size)]
         texts += [source, ["changed" if number in changed else word for number, word in enumerate(source)]]
     result = drop_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
-    assert tuples(result, "doc_id", "n_removed_words") == list(enumerate([0, 50, 0, 200, 0, 0]))
+    assert tuples(result, "doc_id", "n_removed_words") == list(enumerate([0, 50, 0, 200, 0, 0, 0, 50, 0, 0]))
 
 
 def test_seeds_get_shorter_when_more_edits_are_allowed(spark):

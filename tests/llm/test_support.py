@@ -16,7 +16,8 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from slipway.llm.support import tiles
-from slipway.llm.support.arrays import by_bytes, whole_groups
+from slipway.llm.support.arrays import by_bytes, stable_order, whole_groups
+from slipway.llm.support.packed_shuffle import PackedShuffle
 from slipway.llm.support.rows import one_of_each, row_key
 from slipway.llm.support.stars import local_roots, star_components
 from slipway.llm.support.words import Words
@@ -105,3 +106,27 @@ def test_wanted_rows_come_back_once_each_and_their_texts_are_shuffled_once(spark
     kept = one_of_each(docs, wanted.select(*row_key()))
     assert shuffles_with_payload(kept) == 1
     assert tuples(kept) == in_order(set(tuples(wanted)))
+
+
+@given(st.lists(st.one_of(st.integers(0, 5), st.integers(0, 2**64 - 1))))
+@settings(deadline=None, database=None)
+def test_the_fast_order_is_the_stable_one(values):
+    assert stable_order(np.array(values, np.uint64)).tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
+@pytest.mark.parametrize(("tasks", "fan_out"), [(3, 16), (7, 2)], ids=["direct", "relayed twice"])
+def test_a_packed_shuffle_brings_each_keys_records_together_in_few_rows(spark, tasks, fan_out):
+    shuffle = PackedShuffle(np.dtype([("key", "i8"), ("value", "u2")]), "key", tasks, fan_out)
+
+    def records_of(batches):
+        for batch in batches:
+            yield np.array([(number % 50 - 25, number) for number in batch["id"].to_pylist()], shuffle.record)
+
+    def per_key(batches):
+        for key, own in shuffle.receive_by_key(batches):
+            yield pa.record_batch({"key": [key], "values": [sorted(own["value"].tolist())]})
+
+    packs = shuffle.send(spark.range(5_000, numPartitions=3), records_of)
+    received = sorted(tuples(packs.mapInArrow(per_key, "key long, values array<long>")))
+    assert received == [(key - 25, list(range(key, 5_000, 50))) for key in range(50)]
+    assert packs.count() <= 48
