@@ -29,7 +29,7 @@ class LineIndex:
     A null or empty text is one empty line, and a text that loses nothing stays exactly as it is. Rows
     that share an id count as one document, and must come in the same batch. A row without an id isn't
     counted, but loses lines like any other. Every row stays, with all its columns; `n_lines` and
-    `n_dropped` replace those of their names.
+    `n_dropped` replace those of their names. Texts and lines may have any length, and an empty table stays empty.
     """
 
     def __init__(

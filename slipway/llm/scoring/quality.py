@@ -37,7 +37,8 @@ def classify_quality(
 
     A text that is null or has no words is junk. Null is a host and a path like any other. A null label is
     unknown, an id's conflicting labels count as the worse one, and without labels every text with words
-    is kept. Rows with a null or repeated id get a result each. Other columns are ignored.
+    is kept. Rows with a null or repeated id get a result each. Long texts are judged whole. An empty table
+    gives no rows, and other columns are ignored.
     """
     return _verdicts(docs, labels, host, path, threshold, max_training_rows).drop("row_hash")
 

@@ -75,7 +75,8 @@ def search(
     Ranks start at 1 and ties go to the smaller id. A block holds `block_terms` terms and one query at most.
 
     Only documents that share a term with the query are hits, so a null or empty query has none. Every row
-    is a query of its own, also with a null or repeated id. Other columns are ignored.
+    is a query of its own, also with a null or repeated id, and long texts count with all their terms. Without
+    queries or documents there are no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("At least one hit must be asked for.")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from slipway.llm import queries
+from slipway.llm.scoring import quality
 from slipway.llm.scoring.quality import classify_quality, keep_good_documents
 from slipway.llm.scoring.site_priors import url_host, url_path, with_site_priors
+from slipway.llm.scoring.text_features import TextFeatures
 from slipway.llm.tables import read_table
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 from tests.support import frame, in_order, records, tuples
@@ -53,6 +58,68 @@ def test_the_site_decides_where_the_text_says_nothing(spark):
     assert statistics.median(among_bad) < 0.5 < min(statistics.median(among_good), *clearly_good)
 
 
+def site_rates(sites: list[tuple], chances: list[float]) -> list[tuple[float, float]]:
+    """Each document's host rate and path rate, one document at a time from lists of its neighbours' chances."""
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for site, chance in zip(sites, chances, strict=True):
+        hosts[site[0]].append(chance)
+        paths[site].append(chance)
+
+    def strength(families: list[tuple[list[float], list[float], float]]) -> float:
+        excess = scale = 0.0
+        for own, parent, rate in families:
+            by_chance = rate * (1 - rate) * (1 - len(own) / len(parent))
+            excess += len(own) * (statistics.mean(own) - rate) ** 2 - by_chance
+            scale += by_chance * (len(own) - 1)
+        return min(max(scale / excess - 1, 2), 1e6) if excess > 0 else 1e6
+
+    corpus_rate, rates = (sum(chances) + 0.5) / (len(chances) + 1), []
+    of_hosts = strength([(own, chances, corpus_rate) for own in hosts.values()])
+    of_paths = strength([(own, hosts[host], statistics.mean(hosts[host])) for (host, _), own in paths.items()])
+    for number, site in enumerate(sites):
+        mates = [chances[n] for n, other in enumerate(sites) if other == site and n != number]
+        cousins = [chances[n] for n, other in enumerate(sites) if other[0] == site[0] and other != site]
+        weights = [of_paths / (len(mates) + of_paths)] * len(mates) + [1] * len(cousins) + [of_hosts]
+        host_rate = statistics.fmean([*mates, *cousins, corpus_rate], weights)
+        rates.append((host_rate, statistics.fmean([*mates, host_rate], [1] * len(mates) + [of_paths])))
+    return rates
+
+
+def test_rates_and_posteriors_equal_a_plain_computation(spark, monkeypatch):
+    dice, sites, texts, labels, models = random.Random(15), [], [], [], {}
+    for doc_id in range(400):
+        host, path = dice.choice([None, *"abcdefg"]), dice.choice([None, "news", "news", "shop"])
+        is_junk = dice.random() < 0.1 + 0.5 * (host in ("a", "b", None)) + 0.3 * (path == "shop")
+        is_toxic = dice.random() < (0.6 if host == "c" else 0.1)
+        # Made-up junk shouts, and a made-up word stands for an insult. Very short texts show neither.
+        text = prose(dice, 40).replace(" ", "!! " if is_junk else " ") + " zorblat" * 3 * is_toxic
+        sites.append((host, path) if doc_id % 50 else (f"lone{doc_id}", path))
+        texts.append(text if doc_id % 4 else prose(dice, 2))
+        labels.append((doc_id, int(not is_junk), int(is_toxic)))
+    fit = quality.fit_classifier
+    monkeypatch.setattr(quality, "fit_classifier", lambda *arguments: models.update(fit(*arguments)) or models)
+    rows = [(doc_id, texts[doc_id], *site) for doc_id, site in enumerate(sites)]
+    docs = frame(spark, "doc_id long, text string, site string, folder string", rows)
+    verdicts = classify_quality(docs, frame(spark, LABELS, labels[:300]), F.col("site"), F.col("folder"))
+    found = verdicts.orderBy("doc_id").toArrow().to_pydict()
+
+    def judged(defect: str) -> tuple[list[float], ...]:
+        def posterior(prior: float, evidence: float) -> float:
+            return prior * math.exp(evidence) / (prior * math.exp(evidence) + 1 - prior)
+
+        evidence = models[defect].evidence(TextFeatures.of(pa.array(texts))).tolist()
+        by_text = [posterior(models[defect].base_rate, each) for each in evidence]
+        of_host, of_path = zip(*site_rates(sites, by_text), strict=True)
+        return list(map(posterior, of_path, evidence)), by_text, of_host, of_path
+
+    junk, (toxic, *_) = judged("junk"), judged("toxic")
+    for name, chances in zip(("p_quality", "text_quality", "host_quality", "path_quality"), junk, strict=True):
+        assert found[name] == pytest.approx([1 - chance for chance in chances], abs=1e-6)
+        assert max(chances) - min(chances) > 0.2
+    assert found["p_toxic"] == pytest.approx(toxic, abs=1e-6)
+    assert found["kept"] == [max(chances) <= 0.5 for chances in zip(junk[0], toxic, strict=True)]
+
+
 def test_sparse_sites_are_shrunk_toward_their_parents(spark):
     dice = random.Random(13)
     rows = [
