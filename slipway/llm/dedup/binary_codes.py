@@ -1,75 +1,103 @@
 """Binary codes of unit vectors, from which cosines can be estimated with known error.
 
-A vector is turned by a random rotation and only the signs are kept. Turned back and multiplied by a stored
-factor, they give the vector plus an error at right angles to it, of stored length and random direction
-(Gao and Long, "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound", 2024). Every
-vector is coded under two independent rotations. So one vector's first code times another's second is an
-unbiased estimate of their cosine, and neither vector is needed for it.
+A vector's residual from the corpus's centre is turned by a random rotation and only the signs are kept. Turned back
+and multiplied by a stored factor, they give the residual plus an error at right angles to it, of stored length and
+random direction (Gao and Long, "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound", 2024).
+Every residual is coded under two independent rotations. So one vector's first code times another's second, with their
+stored products with the centre, is an unbiased estimate of their cosine, and neither vector is needed for it.
+
+Real embeddings share a direction. Without the centre the signs would mostly tell that, and every pair would look
+doubtful. Bands are drawn from the signs of the vector itself all the same, since only for those does the chance that a
+linked pair meets not depend on where it lies. They get as many bits as it takes to tell such vectors apart.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 
 _STANDARD_DEVIATIONS = 4.5
+_FACTOR_ROUNDING = 1e-6
+# Sending a code to a bucket costs about as much as comparing it with so many others there.
 _VECTORS_PER_BUCKET = 128
+_MOST_BAND_BITS = 62
 
 
 @dataclass(frozen=True)
 class BinaryCodes:
-    """How vectors are coded, and which `band_bits` of the codes make up each of the `bands`."""
+    """How vectors are coded, which `band_bits` make up each of the `bands`, and the centre for each dimension."""
 
     threshold: float
     band_bits: int
     bands: int
     seed: int = 0
+    centres: Mapping[int, np.ndarray] = field(default_factory=dict, compare=False)
 
     @classmethod
-    def for_corpus(cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> BinaryCodes:
+    def for_corpus(
+        cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0, samples: Sequence[np.ndarray] = ()
+    ) -> BinaryCodes:
         """Enough bits per band to keep buckets small, and enough bands that a pair right at the threshold
         shares none with a chance of at most `miss_rate`. Closer pairs are missed far more rarely.
+
+        `samples` has some unit vectors of the corpus, a matrix per dimension. They give the centres, and show
+        how often unlinked pairs meet. That decides the cost, but never the miss rate.
         """
         if not (0 < threshold < 1 and miss_rate > 0):
             raise ValueError("The threshold must lie between 0 and 1, and the miss rate above 0.")
-        band_bits = (max(vectors - 1, 0) // _VECTORS_PER_BUCKET).bit_length()
-        bits, flips = 2 * _least_code_bits(band_bits), math.acos(threshold) / math.pi
-        distances = range(bits + 1)
-        chances = np.array([_binomial(bits, distance, flips) for distance in distances])
-        choices = math.comb(bits, band_bits)
-        band_fails = np.array([1 - math.comb(bits - distance, band_bits) / choices for distance in distances])
-        bands = next(bands for bands in count(1) if chances @ band_fails**bands <= miss_rate)
-        return cls(threshold, band_bits, bands, seed)
+        agreements, shares = _unlinked_pairs(samples, threshold)
+
+        def cost(band_bits: int) -> float:
+            bucket_size = vectors * (shares @ agreements**band_bits)
+            return _bands_needed(band_bits, threshold, miss_rate) * max(bucket_size, _VECTORS_PER_BUCKET)
+
+        if_spread_evenly = (max(vectors - 1, 0) // _VECTORS_PER_BUCKET).bit_length()
+        band_bits = min(range(if_spread_evenly, _MOST_BAND_BITS + 1), key=cost)
+        centres = {units.shape[1]: units.mean(axis=0) for units in samples}
+        return cls(threshold, band_bits, _bands_needed(band_bits, threshold, miss_rate), seed, centres)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per vector, the bytes of both codes; and both factors followed by both squared error lengths."""
-        rotations = self._rotations(units.shape[1])
-        turned = units @ rotations.transpose(0, 2, 1)
-        factors = 1 / np.abs(turned).sum(axis=2)
+        """Per vector, the bytes of the bands' signs and of both codes; and five numbers.
+
+        Those are both factors, both squared error lengths, and what the centre adds to the vector's products.
+        """
+        dimension = units.shape[1]
+        rotations, centre = self._rotations(dimension), self.centres.get(dimension, np.zeros(dimension))
+        residuals = units - centre
+        turned = residuals @ rotations.transpose(0, 2, 1)
+        factors = np.square(residuals).sum(axis=1) / np.maximum(np.abs(turned).sum(axis=2), np.finfo(float).tiny)
         restored = np.where(turned > 0, 1.0, -1.0) @ rotations * factors[:, :, None]
-        errors = np.square(restored - units).sum(axis=2)
-        return np.hstack(np.packbits(turned > 0, axis=2)), np.vstack([factors, errors]).T.astype(np.float32)
+        errors = np.square(restored - residuals).sum(axis=2)
+        for_bands = units @ rotations[:, : _least_code_bits(self.band_bits)].transpose(0, 2, 1)
+        signs = np.packbits(np.hstack([*(for_bands > 0), *(turned > 0)]), axis=1)
+        return signs, np.vstack([factors, errors, (units - centre / 2) @ centre]).T.astype(np.float32)
 
     def band_keys(self, codes: np.ndarray) -> np.ndarray:
         """Per vector and band, the number that the band's bits spell."""
-        least = _least_code_bits(self.band_bits)
-        bits = np.hstack([np.unpackbits(code, axis=1)[:, :least] for code in np.hsplit(codes, 2)])
-        return bits[:, _band_places(2 * least, self)] @ (1 << np.arange(self.band_bits))
+        bits = np.unpackbits(codes[:, : self._band_bytes], axis=1)
+        return bits[:, _band_places(bits.shape[1], self)] @ (1 << np.arange(self.band_bits))
 
     def restore(self, codes: np.ndarray, factors: np.ndarray, dimension: int, which: int) -> np.ndarray:
-        """Unbiased estimates of the vectors, from their first (0) or second (1) codes."""
-        signs = np.unpackbits(np.hsplit(codes, 2)[which], axis=1) * 2.0 - 1
-        return signs @ self._rotations(dimension)[which] * factors[:, which, None]
+        """Stand-ins from the first (0) or second (1) codes. One of each kind multiply to an unbiased cosine."""
+        signs = np.unpackbits(np.hsplit(codes[:, self._band_bytes :], 2)[which], axis=1) * 2.0 - 1
+        by_centre = np.ones((len(codes), 2))
+        by_centre[:, which] = factors[:, 4]
+        return np.hstack([signs @ self._rotations(dimension)[which] * factors[:, which, None], by_centre])
 
     def margins(self, left_factors: np.ndarray, right_factors: np.ndarray, dimension: int) -> np.ndarray:
         """For all pairs, how far the estimate may fall short if the cosine does reach the threshold."""
         left, right = left_factors[:, 2, None], right_factors[:, 3]
-        variances = ((left + right) * (1 - self.threshold**2) + left * right) / max(dimension - 1, 1)
-        return _STANDARD_DEVIATIONS * np.sqrt(variances)
+        variances = ((left + right) * 2 * (1 - self.threshold) + left * right) / max(dimension - 1, 1)
+        return _STANDARD_DEVIATIONS * np.sqrt(variances) + _FACTOR_ROUNDING
+
+    @property
+    def _band_bytes(self) -> int:
+        return 2 * _least_code_bits(self.band_bits) // 8
 
     def _rotations(self, dimension: int) -> np.ndarray:
         bits = max(_least_code_bits(self.band_bits), _whole_words(dimension))
@@ -82,6 +110,24 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _unlinked_pairs(samples: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Chances that two signs agree, and for each the share of all pairs that have it and aren't linked."""
+    edges, pairs = np.linspace(-1, threshold, 200), np.zeros(199)
+    for units in samples:
+        pairs += np.histogram(units @ units.T, edges)[0]
+    return 1 - np.arccos((edges[:-1] + edges[1:]) / 2) / math.pi, pairs / max(sum(map(len, samples)), 1) ** 2
+
+
+@lru_cache(maxsize=256)
+def _bands_needed(band_bits: int, threshold: float, miss_rate: float) -> int:
+    bits, flips = 2 * _least_code_bits(band_bits), math.acos(threshold) / math.pi
+    distances = np.arange(bits + 1)
+    chances = np.array([_binomial(bits, distance, flips) for distance in range(bits + 1)])
+    drawn = np.arange(band_bits)
+    band_fails = 1 - np.prod(np.maximum(bits - distances[:, None] - drawn, 0) / (bits - drawn), axis=1)
+    return bisect_left(range(1 << 40), True, 1, key=lambda bands: chances @ band_fails**bands <= miss_rate)
+
+
 def _least_code_bits(band_bits: int) -> int:
     """Bands that sample from too few bits would fail together."""
     return _whole_words(max(12 * band_bits, 128))
@@ -92,7 +138,7 @@ def _whole_words(bits: int) -> int:
 
 
 def _binomial(trials: int, hits: int, chance: float) -> float:
-    ways = math.log(math.comb(trials, hits))
+    ways = math.lgamma(trials + 1) - math.lgamma(hits + 1) - math.lgamma(trials - hits + 1)
     return math.exp(ways + hits * math.log(chance) + (trials - hits) * math.log1p(-chance))
 
 

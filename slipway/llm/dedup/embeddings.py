@@ -27,18 +27,24 @@ _ROUNDING = 1e-9
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-3, tile_size: int = 512, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    miss_rate: float = 1e-3,
+    tile_size: int = 512,
+    seed: int = 0,
+    sample_rows: int = 1_000,
 ) -> DataFrame:
     """Per row of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
     Two vectors are linked if their cosine in double precision is at least `threshold`. No other pair ever
     is, and a pair right at the threshold is missed with a chance of about `miss_rate` at any corpus size.
     `component_id` is the smallest id that links lead to, and the vector with that id is kept. `tile_size`
-    bounds a task's memory and drops no candidate.
+    bounds a task's memory and drops no candidate. The codes' centre and the bands' width are fitted on at most
+    `sample_rows` vectors; all vectors are then coded and compared.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite component, or has
     no id. Vectors of different lengths never link. Repeated rows are copies of each other, and get a
-    result each. Other columns are ignored.
+    result each. An empty table gives no rows, and other columns are ignored.
     """
     vec_id, embedding = F.col("vec_id").cast("long"), F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
@@ -53,7 +59,7 @@ def embedding_groups(
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    codes = BinaryCodes.for_corpus(distinct_count, threshold, miss_rate, seed)
+    codes = BinaryCodes.for_corpus(distinct_count, threshold, miss_rate, seed, _sample(distinct, sample_rows))
     labels, found = _compare(distinct, distinct_count * codes.bands, codes, tile_size)
     labelled = distinct.select("id", "first_id", "copies", *_DIGEST).join(labels, "id")
     cliques = materialize(
@@ -86,6 +92,12 @@ def embedding_groups(
     )
 
 
+def _sample(distinct: DataFrame, size: int) -> list[np.ndarray]:
+    """So many vectors, chosen by their hashes, as a matrix of unit vectors for each dimension."""
+    chosen = distinct.orderBy(*_DIGEST).limit(size).select("dimension", "embedding").toArrow().sort_by("dimension")
+    return [unit_vectors(matrix(alike["embedding"])) for alike in whole_groups(chosen.to_batches(), "dimension")]
+
+
 def _compare(
     distinct: DataFrame, member_count: int, codes: BinaryCodes, tile_size: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,37 @@ def test_estimates_are_unbiased_and_pairs_at_the_threshold_are_found(dimension,
     assert (codes.band_keys(left[0]) == codes.band_keys(right[0])).any(axis=1).mean() >= 0.995
 
 
+def sharing_a_direction(dice: np.random.Generator, count: int, mean_cosine: float) -> np.ndarray:
+    return unit_vectors(math.sqrt(mean_cosine) + math.sqrt(1 - mean_cosine) * dice.standard_normal((count, 64)))
+
+
+@pytest.mark.parametrize(("mean_cosine", "most_pairs"), [(0, 0.05), (0.5, 0.25), (0.7, 0.6)])
+def test_vectors_that_share_a_direction_still_give_few_candidates(mean_cosine, most_pairs):
+    dice = np.random.default_rng(3)
+    units = sharing_a_direction(dice, 3_000, mean_cosine)
+    codes = BinaryCodes.for_corpus(100_000, 0.9, 1e-3, samples=[units[:1_000]])
+    coded, partners = codes.encode(units), codes.encode(at_cosine(dice, units, 0.9))
+    sizes = np.concatenate([np.unique(keys, return_counts=True)[1] for keys in codes.band_keys(coded[0]).T])
+    assert (sizes * (sizes - 1)).sum() / len(units) ** 2 < most_pairs
+
+    def highest(left, right) -> np.ndarray:
+        return codes.restore(*left, 64, 0) @ codes.restore(*right, 64, 1).T + codes.margins(left[1], right[1], 64)
+
+    assert np.triu(highest(coded, coded) >= 0.9, 1).mean() < 0.1 * mean_cosine**2 + 1e-4
+    meets = (codes.band_keys(coded[0]) == codes.band_keys(partners[0])).any(axis=1)
+    assert (meets & (highest(coded, partners).diagonal() >= 0.9)).mean() >= 0.995
+
+
+def test_the_query_finds_the_links_among_vectors_that_share_a_direction(spark, tmp_path):
+    dice = np.random.default_rng(4)
+    scattered = sharing_a_direction(dice, 2_500, 0.5)
+    units = np.vstack([scattered, at_cosine(dice, scattered[:500], dice.uniform(0.88, 0.96, (500, 1)))])
+    pq.write_table(pa.table({"vec_id": range(len(units)), "embedding": list(units)}), tmp_path / "embeddings.parquet")
+    true_links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = np.array(sorted(tuples(queries.embedding_dedup(spark, str(tmp_path)), "vec_id", "n_links")))[:, 1]
+    assert true_links.sum() > 600 and (found <= true_links).all() and found.sum() >= 0.99 * true_links.sum()
+
+
 @pytest.mark.parametrize("tile_size", [512, 100])
 def test_a_crowd_and_borderline_pairs_equal_brute_force(spark, tile_size):
     dice = np.random.default_rng(2)
