@@ -68,7 +68,8 @@ def mix_sources(
 
     Null is a source and an id like any other. A document without words is never taken, nor is a source
     whose weight is null or not positive. Rows that are equal in id, source and text count each, and
-    are taken together. Result columns replace those of their names.
+    are taken together. A long text counts with all its words, and an empty table gives an empty mix. Result
+    columns replace those of their names.
     """
     source = F.col("source").cast("string")
     units = materialize(_units(docs, source, seed))

@@ -13,9 +13,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slipway.operators.skew import shuffle_width
+
 # A node lists its sources in one row, so more sources than this are spread over several trees.
 SOURCES_PER_TREE = 256
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
 # A prime above every quota: multiplying by it permutes the numbers modulo the quota.
 _PRIME = 2**61 - 1
 
@@ -25,6 +27,9 @@ def deal_blocks(quotas: DataFrame, source_count: int, shards: int, seed: int) ->
 
     `quotas` has one row per `source_no`, which runs from 0 up to `source_count`. The shards get equally
     many blocks, to within one per tree.
+
+    Spark takes the few rows near the root for a small table, and would grow the whole tree in one task. So the
+    nodes are dealt out every few levels to a stated number of tasks, and the result must not be broadcast.
     """
     trees = max(math.ceil(source_count / SOURCES_PER_TREE), 1)
     whole = F.struct("source_no", "quota", _long(0).alias("first"), F.col("quota").alias("count"))
@@ -33,19 +38,19 @@ def deal_blocks(quotas: DataFrame, source_count: int, shards: int, seed: int) ->
         .agg(F.array_sort(F.collect_list(whole)).alias("shares"))
         .withColumns({"first_shard": _long(0), "shards": _long(shards)})
     )
-    left_counts, children = _left_counts(seed), _children()
-    for level in range(1, (shards - 1).bit_length() + 1):
+    left_counts, children, levels = _left_counts(seed), _children(), (shards - 1).bit_length()
+    for level in range(1, levels + 1):
         nodes = nodes.withColumn("left_counts", left_counts).select("tree", F.inline(children))
         nodes = nodes.where(F.size("shares") > 0)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("tree", "first_shard")
+        if level % _LEVELS_PER_STAGE == 0 or level == levels:
+            nodes = nodes.repartition(min(trees << level, shuffle_width(quotas.sparkSession)), "tree", "first_shard")
 
     # Each tree starts at another shard, lest all trees give their odd blocks to the same ones.
     shard = F.pmod(F.col("first_shard") + F.col("tree"), shards).alias("shard")
     leaves = nodes.select(shard, F.inline("shares")).where(F.col("count") > 0)
     draws = leaves.withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     permuted = F.col("draw").cast("decimal(18,0)") * _PRIME + F.xxhash64(F.lit(seed), "source_no")
-    return draws.select("source_no", F.pmod(permuted, "quota").cast("long").alias("block"), "shard")
+    return draws.select("source_no", F.pmod(permuted, "quota").cast("long").alias("block"), "shard").hint("merge")
 
 
 def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import cycle
@@ -15,7 +16,7 @@ from slipway.llm import queries
 from slipway.llm.assembly import splitting_tree
 from slipway.llm.assembly.mixing import mix_sources, named_weights, repeating_weights
 from tests.llm.corpora import documents, odd_documents, prose, sample_table, words_of
-from tests.support import frame, in_order, records, tuples
+from tests.support import frame, in_order, plan_of, records, tuples
 
 
 def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -117,3 +118,19 @@ def test_every_block_gets_one_shard_and_shards_get_equally_many(spark, monkeypat
     assert set(loads) == set(range(shards)) and max(loads.values()) - min(loads.values()) <= 2
     from_first = Counter(shard for source, _, shard in dealt if source == 0)
     assert statistics.variance(from_first.values()) == pytest.approx(50 * 0.6 * 0.4, rel=0.25)
+
+
+def test_the_blocks_of_many_shards_are_made_in_many_tasks(spark):
+    quotas = frame(spark, "source_no long, quota long", enumerate([30_000, 10_000]))
+    blocks = splitting_tree.deal_blocks(quotas, 2, shards=4_000, seed=1)
+    per_task = [count for _, count in tuples(blocks.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(per_task) == 40_000 and max(per_task) < 1.2 * min(per_task)
+
+
+def test_the_blocks_are_not_broadcast(spark):
+    dice = random.Random(5)
+    docs = documents(spark, [(number, prose(dice, 100)) for number in range(40)])
+    mixed = mix_sources(docs, repeating_weights(1), block_words=1, shard_words=1).documents
+    assert len(mixed.collect()) == 40
+    assert set(re.findall(r"(\w+Join) \[source_no#\d+L, block#", plan_of(mixed))) == {"SortMergeJoin"}
