@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,18 @@ class Packing:
     certificates: DataFrame
 
 
-def pack(pieces: DataFrame, capacity: int, partition_size: int = 50_000, exchanges: int = 3) -> Packing:
+def pack(pieces: DataFrame, capacity: int, partition_size: int = 50_000) -> Packing:
     """Place rows with a `length` into sequences that hold at most `capacity`.
 
     A full piece is a sequence by itself and isn't shuffled. The others are dealt at random into
     partitions of about `partition_size`, so that no source or length can crowd one. Each is packed by
     best-fit decreasing and held against a lower bound. A partition that meets its bound is done. The
     others keep their full sequences and deal the rest out again, and a new partition adopts its repacking
-    only if that saves a sequence. This ends when nothing is saved, or after so many `exchanges`.
+    only if that saves a sequence. This ends when no partition saves one.
 
     Every row is placed once, repeated or not, and pieces of equal length are interchangeable. A null
-    length counts as 0; one that is negative or above `capacity` is refused. The two results replace
-    columns of their names.
+    length counts as 0; one that is negative or above `capacity` is refused. An empty table gives no
+    sequences. The two results replace columns of their names.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     items, (waiting, misfits) = materialize_measured(
@@ -63,7 +64,7 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 50_000, exchang
     is_short = F.col("length") < capacity
 
     passes, unsettled = [], alone.where(is_short)
-    for exchange in range(exchanges + 1):
+    for exchange in count():
         placed, (waiting, saved) = materialize_measured(
             _repack(unsettled, capacity, max(math.ceil(waiting / partition_size), 1), exchange),
             F.array(F.count_if("is_open"), F.max("saved")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     Texts are encoded in batches of equal bytes. With a byte-level BPE a long text is spread over several
     batches, cut where white space begins; other tokenizers have no such safe places and get it whole.
 
-    Every row stays, repeated or not. A null or empty text has 0 bytes and tokens. Other columns are
-    left alone, except that the two results replace columns of their names.
+    Every row stays, repeated or not. A null or empty text has 0 bytes and tokens, and an empty table stays
+    empty. Other columns are left alone, except that the two results replace columns of their names.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 
 def cut_into_pieces(
-    docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None
+    docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Encode each document, end it with `end_id`, and cut it if it is longer than `capacity`.
 
@@ -57,7 +57,7 @@ def cut_into_pieces(
     32-bit numbers.
 
     Every row is a document, also with a null or repeated id. A null or empty text gives one piece that
-    holds only `end_id`. Other columns are ignored.
+    holds only `end_id`, and an empty table none. The columns in `keep` follow `doc_id`; others are ignored.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
@@ -70,7 +70,7 @@ def cut_into_pieces(
             length = np.where(piece == 0, first_length, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(document),
+                    **{name: batch[name].take(document) for name in ("doc_id", *keep)},
                     "piece": piece.astype(np.int32),
                     "start": first_length + piece * capacity - length,
                     "length": length,
@@ -78,5 +78,5 @@ def cut_into_pieces(
                 }
             )
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(rows.doc_id(), rows.text()).mapInArrow(cut, schema)
+    texts = docs.select(rows.doc_id(), *keep, rows.text())
+    return texts.mapInArrow(cut, f"{texts.drop('text').schema.toDDL()}, piece int, start long, length long, ids binary")

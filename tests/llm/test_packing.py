@@ -75,15 +75,19 @@ def test_exchanges_close_the_gaps_that_small_partitions_leave(spark):
     dice = random.Random(3)
     lengths = [dice.randint(20, 80) for _ in range(1_500)]
     pieces = frame(spark, "length int", zip(lengths))
-    before, after = (pack(pieces, 100, partition_size=60, exchanges=exchanges) for exchanges in (0, 3))
-    assert tuples(after.pieces, "length") == in_order(zip(lengths))
-    assert sequence_count(after.pieces, 100) < sequence_count(before.pieces, 100)
+    packing = pack(pieces, 100, partition_size=60)
+    assert tuples(packing.pieces, "length") == in_order(zip(lengths))
 
-    certificates = records(before.certificates)
-    assert sum(each["n_sequences"] for each in certificates) == sequence_count(before.pieces, 100)
+    certificates = records(packing.certificates.where("exchange = 0"))
+    assert sequence_count(packing.pieces, 100) < sum(each["n_sequences"] for each in certificates)
     assert min(each["n_sequences"] - each["lower_bound"] for each in certificates) == 0
 
 
+def test_the_certificate_of_a_single_partition_counts_its_sequences(spark):
+    packing = pack(frame(spark, "length int", zip([60, 60, 60, 30, 30])), 100)
+    assert tuples(packing.certificates, "n_sequences", "lower_bound") == [(sequence_count(packing.pieces, 100), 3)]
+
+
 def test_odd_documents_come_back_from_their_sequences(spark):
     packed = pack(cut_into_pieces(documents(spark, odd_documents()), 64, 2), 64).pieces
     expected = [(n, *piece) for n, text, _ in odd_documents() for piece in expected_pieces(text, 64)]
