@@ -16,6 +16,7 @@ from slipway.sources.pages import PAGE_FILES, Feed, files_as_pages, landed_feeds
 from slipway.streaming.base import start_batches
 
 _VERSION = ("file_path", "file_modification_time", "file_size")
+_MOST_COMMITS = 100
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,8 @@ class LandedPages:
             files = _whole(self.spark.read.options(**PAGE_FILES).text(pattern, wholetext=True))
             with scratch_scope():
                 load(files.where(F.col("_metadata.file_path").isin(batch)))
-        opened.compact()
+        if len(opened.commits()) > _MOST_COMMITS:
+            opened.compact()
 
 
 def _whole(files: DataFrame) -> DataFrame:
