@@ -29,6 +29,7 @@ from slipway.llm.support.arrays import (
     owners,
     ranges,
     reduce_lists,
+    run_bounds,
     text_bytes,
 )
 from slipway.llm.support.words import Words
@@ -104,8 +105,8 @@ def _passages(docs: DataFrame, min_words: int, max_edit_rate: float) -> DataFram
         )
         release(excerpts)
         margin *= _MARGIN_GROWTH
+        found.append(aligned)
         cut_short = aligned.where("is_cut_short").withColumn("is_echo", _is_echo(margin))
-        found += [aligned.where(~F.col("is_cut_short")), cut_short.where("is_echo").drop("is_echo")]
         chained = cut_short.where(~F.col("is_echo")).select(*chained.columns)
     passages = reduce(DataFrame.union, found).select(*_PAIR, F.inline("passages"))
     longest_first = Window.partitionBy("doc_id", "row_hash").orderBy(
@@ -173,39 +174,63 @@ def _excerpts(texts: DataFrame, chained: DataFrame, most_rows: int) -> DataFrame
 
 
 def _aligned(pairs: DataFrame, chain_schema: StructType, min_words: int, max_edit_rate: float) -> DataFrame:
-    """Each chain with its `passages`, and whether one `is_cut_short` by the edge of an excerpt.
+    """The chains that may add a passage, each with its `passages` and whether one `is_cut_short` by its excerpt.
 
-    An edit spoils at most two pairs of neighbouring words, so excerpts that share too few needn't be aligned.
+    A text's longest chains go first. One whose surroundings are in passages by its turn isn't aligned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, is_taken = None, bytearray()
         for candidates in batches:
-            batch = candidates.filter(_shared_word_pairs(candidates) >= min_words * (1 - 2 * max_edit_rate) - 1)
-            results = [_align_pair(pair, min_words, max_edit_rate) for pair in batch.to_pylist()]
+            batch, results = _promising(candidates, min_words, max_edit_rate), []
+            for pair in batch.to_pylist():
+                if text != pair["row_hash"]:
+                    text, is_taken = pair["row_hash"], bytearray()
+                known_words = pair["first"] + len(pair["words"]) // 4
+                is_taken += bytes(max(known_words - len(is_taken), 0))
+                around = max(pair["chain_start"] - min_words, 0), min(pair["chain_end"] + min_words, known_words)
+                is_needed = is_taken.find(0, *around) >= 0
+                results.append(_align_pair(pair, min_words, max_edit_rate) if is_needed else ([], False))
+                for passage in results[-1][0]:
+                    is_taken[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
             yield (
                 batch.select(chain_schema.names)
                 .append_column("passages", pa.array([found for found, _ in results], _PASSAGES))
                 .append_column("is_cut_short", pa.array([is_cut for _, is_cut in results], pa.bool_()))
             )
 
+    in_turn = ("row_hash", F.col("chain_start") - F.col("chain_end"), "source_id", "source_hash", "anchors")
     fields = ", ".join(f"{name}: int" for name in Alignment._fields)
-    return pairs.mapInArrow(run, f"{chain_schema.toDDL()}, passages array<struct<{fields}>>, is_cut_short boolean")
+    return (
+        pairs.repartition("row_hash")
+        .sortWithinPartitions(*in_turn)
+        .mapInArrow(run, f"{chain_schema.toDDL()}, passages array<struct<{fields}>>, is_cut_short boolean")
+    )
+
+
+def _promising(excerpts: pa.RecordBatch, min_words: int, max_edit_rate: float) -> pa.RecordBatch:
+    """The rows whose two excerpts have enough in common for a passage. An edit spoils one word and two pairs."""
+    for span in (2, 1):
+        excerpts = excerpts.filter(_in_common(excerpts, span) >= min_words * (1 - span * max_edit_rate) - span + 1)
+    return excerpts
 
 
-def _shared_word_pairs(excerpts: pa.RecordBatch) -> np.ndarray:
-    """For each row, how many pairs of neighbouring `words` also stand in its `source_words`."""
+def _in_common(excerpts: pa.RecordBatch, span: int) -> np.ndarray:
+    """For each row, how many runs of `span` of its `words` can be paired with equal ones of its `source_words`."""
 
-    def word_pairs(column: str) -> np.ndarray:
+    def tally(column: str) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(excerpts[column])
-        words = data.view(np.uint32)
-        return np.sort(owners(bounds // words.itemsize) << 32 | words * 3 + np.roll(words, -1))
+        runs = sum(np.roll(data.view(np.uint32), -step) * 3**step for step in range(span))
+        keys = np.sort(owners(bounds // 4) << 32 | runs)
+        return keys[run_bounds(keys)[:-1]], np.diff(run_bounds(keys))
 
-    own, theirs = word_pairs("words"), word_pairs("source_words")
-    is_shared = theirs.take(np.searchsorted(theirs, own), mode="clip") == own
-    return np.bincount(own[is_shared] >> 32, minlength=len(excerpts))
+    (own, own_counts), (theirs, their_counts) = tally("words"), tally("source_words")
+    places = np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)
+    paired = np.minimum(own_counts, their_counts[places]) * (theirs[places] == own)
+    return np.bincount(own >> 32, paired, len(excerpts))
 
 
-def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> tuple[list[tuple], bool]:
+def _align_pair(pair: dict[str, Any], min_words: int, max_edit_rate: float) -> tuple[list[Alignment], bool]:
     first, source_first = pair["first"], pair["source_first"]
     words, source = (memoryview(pair[name]).cast("I") for name in ("words", "source_words"))
     placed = ((a["start"] - first, a["source_start"] - source_first, a["length"]) for a in pair["anchors"])
