@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipway.llm.assembly.mixing import mix_sources, repeating_weights
@@ -20,40 +20,64 @@ from slipway.llm.dedup.lines import drop_common_lines
 from slipway.llm.dedup.minhash import drop_near_duplicates
 from slipway.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS
 from slipway.llm.scoring.quality import keep_good_documents
-from slipway.llm.support.rows import unboxed
+from slipway.llm.support.rows import row_key, unboxed
 from slipway.llm.tables import read_table
 from slipway.session import build_session
 from slipway.sinks.scratch import materialize_alone, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, as learned from the folder's `labels`."""
+    """Drop junk and toxic documents, as learned from the folder's `labels`.
+
+    Texts are judged whole, and null or empty ones go. A null source or language is a site like any other. Rows
+    with a null id are judged too, and repeated rows share their fate. Further columns and an empty table pass.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return keep_good_documents(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that three or more documents share in only one of them."""
+    """Leave each line that three or more documents share only in the one with the largest id.
+
+    Every row stays, and null or empty texts stay as they are. Rows that share an id count once, and those
+    without one not at all. Texts and lines may have any length. A column `n_chars` is brought up to date;
+    further columns and an empty table pass.
+    """
     cleaned = drop_common_lines(_with_row_boxed(docs))
-    return unboxed(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    size = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unboxed(cleaned, text=F.col("text"), **size)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    """Keep the smallest id of each group of near copies: five-word shingles, similarity 0.8 or more.
+
+    Long texts are compared whole. A row without words or without an id is a copy of nothing and stays, but a
+    repeated row stays only once. Further columns and an empty table pass.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights, and shuffle them."""
+    """Leave out and repeat documents until the sources have their weights, and shuffle them.
+
+    Documents are taken whole, at most three times, and never if they have no words. Null is a source and an id
+    like any other, and repeated rows are taken together. Further columns and an empty table pass.
+    """
     mixed = mix_sources(_with_row_boxed(docs), repeating_weights(*SOURCE_WEIGHTS))
     return unboxed(mixed.documents, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy of a document, with its token ids and its place in a sequence."""
-    pieces = cut_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    """One row per piece of each copy of a document, with its token ids and its place in a sequence.
+
+    `copy` numbers the rows that are equal in id and text from 0; a null id is one like any other. Only long texts
+    are cut, and a null or empty one is a single end token. Further columns are dropped, and no rows give none.
+    """
+    copy = F.row_number().over(Window.partitionBy("doc_id", "row_hash").orderBy("row_hash")) - 1
+    numbered = docs.select(*row_key(), "text").withColumn("copy", copy)
+    pieces = cut_into_pieces(numbered, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, keep=["copy"])
     packed = pack(pieces, SEQUENCE_TOKENS).pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids", "copy")
 
 
 STAGES = [
