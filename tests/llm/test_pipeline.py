@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from slipway.llm.tables import read_table
 from slipway.sinks.scratch import materialize
-from tests.llm.corpora import documents, odd_documents, sample_table, token_ids, words_of
+from tests.llm.corpora import documents, odd_documents, prose, sample_table, token_ids, words_of
 from tests.llm.test_lines import cleaned
 from tests.llm.test_minhash import groups
 from tests.llm.test_packing import sequence_count
@@ -40,6 +41,7 @@ def assert_stages_take_effect(docs, results: list) -> None:
     for doc_id, text in mixed:
         tokens[doc_id] += len(token_ids(text)) + 1
     assert dict(tuples(results[-1].groupBy("doc_id").sum("length"))) == tokens
+    assert results[-1].count() == results[-1].select("doc_id", "copy", "piece", "ids").distinct().count()
     assert sequence_count(results[-1], 1024) <= 1.05 * tokens.total() / 1024 + 1
 
 
@@ -56,12 +58,23 @@ def test_every_stage_takes_effect_on_the_sample(spark, small_dir):
     assert after == pytest.approx(before, rel=0.02)
 
 
-@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
-def test_odd_documents_pass_through_all_stages(spark, tmp_path, rows):
+def with_labelled_neighbours(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Enough labelled documents to fit the classifier on. Made-up junk shouts."""
+    dice, ids = random.Random(1), range(100, 160)
+    added = [(n, prose(dice, 70).replace(" ", " " if n % 3 else "!! "), "a") for n in ids]
+    return rows + added, [(n, int(n % 3 > 0), 0) for n in ids] + [(None, 0, 1), (1, None, None), (6, 1, 0), (6, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("rows", "labels"),
+    [(odd_documents(), []), with_labelled_neighbours(odd_documents()), ([], [])],
+    ids=["odd", "odd with a fitted classifier", "empty"],
+)
+def test_odd_documents_pass_through_all_stages(spark, tmp_path, rows, labels):
     extra = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long"), "shard": F.lit("extra")}
     docs = documents(spark, rows).withColumns(extra | {"n_lines": F.lit("extra")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    frame(spark, "doc_id long, quality int, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
     if rows:
         assert_stages_take_effect(docs, stage_results(spark, docs, str(tmp_path)))
     else:
