@@ -67,7 +67,8 @@ class BucketedTable(PartitionedTable):
         def in_buckets(numbers: Iterable[int]) -> DataFrame:
             return self._read_existing({f"{_COUNT}{count}/bucket={number}" for number in numbers}, schema)
 
-        if (among_count or 0) <= MOST_LISTED_KEYS and len(few := placed.take(MOST_LISTED_KEYS + 1)) <= MOST_LISTED_KEYS:
+        may_be_few = among_count is None or among_count <= MOST_LISTED_KEYS
+        if may_be_few and len(few := placed.take(MOST_LISTED_KEYS + 1)) <= MOST_LISTED_KEYS:
             rows, values = in_buckets(number for _, number in few), {value for value, _ in few}
             return rows.where(F.col(column).isin(values)) if all(map(_is_literal, values)) else rows
         rows = in_buckets([0] if count == 1 else (row[0] for row in placed.select("_bucket").distinct().collect()))
@@ -121,8 +122,9 @@ class BucketedTable(PartitionedTable):
         if count is None:
             return self._rewrite(no_rows(self.spark, schema), 1)
         folder = f"{self.path}/{_COUNT}{count}"
-        is_scattered = folders.file_count(self.spark, f"{folder}/bucket=0") > most_files
-        if is_scattered or folders.size(self.spark, f"{folder}/bucket=0") > 2 * self._bucket_bytes():
+        fullness = folders.size(self.spark, f"{folder}/bucket=0") / self._bucket_bytes()
+        is_scattered = folders.file_count(self.spark, f"{folder}/bucket=0") > most_files * max(fullness, 1)
+        if is_scattered or fullness > 2:
             needed = self._buckets_for(folders.size(self.spark, folder))
             if is_scattered or needed >= 2 * count:
                 self._rewrite(self.read(schema), max(needed, count))
