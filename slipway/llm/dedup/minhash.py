@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slipway.llm.dedup.prefixes import prefix_buckets
 from slipway.llm.dedup.signatures import MinHash
 from slipway.llm.support import rows, tiles
 from slipway.llm.support.arrays import (
@@ -53,7 +54,8 @@ def near_duplicate_groups(
     document with that id is kept. `tile_size` bounds a task's memory and drops no candidate.
 
     A text that is null or has no words links with nothing. Neither does a row without an id, which is
-    kept and has a null component. Rows that share an id get a result each. Other columns are ignored.
+    kept and has a null component. Rows that share an id get a result each. Long texts are compared whole.
+    An empty table gives no rows, and other columns are ignored.
     """
     return _groups(docs, method, tile_size).drop("row_hash")
 
@@ -91,6 +93,7 @@ def _link(
 
     A bucket is mostly one group of near copies, which comparing each member with one leader settles in
     linear time. For what is left of crowded buckets, that is repeated for as long as it halves the work.
+    Crowds that are left after that aren't groups of copies, and are sorted anew by their rarest shingles.
     Tiles then compare whatever is still apart, so nothing hangs on the choice of leaders.
     """
     components = no_rows(docs.sparkSession, StructType.fromDDL("node long, component long"))
@@ -115,12 +118,28 @@ def _link(
         crowds = labelled.join(buckets.where(tiles.is_crowded()), "bucket")
         followers, work_before = crowds.where(F.col("label") != F.col("main_label")), work
 
-    dealt = tiles.deal_tiles(labelled, buckets).join(signatures, "id")
+    dealt = _tiles(labelled, buckets, work, sets, method, tile_size).join(signatures, "id")
     components = with_links(tiles.map_tiles(dealt, partial(_screen, method), "tile", "id"))
     release(members, candidates)
     return components
 
 
+def _tiles(
+    members: DataFrame, buckets: DataFrame, work: float, sets: DataFrame, method: MinHash, tile_size: int
+) -> DataFrame:
+    """The tiles of the open buckets. The crowded ones give way to `prefix_buckets` if those take less `work`."""
+    if not work:
+        return tiles.deal_tiles(members, buckets)
+    crowds = members.join(buckets.where(tiles.is_crowded()), "bucket").select("id", "weight", "label").distinct()
+    regrouped, count = prefix_buckets(crowds.join(sets, "id"), method.threshold)
+    finer_buckets, finer_work = tiles.open_buckets(regrouped, count, tile_size)
+    if finer_work >= work:
+        return tiles.deal_tiles(members, buckets)
+    # As the first band, these buckets skip no pair for having met before.
+    finer_tiles = tiles.deal_tiles(regrouped.withColumn("band", F.lit(0)), finer_buckets)
+    return tiles.deal_tiles(members, buckets.where(~tiles.is_crowded())).unionByName(finer_tiles)
+
+
 def _sign(docs: DataFrame, method: MinHash) -> DataFrame:
     """Each row's set size, a 128-bit digest of the set, and its signature."""
 

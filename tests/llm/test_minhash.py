@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,10 +12,12 @@ import pytest
 
 from slipway.llm import queries
 from slipway.llm.dedup.minhash import drop_near_duplicates, near_duplicate_groups
+from slipway.llm.dedup.prefixes import prefix_buckets
 from slipway.llm.dedup.signatures import MinHash
 from slipway.llm.definitions import MINHASH_DEDUP_SQL
+from slipway.llm.support import tiles
 from tests.llm.corpora import documents, duck, edited, odd_documents, prose, smallest_reachable, words_of
-from tests.support import assert_same_rows, in_order, records, tuples
+from tests.support import assert_same_rows, frame, in_order, records, tuples
 
 
 def groups(rows: list[tuple], shingle_words: int) -> list[tuple]:
@@ -49,6 +52,35 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, tile_size):
     assert tuples(found) == groups(rows, 2)
 
 
+def test_sets_that_are_alike_meet_under_their_rarest_shingles(spark):
+    dice = random.Random(8)
+    sets = [set(dice.sample(range(22), dice.choice([4, 5, 16, 17, 18, 19, 20]))) for _ in range(300)]
+    rows = [(number, 1, number, np.array(list(each), np.int64).tobytes()) for number, each in enumerate(sets)]
+    members, _ = prefix_buckets(frame(spark, "id long, weight long, label long, shingles binary", rows), 0.8)
+    buckets = defaultdict(list)
+    for bucket, *member in sorted(tuples(members, "bucket", "id", "label")):
+        buckets[bucket].append(member)
+    met = {(a, b) for each in buckets.values() for (a, label), (b, other) in combinations(each, 2) if label != other}
+    alike = {(a, b) for a, b in combinations(range(300), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(alike) > 1_000 and alike <= met
+
+
+@pytest.mark.parametrize("own_words", [25, 15])
+def test_a_templated_page_is_compared_with_few_of_the_hundreds_that_share_its_buckets(spark, monkeypatch, own_words):
+    dice, map_tiles, pairs = random.Random(9), tiles.map_tiles, []
+    template = prose(dice, 100)
+
+    def count_and_map(rows, *arguments):
+        pairs.extend(size * (size - 1) // 2 for _, size in tuples(rows.groupBy("tile").count()))
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", count_and_map)
+    texts = [template + "".join(f" w{number}.{at}" for at in range(own_words)) for number in range(600)]
+    rows = list(enumerate(texts + [edited(dice, text, 2) for text in texts[::10]]))
+    assert tuples(near_duplicate_groups(documents(spark, rows), MinHash(shingle_words=2), 4)) == groups(rows, 2)
+    assert sum(pairs) < 25 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, rows):
     docs, expected = documents(spark, rows), groups(rows, 5)
