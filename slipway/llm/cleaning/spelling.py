@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipway.llm.cleaning.trie_frontier import SEGMENT_LETTERS, one_edit_pairs
@@ -19,6 +19,7 @@ from slipway.sinks.scratch import materialize, materialize_measured, release
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 # Shorter words are one edit away from too many others that are spelt right.
 MIN_LETTERS = 7
+_LONG_WORD = 64
 
 
 def letter_runs(docs: DataFrame, min_letters: int = MIN_LETTERS, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -78,7 +79,7 @@ def _best_neighbours(pairs: DataFrame, words: DataFrame) -> DataFrame:
     No key is hot here: a word has at most about twice its length times the alphabet as neighbours.
     """
     others = words.select(F.col("word_id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    confirmed = pairs.join(words, "word_id").join(others, "near_id").where(F.levenshtein("word", "near", 1) == 1)
+    confirmed = pairs.join(words, "word_id").join(others, "near_id").where(_are_near(F.col("word"), F.col("near")))
     sides = (
         F.struct(F.col(own).alias("word_id"), (-F.col(count)).alias("rarity"), F.col(word).alias("word"))
         for own, word, count in (("word_id", "near", "near_n"), ("near_id", "word", "n"))
@@ -90,6 +91,21 @@ def _best_neighbours(pairs: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def _are_near(one: Column, other: Column) -> Column:
+    """Spark's edit distance takes time in the square of the length, so long words first shed their equal halves."""
+
+    def halved(pair: Column, _step: Column) -> Column:
+        half = F.shiftright(F.least(F.length(pair[0]), F.length(pair[1])), 1)
+        ends = F.transform(pair, lambda word: F.substr(word, half + 1))
+        beginnings = F.transform(pair, lambda word: F.left(word, F.length(word) - half))
+        begin_alike, end_alike = (part(pair[0], half) == part(pair[1], half) for part in (F.left, F.right))
+        return F.when(begin_alike, ends).when(end_alike, beginnings).otherwise(pair)
+
+    short = F.reduce(F.sequence(F.lit(1), F.log2(F.length(one)).cast("int")), F.array(one, other), halved)
+    distance = F.when(F.length(one) < _LONG_WORD, F.levenshtein(one, other, 1))
+    return distance.otherwise(F.levenshtein(short[0], short[1], 1)) == 1
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The `root` of each `word` that has a `form`. Counts multiply along a chain, so it has few links."""
     onward = forms.toDF("root", "next")

@@ -89,6 +89,8 @@ def test_forms_follow_counts_ties_and_chains(spark):
 def test_odd_documents_and_very_long_words(spark):
     rows = [row for row in odd_documents() if row[0] not in (9, 10)]
     long_words = ["x" * 20_000] * 20 + ["x" * 19_999, "x" * 7_000 + "y" + "x" * 12_999] * 2
+    compound = "".join(random.Random(5).choices("abé", k=100))
+    long_words += [compound[:at] + new + compound[at + 1 :] for at in (0, 49, 50, 99) for new in ("", "z", "zz")] * 2
     rows += [(20, " ".join(long_words), "a"), (21, "ÉCLUSIER,Éclusier7éclusier_éclusier", "a")]
     found = Counter(run for _, text, _ in rows for run in re.findall("[A-Za-zÀ-ÿ]+", lowered(text)))
     counts = {word: n for word, n in found.items() if len(word) >= 7 and n >= 2}
