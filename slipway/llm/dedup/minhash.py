@@ -39,6 +39,8 @@ TILE_SIZE = 512
 # A document takes one more place in a tile for each so many shingles, which bounds a tile's bytes too.
 _SHINGLES_PER_PLACE = 2_000
 _FOLLOWERS_PER_TILE = 16
+# Sorting so many shingles by their rarity costs about as much as a place on both sides of a tile.
+_SHINGLES_WORTH_A_PLACE = 16
 # The shingles of so much text stay in the processor's cache while all hash functions pass over them.
 _TEXT_BYTES = 1 << 19
 _DIGEST = ["digest_high", "digest_low"]
@@ -118,26 +120,27 @@ def _link(
         crowds = labelled.join(buckets.where(tiles.is_crowded()), "bucket")
         followers, work_before = crowds.where(F.col("label") != F.col("main_label")), work
 
-    dealt = _tiles(labelled, buckets, work, sets, method, tile_size).join(signatures, "id")
-    components = with_links(tiles.map_tiles(dealt, partial(_screen, method), "tile", "id"))
+    dealt = tiles.deal_tiles(labelled, buckets)
+    if work:
+        crowds = labelled.join(buckets.where(tiles.is_crowded()), "bucket").select("id", "weight", "label").distinct()
+        sized = crowds.join(distinct_sets.select("id", "n_shingles"), "id")
+        if (finer := _prefix_tiles(sized, sets, work, method, tile_size)) is not None:
+            dealt = tiles.deal_tiles(labelled, buckets.where(~tiles.is_crowded())).unionByName(finer)
+    components = with_links(tiles.map_tiles(dealt.join(signatures, "id"), partial(_screen, method), "tile", "id"))
     release(members, candidates)
     return components
 
 
-def _tiles(
-    members: DataFrame, buckets: DataFrame, work: float, sets: DataFrame, method: MinHash, tile_size: int
-) -> DataFrame:
-    """The tiles of the open buckets. The crowded ones give way to `prefix_buckets` if those take less `work`."""
-    if not work:
-        return tiles.deal_tiles(members, buckets)
-    crowds = members.join(buckets.where(tiles.is_crowded()), "bucket").select("id", "weight", "label").distinct()
-    regrouped, count = prefix_buckets(crowds.join(sets, "id"), method.threshold)
-    finer_buckets, finer_work = tiles.open_buckets(regrouped, count, tile_size)
-    if finer_work >= work:
-        return tiles.deal_tiles(members, buckets)
+def _prefix_tiles(crowds: DataFrame, sets: DataFrame, work: float, method: MinHash, tile_size: int) -> DataFrame | None:
+    """The tiles of the crowds' `prefix_buckets`; None if making or comparing them costs more than so much `work`."""
+    crowds, (count, shingles) = materialize_measured(crowds, F.struct(F.count("*"), F.sum("n_shingles")))
+    if shingles > _SHINGLES_WORTH_A_PLACE * tile_size * work:
+        return None
+    own_sets = sets.join(join_side(crowds.drop("n_shingles").distinct(), count), "id")
+    members, member_count = prefix_buckets(own_sets, method.threshold)
+    buckets, finer_work = tiles.open_buckets(members, member_count, tile_size)
     # As the first band, these buckets skip no pair for having met before.
-    finer_tiles = tiles.deal_tiles(regrouped.withColumn("band", F.lit(0)), finer_buckets)
-    return tiles.deal_tiles(members, buckets.where(~tiles.is_crowded())).unionByName(finer_tiles)
+    return tiles.deal_tiles(members.withColumn("band", F.lit(0)), buckets) if finer_work < work else None
 
 
 def _sign(docs: DataFrame, method: MinHash) -> DataFrame:
