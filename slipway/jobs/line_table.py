@@ -2,43 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import takewhile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from slipway.plans.ingest.line_load import PROVENANCE
-from slipway.sinks import folders
-from slipway.sinks.bucketed import BucketedTable
-from slipway.sinks.tables import AppendTable
-
-# Like Spark's `_SUCCESS`: a commit that has this is in the index, and so are all before it.
-_INDEXED = "_INDEXED"
+from slipway.sinks.indexed import IndexedTable
 
 
-class LineTable(AppendTable):
-    """Lines are appended in the order of time, so their ids are kept a second time by hash, in `_index/line_ids`.
-
-    The index takes in new commits when it is next asked. It is therefore right after any stop and whoever has
-    appended, and at worst holds some entries twice.
-    """
+class LineTable(IndexedTable):
+    """Its `holders` are lines by `id`, each with the `delivery_id` and `received_at` that brought it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.line_ids = BucketedTable(spark, f"{path}/_index/line_ids", ["id"])
-
-    def holders(self, ids: DataFrame) -> DataFrame:
-        """The stored lines among rows of `id`, each with the `delivery_id` and `received_at` that brought it."""
-        self._update_index()
-        return self.line_ids.read(PROVENANCE, among=ids).distinct()
-
-    def _update_index(self) -> None:
-        self.recover()
-        self.line_ids.recover()
-        has_index = self.line_ids.buckets() is not None
-
-        def is_new(number: int) -> bool:
-            return not (has_index and folders.exists(self.spark, f"{self.commit_path(number)}/{_INDEXED}"))
-
-        if new := list(takewhile(is_new, reversed(self.commits()))):
-            self.line_ids.append(self.read_commits(new, PROVENANCE))
-            folders.make(self.spark, f"{self.commit_path(new[0])}/{_INDEXED}")
+        super().__init__(spark, path, "line_ids", PROVENANCE)

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from slipway.plans.ingest.pulls import KEPT, merge_documents, why_unmergeable
 from slipway.sinks.bucketed import BucketedTable
+from slipway.sinks.indexed import IndexedTable
 from slipway.sinks.parallel import side_by_side
 from slipway.sinks.partitions import no_rows
 from slipway.sinks.scratch import materialize
-from slipway.sinks.tables import AppendTable
 from slipway.sources.pages import Feed, page_documents, parse_pages
-from slipway.sources.schemas import API_PAGES, INT
+from slipway.sources.schemas import API_PAGES, INT, LONG, record
 from slipway.streaming.landed_pages import LandedPages
 
 Pages = DataFrame | LandedPages
@@ -26,14 +26,25 @@ Pages = DataFrame | LandedPages
 _YEAR = "modified_year"
 
 
+class PageTable(IndexedTable):
+    """Rows that came from pages. The ids of landed files are hashes, so an index tells which pages are stored."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "page_ids", record(page_id=LONG))
+
+    def _entries(self, numbers: Sequence[int]) -> DataFrame:
+        return super()._entries(numbers).distinct()
+
+
 def load_pages(api_pages: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     """Append the feed's new pages to `<output_dir>/documents`, and return the documents added.
 
-    Failed and unreadable pages go to `<output_dir>/quarantine` with their body and a reason.
+    Failed and unreadable pages go to `<output_dir>/quarantine` with their body and a reason. Pages that either
+    table holds are skipped, and neither is scanned to find them.
     """
     spark = api_pages.sparkSession
-    documents = AppendTable(spark, f"{output_dir}/documents")
-    quarantine = AppendTable(spark, f"{output_dir}/quarantine")
+    documents = PageTable(spark, f"{output_dir}/documents")
+    quarantine = PageTable(spark, f"{output_dir}/quarantine")
     unseen = quarantine.not_stored(documents.not_stored(api_pages, "page_id"), "page_id")
     pulled, bad_pages = _unpack(unseen, feed)
     added, _ = side_by_side(spark, lambda: documents.append(pulled), lambda: quarantine.append(bad_pages))
@@ -59,8 +70,8 @@ class MergedDocuments:
         self.spark = spark
         self.feed = feed
         self.table = BucketedTable(spark, f"{output_dir}/{feed.table}.parquet", [feed.id_column], [_YEAR])
-        self.bad_pages = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_pages")
-        self.bad_documents = AppendTable(spark, f"{output_dir}/quarantine/{feed.name}_documents")
+        self.bad_pages = PageTable(spark, f"{output_dir}/quarantine/{feed.name}_pages")
+        self.bad_documents = PageTable(spark, f"{output_dir}/quarantine/{feed.name}_documents")
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """One whole document per id. With `years`, just the partitions of those last modified in them."""

@@ -139,7 +139,7 @@ class AppendTable(CommitFolder):
         """The rows whose `serial`, such as a delivery id, the table doesn't hold yet.
 
         Only stored values within the range of the rows are read. As serial numbers tend to rise with time,
-        a new batch opens few commits or none. The rows are computed twice.
+        a new batch opens few commits or none. The rows are computed more than once.
         """
         self.recover()
         if not (numbers := self.commits()):
@@ -149,7 +149,7 @@ class AppendTable(CommitFolder):
             return rows
         if (serial, "bigint") in rows.dtypes:
             numbers = list(takewhile(lambda number: self._up_to(number) >= lowest, reversed(numbers)))
-        stored = self.read_commits(numbers, rows.select(serial).schema)
+        stored = self._serials_among(rows.select(serial), numbers)
         known = stored.where(F.col(serial).between(lowest, highest)).distinct()
         return rows.join(known, serial, "left_anti").select(*rows.columns)
 
@@ -179,6 +179,10 @@ class AppendTable(CommitFolder):
             folder = f"{folder}/{inner[0]}"
         return cls(spark, path, columns[1:]) if columns[:1] == ["up_to"] else None
 
+    def _serials_among(self, wanted: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        """Stored serials, among them all `wanted` ones that these commits hold."""
+        return self.read_commits(numbers, wanted.schema)
+
     def _up_to(self, number: int) -> int:
         (name,) = folders.visible_children(self.spark, self.commit_path(number))
         return int(name.removeprefix(_UP_TO))

@@ -97,4 +97,4 @@ def test_the_index_follows_other_writers_and_survives_compaction(spark, tmp_path
     assert tuples(added, "id") == [("c",)]
     refused = tuples(quarantine.read(), "delivery_id", "reason")
     assert refused == [(3, "duplicate"), (4, "already_loaded"), (5, "already_loaded")]
-    assert tuples(lines.line_ids.read(), "id") == [("a",), ("b",), ("by hand",), ("stored",)]
+    assert tuples(lines.index.read(), "id") == [("a",), ("b",), ("by hand",), ("stored",)]

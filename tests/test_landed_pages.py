@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from slipway.jobs.page_load import MergedDocuments, load_new_pages
+from slipway.jobs.page_load import MergedDocuments, PageTable, load_new_pages
+from slipway.sinks.bucketed import BUCKET_BYTES_SETTING
 from slipway.sources.pages import ORDERS, PAYMENTS, read_feed_folders
 from slipway.streaming.landed_pages import LandedPages
 from tests.support import order, page, payment, table, tuples
@@ -72,6 +76,37 @@ def test_a_batch_that_was_stopped_is_loaded_once_by_the_next_run(spark, tmp_path
     assert tuples(spark.read.parquet(f"{out}/documents"), "order_number") == [("a",), ("b",)]
 
 
+def hashed_pages(spark, start: int, end: int):
+    return spark.range(start, end).select(F.xxhash64("id").alias("page_id"), F.col("id").cast("int").alias("number"))
+
+
+def test_the_rows_read_to_know_a_page_stay_level_as_the_table_grows_tenfold(spark, tmp_path, setting):
+    setting(BUCKET_BYTES_SETTING, 10_000)
+    for size in (3_000, 30_000):
+        documents = PageTable(spark, str(tmp_path / str(size)))
+        documents.append(hashed_pages(spark, 0, size).withColumn("doc_no", F.explode(F.lit([1, 2, 3]))))
+        unseen = documents.not_stored(hashed_pages(spark, -1, 1), "page_id")
+        assert tuples(unseen, "number") == [(-1,)]
+        assert all("/_index/" in file for file in unseen.inputFiles())
+        assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in unseen.inputFiles()) < 3_000
+
+
+def test_pages_are_known_across_appends_and_compaction(spark, tmp_path):
+    documents = PageTable(spark, str(tmp_path))
+    for end in (2, 4, 6):
+        assert documents.append_new(hashed_pages(spark, 0, end), "page_id").count() == 2
+    assert documents.compact() == 2
+    assert tuples(documents.append_new(hashed_pages(spark, 0, 7), "page_id"), "number") == [(6,)]
+    assert tuples(spark.read.parquet(documents.path), "number") == [(number,) for number in range(7)]
+
+
+def test_rising_page_ids_need_no_index(spark, tmp_path):
+    documents = PageTable(spark, str(tmp_path))
+    for start in (0, 5):
+        assert documents.append_new(spark.range(start, start + 5).toDF("page_id"), "page_id").count() == 5
+    assert documents.index.buckets() is None
+
+
 def test_a_feed_without_landed_files_starts_from_its_stored_documents(spark, tmp_path, landing):
     land_page(landing, "1.json", "a")
     payments = MergedDocuments(spark, str(tmp_path / "out"), PAYMENTS)
