@@ -24,6 +24,7 @@ from slipway.llm.search.wand import WandSearcher
 from slipway.llm.support import rows
 from slipway.llm.support.arrays import bounds_of, by_bytes, list_column
 from slipway.operators.ordered import running, sum_so_far
+from slipway.operators.prefilter import prefilter
 from slipway.sinks.scratch import materialize, materialize_measured, release
 
 BLOCK_TERMS = 2_000_000
@@ -95,12 +96,11 @@ def search(
         ),
         F.max("block"),
     )
-    found = [
-        _search_block(
-            shards, shard_count, parsed.join(blocks.where(F.col("block") == block), "query_no"), scoring, k
-        )
-        for block in range((last_block or 0) + 1)
-    ]
+    holders, found = _count_holders(shards, parsed), []
+    for number in range((last_block or 0) + 1):
+        block = _collect_block(parsed.join(blocks.where(F.col("block") == number), "query_no"), holders)
+        found.append(_search_block(shards, shard_count, block, scoring, k))
+    release(holders, blocks)
     hits = reduce(DataFrame.union, found).join(parsed.select("query_no", "query_id"), "query_no")
     return hits.select("query_id", "rank", "doc_id", "score")
 
@@ -117,10 +117,16 @@ def _parse(queries: DataFrame) -> DataFrame:
     return parsed.withColumn("query_no", F.monotonically_increasing_id())
 
 
-def _search_block(
-    shards: DataFrame, shard_count: int, queries: DataFrame, scoring: _Scoring, k: int
-) -> DataFrame:
-    block = _collect_block(shards, queries)
+def _count_holders(shards: DataFrame, queries: DataFrame) -> DataFrame:
+    """How many documents of all shards hold each of the queries' `terms`. Stored once, for all blocks."""
+    wanted, count = materialize_measured(queries.select(F.explode("terms").alias("terms")).distinct())
+    per_shard = prefilter(shards.select(F.inline(F.arrays_zip("terms", "holders"))), wanted, ["terms"], count)
+    holders = materialize(per_shard.groupBy("terms").agg(F.sum("holders").alias("holders")))
+    release(wanted)
+    return holders
+
+
+def _search_block(shards: DataFrame, shard_count: int, block: _QueryBlock, scoring: _Scoring, k: int) -> DataFrame:
     shared = shards.sparkSession.sparkContext.broadcast(block)
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "doc_id"))
     early_waves = int(math.log(max(shard_count / 2, 1), _WAVE_GROWTH))
@@ -140,18 +146,13 @@ def _search_block(
     return best
 
 
-def _collect_block(shards: DataFrame, queries: DataFrame) -> _QueryBlock:
+def _collect_block(queries: DataFrame, all_holders: DataFrame) -> _QueryBlock:
     """All that is collected here is bounded by the block's terms."""
     table = queries.select("query_no", "terms").toArrow().sort_by("query_no")
     lists = table["terms"].combine_chunks()
     terms, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    counted = (
-        shards.select(F.inline(F.arrays_zip("terms", "holders")))
-        .join(F.broadcast(queries.select(F.explode("terms").alias("terms")).distinct()), "terms", "left_semi")
-        .groupBy("terms")
-        .agg(F.sum("holders").alias("holders"))
-        .toArrow()
-    )
+    wanted = queries.select(F.explode("terms").alias("terms")).distinct()
+    counted = all_holders.join(F.broadcast(wanted), "terms", "left_semi").toArrow()
     holders = np.zeros(len(terms), np.int64)
     holders[np.searchsorted(terms, counted["terms"].to_numpy())] = counted["holders"].to_numpy()
     bounds = bounds_of(lists.value_lengths().to_numpy())

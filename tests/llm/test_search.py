@@ -74,6 +74,17 @@ def test_odd_documents_and_queries(spark, rows, asked):
     assert_same_hits(found, best_by_brute_force(rows, asked, 3))
 
 
+@pytest.mark.parametrize("limit", ["MOST_LISTED_KEYS", "MOST_BROADCAST_ROWS"])
+def test_terms_are_counted_alike_however_many_the_queries_have(spark, monkeypatch, limit):
+    monkeypatch.setattr(f"slipway.operators.prefilter.{limit}", 0)
+    dice = random.Random(14)
+    rows = [(number, prose(dice, 30)) for number in range(60)]
+    asked = [*rows[:3], (-1, "unheard")]
+    shards = materialize(build_index(documents(spark, rows).repartition(3)))
+    wanted = documents(spark, asked).withColumnRenamed("doc_id", "query_id")
+    assert_same_hits(search(shards, wanted, k=3, block_terms=50), best_by_brute_force(rows, asked, 3))
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, small_dir):
     rows = sample_table(small_dir, "documents", "doc_id", "text")
     asked = [row for row in rows if row[0] % 100 == 0]
