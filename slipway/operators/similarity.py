@@ -9,6 +9,9 @@ unchanged in any similar text, shifted by what the edits before them inserted or
 under each choice of two pieces, and the other looks under every way in which those could appear in it.
 
 Only texts that meet under a signature are compared, and a crowded signature is shared among tasks.
+
+With two edits an ordinary name has over a hundred signatures, so they pay off only in a crowd. Where a key
+has no more texts than one task can pair up, by default a thousand a side, they are compared directly.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipway.operators.skew import tiled_join
+from slipway.operators.skew import crowded_keys, lookup, shuffled_join, tiled_join
+from slipway.sinks.scratch import materialize
 
 SHORT_TEXT = 40
 _SIGNATURE = "_signature"
@@ -36,11 +40,23 @@ def similar_pairs(
     """The distinct pairs of rows with equal `key` and similar texts, with their edit `distance`.
 
     An edit inserts, deletes or replaces one code point. Only the key columns may occur on both sides.
+    Each side is read several times, so materialize it first if it is costly to compute.
     """
+
+    def by_signatures(*sides: DataFrame) -> DataFrame:
+        return candidate_pairs(*sides, key, left_text, right_text, max_edits).drop(_SIGNATURE)
+
+    crowded, any_crowded = crowded_keys(left, right, key)
+    if not key:
+        pairs = by_signatures(left, right)
+    elif any_crowded:
+        few = (lookup(rows, crowded, key, "left_anti") for rows in (left, right))
+        many = (materialize(lookup(rows, crowded, key, "left_semi")) for rows in (left, right))
+        pairs = shuffled_join(*few, key).unionByName(by_signatures(*many))
+    else:
+        pairs = shuffled_join(left, right, key)
     return (
-        candidate_pairs(left, right, key, left_text, right_text, max_edits)
-        .drop(_SIGNATURE)
-        .withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
+        pairs.withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -54,7 +70,7 @@ def candidate_pairs(
     right_text: str,
     max_edits: int,
 ) -> DataFrame:
-    """The pairs that `similar_pairs` compares, once for each `_signature` under which they meet."""
+    """The pairs that `similar_pairs` compares in a crowd, once for each `_signature` under which they meet."""
     pieces = max_edits + 2
     layouts = list(_layouts(pieces))
 

@@ -119,21 +119,37 @@ def lookup(
     return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be frequent on both sides. Each side is read twice.
+def shuffled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that deals both sides out by the key, however small Spark believes one of them to be.
 
-    A key's work is the product of its rows on the two sides. Where that is too much for a task, both sides
-    are cut into parts, and each pair of parts meets as a tile of its own. No pair is lost or doubled.
+    Spark takes exploded rows to be as few as those they came from, and would gather them all on the driver.
+    """
+    return left.join(right.hint("merge"), list(key))
+
+
+def crowded_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The keys with more rows on a side than one task should pair up, and the number of such keys.
+
+    `_left_parts` and `_right_parts` say into how many parts each side has to be cut.
     """
     side = max(math.isqrt(_PAIRS_PER_ROW * hot_key_rows(left.sparkSession)), 1)
     marked = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
-    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    lefts, rights = (F.greatest(F.count_if(F.col("_is_left") == mark), F.lit(1)) for mark in (True, False))
     parts = marked.groupBy(*key).agg(
         F.ceil(lefts / side).alias("_left_parts"), F.ceil(rights / side).alias("_right_parts")
     )
-    crowded, any_crowded = materialize_measured(parts.where(F.col("_left_parts") * F.col("_right_parts") > 1))
+    return materialize_measured(parts.where(F.col("_left_parts") * F.col("_right_parts") > 1))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides. Each side is read twice, and never broadcast.
+
+    A key's work is the product of its rows on the two sides. Where that is too much for a task, both sides
+    are cut into parts, and each pair of parts meets as a tile of its own. No pair is lost or doubled.
+    """
+    crowded, any_crowded = crowded_keys(left, right, key)
     if not any_crowded:
-        return left.join(right, list(key))
+        return shuffled_join(left, right, key)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
@@ -144,4 +160,4 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
         )
 
     tile = ["_left", "_right"]
-    return tiled(left, *tile).join(tiled(right, *reversed(tile)), [*key, *tile]).drop(*tile)
+    return shuffled_join(tiled(left, *tile), tiled(right, *reversed(tile)), [*key, *tile]).drop(*tile)

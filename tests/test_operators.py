@@ -233,6 +233,24 @@ def test_similar_pairs_misses_nothing_among_short_and_long_texts(
     assert tuples(pairs) == in_order([*expected, (2, "aa", "aa", 0)])
 
 
+@pytest.mark.parametrize("key", [["key"], []])
+def test_similar_pairs_are_the_same_within_and_beside_a_crowd(spark, either_way, dice, key):
+    def texts(*keys: str) -> list[tuple[str | None, str]]:
+        return [(each, "".join(dice.choices("aé", k=dice.randint(0, 6)))) for each in [*KEYS, *KEYS, *keys]]
+
+    left, right = texts(*["left only"] * 20), texts(*["a"] * 20)
+    near = [(k, a, j, b) for (k, a), (j, b) in product(left, right) if edits(a, b) <= 2]
+    if key:
+        expected = {(k, a, b, edits(a, b)) for k, a, j, b in near if k is not None and k == j}
+    else:
+        expected = {(a, b, edits(a, b)) for _, a, _, b in near}
+    sides = (
+        frame(spark, f"key string, {name} string", [*rows, ("hot", None), ("b", None)]).select(*key, name)
+        for name, rows in (("a", left), ("b", right))
+    )
+    assert tuples(similar_pairs(*sides, key, "a", "b", 2)) == in_order(expected)
+
+
 def test_thousands_of_names_with_one_surname_do_not_meet_each_other(spark, dice):
     def names(column: str):
         firsts = {"".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(4_000)}

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.operators.ordered import count_so_far, running
+from slipway.operators.similarity import similar_pairs
 from slipway.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup, tiled_join
 from slipway.plans.finance.reports import balance_report, payments_report
 from slipway.plans.shop.fold import fold_orders
 from slipway.plans.shop.reports import orders_report
 from slipway.plans.shop.rosters import member_roster
 from slipway.queries import bookings, members
+from slipway.sinks.scratch import materialize
 from slipway.sources.tables import read_table
 
 ROWS = 240_000
@@ -67,6 +69,23 @@ def test_routing_reads_only_the_appointment_columns_that_are_used(spark, small_d
     assert "datetime" in read and "first_name" not in read
 
 
+def stored_names(spark: SparkSession, per_code: int) -> DataFrame:
+    code, name = F.floor(F.col("id") / per_code), F.substring(F.md5(F.col("id").cast("string")), 1, 8)
+    return materialize(spark.range(1_200).select(code.alias("code"), name.alias("a")))
+
+
+def test_the_signatures_of_a_small_stored_table_are_not_broadcast(spark):
+    names = stored_names(spark, per_code=1_100)
+    plan = plan_of(similar_pairs(names, names.toDF("code", "b"), ["code"], "a", "b", 2))
+    assert "_signature" in plan and "BroadcastHashJoin Inner" not in plan
+
+
+def test_keys_with_few_texts_need_no_signatures(spark):
+    names = stored_names(spark, per_code=30)
+    plan = plan_of(similar_pairs(names, names.toDF("code", "b"), ["code"], "a", "b", 2))
+    assert "Generate" not in plan and "Broadcast" not in plan
+
+
 @pytest.fixture
 def skewed(spark: SparkSession) -> DataFrame:
     """Rows of which a third are copies of one, in a session that can't broadcast or merge tasks."""
