@@ -10,14 +10,16 @@ from slipway.functions.arrays import only_fields, or_empty
 from slipway.functions.forms import answers, booking_answers
 from slipway.functions.logic import first_that_applies
 from slipway.functions.text import full_name, normalised, one_edit_apart, plain_letters, strip_space
+from slipway.operators.prefilter import prefilter
 from slipway.plans.current import current_appointments, current_orders
 from slipway.plans.shop.flat_orders import flat_billing_address, with_form
-from slipway.sinks.scratch import materialize
+from slipway.sinks.scratch import materialize, materialize_measured
 
 _SAILOR_QUESTION = "Sailor Name"
 _CHILD_LABEL_START = "Child Family Member"
 _EMAIL_LABELS = (Label.PRIMARY_EMAIL, Label.SECONDARY_EMAIL, Label.EMAIL)
 _PHONE_LABELS = (Label.HOME_PHONE, Label.CELL_PHONE, Label.PHONE)
+_BILLING_FIELDS = ("first_name", "last_name", "address1", "postal_code", "phone")
 
 
 def person_mentions(
@@ -33,15 +35,13 @@ def person_mentions(
     only together with a second fact: the postal code, or the other people on the form.
     """
     billed = ("created_on", "customer_email", "billing_address")
-    lines = only_fields(F.col("line_items"), "id", "customizations")
-    orders = materialize(current_orders(order_docs, *billed, lines.alias("lines")))
+    orders = materialize(current_orders(_with_only_names_and_contacts(order_docs), *billed, "lines"))
     nested_forms = orders.select("*", F.posexplode("lines").alias("at", "line")).select(
-        *_place("order", "order_id", F.col("at") + 1), *billed, F.col("line.customizations").alias("form")
+        *_place("order", "order_id", F.col("at") + 1), *billed, "line.form"
     )
-    nested_ids = orders.select(F.explode("lines.id").alias("id")).distinct()
     flat_forms = (
-        with_form(order_lines.join(nested_ids, "id", "left_anti"))
-        .withColumn("billing_address", flat_billing_address())
+        with_form(_lines_missing_from(orders, order_lines))
+        .withColumn("billing_address", _name_and_contacts(flat_billing_address()))
         .select(*_place("line", "id", F.lit(1)), *billed, "form")
     )
     return (
@@ -51,6 +51,32 @@ def person_mentions(
     )
 
 
+def _with_only_names_and_contacts(order_docs: DataFrame) -> DataFrame:
+    """Cut down `billing_address`, and add `lines` whose forms keep their places but no other answers."""
+
+    def if_needed(element: Column) -> Column:
+        label = element["label"]
+        return F.when(_role(label).isNotNull() | label.isin(*_EMAIL_LABELS, *_PHONE_LABELS), element)
+
+    lines = F.transform(
+        only_fields(F.col("line_items"), "id", "customizations"),
+        lambda line: F.struct(line["id"].alias("id"), F.transform(line["customizations"], if_needed).alias("form")),
+    )
+    return order_docs.withColumns({"billing_address": _name_and_contacts(F.col("billing_address")), "lines": lines})
+
+
+def _name_and_contacts(address: Column) -> Column:
+    return F.struct(*(address[name].alias(name) for name in _BILLING_FIELDS))
+
+
+def _lines_missing_from(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """The flat lines whose id is in no order. Ids are compared first, so that the other forms aren't moved."""
+    nested_ids = orders.select(F.explode("lines.id").alias("id")).distinct().hint("merge")
+    missing, count = materialize_measured(order_lines.select("id").distinct().join(nested_ids, "id", "left_anti"))
+    found = prefilter(order_lines, missing, ["id"], count).join(missing, "id", "left_semi")
+    return found.unionByName(order_lines.where(F.isnull("id")))
+
+
 def _buyers(orders: DataFrame, catalog: Catalog) -> DataFrame:
     address = F.col("billing_address")
     buyer = _person(F.lit("buyer"), full_name(address["first_name"], address["last_name"]))

@@ -15,9 +15,10 @@ No rule looks at how many people use a contact, so other people's records never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slipway.functions.arrays import length
 from slipway.operators.components import connected_components
 from slipway.operators.similarity import similar_pairs
 from slipway.operators.skew import lookup
@@ -31,18 +32,19 @@ def resolve_people(mentions: DataFrame) -> DataFrame:
     """
     # Mentions with the same spelling and contacts share a profile, and are linked as one.
     profiled = mentions.withColumn("profile", F.xxhash64("spelling", "contacts"))
-    mentions, mention_count = materialize_measured(profiled)
-    links = materialize(_links(mentions))
-    linked_profiles = links.select(F.col("a").alias("node")).distinct()
-    components = linked_profiles.join(connected_components(links), "node", "left").select(
-        F.col("node").alias("profile"), F.coalesce("component", "node").alias("component")
-    )
+    # From here on contacts are only compared with each other, so like profiles they travel as hashes.
+    hashed = profiled.withColumn("contacts", F.transform("contacts", lambda contact: F.xxhash64(contact)))
+    mentions, mention_count = materialize_measured(hashed)
+    components = connected_components(_links(mentions)).withColumnRenamed("node", "profile")
+    shown = ("mention_id", "source", "record_id", "role", "seen_at", "name")
+    unplaced = mentions.select(*shown, "profile", (length(F.col("contacts")) == 0).alias("alone"))
     # Without any contact, a mention is a person of its own.
-    person = F.struct("component", F.when(F.isnull("component"), F.col("mention_id")).alias("alone"))
+    person = F.struct(
+        F.when(~F.col("alone"), F.coalesce("component", "profile")).alias("component"),
+        F.when(F.col("alone"), F.col("mention_id")).alias("alone"),
+    )
     placed = materialize(
-        lookup(mentions, components, ["profile"], row_count=mention_count).select(
-            "mention_id", "source", "record_id", "role", "seen_at", "name", person.alias("person")
-        )
+        lookup(unplaced, components, ["profile"], row_count=mention_count).select(*shown, person.alias("person"))
     )
     people = (
         placed.groupBy("person", "name")
@@ -57,24 +59,29 @@ def resolve_people(mentions: DataFrame) -> DataFrame:
 
 
 def _links(mentions: DataFrame) -> DataFrame:
-    """Pairs of profiles `a` and `b` of the same person. Each with a contact is an `a`."""
+    """Pairs of profiles `a` and `b` of the same person. A pair may come more than once."""
     clues, clue_count = materialize_measured(
         mentions.groupBy("profile", "spelling", "contacts")
         .count()
         .select("profile", "spelling", "count", F.explode("contacts").alias("contact"))
     )
     names = materialize(
-        clues.groupBy("contact", "spelling").agg(F.sum("count").alias("uses"), F.min("profile").alias("b"))
+        clues.groupBy("contact", "spelling").agg(
+            F.sum("count").alias("uses"), F.min("profile").alias("b"), (F.count("*") > 1).alias("is_shared")
+        )
     )
-    same_name = lookup(clues, names, ["contact", "spelling"], "inner", row_count=clue_count)
-    return same_name.select(F.col("profile").alias("a"), "b").union(_typos(names, mentions)).distinct()
+    sides = (rows.withColumn("spelling", F.xxhash64("spelling")) for rows in (clues, names.where("is_shared")))
+    same_name = lookup(*sides, ["contact", "spelling"], "inner", row_count=clue_count)
+    return same_name.select(F.col("profile").alias("a"), "b").union(_typos(names, mentions))
 
 
 def _typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of a profile with a mistyped name and one with the name that was meant."""
-    typed = names.select("contact", "spelling", F.struct("uses", "spelling", "b").alias("typed"))
-    meant = typed.toDF("contact", "lookalike", "meant")
-    close = similar_pairs(typed, meant, ["contact"], "spelling", "lookalike", max_edits=1)
+    typed = names.select("contact", "spelling", "uses", "b")
+    meant = typed.toDF("contact", "lookalike", "lookalike_uses", "lookalike_b")
+    close = similar_pairs(typed, meant, ["contact"], "spelling", "lookalike", max_edits=1).withColumns(
+        {"typed": _by_use("uses", "spelling", "b"), "meant": _by_use("lookalike_uses", "lookalike", "lookalike_b")}
+    )
     different_people = (
         mentions.select("contacts", "spelling", F.explode("lookalikes").alias("lookalike"))
         .select(F.explode("contacts").alias("contact"), "spelling", "lookalike")
@@ -87,3 +94,8 @@ def _typos(names: DataFrame, mentions: DataFrame) -> DataFrame:
         .agg(F.max("meant").alias("meant"))
         .select("typed.b", "meant.b")
     )
+
+
+def _by_use(uses: str, spelling: str, profile: str) -> Column:
+    """A name and its profile `b`, such that the commoner name is the greater."""
+    return F.struct(F.col(uses).alias("uses"), F.col(spelling).alias("spelling"), F.col(profile).alias("b"))
